@@ -28,10 +28,12 @@ class Lookup:
         limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_broadcast = _size_in_bytes(self.table) <= limit
 
-    def join(self, facts: DataFrame, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the facts to the table. ``spread_by`` names fact columns that vary within a hot key."""
+    def join(self, facts: DataFrame, spread_by: Sequence[str] = (), how: str = "inner") -> DataFrame:
+        """Join the facts to the table. ``spread_by`` names fact columns that vary within a key, if keys repeat."""
         if self.is_broadcast:
             return _null_safe_join(facts, F.broadcast(self.table), self.key, how)
+        if not spread_by:
+            return _null_safe_join(facts, self.table, self.key, how)
         salts = 4 * shuffle_partitions(facts.sparkSession)
         salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
         salted_table = _null_safe_join(salted.select(*self.key, "salt").distinct(), self.table, self.key, "inner")

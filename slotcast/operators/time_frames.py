@@ -16,8 +16,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.timeslots import epoch_seconds
+from slotcast.operators.lookup import Lookup
 from slotcast.schemas import PICKUP
 from slotcast.settings import DAY_SECONDS
+from slotcast.sources.storage import materialize
 
 _LONG_AGO = "-9223372036854775807L"
 
@@ -33,10 +35,11 @@ def one_per_frame(rows: DataFrame, key: Sequence[str], seconds: int, keep: Liter
     if not 0 < seconds <= DAY_SECONDS:
         raise ValueError(f"a frame lasts from one second to one day, got {seconds} seconds")
     carried = [name for name in rows.columns if name not in (*key, "row_seq")]
-    days = (
+    days = materialize(
         rows.withColumn("second", epoch_seconds("ts"))
         .groupBy(*key, (F.floor(F.col("second") / DAY_SECONDS) * DAY_SECONDS).alias("midnight"))
-        .agg(F.sort_array(F.collect_list(F.struct("second", "row_seq", *carried))).alias("members"))
+        .agg(F.sort_array(F.collect_list(F.struct("second", "row_seq", *carried))).alias("members")),
+        "frame-days",
     )
     frames = f"""aggregate(
         members.second,
@@ -50,7 +53,8 @@ def one_per_frame(rows: DataFrame, key: Sequence[str], seconds: int, keep: Liter
                         if(next_second < frames.until, array(), array(frames.place - 1)))"""
     places = "frames.openers" if keep == "first" else closers
     return (
-        days.join(_links_between_days(days, key, seconds), [*key, "midnight"], "left")
+        Lookup(_links_between_days(days, key, seconds), [*key, "midnight"])
+        .join(days, how="left")
         .withColumn("frames", F.expr(frames))
         .selectExpr(*key, f"inline(transform({places}, place -> members[place]))")
         .select(*rows.columns)
@@ -58,7 +62,7 @@ def one_per_frame(rows: DataFrame, key: Sequence[str], seconds: int, keep: Liter
 
 
 def _links_between_days(days: DataFrame, key: Sequence[str], seconds: int) -> DataFrame:
-    """For days with rows near midnight: ``covered_until`` by an earlier frame, and the ``next_second`` after them."""
+    """For days that share a frame with another: ``covered_until`` by an earlier frame, and the ``next_second`` after."""
     endings = f"""transform(
         slice(times, 1, size(filter(times, second -> second < midnight + {seconds})) + 1),
         opening -> struct(
@@ -71,7 +75,9 @@ def _links_between_days(days: DataFrame, key: Sequence[str], seconds: int) -> Da
             element_at(reach, -1))))"""
     links = """transform(summaries, (summary, place) -> struct(
         summary.midnight AS midnight,
+        summary.endings[0].opening AS first_second,
         reaches[place] AS covered_until,
+        reaches[place + 1] AS covers_until,
         get(summaries, place + 1).endings[0].opening AS next_second))"""
     return (
         days.selectExpr(*key, "midnight", "array_distinct(members.second) AS times")
@@ -80,4 +86,6 @@ def _links_between_days(days: DataFrame, key: Sequence[str], seconds: int) -> Da
         .agg(F.expr(f"sort_array(collect_list(struct(midnight, {endings} AS endings))) AS summaries"))
         .withColumn("reaches", F.expr(reaches))
         .selectExpr(*key, f"inline({links})")
+        .where("first_second < covered_until OR next_second < covers_until")
+        .drop("first_second", "covers_until")
     )

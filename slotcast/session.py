@@ -13,13 +13,16 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
+# Recording the Python line behind every column expression makes building a query much slower.
+_DEFAULT_CONFIG = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """The active session, or a new one. Without ``master`` the choice is left to ``spark-submit``.
 
     No result depends on a session setting, the time zone included, so any other session serves as well.
     """
-    builder = SparkSession.builder.appName("slotcast").config(map={"spark.ui.enabled": "false", **(config or {})})
+    builder = SparkSession.builder.appName("slotcast").config(map=_DEFAULT_CONFIG | (config or {}))
     return (builder.master(master) if master else builder).getOrCreate()
 
 
