@@ -28,8 +28,9 @@ def wall_clock(moment: datetime) -> Column:
 
 
 def epoch_seconds(ts: Column | str) -> Column:
-    """Whole seconds since 1970-01-01 00:00, reading the wall-clock time as UTC."""
-    return F.unix_timestamp(ts)
+    """Seconds since 1970-01-01 00:00, rounded down, reading the wall-clock time as UTC."""
+    was_rounded_up = (as_column(ts) < wall_clock(EPOCH)) & (F.extract(F.lit("SECOND"), ts) > F.second(ts))
+    return F.unix_timestamp(ts) - was_rounded_up.cast("int")
 
 
 def day_number(ts: Column | str) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, FloatType, IntegralType, StructField, StructType
@@ -90,11 +90,24 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     files = list_csv_files(spark, path)
     paths = sorted(unquote(uri) for uri in files.inputFiles())
     header = next(filter(None, map(first_line, paths)), "")
-    declared = {field.name: field.dataType for field in schema}
-    layout = StructType([StructField(name, declared.get(name, TEXT)) for name in next(csv.reader([header]))])
+    integers = {field.name: field for field in schema if isinstance(field.dataType, IntegralType)}
+    others = {field.name: field.dataType for field in schema if field.name not in integers}
+    layout = StructType([StructField(name, others.get(name, TEXT)) for name in next(csv.reader([header]))])
 
+    options = {**_CSV_DIALECT, "mode": "FAILFAST"}
     named_plain = [file for file in paths if not file.endswith(".gz")]
     if named_plain and holds_gzip(named_plain[0]):
-        record = F.from_csv("line_text", layout.toDDL(), {**_CSV_DIALECT, "mode": "FAILFAST"})
-        return read_lines(files, skip=[header]).select(F.inline(F.array(record)))
-    return spark.read.options(**_CSV_DIALECT).csv(path, layout, header=True, enforceSchema=False, mode="FAILFAST")
+        record = F.from_csv("line_text", layout.toDDL(), options)
+        rows = read_lines(files, skip=[header]).select(record.alias("record")).select(F.inline(F.array("record")))
+    else:
+        rows = spark.read.options(**options).csv(path, layout, header=True, enforceSchema=False)
+    return rows.withColumns({name: _whole_number(field) for name, field in integers.items() if name in layout.names})
+
+
+def _whole_number(field: StructField) -> Column:
+    """Other tools write counts as ``7.0``, which Spark's CSV reader would refuse for an integer column."""
+    text = F.col(field.name)
+    return F.coalesce(
+        F.when(text.contains("."), F.regexp_replace(text, r"\.0*$", "")).otherwise(text).try_cast(field.dataType),
+        F.when(text.isNotNull(), F.raise_error(F.concat(F.lit(f"{field.name} is not a whole number: "), text))),
+    )

@@ -1,5 +1,6 @@
-"""Building small tables by hand."""
+"""Building small tables and files by hand."""
 
+import gzip
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from slotcast.plans.stages import StageCheck
 from slotcast.settings import SLOT
 
 HOME, OFFICE, STATION, MARKET = (12.97, 77.59), (12.93, 77.62), (12.98, 77.57), (13.01, 77.55)
@@ -49,3 +51,22 @@ def values(rows: DataFrame, *columns: str) -> list[tuple]:
     """The given columns, by default all, as sorted tuples."""
     chosen = columns or rows.columns
     return [tuple(row) for row in rows.select(*chosen).orderBy(*chosen).collect()]
+
+
+def write_gzip(path: Path, *lines: str, line_break: str = "\n") -> None:
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes(gzip.compress(line_break.join(lines).encode()))
+
+
+def gzip_lines(path: Path) -> list[str]:
+    return gzip.decompress(path.read_bytes()).decode().splitlines()
+
+
+def stop_in(stage_to_stop: str) -> StageCheck:
+    """A check that interrupts a run after that stage has written its output."""
+
+    def check(stage: str) -> None:
+        if stage == stage_to_stop:
+            raise InterruptedError
+
+    return check
