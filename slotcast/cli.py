@@ -19,10 +19,11 @@ from slotcast.operators.features import ROLLING_WINDOW
 from slotcast.operators.forecasts import HORIZON
 from slotcast.plans import cleaning, end_to_end, experiments, forecasting, preparation, training
 from slotcast.plans.results import JobResult, log
-from slotcast.queries import bookings, demand, forecasts, models, streams, zones
+from slotcast.queries import bookings, demand, forecasts, inputs, models, streams, zones
 from slotcast.session import build_session
 from slotcast.settings import DEFAULT_RULES, CleaningRules, Period
 from slotcast.sources.tables import holds_csv, write_csv, write_table
+from slotcast.streaming.commands import add_stream_commands
 
 _WRITERS = {"csv": write_csv, "parquet": write_table}
 _RULE_OPTIONS = {"rebooking_seconds": int, "retry_seconds": int, "short_trip_km": float, "long_trip_km": float}
@@ -42,7 +43,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The functions of ``slotcast.queries`` by name."""
     return {
         name: function
-        for module in (bookings, zones, demand, models, forecasts, streams)
+        for module in (inputs, bookings, zones, demand, models, forecasts, streams)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
@@ -87,6 +88,11 @@ def _compare(spark: SparkSession, options: argparse.Namespace) -> JobResult:
     return experiments.compare_models(spark, options.history, options.output, boosting=_boosting(options))
 
 
+def _tune(spark: SparkSession, options: argparse.Namespace) -> JobResult:
+    """Search rate, depth and size of the lag model on validation days, and save the best."""
+    return training.tune_lag_model(spark, options.history, options.models)
+
+
 def _retrain(spark: SparkSession, options: argparse.Namespace) -> JobResult:
     """Train a new lag model, and put it in service if it beats the current one."""
     registry = ModelRegistry(spark, options.registry, options.initial_models)
@@ -155,7 +161,9 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--every-zone", action="store_true", help="include zones without recent requests")
     run = command("run", _run, "log", "work", **_RULE_OPTIONS, **_BOOSTING_OPTIONS)
     command("compare", _compare, "history", "output", **_BOOSTING_OPTIONS)
+    command("tune", _tune, "history", "models")
     command("retrain", _retrain, "history", "registry", "initial_models", **_BOOSTING_OPTIONS)
+    add_stream_commands(commands.add_parser("stream", help="Run a streaming job over watched folders."))
     query = command("query", _query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="one of %(choices)s")
     query.add_argument("data_dir")

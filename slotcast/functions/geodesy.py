@@ -84,7 +84,7 @@ def _short_line(lat1: str, lat2: str, lng_span: str) -> str:
 
 
 def _long_line(lat1: str, lat2: str, lng_span: str) -> str:
-    """Vincenty's inverse method (Survey Review 23, 1975), made safe for antipodes.
+    """Vincenty's inverse method (1975), made safe for antipodes.
 
     It looks for the longitude difference ``omega`` on the auxiliary sphere that maps to the real one. Vincenty's
     fixed-point step diverges near the antipode, so there the bracket around ``omega`` is halved instead.

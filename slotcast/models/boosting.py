@@ -16,6 +16,8 @@ from slotcast.models.training_data import TrainingData
 from slotcast.models.tree_ensemble import LEAF, Node, TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS
 
+# Once trees times rate reaches this, under 1% of what trees can explain is left in the residuals.
+_USUAL_PROGRESS = 5
 _BUDGET_GROWTH = 4
 
 _TREE_LINE = re.compile(r"Tree (?P<tree_no>\d+) \(weight (?P<weight>\S+)\):")
@@ -30,8 +32,8 @@ class BoostingSettings:
     Attributes:
         rate: the share of its fit to the residuals that each tree adds. MLlib takes the first tree whole.
         patience: training ends this many trees after the best held-out error so far.
-        first_budget: the number of trees to try first. MLlib cannot resume a fit, so when that is not enough
-            to run out of patience it fits again with four times as many, up to ``max_rounds``.
+        first_budget: the number of trees to try first, by default what the rate usually needs. MLlib cannot
+            resume a fit, so if patience has not run out by then it fits again with four times as many.
     """
 
     rate: float = 0.01
@@ -40,7 +42,7 @@ class BoostingSettings:
     patience: int = 20
     seed: int = 0
     max_bins: int = 128
-    first_budget: int = 100
+    first_budget: int | None = None
 
 
 BOOSTING_DEFAULTS = {
@@ -108,7 +110,7 @@ def stopping_round(errors: Sequence[float], patience: int) -> int | None:
 def _boost_until_stalled(
     examples: DataFrame, held_out: DataFrame, settings: BoostingSettings
 ) -> tuple[GBTRegressionModel, list[float]]:
-    budget = settings.first_budget
+    budget = settings.first_budget or math.ceil(_USUAL_PROGRESS / settings.rate) + settings.patience
     while True:
         fitted = _boost(examples, settings, min(budget, settings.max_rounds))
         squared_errors = fitted.evaluateEachIteration(held_out.withColumn("weight", F.lit(1)), "squared")

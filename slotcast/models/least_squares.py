@@ -16,7 +16,7 @@ from slotcast.session import send_with_tasks
 send_with_tasks(__name__)
 
 # A feature counts as a combination of earlier ones if they leave at most this share of its variance unexplained.
-_REDUNDANT_SHARE = 1e-11
+_REDUNDANT_SHARE = 1e-10
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ()) -> DataFrame:

@@ -7,11 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.geodesy import is_possible
 from slotcast.models.zone_map import ZoneMap
+from slotcast.operators.fence import fence
 from slotcast.schemas import PICKUP, ZONE
 from slotcast.session import concurrently
 from slotcast.sources.storage import materialize
@@ -22,6 +23,13 @@ SWEEP_ZONE_COUNTS, SWEEP_SEED = range(10, 100, 10), 0
 # Centres count as settled once moving them again would save at most this share of the squared distance.
 SETTLED_GAIN = 0.01
 
+# With more distinct points than this, the many early passes run on cells of about 100 m instead.
+MAX_UNSUMMARISED_POINTS = 500_000
+_CELLS_PER_DEGREE = 1_000
+
+# MLlib's usual two seeding steps are used up by distant towns and leave the city with too few centres.
+_ROUGH_FIT = {"initSteps": 5, "maxIter": 8}
+
 
 @dataclass(frozen=True)
 class Recentring:
@@ -37,12 +45,16 @@ class Pickups:
 
     Every fit passes over the points many times. Saved places and station gates repeat endlessly, so they are
     counted once, up front, into a table on shared storage. The weights make that equal to using every request.
+
+    MLlib finds the centres roughly, on a summary whose size follows the area served and not the number of
+    requests. Passes over all the exact points then settle them, which usually takes one or two.
     """
 
-    def __init__(self, requests: DataFrame) -> None:
+    def __init__(self, requests: DataFrame, max_unsummarised: int = MAX_UNSUMMARISED_POINTS) -> None:
         counted = requests.where(is_possible(PICKUP)).groupBy(*PICKUP).agg(F.count("*").alias("requests"))
         self.spark, self.points = requests.sparkSession, materialize(counted, "pickups")
         self.distinct_points = self.points.count()
+        self._summary = self.points if self.distinct_points <= max_unsummarised else self._by_cell(max_unsummarised)
 
     def fit(self, zone_count: int = ZONE_COUNT, seed: int = ZONE_SEED) -> ZoneMap:
         """That many settled k-means centres; with no more distinct points than that, each is a centre."""
@@ -85,18 +97,31 @@ class Pickups:
 
     def reassignments(self, before: ZoneMap, after: ZoneMap) -> DataFrame:
         """Each centre of ``after`` with its ``requests``, and how many of them it ``gained`` from other zones."""
-        zoned = self.points.withColumns({ZONE: after.zone_of_in_batches(PICKUP), "was": before.zone_of_in_batches(PICKUP)})
+        zoned = self.points.withColumns(
+            {ZONE: after.zone_of_in_batches(PICKUP), "was": before.zone_of_in_batches(PICKUP)}
+        )
         loads = zoned.groupBy(ZONE).agg(
             F.sum("requests").alias("requests"),
             F.sum(F.when(F.col(ZONE) != F.col("was"), F.col("requests"))).alias("gained"),
         )
         return after.to_table(self.spark).join(loads, ZONE, "left").fillna(0)
 
+    def _by_cell(self, extra_rows: int) -> DataFrame:
+        """Each cell's centre of mass. MLlib's seeding ignores weights, so a heavy cell is cut into several rows."""
+        cells = self.points.groupBy(*(F.floor(F.col(name) * _CELLS_PER_DEGREE) for name in PICKUP)).agg(*_mass())
+        total = self.points.agg(F.sum("requests")).scalar()
+        pieces = cells.withColumn("pieces", F.ceil(F.col("requests") / total * extra_rows)).selectExpr(
+            "mean_lat AS pick_lat",
+            "mean_lng AS pick_lng",
+            "explode(array_repeat(requests / pieces, int(pieces))) AS requests",
+        )
+        return materialize(pieces, "pickup-cells")
+
     def _first_centres(self, zone_count: int, seed: int) -> ZoneMap:
         if zone_count == 1:
             return ZoneMap.numbered(self.points.select(*PICKUP).take(1))
-        vectors = VectorAssembler(inputCols=list(PICKUP), outputCol="features").transform(self.points)
-        model = KMeans(k=zone_count, seed=seed, weightCol="requests").fit(vectors)
+        vectors = VectorAssembler(inputCols=list(PICKUP), outputCol="features").transform(self._summary)
+        model = KMeans(k=zone_count, seed=seed, weightCol="requests", **_ROUGH_FIT).fit(vectors)
         return ZoneMap.numbered(model.clusterCenters())
 
     def _topped_up(self, zones: ZoneMap, zone_count: int) -> ZoneMap:
@@ -110,20 +135,18 @@ class Pickups:
     def _with_distance(self, zones: ZoneMap) -> DataFrame:
         north, east = F.col("pick_lat") - F.col("lat"), F.col("pick_lng") - F.col("lng")
         return (
-            self.points.withColumn("nearest", zones.zone_of_in_batches(PICKUP))
-            .join(F.broadcast(zones.to_table(self.spark)), F.col("nearest").eqNullSafe(F.col(ZONE)))
+            fence(self.points.withColumn(ZONE, zones.zone_of_in_batches(PICKUP)), ZONE)
+            .join(F.broadcast(zones.to_table(self.spark)), ZONE)
             .withColumn("distance", north * north + east * east)
         )
 
     def _zone_summaries(self, zones: ZoneMap) -> DataFrame:
-        weight = F.col("requests")
-        return (
-            self._with_distance(zones)
-            .groupBy(ZONE)
-            .agg(
-                F.sum(weight).alias("requests"),
-                (F.sum(weight * F.col("pick_lat")) / F.sum(weight)).alias("mean_lat"),
-                (F.sum(weight * F.col("pick_lng")) / F.sum(weight)).alias("mean_lng"),
-                F.sum(weight * F.col("distance")).alias("sq_distance"),
-            )
-        )
+        return self._with_distance(zones).groupBy(ZONE).agg(*_mass(), F.expr("sum(requests * distance) AS sq_distance"))
+
+
+def _mass() -> list[Column]:
+    return [
+        F.expr("sum(requests) AS requests"),
+        F.expr("sum(requests * pick_lat) / sum(requests) AS mean_lat"),
+        F.expr("sum(requests * pick_lng) / sum(requests) AS mean_lng"),
+    ]

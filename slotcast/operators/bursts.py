@@ -21,7 +21,11 @@ def merge_bursts(bursts: DataFrame, pause_seconds: int) -> DataFrame:
     joined by an aggregate first. The window therefore sees at most one row per stretch, 180 a day for a
     pause of eight minutes, however many attempts an account makes.
     """
-    totals = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts"), F.sum("attempts").alias("attempts")]
+    totals = [
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("attempts").alias("attempts"),
+    ]
     in_order = Window.partitionBy("number").orderBy("stretch")
     busy_until = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opens_burst = F.coalesce(epoch_seconds("first_ts") - epoch_seconds(busy_until) >= pause_seconds, F.lit(True))

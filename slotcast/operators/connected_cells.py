@@ -69,7 +69,7 @@ def _label_cells(cells: DataFrame) -> DataFrame:
 
 
 def _merge_within_tiles(cells: DataFrame, size: int) -> DataFrame:
-    tiled = cells.selectExpr("row", "column", "area", f"row DIV {size} AS tile_row", f"column DIV {size} AS tile_column")
+    tiled = cells.withColumns({"tile_row": F.expr(f"row DIV {size}"), "tile_column": F.expr(f"column DIV {size}")})
     return tiled.groupBy("tile_row", "tile_column").applyInArrow(
         _merge_touching, "row bigint, column bigint, was bigint, area bigint"
     )

@@ -64,7 +64,8 @@ def _durbin_levinson(acf: str, max_lag: int) -> str:
     return f"""aggregate(
         sequence(1, {max_lag}),
         struct(CAST(array() AS array<double>) AS weights, array({acf}[0]) AS pacf),
-        (fit, k) -> struct(concat({revised}, array({last})) AS weights, concat(fit.pacf, array({last})) AS pacf)).pacf"""
+        (fit, k) -> struct(concat({revised}, array({last})) AS weights, concat(fit.pacf, array({last})) AS pacf),
+        fit -> fit.pacf)"""
 
 
 def zone_correlation(demand: DataFrame, zones: ZoneMap) -> DataFrame:

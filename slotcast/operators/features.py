@@ -1,4 +1,7 @@
-"""Model features: calendar fields, lags and a rolling mean. No feature reads its own slot, a later one or another zone."""
+"""Model features: calendar fields, lags and a rolling mean.
+
+No feature reads the demand of its own slot, of a later one or of another zone.
+"""
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -40,9 +43,11 @@ def warm_up_rows(rolling_window: int) -> int:
 
 def with_features(demand: DataFrame, rolling_window: int = ROLLING_WINDOW) -> DataFrame:
     """Add all features to settled demand. Lags step over holes, and are null while a zone has too few rows."""
-    earlier = [F.lag(LABEL, back).over(zone_series()).cast("double") for back in range(1, warm_up_rows(rolling_window) + 1)]
+    count = F.col(LABEL).cast("double")
+    earlier = [F.lag(count, back).over(zone_series()) for back in range(1, warm_up_rows(rolling_window) + 1)]
     rolling_mean = sum(earlier[1:rolling_window], earlier[0]) / rolling_window
-    return demand.withColumns(calendar_fields(CALENDAR_FIELDS) | dict(zip(LAGS, earlier)) | {"rolling_mean": rolling_mean})
+    from_history = {**dict(zip(LAGS, earlier)), "rolling_mean": rolling_mean}
+    return demand.withColumns(calendar_fields(CALENDAR_FIELDS) | from_history)
 
 
 def is_warmed_up() -> Column:

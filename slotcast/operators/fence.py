@@ -1,6 +1,7 @@
 """A barrier for the optimizer, for the few places where pushing work towards the scan multiplies it."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def fence(rows: DataFrame, *columns: str) -> DataFrame:
@@ -13,4 +14,4 @@ def fence(rows: DataFrame, *columns: str) -> DataFrame:
     """
     fenced = columns or rows.columns
     others = [name for name in rows.columns if name not in fenced]
-    return rows.selectExpr(*others, f"inline(array(struct({', '.join(fenced)})))")
+    return rows.select(*others, F.inline(F.array(F.struct(*fenced))))

@@ -59,7 +59,8 @@ def backtest(demand: DataFrame, model: TreeEnsemble, steps: int = HORIZON) -> Da
         F.array(*(_demand_at(ahead) for ahead in range(steps))).alias("actuals"),
     ).where(F.col(memory[-1]).isNotNull() & ~is_train_day())
     error = F.col(LABEL) - F.element_at("actuals", F.col("step_no"))
-    return roll_forward(origins, model, steps).groupBy(ZONE, "step_no").agg(*error_summary(error)).where("forecasts > 0")
+    errors = roll_forward(origins, model, steps).groupBy(ZONE, "step_no").agg(*error_summary(error))
+    return errors.where("forecasts > 0")
 
 
 def baseline_errors(demand: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def prediction_intervals(demand: DataFrame, model: TreeEnsemble, tail_one_in: in
         return F.col("prediction") + F.max(F.when(is_quantile, F.col("residual"))).over(whole_zone)
 
     return (
-        ranked.select(*ZONE_SLOT, LABEL, "prediction", bound(1).alias("lower_bound"), bound(tail_one_in - 1).alias("upper_bound"))
+        ranked.withColumns({"lower_bound": bound(1), "upper_bound": bound(tail_one_in - 1)})
+        .drop("residual", "rank", "known")
         .where(~is_train_day())
         .withColumn("covered", F.col(LABEL).between(F.col("lower_bound"), F.col("upper_bound")))
     )

@@ -44,7 +44,8 @@ def settled_demand(loads: DataFrame) -> DataFrame:
     Repeats collapse before the shuffle. From here on a zone has at most 17,568 rows a year whatever the
     number of rides, which is what makes windows and joins by zone safe.
     """
-    return keep_first(loads, ZONE_SLOT, "row_seq" if "row_seq" in loads.columns else "request_count").select(*DEMAND.names)
+    order = "row_seq" if "row_seq" in loads.columns else "request_count"
+    return keep_first(loads, ZONE_SLOT, order).select(*DEMAND.names)
 
 
 def period_of(demand: DataFrame) -> Period | None:

@@ -1,7 +1,6 @@
 """Reports on the booking log: what is wrong with it, and what each cleaning rule does to it."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 from itertools import product
 
 from pyspark.sql import Column, DataFrame
@@ -119,7 +118,7 @@ def threshold_sensitivity(
     """The typed bookings ``kept``, and their ``riders``, under every combination of thresholds, in one pass."""
     cases = []
     for rebooking, retry, short_trip in product(rebooking_minutes, retry_minutes, short_trip_metres):
-        trial = replace(rules, rebooking_seconds=60 * rebooking, retry_seconds=60 * retry, short_trip_km=short_trip / 1e3)
+        trial = CleaningRules(60 * rebooking, 60 * retry, short_trip / 1000)
         labels = {"rebooking_minutes": rebooking, "retry_minutes": retry, "short_trip_m": short_trip}
         cases.append((labels, cleaning.passes(cleaning.rule_tests(trial), ["rebooking", "retry", "short_trip"])))
 

@@ -62,7 +62,7 @@ def one_per_frame(rows: DataFrame, key: Sequence[str], seconds: int, keep: Liter
 
 
 def _links_between_days(days: DataFrame, key: Sequence[str], seconds: int) -> DataFrame:
-    """For days that share a frame with another: ``covered_until`` by an earlier frame, and the ``next_second`` after."""
+    """For each day that shares a frame with another: until when it is covered, and the next day's first second."""
     endings = f"""transform(
         slice(times, 1, size(filter(times, second -> second < midnight + {seconds})) + 1),
         opening -> struct(

@@ -32,7 +32,8 @@ def sweep_spacing(spark: SparkSession, maps: Mapping[int, ZoneMap]) -> DataFrame
 
     ``avg_near`` and ``avg_far`` are the mean numbers of other centres within and beyond two miles, rounded up.
     """
-    centres = small_table(spark, [(k, *centre) for k, zones in maps.items() for centre in zones.centres], _SWEEP_CENTRES)
+    rows = [(k, *centre) for k, zones in maps.items() for centre in zones.centres]
+    centres = small_table(spark, rows, _SWEEP_CENTRES)
     spacing = (
         _with_spacing(centres, ["k"])
         .groupBy("k")
@@ -134,15 +135,19 @@ def _with_both_zones(rides: DataFrame, zones: ZoneMap) -> DataFrame:
 
 def _centre_distances(centres: DataFrame, map_key: list[str]) -> DataFrame:
     """The distance matrix of each map. Its size follows from the checked size of a ``ZoneMap``, not from any ride."""
-    miles = haversine_miles(("origin.lat", "origin.lng"), ("target.lat", "target.lng"))
+    all_centres = centres.agg(F.collect_list(F.struct("*"))).scalar()
+    is_fellow = " AND ".join([f"other.{ZONE} != {ZONE}", *(f"other.{name} = {name}" for name in map_key)])
     return (
-        centres.groupBy(*map_key)
-        .agg(F.collect_list(F.struct(ZONE, "lat", "lng")).alias("centres"))
-        .withColumn("origin", F.explode("centres"))
-        .withColumn("target", F.explode("centres"))
-        .withColumns({"from_cluster": F.col(f"origin.{ZONE}"), "to_cluster": F.col(f"target.{ZONE}"), "miles": miles})
-        .where("from_cluster != to_cluster")
-        .select(*map_key, "from_cluster", "to_cluster", "miles", (F.col("miles") < NEAR_MILES).alias("is_near"))
+        centres.withColumn("others", all_centres)
+        .withColumn("other", F.explode("others"))
+        .where(is_fellow)
+        .select(
+            *map_key,
+            F.col(ZONE).alias("from_cluster"),
+            F.col(f"other.{ZONE}").alias("to_cluster"),
+            haversine_miles(("lat", "lng"), ("other.lat", "other.lng")).alias("miles"),
+        )
+        .withColumn("is_near", F.col("miles") < NEAR_MILES)
     )
 
 

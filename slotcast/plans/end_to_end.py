@@ -71,7 +71,7 @@ def _outlook(spark: SparkSession, demand_path: str, forecast_path: str, ahead: P
         .groupBy(ZONE)
         .agg(F.sum(LABEL).alias("day_requests"))
     )
-    direct = read_table(spark, f"{forecast_path}/calendar", schema_of(pickup_cluster=LONG, ts=TIME, request_count=DOUBLE))
+    direct = read_table(spark, f"{forecast_path}/calendar", _PREDICTIONS)
     return (
         read_table(spark, f"{forecast_path}/recursive", FEATURE_TABLE)
         .withColumnRenamed(LABEL, "full_prediction")

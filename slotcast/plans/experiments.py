@@ -56,7 +56,9 @@ def compare_models(
         if kind == "forest":
             return Forest.fit(data, feature_set, forests[feature_set]).score(data)
         rows = data.rows(feature_set)
-        model = LinearModel.fit(rows) if kind == "linear" else fit_boosted(data, feature_set, boosting[feature_set]).model
+        if kind == "boosted":
+            return score(rows, fit_boosted(data, feature_set, boosting[feature_set]).model.prediction())
+        model = LinearModel.fit(rows, feature_set)
         if model is None:
             raise ValueError("there are no rows to train on")
         return score(rows, model.prediction())

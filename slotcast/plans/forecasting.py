@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.functions.timeslots import in_period
 from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.models.zone_map import ZoneMap
 from slotcast.operators import forecast_quality, forecasts, grid
@@ -38,9 +39,11 @@ def forecast_demand(
     """
     requests = read_table(spark, requests_path, PICKUP_REQUESTS)
     zones, (calendar_model, lag_model) = ZoneMap.load(spark, zone_map_path), load_models(spark, models_path)
-    demand = grid.count_demand(requests, zones)
     if every_zone:
-        demand = demand.unionByName(zones.to_table(spark).select(ZONE), allowMissingColumns=True)
+        remembered = requests.where(in_period(period.preceding(len(forecasts.memory_of(lag_model)))))
+        demand = grid.count_demand(remembered, zones).unionByName(zones.to_table(spark), allowMissingColumns=True)
+    else:
+        demand = grid.count_demand(requests, zones)
     origins = materialize(forecasts.latest_demand(demand, lag_model, period), "latest-demand")
 
     direct = grid.as_demand_grid(forecasts.calendar_forecast(origins, calendar_model, period))

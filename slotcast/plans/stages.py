@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.plans.results import log
-from slotcast.sources.storage import Folder
+from slotcast.sources.storage import Folder, fingerprint
 from slotcast.sources.tables import write_table
 
 # Called with a stage's name once its output is written and before it counts as finished. Raising stops the run.
@@ -31,7 +31,7 @@ class Stages:
     def __init__(self, spark: SparkSession, path: str, input_path: str, check: StageCheck | None = None) -> None:
         self.reused: dict[str, bool] = {}
         self._folder, self._check = Folder(spark, path), check
-        self._upstream = Folder(spark, input_path).fingerprint()
+        self._upstream = fingerprint(spark, input_path)
 
     def run(self, name: str, work: Callable[[str], Any], settings: Any = None) -> str:
         """Have ``work`` fill the stage's folder, unless an earlier run has. Returns the folder."""

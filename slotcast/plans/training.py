@@ -79,7 +79,8 @@ def trace_early_stopping(
     fit = fit_boosted(TrainingData(read_demand(spark, history_path)), "full", settings)
     fit.model.save(spark, models_path)
     curve = [
-        (number, error, number == fit.best_round, settings.max_rounds) for number, error in enumerate(fit.curve, start=1)
+        (number, error, number == fit.best_round, settings.max_rounds)
+        for number, error in enumerate(fit.curve, start=1)
     ]
     return conclude(small_table(spark, curve, _CURVE), models_path, fit.model.details)
 

@@ -27,11 +27,14 @@ SELECT * REPLACE (request_count::DOUBLE AS request_count), {SPLIT_NAME} AS split
 
 MERGE_RECENT_DEMAND = f"""WITH {DEMAND},
 used AS (
-    SELECT {zone_of("pick")} AS pickup_cluster, {SLOT_START} AS ts, number FROM recent_requests WHERE {POSSIBLE_PICKUP}),
+    SELECT {zone_of("pick")} AS pickup_cluster, {SLOT_START} AS ts, number
+    FROM recent_requests WHERE {POSSIBLE_PICKUP}),
 spine AS (
     SELECT pickup_cluster, unnest(range(TIMESTAMP '2021-03-26', TIMESTAMP '2021-03-27', INTERVAL 30 MINUTE)) AS ts
     FROM zone_centres),
-fresh AS (SELECT pickup_cluster, ts, count(number) AS counted FROM spine LEFT JOIN used USING (pickup_cluster, ts) GROUP BY ALL)
+fresh AS (
+    SELECT pickup_cluster, ts, count(number) AS counted
+    FROM spine LEFT JOIN used USING (pickup_cluster, ts) GROUP BY ALL)
 SELECT pickup_cluster, ts, coalesce(counted, demand.request_count) AS request_count,
        CASE WHEN demand.request_count IS NULL THEN 'inserted'
             WHEN demand.request_count != counted THEN 'updated' ELSE 'unchanged' END AS merge_action
@@ -73,7 +76,8 @@ FROM monthly AS later LEFT JOIN monthly AS earlier
   ON earlier.pickup_cluster = later.pickup_cluster AND earlier.month_start + INTERVAL 1 MONTH = later.month_start"""
 
 PEAK_SLOTS = f"""WITH {DEMAND}
-SELECT pickup_cluster, row_number() OVER (PARTITION BY pickup_cluster ORDER BY request_count DESC, ts)::INT AS peak_rank,
+SELECT pickup_cluster,
+       row_number() OVER (PARTITION BY pickup_cluster ORDER BY request_count DESC, ts)::INT AS peak_rank,
        ts, request_count
 FROM demand QUALIFY peak_rank <= 10"""
 

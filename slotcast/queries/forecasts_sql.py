@@ -50,7 +50,8 @@ FORECAST_RECURSIVE_DAY = f"""WITH RECURSIVE {LEAVES}, {DEMAND}, {_ORIGINS_AT_MID
 SELECT * EXCLUDE (origin) FROM rolled"""
 
 FORECAST_WITH_FALLBACK = f"""WITH RECURSIVE {LEAVES}, {DEMAND}, {_ORIGINS_AT_MIDNIGHT}, {rolled(3)},
-spine AS (SELECT pickup_cluster, TIMESTAMP '2021-03-27' + INTERVAL 30 MINUTE * unnest([0, 1, 2]) AS ts FROM {_ALL_ZONES})
+spine AS (
+    SELECT pickup_cluster, TIMESTAMP '2021-03-27' + INTERVAL 30 MINUTE * unnest([0, 1, 2]) AS ts FROM {_ALL_ZONES})
 SELECT pickup_cluster, ts, if(known_slots = 3, 'full', 'calendar') AS model_name,
        if(known_slots = 3, rolled.request_count, {prediction("calendar")}) AS request_count
 FROM (SELECT *, {FEATURE_FIELDS} FROM spine)

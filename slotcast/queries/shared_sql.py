@@ -5,10 +5,12 @@ from slotcast.settings import Box
 
 NUMERAL = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?"
 
-PARSED_TIME = """CASE WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND ts >= '0001'
+PARSED_TIME = """CASE
+    WHEN regexp_full_match(ts, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}') AND ts >= '0001'
     THEN try_strptime(ts, '%Y-%m-%d %H:%M:%S') END"""
 
-PARSED_RIDER = f"""CASE WHEN regexp_full_match(number, ' *{NUMERAL} *') AND try_cast(trim(number) AS DECIMAL(38, 18)) % 1 = 0
+PARSED_RIDER = f"""CASE
+    WHEN regexp_full_match(number, ' *{NUMERAL} *') AND try_cast(trim(number) AS DECIMAL(38, 18)) % 1 = 0
     THEN try_cast(try_cast(trim(number) AS DECIMAL(38, 18)) AS BIGINT) END"""
 
 POSSIBLE_PICKUP = "coalesce(abs(pick_lat) <= 90 AND abs(pick_lng) <= 180, false)"

@@ -7,6 +7,7 @@ from slotcast.functions.timeslots import floor_to_slot
 from slotcast.models.zone_map import ZoneMap
 from slotcast.models.zoning import Pickups
 from slotcast.operators import connected_cells, service_areas, zone_reports
+from slotcast.operators.grid import count_demand
 from slotcast.plans import preparation
 from slotcast.queries.standard import SERVICE_YEAR, Tables
 from slotcast.schemas import DEMAND_GRID, ZONE
@@ -46,6 +47,11 @@ def demand_grid(spark: SparkSession, data_dir: str, period: Period = SERVICE_YEA
     return preparation.write_grid(*_rides_and_zones(spark, data_dir), scratch_folder(spark, "grid"), period).table
 
 
+def demand_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requests in each zone and slot that has any, whatever the period: the sparse form of the grid."""
+    return count_demand(*_rides_and_zones(spark, data_dir))
+
+
 def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted request with its pickup zone and the start of its slot."""
     rides, zones = _rides_and_zones(spark, data_dir)

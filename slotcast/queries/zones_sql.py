@@ -8,12 +8,14 @@ _ZONED = f"""zoned AS MATERIALIZED (
 
 ASSIGN_ZONES = f"WITH {_ZONED} SELECT row_seq, number, pickup_cluster, {SLOT_START} AS slot_start FROM zoned"
 
-DEMAND_GRID = f"""WITH {_ZONED},
-counts AS (SELECT pickup_cluster, {SLOT_START} AS ts, count(*) AS requests FROM zoned GROUP BY ALL),
+DEMAND_COUNTS = f"""WITH {_ZONED}
+SELECT pickup_cluster, {SLOT_START} AS ts, count(*) AS request_count FROM zoned GROUP BY ALL"""
+
+DEMAND_GRID = f"""WITH counts AS ({DEMAND_COUNTS}),
 spine AS (
     SELECT pickup_cluster, unnest(range(TIMESTAMP '2020-03-26', TIMESTAMP '2021-03-27', INTERVAL 30 MINUTE)) AS ts
     FROM zone_centres)
-SELECT ts, pickup_cluster, coalesce(requests, 0) AS request_count, {SLOT_FIELDS}
+SELECT ts, pickup_cluster, coalesce(counts.request_count, 0) AS request_count, {SLOT_FIELDS}
 FROM spine LEFT JOIN counts USING (pickup_cluster, ts)"""
 
 ZONE_PAIR_DISTANCES = f"""

@@ -41,17 +41,6 @@ class Folder:
                 return name
         return None
 
-    def fingerprint(self) -> str:
-        """Text that changes when files at or below the path are added, removed or rewritten."""
-        contents = self._fs.getContentSummary(self._root)
-        changed_at = self._fs.getFileStatus(self._root).getModificationTime()
-        return f"{self.path} files={contents.getFileCount()} bytes={contents.getLength()} changed={changed_at}"
-
-    def create(self) -> Folder:
-        """Make the folder if it is missing."""
-        self._fs.mkdirs(self._root)
-        return self
-
     def write_json(self, name: str, content: Any) -> None:
         """Create or replace a small JSON file."""
         stream = self._fs.create(self._entry(name), True)
@@ -91,6 +80,12 @@ def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """Text that changes when a data file at or below the path is added, removed or rewritten. No content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return str(files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names for checkpoints. A local session without one is given its own."""
     context = spark.sparkContext

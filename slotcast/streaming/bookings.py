@@ -98,7 +98,9 @@ class BookingBursts(StreamJob):
     def __init__(self, spark: SparkSession, path: str, pause_seconds: int = DEFAULT_RULES.retry_seconds) -> None:
         super().__init__(spark, path)
         self.pause_seconds = pause_seconds
-        self.bursts = KeyedTable(spark, f"{path}/bursts", BURSTS, key=["number", "first_ts"], times=["first_ts", "last_ts"])
+        self.bursts = KeyedTable(
+            spark, f"{path}/bursts", BURSTS, key=["number", "first_ts"], times=["first_ts", "last_ts"]
+        )
 
     def writers(self, raw: DataFrame) -> dict[str, DataStreamWriter]:
         parsed = parse_log(conform(raw, RAW_BOOKINGS).where(has_possible_ends()))

@@ -54,7 +54,13 @@ class RollingForecast(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, zones: ZoneMap, model: TreeEnsemble, schedule: Period, steps: int = HORIZON
+        self,
+        spark: SparkSession,
+        path: str,
+        zones: ZoneMap,
+        model: TreeEnsemble,
+        schedule: Period,
+        steps: int = HORIZON,
     ) -> None:
         super().__init__(spark, path)
         self.zones, self.model, self.schedule, self.steps = zones, model, schedule, steps
@@ -86,7 +92,8 @@ class RollingForecast(StreamJob):
         first_slot = self.schedule.first_slot if issued is None else max(issued + 1, self.schedule.first_slot)
         if first_slot <= last_slot:
             forecast = roll_forward(self._origins(Period.of_slots(first_slot, last_slot)), self.model, self.steps)
-            self.issues.append(forecast.withColumnRenamed(LABEL, "predicted_count"), self.issues.batch_count(), last_slot)
+            issues = forecast.withColumnRenamed(LABEL, "predicted_count")
+            self.issues.append(issues, self.issues.batch_count(), note=last_slot)
 
     def _origins(self, due: Period) -> DataFrame:
         """Each count is sent to the few issues that look back on its slot and came after it was received."""
@@ -102,7 +109,7 @@ class RollingForecast(StreamJob):
         return (
             seen.unionByName(zone_slots(self.zones.to_table(self.spark), due), allowMissingColumns=True)
             .groupBy(*ZONE_SLOT)
-            .agg(*(F.expr(f"sum(if(back = {back}, requests, 0)) AS {name}") for back, name in enumerate(memory, start=1)))
+            .agg(*(F.expr(f"sum(if(back = {back}, requests, 0)) AS {name}") for back, name in enumerate(memory, 1)))
             .withColumn("issued_at", F.col("ts"))
         )
 

@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+_POLL_SECONDS = 5
+
 
 def watch_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the rows of the Parquet files that appear in a folder."""
@@ -39,21 +41,26 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start, or resume from the checkpoint. Keywords go to ``DataStreamWriter.trigger``."""
+        trigger = trigger or {"processingTime": "0 seconds"}
         return [
-            (writer.trigger(**trigger) if trigger else writer).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
+            writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
             for name, writer in self.writers(*streams).items()
         ]
 
-    def catch_up(self, *streams: DataFrame) -> None:
-        """Process all input that has arrived, and stop."""
-        queries = self.start(*streams, availableNow=True)
+    def run(self, *streams: DataFrame, **trigger: Any) -> None:
+        """As ``start``, but wait for the end. If one of the job's queries fails, all stop and its error is raised."""
+        running = self.start(*streams, **trigger)
         try:
-            for query in queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
         finally:
-            for query in queries:
+            for query in running:
                 query.stop()
 
+    def catch_up(self, *streams: DataFrame) -> None:
+        """Process all input that has arrived, and stop."""
+        self.run(*streams, availableNow=True)
+
     def finish(self) -> DataFrame:
         """Declare the input ended, once the stream is stopped, and return the final result."""
         return self.result()

@@ -32,4 +32,4 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
         if pa.types.is_floating(field.type):
             np.testing.assert_allclose(ours.to_numpy(), theirs.to_numpy(), rtol=1e-9, atol=1e-10, err_msg=field.name)
         else:
-            np.testing.assert_array_equal(ours.drop_null().to_numpy(), theirs.drop_null().to_numpy(), err_msg=field.name)
+            np.testing.assert_array_equal(ours.drop_null(), theirs.drop_null(), err_msg=field.name)

@@ -22,7 +22,7 @@ _BOOKINGS = [
     *[("2020-06-04 10:00:00", text, *HOME, *AIRPORT) for text in ("903\n", "\t903", "0x10", "1e", "-", " ", "903.5")],
     # Times before 1970, at the ends of the calendar, in a daylight-saving gap, and unreadable ones.
     *[(text, "904", *HOME, *AIRPORT) for text in ("0001-01-01 00:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59")],
-    *[(text, "904", *MARKET, *AIRPORT) for text in ("1970-01-01 00:03:00", "2020-09-27 03:00:00", "9999-12-31 23:59:59")],
+    *[(text, "904", *MARKET, *HOME) for text in ("1970-01-01 00:03:00", "2020-09-27 03:00:00", "9999-12-31 23:59:59")],
     *[(text, "905", *HOME, *AIRPORT) for text in ("2020-06-05 24:00:00", "2020-06-05 10:00:60", "2020-06-05T10:00:00")],
     *[(text, "905", *HOME, *AIRPORT) for text in ("2020-06-05 10:00:00\n", "0000-06-05 10:00:00", "2020-6-5 10:00:00")],
     # Gaps that cross midnight and empty days.

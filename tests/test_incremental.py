@@ -62,7 +62,7 @@ def test_a_late_count_rewrites_only_its_own_row_and_the_three_after_it(spark, tm
     for load_no, load in enumerate([first, late, late, earlier_load]):
         table.apply(small_table(spark, load, DEMAND_LOADS), load_no)
 
-    written = [[count for (count,) in values(table.table.read_batch(load_no), "request_count")] for load_no in (1, 2, 3)]
+    written = [[count for (count,) in values(table.table.read_batch(load), "request_count")] for load in (1, 2, 3)]
     assert written == [[5, 6, 7, 8], [], [40]]
     everything = settled_demand(small_table(spark, first + late + earlier_load, DEMAND_LOADS))
     assert_same_table(table.read(), as_feature_table(lagged_rows(everything)))

@@ -9,6 +9,8 @@ from slotcast.queries import (
     demand_sql,
     forecasts,
     forecasts_sql,
+    inputs,
+    inputs_sql,
     streams,
     streams_sql,
     zones,
@@ -17,6 +19,7 @@ from slotcast.queries import (
 from tests.comparison import assert_same_table, run_sql
 
 STATED_IN_SQL = {
+    inputs.table_profile: inputs_sql.TABLE_PROFILE,
     bookings.basic_cleanup: bookings_sql.BASIC_CLEANUP,
     bookings.clean_bookings: bookings_sql.CLEAN_BOOKINGS,
     bookings.resume_cleaning: bookings_sql.RESUME_CLEANING,
@@ -40,6 +43,7 @@ STATED_IN_SQL = {
     bookings.approx_heavy_riders: bookings_sql.HEAVY_RIDERS,
     zones.refine_zones: zones_sql.REFINE_ZONES,
     zones.demand_grid: zones_sql.DEMAND_GRID,
+    zones.demand_counts: zones_sql.DEMAND_COUNTS,
     zones.assign_zones: zones_sql.ASSIGN_ZONES,
     zones.zone_pair_distances: zones_sql.ZONE_PAIR_DISTANCES,
     zones.zone_spacing: zones_sql.ZONE_SPACING,

@@ -54,7 +54,10 @@ def lopsided_log(spark, hot_time):
         "id AS row_seq",
         f"if(id % 3 = 0, {hot_time or spread_time}, {spread_time}) AS ts",
         "string(if(id % 3 = 0, 7, 100 + id % 5000)) AS number",
-        *(f"{degrees}D AS {name}" for name, degrees in dict(pick_lat=13, pick_lng=77, drop_lat=13, drop_lng=77.1).items()),
+        "13D AS pick_lat",
+        "77D AS pick_lng",
+        "13D AS drop_lat",
+        "77.1D AS drop_lng",
     )
 
 

@@ -98,7 +98,8 @@ def test_the_linear_baseline(spark, medium_dir):
     fit = least_squares(train, varying)
     coefficients = dict.fromkeys(FEATURE_SETS["calendar"], 0) | dict(zip(["intercept", *varying], fit))
     errors = error_of(fit, train, varying), error_of(fit, test, varying)
-    assert_rows(values(models.linear_model(spark, medium_dir)), [(*term, *errors) for term in sorted(coefficients.items())])
+    expected = [(*term, *errors) for term in sorted(coefficients.items())]
+    assert_rows(values(models.linear_model(spark, medium_dir)), expected)
 
 
 def test_without_train_rows_there_is_no_linear_baseline(spark, empty_dir):
@@ -115,7 +116,8 @@ def test_a_model_per_zone(spark, odd_dir):
 
 
 def test_cross_validation(spark, small_dir):
-    zones = [rows.assign(fold=5 * np.arange(len(rows)) // len(rows)) for _, rows in lagged_history(small_dir).groupby(ZONE)]
+    by_zone = lagged_history(small_dir).groupby(ZONE)
+    zones = [rows.assign(fold=5 * np.arange(len(rows)) // len(rows)) for _, rows in by_zone]
     folded = pd.concat(zones)
     fits = [least_squares(folded[folded["fold"] != fold], LAGS) for fold in range(5)]
     expected = [(*key, len(rows), error_of(fits[key[1]], rows, LAGS)) for key, rows in folded.groupby([ZONE, "fold"])]

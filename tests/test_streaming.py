@@ -5,6 +5,7 @@ from unittest.mock import patch
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from slotcast.cli import main
 from slotcast.models.tree_ensemble import Node, TreeEnsemble
 from slotcast.models.zone_map import ZoneMap
 from slotcast.operators.features import FEATURE_SETS
@@ -110,7 +111,8 @@ def test_an_issue_is_made_once_from_what_was_received_before_it(spark, tmp_path)
 
 def test_errors_follow_corrections_on_either_side(spark, tmp_path):
     job = ForecastErrors(spark, str(tmp_path))
-    issued, actual = Inbox(spark, tmp_path / "issued", ISSUED_FORECASTS), Inbox(spark, tmp_path / "actual", DEMAND_LOADS)
+    issued = Inbox(spark, tmp_path / "issued", ISSUED_FORECASTS)
+    actual = Inbox(spark, tmp_path / "actual", DEMAND_LOADS)
 
     def forecast(zone, count):
         return zone, today("10:00"), "full", today("09:30"), count
@@ -122,3 +124,11 @@ def test_errors_follow_corrections_on_either_side(spark, tmp_path):
     assert values(job.result(), "pickup_cluster", "abs_error") == [(1, 3.0), (2, 2.0)]
     job.catch_up(issued.deliver(forecast(2, 6.5), forecast(1, 0.0)), actual.deliver((1, 1, today("10:00"), 4)))
     assert values(job.result(), "pickup_cluster", "abs_error") == [(1, 0.0), (2, 0.5)]
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    inbox, zone_map, state = (str(tmp_path / name) for name in ("inbox", "zones", "state"))
+    Inbox(spark, tmp_path / "inbox", LIVE_REQUESTS).deliver(request("10:01", "10:00"))
+    ONE_ZONE.save(spark, zone_map)
+    main(["stream", "slots", inbox, zone_map, state, "--finish"])
+    assert values(ClosedSlots(spark, state, ONE_ZONE).result()) == [(0, today("10:00"), 1, 0)]

@@ -20,7 +20,8 @@ def attempts():
     """Rider 0 never pauses for days on end, across the start of 1970; the others book around a few midnights."""
     chance, start = random.Random(1), at("1969-12-30")
     seconds = [(0, chance.randrange(4 * 86_400)) for _ in range(5_000)]
-    seconds += [(rider, 86_400 * chance.randrange(5) + 60 * chance.randint(-70, 70)) for rider in range(1, 80) for _ in range(rider)]
+    for rider in range(1, 80):
+        seconds += [(rider, 86_400 * chance.randrange(5) + 60 * chance.randint(-70, 70)) for _ in range(rider)]
     chance.shuffle(seconds)
     return numbered((rider, start + timedelta(seconds=second)) for rider, second in seconds)
 

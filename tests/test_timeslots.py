@@ -17,7 +17,8 @@ def evaluate(spark, column, *times):
 
 
 def test_times_round_down_to_their_slot(spark):
-    times = ["2021-03-26 10:29:59", "2021-03-26 10:30", "2021-03-26 23:59:59", "1969-12-31 23:59:59.5", "2020-09-27 03:10"]
+    times = ["2021-03-26 10:29:59", "2021-03-26 10:30", "2021-03-26 23:59:59"]
+    times += ["1969-12-31 23:59:59.5", "2020-09-27 03:10"]
     slots = ["2021-03-26 10:00", "2021-03-26 10:30", "2021-03-26 23:30", "1969-12-31 23:30", "2020-09-27 03:00"]
     assert evaluate(spark, floor_to_slot("ts"), *times) == list(map(at, slots))
 
@@ -47,7 +48,9 @@ def test_periods_adjoin():
     assert year.following(3).preceding(year.slots) == year == Period.of_slots(year.first_slot, year.last_slot)
 
 
-@pytest.mark.parametrize(("start", "slots"), [(at("2021-03-26 10:15"), 1), (at("2021-03-26"), 0), (datetime.now(UTC), 1)])
+@pytest.mark.parametrize(
+    ("start", "slots"), [(at("2021-03-26 10:15"), 1), (at("2021-03-26"), 0), (datetime(2021, 3, 26, tzinfo=UTC), 1)]
+)
 def test_impossible_periods_are_refused(start, slots):
     with pytest.raises(ValueError, match="a period"):
         Period(start, slots)

@@ -14,6 +14,7 @@ from slotcast.operators.connected_cells import expansion_areas
 from slotcast.operators.zone_reports import sweep_spacing
 from slotcast.plans.preparation import prepare_demand
 from slotcast.queries import zones, zones_sql
+from slotcast.queries.standard import Tables
 from slotcast.schemas import DEMAND, DEMAND_GRID, PICKUP, PICKUP_REQUESTS, ZONE
 from slotcast.settings import CITY, Period
 from slotcast.sources.tables import read_table, small_table
@@ -68,6 +69,12 @@ def test_fitted_zones_are_settled_and_beat_the_saved_map(spark, medium_dir):
     assert distance.sum() < nearest(points, points_of(medium_dir, "zone_centres", ["lat", "lng"]))[1].sum()
 
 
+def test_zones_started_from_cells_are_settled_on_the_exact_points(spark, small_dir):
+    fitted = Pickups(Tables(spark, small_dir).read("ride_requests"), max_unsummarised=100).fit(20)
+    assert len(fitted) == 20
+    assert_settled_and_numbered(fitted.to_table(spark).toPandas(), points_of(small_dir))
+
+
 def test_the_sweep_fits_every_number_of_zones(spark, odd_dir):
     sweep = zones.zone_count_sweep(spark, odd_dir).orderBy("k", ZONE).toPandas()
     assert sweep.groupby("k").size().to_dict() == {k: k for k in range(10, 100, 10)}
@@ -86,10 +93,10 @@ def test_with_few_distinct_pickups_each_is_a_centre(spark):
     assert len(Pickups(requests_at(spark, [])).fit()) == 0
 
 
-@pytest.mark.parametrize("zone_count", [1, 29])
-def test_lopsided_pickups_still_give_every_centre(spark, zone_count):
+@pytest.mark.parametrize(("zone_count", "max_unsummarised"), [(1, 100), (29, 100), (29, 10)])
+def test_lopsided_pickups_still_give_every_centre(spark, zone_count, max_unsummarised):
     points = [(80 / 4**step, 0) for step in range(30)]
-    assert len(Pickups(requests_at(spark, points)).fit(zone_count)) == zone_count
+    assert len(Pickups(requests_at(spark, points), max_unsummarised).fit(zone_count)) == zone_count
 
 
 def test_a_grid_covers_exactly_its_period(spark):
@@ -100,7 +107,8 @@ def test_a_grid_covers_exactly_its_period(spark):
 
 
 @pytest.mark.parametrize(
-    "second_row", [[], series(0, "2021-03-26", [1]), series(0, "2021-03-27 00:30", [1]), series(1, "2021-03-26 00:30", [1])]
+    "second_row",
+    [[], series(0, "2021-03-26", [1]), series(0, "2021-03-27 00:30", [1]), series(1, "2021-03-26 00:30", [1])],
 )
 def test_holes_repeats_and_strays_fail_the_completeness_check(spark, second_row):
     with pytest.raises(grid.IncompleteGrid):
@@ -109,12 +117,14 @@ def test_holes_repeats_and_strays_fail_the_completeness_check(spark, second_row)
 
 
 def test_preparation_saves_the_map_and_reports_requests_it_leaves_out(spark, tmp_path):
-    rows = [(at("2021-03-26 00:10"), 1, *HOME)] * 2 + [(at("2021-03-26 00:30"), 2, *MARKET), (at("2021-03-28"), 3, *HOME)]
+    rows = [(at("2021-03-26 00:10"), 1, *HOME)] * 2
+    rows += [(at("2021-03-26 00:30"), 2, *MARKET), (at("2021-03-28"), 3, *HOME)]
     requests = stored([*rows, (None, 4, None, None)], PICKUP_REQUESTS, tmp_path / "requests.parquet")
     map_path, grid_path, spacing_path = (str(tmp_path / name) for name in ("zones", "grid", "spacing"))
-    result = prepare_demand(spark, requests, map_path, grid_path, Period(at("2021-03-26"), 2), spacing_report_path=spacing_path)
+    period = Period(at("2021-03-26"), 2)
+    report = prepare_demand(spark, requests, map_path, grid_path, period, spacing_report_path=spacing_path).report
 
-    assert result.report == {"zones": 2, "slots": 2, "requests_in_period": 3, "requests_outside_period": 1, "unusable_rows": 1}
+    assert report == {"zones": 2, "slots": 2, "requests_in_period": 3, "requests_outside_period": 1, "unusable_rows": 1}
     assert ZoneMap.load(spark, map_path) == ZoneMap.numbered([HOME, MARKET])
     written = values(read_table(spark, grid_path, DEMAND_GRID), *DEMAND.names)
     assert written == series(0, "2021-03-26", [2, 0]) + series(1, "2021-03-26", [0, 1])
@@ -122,7 +132,8 @@ def test_preparation_saves_the_map_and_reports_requests_it_leaves_out(spark, tmp
 
 
 def test_the_prepared_grid_counts_each_request_in_its_nearest_zone(spark, small_dir):
-    prepared = zones.prepare_demand(spark, small_dir).groupBy(ZONE, "lat", "lng").agg({"request_count": "sum", "ts": "count"})
+    by_zone = zones.prepare_demand(spark, small_dir).groupBy(ZONE, "lat", "lng")
+    prepared = by_zone.agg({"request_count": "sum", "ts": "count"})
     totals = prepared.orderBy(ZONE).toPandas()
     zone, _ = nearest(points_of(small_dir), totals[["lat", "lng"]].to_numpy())
     assert totals["count(ts)"].tolist() == [17_568] * 50
@@ -132,7 +143,8 @@ def test_the_prepared_grid_counts_each_request_in_its_nearest_zone(spark, small_
 def test_rider_estimates_are_within_five_percent(spark, data_root):
     data_dir = str(data_root / "sf0.1")
     exact = run_sql(zones_sql.EXACT_DISTINCT_RIDERS, data_dir).to_pandas()
-    both = exact.merge(zones.approx_distinct_riders(spark, data_dir).toPandas(), "outer", [ZONE, "period_name", "requests"])
+    estimated = zones.approx_distinct_riders(spark, data_dir).toPandas()
+    both = exact.merge(estimated, "outer", [ZONE, "period_name", "requests"])
     assert len(both) == len(exact)
     assert ((both["riders_x"] - both["riders_y"]).abs() <= np.maximum(2, 0.05 * both["riders_x"])).all()
 
