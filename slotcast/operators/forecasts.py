@@ -35,15 +35,19 @@ def memory_of(model: TreeEnsemble) -> list[str]:
     return [f"lag_{back}" for back in range(1, warm_up_rows(model.rolling_window) + 1)]
 
 
-def latest_demand(demand: DataFrame, model: TreeEnsemble, period: Period) -> DataFrame:
-    """Per zone, the period's start as ``ts`` and the model's memory at that time; null for slots without a row.
+def latest_demand(demand: DataFrame, zones: DataFrame, model: TreeEnsemble, period: Period) -> DataFrame:
+    """For each zone named in ``zones``: the period's start as ``ts``, and the model's memory at that time.
 
-    Demand from the start of the period on is never read.
+    A slot without a row gives null. Only the few slots just before the period are read from ``demand``.
     """
-    memory = memory_of(model)
-    slots_back = F.when(in_period(period.preceding(len(memory))), period.first_slot - slot_number("ts"))
+    memory, slots_back = memory_of(model), period.first_slot - slot_number("ts")
     values = [F.max(F.when(slots_back == back, F.col(LABEL))).alias(name) for back, name in enumerate(memory, start=1)]
-    return demand.groupBy(ZONE).agg(wall_clock(period.start).alias("ts"), *values)
+    return (
+        demand.where(in_period(period.preceding(len(memory))))
+        .unionByName(zones.select(ZONE), allowMissingColumns=True)
+        .groupBy(ZONE)
+        .agg(wall_clock(period.start).alias("ts"), *values)
+    )
 
 
 def roll_forward(origins: DataFrame, model: TreeEnsemble, steps: int = HORIZON) -> DataFrame:
@@ -82,16 +86,16 @@ def roll_forward(origins: DataFrame, model: TreeEnsemble, steps: int = HORIZON)
     )
 
 
-def recursive_forecast(demand: DataFrame, model: TreeEnsemble, period: Period) -> DataFrame:
-    """``roll_forward`` over the period for every zone of the settled demand."""
-    return roll_forward(latest_demand(demand, model, period), model, period.slots)
+def recursive_forecast(demand: DataFrame, zones: DataFrame, model: TreeEnsemble, period: Period) -> DataFrame:
+    """``roll_forward`` over the period from settled demand, for each zone named in ``zones``."""
+    return roll_forward(latest_demand(demand, zones, model, period), model, period.slots)
 
 
 def forecast_with_fallback(
     demand: DataFrame, zones: DataFrame, calendar_model: TreeEnsemble, lag_model: TreeEnsemble, period: Period
 ) -> DataFrame:
-    """Forecast the zones of both tables: recursively where the last slots are all known, else from the calendar."""
-    origins = latest_demand(demand.unionByName(zones.select(ZONE), allowMissingColumns=True), lag_model, period)
+    """Forecast each zone in ``zones``: recursively where its last slots are all known, else from the calendar."""
+    origins = latest_demand(demand, zones, lag_model, period)
     is_warm = " AND ".join(f"{name} IS NOT NULL" for name in memory_of(lag_model))
 
     def labelled(forecast: DataFrame, model: TreeEnsemble) -> DataFrame:

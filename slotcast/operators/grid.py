@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def settled_demand(loads: DataFrame) -> DataFrame:
     return keep_first(loads, ZONE_SLOT, order).select(*DEMAND.names)
 
 
+def zones_in(*tables: DataFrame) -> DataFrame:
+    """The distinct zones that occur in any of the tables."""
+    return reduce(DataFrame.union, (table.select(ZONE) for table in tables)).distinct()
+
+
 def period_of(demand: DataFrame) -> Period | None:
     """The slots from the table's earliest to its latest, or None if it is empty."""
     first, last = demand.agg(slot_number(F.min("ts")), slot_number(F.max("ts"))).first()

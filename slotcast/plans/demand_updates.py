@@ -12,7 +12,7 @@ from slotcast.operators.features import LABEL
 from slotcast.operators.forecast_quality import latest_forecasts
 from slotcast.plans.preparation import request_tally
 from slotcast.plans.results import JobResult, conclude
-from slotcast.schemas import DEMAND, DOUBLE, LONG, TEXT, TIME, ZONE, ZONE_SLOT, schema_of
+from slotcast.schemas import DEMAND, DOUBLE, LONG, TEXT, TIME, ZONE_SLOT, schema_of
 from slotcast.settings import SLOTS_PER_DAY, Period
 from slotcast.sources.batch_tables import KeyedTable
 from slotcast.sources.storage import materialize
@@ -58,7 +58,7 @@ class DemandSeries:
         """Store the settled demand before ``ahead``, and give its zones each slot of ``ahead`` that they lack."""
         actual = demand.where(F.col("ts") < wall_clock(ahead.start)).withColumn("value_source", F.lit("actual"))
         pending = (
-            grid.zone_slots(demand.select(ZONE).distinct(), ahead)
+            grid.zone_slots(grid.zones_in(demand), ahead)
             .join(_rows_of(self.table, ahead), list(ZONE_SLOT), "left_anti")
             .withColumns({LABEL: F.lit(0), "value_source": F.lit("pending")})
         )

@@ -22,6 +22,8 @@ from slotcast.schemas import DOUBLE, LONG, TIME, ZONE, ZONE_CENTRES, ZONE_SLOT,
 from slotcast.settings import DEFAULT_RULES, SLOTS_PER_DAY, CleaningRules, Period
 from slotcast.sources.tables import holds_csv, read_table, write_table
 
+_PREDICTIONS = schema_of(pickup_cluster=LONG, ts=TIME, request_count=DOUBLE)
+
 
 def log_to_forecast(
     spark: SparkSession,

@@ -39,12 +39,10 @@ def forecast_demand(
     """
     requests = read_table(spark, requests_path, PICKUP_REQUESTS)
     zones, (calendar_model, lag_model) = ZoneMap.load(spark, zone_map_path), load_models(spark, models_path)
-    if every_zone:
-        remembered = requests.where(in_period(period.preceding(len(forecasts.memory_of(lag_model)))))
-        demand = grid.count_demand(remembered, zones).unionByName(zones.to_table(spark), allowMissingColumns=True)
-    else:
-        demand = grid.count_demand(requests, zones)
-    origins = materialize(forecasts.latest_demand(demand, lag_model, period), "latest-demand")
+    served = zones.to_table(spark) if every_zone else zones.assign(requests.where(grid.is_locatable()))
+    recent = requests.where(in_period(period.preceding(len(forecasts.memory_of(lag_model)))))
+    latest = forecasts.latest_demand(grid.count_demand(recent, zones), served, lag_model, period)
+    origins = materialize(latest, "latest-demand")
 
     direct = grid.as_demand_grid(forecasts.calendar_forecast(origins, calendar_model, period))
     recursive = as_feature_table(forecasts.roll_forward(origins, lag_model, period.slots))
@@ -65,8 +63,7 @@ def forecast_by_calendar(
     spark: SparkSession, history_path: str, zone_map_path: str, models_path: str, output_path: str, period: Period
 ) -> DataFrame:
     """Overwrite the calendar model's forecast of the period, for every zone of the history or of the map."""
-    zones = read_demand_loads(spark, history_path).select(ZONE)
-    zones = zones.union(read_table(spark, zone_map_path, ZONE_CENTRES).select(ZONE)).distinct()
+    zones = grid.zones_in(read_demand_loads(spark, history_path), read_table(spark, zone_map_path, ZONE_CENTRES))
     forecast = forecasts.calendar_forecast(zones, TreeEnsemble.load(spark, models_path, "calendar"), period)
     return write_table(grid.as_demand_grid(forecast), output_path)
 
@@ -75,8 +72,8 @@ def forecast_recursively(
     spark: SparkSession, history_path: str, models_path: str, output_path: str, period: Period
 ) -> DataFrame:
     """Overwrite the lag model's recursive forecast of the period, for every zone of the history."""
-    model = TreeEnsemble.load(spark, models_path, "full")
-    return write_table(forecasts.recursive_forecast(read_demand(spark, history_path), model, period), output_path)
+    loads, model = read_demand_loads(spark, history_path), TreeEnsemble.load(spark, models_path, "full")
+    return write_table(forecasts.recursive_forecast(grid.settled_demand(loads), loads, model, period), output_path)
 
 
 def score_history(spark: SparkSession, history_path: str, models_path: str, output_path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from slotcast.models.zoning import ZONE_COUNT, ZONE_SEED, Pickups
 from slotcast.operators import grid
 from slotcast.operators.zone_reports import sweep_spacing
 from slotcast.plans.results import JobResult, conclude
-from slotcast.schemas import DEMAND_LOADS, PICKUP_REQUESTS, ZONE
+from slotcast.schemas import DEMAND_LOADS, PICKUP_REQUESTS
 from slotcast.settings import Period
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import Writer, read_table, write_csv, write_table
@@ -79,7 +79,7 @@ def repair_grid(spark: SparkSession, history_path: str, output_path: str) -> Job
     if period is None:
         repaired, report = demand.withColumn("was_missing", F.lit(False)), {"zones": 0, "slots": 0}
     else:
-        zones = loads.select(ZONE).distinct()
+        zones = grid.zones_in(loads)
         repaired, report = grid.densify(demand, zones, period), {"zones": zones.count(), "slots": period.slots}
         grid.require_complete(repaired, report["zones"], period)
     return conclude(write_table(repaired, output_path), output_path, report)

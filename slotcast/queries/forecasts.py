@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.operators import forecast_quality, forecasts
+from slotcast.operators.grid import settled_demand, zones_in
 from slotcast.plans import forecasting
 from slotcast.plans.end_to_end import log_to_forecast
 from slotcast.queries.standard import NEXT_SLOTS, QUICK_BOOSTING, SERVICE_YEAR, Tables
@@ -40,8 +41,9 @@ def forecast_recursive_day(spark: SparkSession, data_dir: str, period: Period =
 def forecast_with_fallback(spark: SparkSession, data_dir: str, period: Period = NEXT_SLOTS) -> DataFrame:
     """Every zone's next slots: by the lag model where recent history exists, else by the calendar model."""
     tables = Tables(spark, data_dir)
-    models = tables.model("calendar"), tables.model("full")
-    return forecasts.forecast_with_fallback(tables.demand(), tables.read("zone_centres"), *models, period)
+    loads, models = tables.read("zone_demand"), (tables.model("calendar"), tables.model("full"))
+    zones = zones_in(loads, tables.read("zone_centres"))
+    return forecasts.forecast_with_fallback(settled_demand(loads), zones, *models, period)
 
 
 def forecast_at_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,7 +38,7 @@ def test_predictions_feed_the_lags_and_the_models_own_rolling_window(spark):
     nodes = (Node(0, 1, "rolling_mean", 3.5), Node(0, 2, "leaf", 10.0), Node(0, 3, "leaf", -2.0))
     model = TreeEnsemble("full", nodes, FEATURE_SETS["full"], rolling_window=6)
     demand = small_table(spark, series(0, "2021-03-26 20:30", [50, 1, 2, 3, 4, 5, 6, 1_000]), DEMAND)
-    forecast = recursive_forecast(demand, model, Period(at("2021-03-27"), 3))
+    forecast = recursive_forecast(demand, demand, model, Period(at("2021-03-27"), 3))
     assert values(forecast, "step_no", *LAGS, "rolling_mean", "request_count") == [
         (1, 6, 5, 4, 21 / 6, -2),
         (2, -2, 6, 5, 18 / 6, 10),
