@@ -15,6 +15,8 @@ from slotcast.schemas import DEMAND, DEMAND_GRID, PICKUP, SLOT_CALENDAR, ZONE, Z
 from slotcast.session import shuffle_partitions
 from slotcast.settings import SLOTS_PER_DAY, Period
 
+_GRID_ROWS_PER_TASK = 120_000
+
 
 class IncompleteGrid(RuntimeError):
     """A grid does not have exactly one row for every zone and slot."""
@@ -63,23 +65,25 @@ def period_of(demand: DataFrame) -> Period | None:
 
 def zone_slots(zones: DataFrame, period: Period) -> DataFrame:
     """One row with ``pickup_cluster`` and ``ts`` for each of the distinct zones and each slot of the period."""
-    days = _spread(_zone_days(zones, period))
+    days = _zone_days(zones, period).repartition(ZONE, "day")
     return days.select(ZONE, _slots_of_day(period)).select(ZONE, slot_start("slot").alias("ts"))
 
 
-def densify(counts: DataFrame, zones: DataFrame, period: Period) -> DataFrame:
+def densify(counts: DataFrame, zones: DataFrame, zone_count: int, period: Period) -> DataFrame:
     """The period's counts, one per zone and slot, with 0 and ``was_missing`` where a zone of ``zones`` has none.
 
-    Only the counts and one row per zone and day are shuffled. The dense rows unfold afterwards, where
-    they are written.
+    Only the counts and one row per zone and day are shuffled, and the dense rows unfold afterwards. Spark
+    would size the partitions before that 48-fold growth, so their number is worked out from ``zone_count``.
     """
+    partitions = 1 + zone_count * period.slots // _GRID_ROWS_PER_TASK
     slot = slot_number("ts")
     entries = counts.where(in_period(period)).select(
         ZONE, F.floor(slot / SLOTS_PER_DAY).alias("day"), F.struct(slot, "request_count").alias("entry")
     )
     count = F.try_element_at("counts", F.col("slot"))
     return (
-        _spread(entries.unionByName(_zone_days(zones, period), allowMissingColumns=True))
+        entries.unionByName(_zone_days(zones, period), allowMissingColumns=True)
+        .repartition(min(partitions, shuffle_partitions(counts.sparkSession)), ZONE, "day")
         .groupBy(ZONE, "day")
         .agg(F.map_from_entries(F.collect_list("entry")).alias("counts"))
         .select(ZONE, "counts", _slots_of_day(period))
@@ -123,11 +127,6 @@ def _zone_days(zones: DataFrame, period: Period) -> DataFrame:
     return zones.selectExpr(ZONE, f"explode(sequence({first}L, {last}L)) AS day")
 
 
-def _spread(zone_days: DataFrame) -> DataFrame:
-    """The number of partitions is explicit, or Spark would merge them by their size before they grow 48-fold."""
-    return zone_days.repartition(shuffle_partitions(zone_days.sparkSession), ZONE, "day")
-
-
 def _slots_of_day(period: Period) -> Column:
     first = f"greatest(day * {SLOTS_PER_DAY}, {period.first_slot})"
     last = f"least((day + 1) * {SLOTS_PER_DAY} - 1, {period.last_slot})"

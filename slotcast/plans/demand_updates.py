@@ -35,7 +35,7 @@ class DemandHistory:
 
         The result is the whole history afterwards, with the ``merge_action`` that each row underwent.
         """
-        counts = grid.densify(grid.count_demand(requests, zones), zones.to_table(self.table.spark), period)
+        counts = grid.densify(grid.count_demand(requests, zones), zones.to_table(self.table.spark), len(zones), period)
         compared = counts.join(_rows_of(self.table, period).withColumnRenamed(LABEL, "stored"), list(ZONE_SLOT), "left")
         changes = materialize(
             compared.where(f"NOT stored <=> {LABEL}").selectExpr(

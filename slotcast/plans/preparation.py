@@ -66,7 +66,7 @@ def write_grid(
 ) -> JobResult:
     """Overwrite the demand grid of a period. An incomplete grid fails the job before the old one is touched."""
     counts = materialize(grid.count_demand(requests.where(in_period(period)), zones), "counts")
-    dense = grid.densify(counts, zones.to_table(requests.sparkSession), period)
+    dense = grid.densify(counts, zones.to_table(requests.sparkSession), len(zones), period)
     grid.require_complete(dense, len(zones), period)
     report = {"zones": len(zones), "slots": period.slots, **request_tally(requests, period)}
     return conclude(write(grid.as_demand_grid(dense), grid_path), grid_path, report)
@@ -80,6 +80,7 @@ def repair_grid(spark: SparkSession, history_path: str, output_path: str) -> Job
         repaired, report = demand.withColumn("was_missing", F.lit(False)), {"zones": 0, "slots": 0}
     else:
         zones = grid.zones_in(loads)
-        repaired, report = grid.densify(demand, zones, period), {"zones": zones.count(), "slots": period.slots}
+        report = {"zones": zones.count(), "slots": period.slots}
+        repaired = grid.densify(demand, zones, report["zones"], period)
         grid.require_complete(repaired, report["zones"], period)
     return conclude(write_table(repaired, output_path), output_path, report)

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from typing import Any
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from slotcast.functions.timeslots import epoch_seconds, slot_number, slot_start
 from slotcast.models.zone_map import ZoneMap
 from slotcast.operators.grid import count_demand, is_countable
 from slotcast.schemas import DEMAND, LIVE_REQUESTS, LONG, TIME, ZONE, ZONE_SLOT, schema_of
+from slotcast.session import session_setting, shuffle_partitions
 from slotcast.settings import SLOT_SECONDS
 from slotcast.sources.batch_tables import AppendTable, KeyedTable
 from slotcast.sources.tables import conform
@@ -21,6 +24,7 @@ _PUBLISHED = schema_of(pickup_cluster=LONG, ts=TIME, published_count=LONG)
 _LATE_REQUESTS = StructType([*LIVE_REQUESTS, *schema_of(pickup_cluster=LONG, slot=LONG)])
 
 _BEFORE_ALL_SLOTS = -(2**62)
+_ZONES_PER_STATE_STORE = 16
 
 
 class LiveDemand(StreamJob):
@@ -36,6 +40,12 @@ class LiveDemand(StreamJob):
         self.counts = KeyedTable(spark, f"{path}/counts", DEMAND, key=ZONE_SLOT, times=["ts"])
         self.quarantine = AppendTable(spark, f"{path}/quarantine", LIVE_REQUESTS)
 
+    def start(self, *streams: DataFrame, **trigger: Any) -> list[StreamingQuery]:
+        """Spark keeps and commits one state store per shuffle partition, so their number is fitted to the map."""
+        stores = min(shuffle_partitions(self.spark), 1 + len(self.zones) // _ZONES_PER_STATE_STORE)
+        with session_setting(self.spark, "spark.sql.shuffle.partitions", str(stores)):
+            return super().start(*streams, **trigger)
+
     def writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
         requests = conform(requests, LIVE_REQUESTS)
         counts = count_demand(requests.where(is_countable()), self.zones)

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 
 from slotcast.operators.lookup import BROADCAST_SETTING
 from slotcast.queries.standard import TABLE_SCHEMAS
-from slotcast.session import build_session
+from slotcast.session import build_session, session_setting, shuffle_partitions
 from tests.odd_rows import ODD_ROWS
 from tests.rows import arrow_table
 
@@ -72,9 +72,13 @@ def empty_dir(small_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def no_broadcasts(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast."""
-    settings = (BROADCAST_SETTING, "spark.sql.autoBroadcastJoinThreshold")
-    for name in settings:
-        spark.conf.set(name, "-1")
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    automatic = "spark.sql.autoBroadcastJoinThreshold"
+    with session_setting(spark, BROADCAST_SETTING, "-1"), session_setting(spark, automatic, "-1"):
+        yield
+
+
+@pytest.fixture
+def fixed_partitions(spark: SparkSession) -> Iterator[int]:
+    """Keep Spark from merging small shuffle partitions, and give their number."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield shuffle_partitions(spark)

@@ -104,12 +104,8 @@ def test_the_quarantine_holds_whole_rows_by_reason(spark, log_path, tmp_path):
     assert result.report == {"raw_rows": 26, "kept": 11, "rejected": 15}
 
 
-def test_exported_files_are_sorted_in_name_order(spark, small_dir, tmp_path):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        cleaning.export_sorted(spark, f"{small_dir}/raw_bookings.parquet", str(tmp_path))
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+def test_exported_files_are_sorted_in_name_order(spark, small_dir, tmp_path, fixed_partitions):
+    cleaning.export_sorted(spark, f"{small_dir}/raw_bookings.parquet", str(tmp_path))
     parts = sorted(tmp_path.glob("*.csv.gz"))
     rows = [line.split(",") for part in parts for line in gzip_lines(part)[1:]]
     order = [(int(number), ts, int(row_seq)) for _, row_seq, ts, number, *_ in rows]

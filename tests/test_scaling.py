@@ -10,7 +10,6 @@ from slotcast.operators.dedup import duplicate_members
 from slotcast.operators.lookup import BROADCAST_SETTING, Lookup
 from slotcast.queries import bookings, demand, forecasts, models, zones
 from slotcast.queries.standard import Tables
-from slotcast.session import shuffle_partitions
 
 ROWS = 60_000
 
@@ -61,13 +60,6 @@ def lopsided_log(spark, hot_time):
     )
 
 
-@pytest.fixture
-def fixed_partitions(spark):
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    yield shuffle_partitions(spark)
-    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-
-
 @pytest.mark.parametrize("query", WITHOUT_PYTHON + WITH_ARROW, ids=lambda query: query.__name__)
 def test_plans_have_no_cross_join_and_no_python_per_row(spark, small_dir, capsys, query):
     plan = plan_of(query(spark, small_dir), capsys)

@@ -103,7 +103,7 @@ def test_a_grid_covers_exactly_its_period(spark):
     counts = small_table(spark, series(0, "2021-03-25 22:30", [1, None, 3, 4, None, 6]), DEMAND)
     zone_table, period = ZoneMap.numbered([HOME, OFFICE]).to_table(spark), Period(at("2021-03-25 23:00"), 4)
     expected = series(0, "2021-03-25 23:00", [0, 3, 4, 0]) + series(1, "2021-03-25 23:00", [0] * 4)
-    assert values(grid.densify(counts, zone_table, period)) == [(*row, row[2] == 0) for row in expected]
+    assert values(grid.densify(counts, zone_table, 2, period)) == [(*row, row[2] == 0) for row in expected]
 
 
 @pytest.mark.parametrize(
