@@ -1,11 +1,17 @@
-"""Gradient-boosted trees for demand, fitted by MLlib and stopped early on held-out error."""
+"""Gradient-boosted trees for demand, fitted by MLlib and stopped early on held-out error.
+
+MLlib knows no patience and cannot resume a fit. So trees are fitted in stages, each on what the earlier stages
+left unexplained, and the held-out error is looked at between stages.
+"""
 
 from __future__ import annotations
 
+import logging
 import math
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from typing import Any
 
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
@@ -16,9 +22,7 @@ from slotcast.models.training_data import TrainingData
 from slotcast.models.tree_ensemble import LEAF, Node, TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS
 
-# Once trees times rate reaches this, under 1% of what trees can explain is left in the residuals.
-_USUAL_PROGRESS = 5
-_BUDGET_GROWTH = 4
+log = logging.getLogger(__name__)
 
 _TREE_LINE = re.compile(r"Tree (?P<tree_no>\d+) \(weight (?P<weight>\S+)\):")
 _TEST_LINE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)")
@@ -30,10 +34,9 @@ class BoostingSettings:
     """Squared-error boosting.
 
     Attributes:
-        rate: the share of its fit to the residuals that each tree adds. MLlib takes the first tree whole.
+        rate: the share of its fit to the residuals that a tree adds. MLlib takes the first tree of a stage whole.
         patience: training ends this many trees after the best held-out error so far.
-        first_budget: the number of trees to try first, by default what the rate usually needs. MLlib cannot
-            resume a fit, so if patience has not run out by then it fits again with four times as many.
+        stage_rounds: the number of trees in a stage.
     """
 
     rate: float = 0.01
@@ -42,7 +45,7 @@ class BoostingSettings:
     patience: int = 20
     seed: int = 0
     max_bins: int = 128
-    first_budget: int | None = None
+    stage_rounds: int = 100
 
 
 BOOSTING_DEFAULTS = {
@@ -80,20 +83,27 @@ def fit_boosted(
     if not train_rows:
         raise ValueError(f"there are no rows to train the {feature_set} model on")
 
-    examples = data.weighted_examples(feature_set, train)
-    if stop_early and held_out_rows:
-        fitted, curve = _boost_until_stalled(examples, data.examples(feature_set, held_out), settings)
-        best_round = curve.index(min(curve)) + 1
-    else:
-        fitted, curve, best_round = _boost(examples, settings, settings.max_rounds), [], settings.max_rounds
-
-    features = FEATURE_SETS[feature_set]
-    nodes = sorted(_nodes_of(fitted, features))
-    if len(nodes) != fitted.totalNumNodes:
-        raise RuntimeError("MLlib's description of its trees is not in the expected form")
-    kept = tuple(node for node in nodes if node.tree_no < best_round)
-    details = {"settings": asdict(settings), "best_round": best_round}
-    return BoostedFit(TreeEnsemble(feature_set, kept, features, data.rolling_window, details), best_round, curve)
+    def ensemble(nodes: Iterable[Node], **details: Any) -> TreeEnsemble:
+        return TreeEnsemble(feature_set, tuple(nodes), FEATURE_SETS[feature_set], data.rolling_window, details)
+
+    residuals, stages, curve = data, [], []
+    for first_tree in range(0, settings.max_rounds, settings.stage_rounds):
+        if stages:
+            residuals = residuals.less(ensemble(stages[-1]).prediction())
+        trees = min(settings.stage_rounds, settings.max_rounds - first_tree)
+        fitted = _boost(residuals.weighted_examples(feature_set, train), settings, trees)
+        stages.append(_nodes_of(fitted, FEATURE_SETS[feature_set], first_tree))
+        if stop_early and held_out_rows:
+            checks = residuals.examples(feature_set, held_out).withColumn("weight", F.lit(1))
+            curve += map(math.sqrt, fitted.evaluateEachIteration(checks, "squared"))
+            log.info("%s model: held-out RMSE %.4f after %d trees", feature_set, curve[-1], len(curve))
+            if stop := stopping_round(curve, settings.patience):
+                del curve[stop:]
+                break
+
+    best_round = curve.index(min(curve)) + 1 if curve else settings.max_rounds
+    kept = (node for stage in stages for node in stage if node.tree_no < best_round)
+    return BoostedFit(ensemble(kept, settings=asdict(settings), best_round=best_round), best_round, curve)
 
 
 def stopping_round(errors: Sequence[float], patience: int) -> int | None:
@@ -107,20 +117,6 @@ def stopping_round(errors: Sequence[float], patience: int) -> int | None:
     return None
 
 
-def _boost_until_stalled(
-    examples: DataFrame, held_out: DataFrame, settings: BoostingSettings
-) -> tuple[GBTRegressionModel, list[float]]:
-    budget = settings.first_budget or math.ceil(_USUAL_PROGRESS / settings.rate) + settings.patience
-    while True:
-        fitted = _boost(examples, settings, min(budget, settings.max_rounds))
-        squared_errors = fitted.evaluateEachIteration(held_out.withColumn("weight", F.lit(1)), "squared")
-        curve = [math.sqrt(error) for error in squared_errors]
-        stop = stopping_round(curve, settings.patience)
-        if stop or budget >= settings.max_rounds:
-            return fitted, curve[:stop]
-        budget *= _BUDGET_GROWTH
-
-
 def _boost(examples: DataFrame, settings: BoostingSettings, trees: int) -> GBTRegressionModel:
     """MLlib fits each tree to twice the residual, the gradient of the squared error, so its step is half the rate."""
     return GBTRegressor(
@@ -133,18 +129,22 @@ def _boost(examples: DataFrame, settings: BoostingSettings, trees: int) -> GBTRe
     ).fit(examples)
 
 
-def _nodes_of(fitted: GBTRegressionModel, features: Sequence[str]) -> Iterator[Node]:
+def _nodes_of(fitted: GBTRegressionModel, features: Sequence[str], first_tree: int) -> list[Node]:
     """The nodes in MLlib's description of a model, which lists each tree depth first.
 
     MLlib goes left on ``<=``; a test for ``<`` against the next larger double is the same.
     """
+    nodes = []
     for line in map(str.strip, fitted.toDebugString.splitlines()):
         if tree := _TREE_LINE.fullmatch(line):
-            tree_no, weight, awaited = int(tree["tree_no"]), float(tree["weight"]), [1]
+            tree_no, weight, awaited = first_tree + int(tree["tree_no"]), float(tree["weight"]), [1]
         elif test := _TEST_LINE.fullmatch(line):
             node_no = awaited.pop()
             awaited += [2 * node_no + 1, 2 * node_no]
             threshold = math.nextafter(float(test["threshold"]), math.inf)
-            yield Node(tree_no, node_no, features[int(test["feature"])], threshold)
+            nodes.append(Node(tree_no, node_no, features[int(test["feature"])], threshold))
         elif leaf := _LEAF_LINE.fullmatch(line):
-            yield Node(tree_no, awaited.pop(), LEAF, weight * float(leaf["value"]))
+            nodes.append(Node(tree_no, awaited.pop(), LEAF, weight * float(leaf["value"])))
+    if len(nodes) != fitted.totalNumNodes:
+        raise RuntimeError("MLlib's description of its trees is not in the expected form")
+    return sorted(nodes)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import math
 from dataclasses import dataclass
 
@@ -41,6 +42,12 @@ class TrainingData:
         worth_spreading = min(self.spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
         self.partitions = max(1, worth_spreading, math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
+    def less(self, prediction: Column) -> TrainingData:
+        """The same rows, with a prediction taken off their label."""
+        remainder = copy.copy(self)
+        remainder.table = materialize(self.table.withColumn(LABEL, F.col(LABEL) - prediction), "residuals")
+        return remainder
+
     def rows(self, feature_set: str) -> DataFrame:
         """The rows that have the set's features: all for ``calendar``, otherwise those after each zone's warm-up."""
         return self.table if feature_set == "calendar" else self.table.where(is_warmed_up())

@@ -60,14 +60,14 @@ def test_patience_counts_from_the_earliest_best(errors, stop):
     assert stopping_round(errors, patience=2) == stop
 
 
-def test_boosting_stops_early_and_keeps_the_best_model_whatever_its_first_budget(spark, small_dir):
-    data = TrainingData(Tables(spark, small_dir).demand())
-    settings = BoostingSettings(rate=0.5, depth=2, max_rounds=1_000, patience=3, first_budget=2)
+@pytest.mark.parametrize("stage_rounds", [2, 20])
+def test_boosting_stops_early_and_keeps_the_model_of_its_best_error(spark, medium_dir, stage_rounds):
+    data = TrainingData(Tables(spark, medium_dir).demand())
+    settings = BoostingSettings(rate=0.5, depth=3, max_rounds=1_000, patience=2, stage_rounds=stage_rounds)
     fit = fit_boosted(data, "full", settings)
-    assert len(fit.curve) == fit.best_round + 3
+    assert len(fit.curve) == fit.best_round + 2 > 4
     assert {node.tree_no for node in fit.model.nodes} == set(range(fit.best_round))
     assert score(data.rows("full"), fit.model.prediction()).test_rmse == pytest.approx(min(fit.curve))
-    assert fit_boosted(data, "full", replace(settings, first_budget=len(fit.curve))).curve == pytest.approx(fit.curve)
 
 
 def test_trained_models_beat_the_mean_on_the_test_days(spark, medium_dir, held_out):
