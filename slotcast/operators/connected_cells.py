@@ -40,13 +40,14 @@ def expansion_areas(requests: DataFrame, served: Box) -> DataFrame:
         )
         .agg(F.count("*").alias("requests"))
     )
-    labels = Lookup(_label_cells(visits.select("row", "column").distinct()), ["row", "column"])
+    cells = materialize(_label_cells(visits.select("row", "column").distinct()), "areas")
     demand = (
-        labels.join(visits, spread_by=["number"])
+        Lookup(cells, ["row", "column"])
+        .join(visits, spread_by=["number"])
         .groupBy("area")
         .agg(F.sum("requests").alias("requests"), F.count_distinct("number").alias("riders"))
     )
-    sizes = labels.table.groupBy("area").agg(F.count("*").alias("cells"))
+    sizes = cells.groupBy("area").agg(F.count("*").alias("cells"))
     return sizes.join(demand, "area").selectExpr(
         f"int(area DIV {_ROW_LENGTH} - {_ROW_OFFSET}) AS cell_lat",
         f"int(area % {_ROW_LENGTH} - {_COLUMN_OFFSET}) AS cell_lng",

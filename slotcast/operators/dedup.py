@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.operators.lookup import Lookup
+from slotcast.sources.storage import materialize
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str = "row_seq", **totals: Column) -> DataFrame:
@@ -25,7 +26,7 @@ def keep_first(rows: DataFrame, key: Sequence[str], order: str = "row_seq", **to
 def duplicate_members(rows: DataFrame, key: Sequence[str], order: str = "row_seq") -> DataFrame:
     """Every row whose key occurs more than once, with the number of ``copies`` and whether it ``is_last``."""
     repeated = rows.groupBy(*key).agg(F.count("*").alias("copies"), F.max(order).alias("last")).where("copies > 1")
-    members = Lookup(repeated, key).join(rows, spread_by=[order])
+    members = Lookup(materialize(repeated, "repeated-keys"), key).join(rows, spread_by=[order])
     return members.select(*rows.columns, "copies", (F.col(order) == F.col("last")).alias("is_last"))
 
 

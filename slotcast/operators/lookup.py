@@ -1,13 +1,15 @@
 """Joining many facts to a smaller table when a single key may hold a large share of the facts."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.schemas import TEXT
 from slotcast.session import shuffle_partitions
-from slotcast.sources.storage import materialize
 
 BROADCAST_SETTING = "spark.slotcast.maxBroadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 << 20
@@ -16,17 +18,28 @@ _FIELD_BYTES = 16
 
 
 class Lookup:
-    """A flat table that is computed once, measured, and then joined to facts by key. Null keys match each other.
+    """A flat table that is measured and then joined to facts by key. Null keys match each other.
 
     If the table is within ``spark.slotcast.maxBroadcastBytes`` it is broadcast and the facts are not shuffled.
     Otherwise the facts are salted, and each row of the table is repeated only for the salts that its key
     really has. A hot key is then spread over the cluster, while a rare key is not multiplied.
+
+    The table is read more than once, so it should be stored or cheap to derive.
     """
 
     def __init__(self, table: DataFrame, key: Sequence[str]) -> None:
-        self.table, self.key = materialize(table, "lookup"), list(key)
-        limit = int(table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        self.is_broadcast = _size_in_bytes(self.table) <= limit
+        self.table, self.key = table, list(key)
+
+    @classmethod
+    def of_keys(cls, rows: DataFrame, key: Sequence[str]) -> Lookup:
+        """A table of nothing but the distinct keys of the rows."""
+        return cls(rows.select(*key).distinct(), key)
+
+    @cached_property
+    def is_broadcast(self) -> bool:
+        """Whether the table is small enough to send to every executor."""
+        limit = self.table.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return _size_in_bytes(self.table) <= int(limit)
 
     def join(self, facts: DataFrame, spread_by: Sequence[str] = (), how: str = "inner") -> DataFrame:
         """Join the facts to the table. ``spread_by`` names fact columns that vary within a key, if keys repeat."""
@@ -39,10 +52,6 @@ class Lookup:
         salted_table = _null_safe_join(salted.select(*self.key, "salt").distinct(), self.table, self.key, "inner")
         return _null_safe_join(salted, salted_table, [*self.key, "salt"], how).drop("salt")
 
-    def matching(self, facts: DataFrame, spread_by: Sequence[str]) -> DataFrame:
-        """The facts whose key is in the table."""
-        return self.join(facts, spread_by, "left_semi")
-
 
 def _size_in_bytes(table: DataFrame) -> int:
     texts = [f"nvl(octet_length({field.name}), 0)" for field in table.schema if field.dataType == TEXT]

@@ -52,8 +52,9 @@ def one_per_frame(rows: DataFrame, key: Sequence[str], seconds: int, keep: Liter
     closers = """concat(transform(array_remove(frames.openers, 0), opener -> opener - 1),
                         if(next_second < frames.until, array(), array(frames.place - 1)))"""
     places = "frames.openers" if keep == "first" else closers
+    links = materialize(_links_between_days(days, key, seconds), "frame-links")
     return (
-        Lookup(_links_between_days(days, key, seconds), [*key, "midnight"])
+        Lookup(links, [*key, "midnight"])
         .join(days, how="left")
         .withColumn("frames", F.expr(frames))
         .selectExpr(*key, f"inline(transform({places}, place -> members[place]))")

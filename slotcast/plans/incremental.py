@@ -67,10 +67,10 @@ class CleanTable:
         readable = fence(cleaning.parse_log(conform(load, RAW_BOOKINGS))).dropna(subset=["ts", "number"])
         self.history.append(keep_last(readable, cleaning.COPY_KEY), load_no)
 
-        riders = Lookup(self.history.read_batch(load_no).select("number").distinct(), ["number"])
-        bookings = cleaning.without_defects(cleaning.last_copies(riders.matching(self.history.read(), ["ts"])))
+        riders = Lookup.of_keys(self.history.read_batch(load_no), ["number"])
+        bookings = cleaning.without_defects(cleaning.last_copies(self.history.read(among=riders)))
         requests = cleaning.accepted(cleaning.judge_bookings(bookings, self.rules))
-        self.table.replace(riders.matching(self.table.read(), ["ts"]), requests, load_no)
+        self.table.replace(self.table.read(among=riders), requests, load_no)
 
     def read(self) -> DataFrame:
         """The clean table of all finished loads."""
@@ -95,7 +95,7 @@ class FeatureTable:
             return
         self.history.append(keep_first(conform(load, DEMAND_LOADS), ZONE_SLOT), load_no)
         arrived = self.history.read_batch(load_no)
-        known = self.history.read(before=load_no).join(arrived.select(ZONE).distinct(), ZONE, "left_semi")
+        known = self.history.read(before=load_no, among=Lookup.of_keys(arrived, [ZONE]))
 
         demand = keep_first(
             known.withColumn("known_seq", F.col("row_seq")).unionByName(arrived, allowMissingColumns=True),

@@ -19,8 +19,10 @@ from pyspark.sql.types import BooleanType, StructType
 
 from slotcast.functions.timeslots import day_number
 from slotcast.operators.dedup import keep_last
+from slotcast.operators.lookup import Lookup
 from slotcast.schemas import LONG, schema_of
 from slotcast.sources.storage import Folder
+from slotcast.sources.tables import small_table
 
 DayRanges = list[tuple[int, int]]
 
@@ -78,12 +80,21 @@ class AppendTable:
         """What the latest batch noted on its receipt."""
         return self._receipt(None)["note"]
 
-    def read(self, before: int | None = None, days: DayRanges | None = None) -> DataFrame:
-        """The rows, as of the latest batch or as they were before a given one; with ``days``, those on such days."""
-        stored = self._stored(self._receipt(before)["folders"])
+    def read(self, before: int | None = None, days: DayRanges | None = None, among: Lookup | None = None) -> DataFrame:
+        """The rows. Both ways of narrowing them down act at the scan, so other rows are never shuffled.
+
+        Args:
+            before: give the rows as they were before this batch, instead of the latest.
+            days: give only rows that touch these days.
+            among: give only rows that have a match in this table.
+        """
+        folders = self._receipt(before)["folders"]
+        stored = self._stored(folders)
         if days is not None:
             overlaps = [f"(_first_day <= {last} AND _last_day >= {first})" for first, last in days]
             stored = stored.where(" OR ".join(overlaps) or "false")
+        if among and folders:
+            stored = among.join(stored, spread_by=self.schema.names, how="left_semi")
         return self._settled(stored).where("NOT _deleted").select(*self.schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
@@ -130,9 +141,10 @@ class AppendTable:
         return name
 
     def _stored(self, folders: list[list]) -> DataFrame:
-        reader = self.spark.read.schema(StructType([*self.schema, *_BOOKKEEPING]))
-        stored = reader.parquet(*(f"{self.path}/data/{name}" for name, _ in folders))
-        return stored if folders else stored.limit(0)
+        layout = StructType([*self.schema, *_BOOKKEEPING])
+        if not folders:
+            return small_table(self.spark, [], layout)
+        return self.spark.read.schema(layout).parquet(*(f"{self.path}/data/{name}" for name, _ in folders))
 
     def _receipt(self, before: int | None) -> dict[str, Any]:
         batch_id = (self.batch_count() if before is None else before) - 1
@@ -146,7 +158,8 @@ class AppendTable:
 class KeyedTable(AppendTable):
     """A table with one row per key. Each batch stores only its inserts, updates and deletes.
 
-    Reading by days relies on an update never narrowing the days that its row spans.
+    ``read`` narrows the stored versions down before it picks the latest. So ``among`` must match on key columns,
+    and an update must not shrink the days that its row spans.
     """
 
     def __init__(

@@ -13,6 +13,7 @@ from slotcast.operators.bursts import BURSTS, merge_bursts, single_attempts
 from slotcast.operators.cleaning import has_possible_ends, parse_log
 from slotcast.operators.dedup import keep_last
 from slotcast.operators.fence import fence
+from slotcast.operators.lookup import Lookup
 from slotcast.schemas import COORDINATES, LONG, RAW_BOOKINGS, RIDE_ENDS, TEXT, TIME, schema_of
 from slotcast.settings import DAY_SECONDS, DEFAULT_RULES
 from slotcast.sources.batch_tables import AppendTable, KeyedTable, days_of
@@ -79,14 +80,10 @@ class LatestCopies(StreamJob):
         arrived = rows.where("is_readable").withColumns(
             {"copies": F.lit(1), **{name: nan_to_null(name) for name in COORDINATES}}
         )
-        stored = self.bookings.read(before=batch_id, days=days_of(arrived, "booked_at"))
-        merged = keep_last(
-            arrived.unionByName(stored, allowMissingColumns=True),
-            self.bookings.key,
-            copies=F.sum("copies"),
-            is_touched=F.bool_or("is_readable"),
-        )
-        self.bookings.upsert(merged.where("is_touched"), batch_id)
+        key = self.bookings.key
+        stored = self.bookings.read(batch_id, days_of(arrived, "booked_at"), Lookup.of_keys(arrived, key))
+        copies = stored.unionByName(arrived.drop("is_readable"))
+        self.bookings.upsert(keep_last(copies, key, copies=F.sum("copies")), batch_id)
 
     def result(self) -> DataFrame:
         return self.bookings.read().drop("booked_at")
@@ -107,9 +104,9 @@ class BookingBursts(StreamJob):
         return {"bursts": each_batch(fence(parsed.select("number", "ts")).dropna(), self.process)}
 
     def process(self, attempts: DataFrame, batch_id: int) -> None:
-        """Merge one batch with the stored bursts of the days around it."""
+        """Merge one batch with its riders' stored bursts of the days around it."""
         days = days_of(attempts, margin=math.ceil(self.pause_seconds / DAY_SECONDS))
-        nearby = self.bursts.read(before=batch_id, days=days)
+        nearby = self.bursts.read(batch_id, days, Lookup.of_keys(attempts, ["number"]))
         merged = merge_bursts(nearby.unionByName(single_attempts(attempts)), self.pause_seconds)
         self.bursts.replace(nearby, merged, batch_id)
 

@@ -14,6 +14,7 @@ from slotcast.operators.features import LABEL
 from slotcast.operators.forecast_quality import has_prediction
 from slotcast.operators.forecasts import HORIZON, memory_of, roll_forward
 from slotcast.operators.grid import is_countable, settled_demand, zone_slots
+from slotcast.operators.lookup import Lookup
 from slotcast.schemas import (
     DEMAND_LOADS,
     DOUBLE,
@@ -137,12 +138,9 @@ class ForecastErrors(StreamJob):
         self.forecasts.append(_greatest_predictions(rows.where("predicted_count IS NOT NULL")), batch_id)
         self.actuals.append(keep_first(rows.select(*DEMAND_LOADS.names).dropna(), ZONE_SLOT), batch_id)
 
-        days = days_of(rows)
-        scored = (
-            _greatest_predictions(self.forecasts.read(days=days))
-            .join(rows.select(*ZONE_SLOT).distinct(), list(ZONE_SLOT), "left_semi")
-            .join(settled_demand(self.actuals.read(days=days)), list(ZONE_SLOT))
-        )
+        touched = {"days": days_of(rows), "among": Lookup.of_keys(rows, ZONE_SLOT)}
+        forecasts, actuals = self.forecasts.read(**touched), self.actuals.read(**touched)
+        scored = _greatest_predictions(forecasts).join(settled_demand(actuals), list(ZONE_SLOT))
         self.errors.upsert(scored.withColumn("abs_error", F.abs(F.col("predicted_count") - F.col(LABEL))), batch_id)
 
     def result(self) -> DataFrame:

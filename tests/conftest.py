@@ -25,6 +25,7 @@ def spark() -> SparkSession:
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "Pacific/Chatham",
             "spark.ui.showConsoleProgress": "false",
+            "spark.driver.memory": "3g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
