@@ -14,8 +14,14 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 8
 
-# Recording the Python line behind every column expression makes building a query much slower.
-_DEFAULT_CONFIG = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+_DEFAULT_CONFIG = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression makes building a query much slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Loads and micro-batches repeat the same stages. These let them reuse code that is compiled and warm.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
+}
 
 
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
