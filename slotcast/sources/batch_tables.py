@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from bisect import bisect_left
 from collections.abc import Sequence
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,6 +32,20 @@ MERGE_EVERY = 16
 _BOOKKEEPING = schema_of(_batch=LONG, _deleted=BooleanType(), _first_day=LONG, _last_day=LONG)
 
 
+class _Segment(NamedTuple):
+    """A folder of rows, and how many merges those rows have been through."""
+
+    folder: str
+    merges: int
+
+
+class _Receipt(NamedTuple):
+    """The segments that make up the table after a batch, oldest first, and what the batch noted."""
+
+    segments: list[_Segment]
+    note: Any
+
+
 def days_of(rows: DataFrame, ts: str = "ts", margin: int = 0) -> DayRanges:
     """A few ranges of day numbers that cover the rows' days and ``margin`` days around them."""
     days = sorted(day for (day,) in rows.select(day_number(ts)).distinct().dropna().collect())
@@ -78,7 +92,7 @@ class AppendTable:
 
     def note(self) -> Any:
         """What the latest batch noted on its receipt."""
-        return self._receipt(None)["note"]
+        return self._receipt(None).note
 
     def read(self, before: int | None = None, days: DayRanges | None = None, among: Lookup | None = None) -> DataFrame:
         """The rows. Both ways of narrowing them down act at the scan, so other rows are never shuffled.
@@ -88,18 +102,18 @@ class AppendTable:
             days: give only rows that touch these days.
             among: give only rows that have a match in this table.
         """
-        folders = self._receipt(before)["folders"]
-        stored = self._stored(folders)
+        segments = self._receipt(before).segments
+        stored = self._stored(segments)
         if days is not None:
             overlaps = [f"(_first_day <= {last} AND _last_day >= {first})" for first, last in days]
             stored = stored.where(" OR ".join(overlaps) or "false")
-        if among and folders:
+        if among and segments:
             stored = among.join(stored, spread_by=self.schema.names, how="left_semi")
         return self._settled(stored).where("NOT _deleted").select(*self.schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
-        written = self._stored(self._receipt(batch_id + 1)["folders"][-1:])
+        written = self._stored(self._receipt(batch_id + 1).segments[-1:])
         return written.where("NOT _deleted").select(*self.schema.names)
 
     def append(self, rows: DataFrame, batch_id: int, note: Any = None) -> None:
@@ -109,7 +123,7 @@ class AppendTable:
     def unused_folders(self) -> list[str]:
         """Folders that were merged away or left by a stopped run. They can be removed while the writer rests."""
         count = self.batch_count()
-        needed = {name for before in (count - 1, count) for name, _ in self._receipt(before)["folders"]}
+        needed = {segment.folder for before in (count - 1, count) for segment in self._receipt(before).segments}
         data = Folder(self.spark, f"{self.path}/data")
         return [f"{data.path}/{name}" for name in data.names() if name not in needed]
 
@@ -119,40 +133,41 @@ class AppendTable:
     def _commit(self, changes: DataFrame, batch_id: int, note: Any = None) -> None:
         if self.has_batch(batch_id):
             return
-        folders = self._merged(self._receipt(batch_id)["folders"])
+        segments = self._merged(self._receipt(batch_id).segments)
         days = [day_number(name) for name in self._times] or [F.lit(None).cast("long")]
         stamped = changes.to(StructType([*self.schema, _BOOKKEEPING["_deleted"]])).withColumns(
             {"_batch": F.lit(batch_id).cast("long"), "_first_day": days[0], "_last_day": days[-1]}
         )
-        folders.append([self._write(stamped), 0])
-        self._receipts.publish_json(f"{batch_id}.json", {"folders": folders, "note": note})
+        segments.append(self._write(stamped, merges=0))
+        self._receipts.publish_json(f"{batch_id}.json", _Receipt(segments, note)._asdict())
 
-    def _merged(self, folders: list[list]) -> list[list]:
-        """``folders`` holds pairs of a name and how often its rows were merged, oldest first."""
+    def _merged(self, segments: list[_Segment]) -> list[_Segment]:
         size = self._merge_every
-        while len(folders) >= size and (merges := folders[-size][1]) == folders[-1][1]:
-            folders[-size:] = [[self._write(self._settled(self._stored(folders[-size:]))), merges + 1]]
-        return folders
+        while len(segments) >= size and segments[-size].merges == segments[-1].merges:
+            older, newest = segments[:-size], segments[-size:]
+            segments = [*older, self._write(self._settled(self._stored(newest)), newest[0].merges + 1)]
+        return segments
 
-    def _write(self, stored: DataFrame) -> str:
-        name = uuid.uuid4().hex
+    def _write(self, stored: DataFrame, merges: int) -> _Segment:
+        segment = _Segment(uuid.uuid4().hex, merges)
         by_day = stored.sortWithinPartitions("_first_day") if self._times else stored
-        by_day.write.parquet(f"{self.path}/data/{name}")
-        return name
+        by_day.write.parquet(f"{self.path}/data/{segment.folder}")
+        return segment
 
-    def _stored(self, folders: list[list]) -> DataFrame:
+    def _stored(self, segments: list[_Segment]) -> DataFrame:
         layout = StructType([*self.schema, *_BOOKKEEPING])
-        if not folders:
+        if not segments:
             return small_table(self.spark, [], layout)
-        return self.spark.read.schema(layout).parquet(*(f"{self.path}/data/{name}" for name, _ in folders))
+        return self.spark.read.schema(layout).parquet(*(f"{self.path}/data/{segment.folder}" for segment in segments))
 
-    def _receipt(self, before: int | None) -> dict[str, Any]:
+    def _receipt(self, before: int | None) -> _Receipt:
         batch_id = (self.batch_count() if before is None else before) - 1
         if batch_id < 0:
-            return {"folders": [], "note": None}
+            return _Receipt([], None)
         if not self.has_batch(batch_id):
             raise ValueError(f"batch {before} comes too early: {self.path} has no batch {batch_id}")
-        return self._receipts.read_json(f"{batch_id}.json")
+        written = self._receipts.read_json(f"{batch_id}.json")
+        return _Receipt([_Segment(*segment) for segment in written["segments"]], written["note"])
 
 
 class KeyedTable(AppendTable):

@@ -27,6 +27,10 @@ class Folder:
     def __contains__(self, name: str) -> bool:
         return self._fs.exists(self._entry(name))
 
+    def qualified_path(self) -> str:
+        """The absolute path, with its file system's scheme."""
+        return self._fs.makeQualified(self._root).toString()
+
     def names(self) -> list[str]:
         """The visible entries, sorted; none if the folder does not exist."""
         if not self._fs.exists(self._root):
@@ -58,9 +62,13 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The content of a small JSON file."""
+        return json.loads(self.read_bytes(name))
+
+    def read_bytes(self, name: str, count: int | None = None) -> bytes:
+        """The content of a small file, or the first ``count`` bytes of any file."""
         stream = self._fs.open(self._entry(name))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if count is None else stream.readNBytes(count))
         finally:
             stream.close()
 

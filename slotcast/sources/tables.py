@@ -19,7 +19,8 @@ from slotcast.sources.text_files import first_line, holds_gzip, list_csv_files,
 # ``write_table`` or ``write_csv``.
 Writer = Callable[[DataFrame, str], DataFrame]
 
-_CSV_DIALECT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss", "escape": '"'}
+_CSV_TIME = "yyyy-MM-dd HH:mm:ss"
+_CSV_DIALECT = {"timestampNTZFormat": _CSV_TIME, "escape": '"'}
 
 
 class SchemaMismatch(ValueError):
@@ -59,7 +60,7 @@ def write_table(rows: DataFrame, path: str, partition_by: Collection[str] = ())
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
-    """Overwrite a folder of gzip CSV files with headers, and return the table as stored."""
+    """Overwrite a folder of gzip CSV files with headers and times to the second, and return the table as stored."""
     options = {**_CSV_DIALECT, "header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     rows.write.options(**options).csv(path, "overwrite", compression="gzip")
     return rows.sparkSession.read.options(**options).csv(path, rows.schema, mode="FAILFAST")
@@ -89,14 +90,14 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Columns are found by their header names, and a value that does not fit its type fails the read."""
     files = list_csv_files(spark, path)
     paths = sorted(unquote(uri) for uri in files.inputFiles())
-    header = next(filter(None, map(first_line, paths)), "")
+    header = next(filter(None, (first_line(spark, file) for file in paths)), "")
     integers = {field.name: field for field in schema if isinstance(field.dataType, IntegralType)}
     others = {field.name: field.dataType for field in schema if field.name not in integers}
     layout = StructType([StructField(name, others.get(name, TEXT)) for name in next(csv.reader([header]))])
 
-    options = {**_CSV_DIALECT, "mode": "FAILFAST"}
+    options = {**_CSV_DIALECT, "timestampNTZFormat": f"{_CSV_TIME}[.SSSSSS]", "mode": "FAILFAST"}
     named_plain = [file for file in paths if not file.endswith(".gz")]
-    if named_plain and holds_gzip(named_plain[0]):
+    if named_plain and holds_gzip(spark, named_plain[0]):
         record = F.from_csv("line_text", layout.toDDL(), options)
         rows = read_lines(files, skip=[header]).select(record.alias("record")).select(F.inline(F.array("record")))
     else:

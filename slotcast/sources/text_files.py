@@ -1,46 +1,51 @@
 """Numbered lines of text files, which may hold gzip data whatever their names say.
 
 Spark's text reader picks its codec by file suffix and does not number lines. Booking logs need both, so
-Spark lists the files and deals them out to tasks, and each task streams its files through Arrow.
+Spark lists the files and deals them out to tasks, and each task streams its files through Arrow. On a file
+system that only Hadoop can reach, Spark hands each task the bytes of its files instead, up to 2 GB a file.
 """
 
 from __future__ import annotations
 
 import io
 import re
+import zlib
 from collections.abc import Collection, Iterator
 from urllib.parse import quote
 
 import pyarrow as pa
-import pyarrow.fs
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.session import send_with_tasks
+from slotcast.sources.storage import Folder
 
 send_with_tasks(__name__)
 
 BLOCK_CHARACTERS = 1 << 20
 
 _GZIP_MAGIC = b"\x1f\x8b"
+_PEEK_BYTES = 1 << 16
 _CSV_NAMES = "*.{csv,csv.gz}"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _BLOCK_SCHEMA = "file_name string, lines_before bigint, lines array<string>"
 
 
 def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` of each CSV file in a folder, or of the one file named. No content is read."""
-    return spark.read.format("binaryFile").option("pathGlobFilter", _CSV_NAMES).load(path).select("path")
+    """One row for each CSV file in a folder, or for the one file named, to give to ``read_lines``."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", _CSV_NAMES).load(path)
+    return files.select(*_columns_to_open(spark, path))
 
 
 def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """A stream with the ``path`` of each CSV file that appears in a folder. A name is taken only once."""
+    """As ``list_csv_files``, as a stream of the files that appear. A file name is taken only once."""
     return (
         spark.readStream.format("binaryFile")
         .schema(_FILE_SCHEMA)
         .options(pathGlobFilter=_CSV_NAMES, fileNameOnly=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
         .load(folder)
-        .select("path")
+        .select(*_columns_to_open(spark, folder))
     )
 
 
@@ -48,15 +53,16 @@ def read_lines(files: DataFrame, skip: Collection[str] = (), block_characters: i
     """``file_name``, ``record_no`` (from 1) and ``line_text`` of every line that is neither empty nor in ``skip``.
 
     A gzip stream can only be read from its start, so one task does that and nothing else. It passes the
-    lines on in blocks, which are spread over the cluster before any parsing: a huge file is never held
-    in memory, and its share of the real work is split.
+    lines on in blocks, which are spread over the cluster before any parsing: the text of a huge file is never
+    held in memory, and its share of the real work is split.
     """
     unwanted = {"", *skip}
 
     def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path in batch["path"].to_pylist():
-                yield from _line_blocks(path, unwanted, block_characters)
+            for file in batch.to_pylist():
+                with _open_text(**file) as text:
+                    yield from _line_blocks(file["path"].rpartition("/")[2], text, unwanted, block_characters)
 
     return (
         files.mapInArrow(blocks_of, _BLOCK_SCHEMA)
@@ -66,33 +72,52 @@ def read_lines(files: DataFrame, skip: Collection[str] = (), block_characters: i
     )
 
 
-def holds_gzip(path: str) -> bool:
+def holds_gzip(spark: SparkSession, path: str) -> bool:
     """Whether the file begins with the gzip signature."""
-    with _open(path, None) as stream:
-        return stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    return _peek(spark, path).startswith(_GZIP_MAGIC)
 
 
-def first_line(path: str) -> str:
+def first_line(spark: SparkSession, path: str) -> str:
     """The file's first line, without its line break."""
-    with _open_text(path) as text:
-        return text.readline().rstrip("\n")
+    start = _peek(spark, path)
+    if start.startswith(_GZIP_MAGIC):
+        start = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS).decompress(start)
+    return start.partition(b"\n")[0].decode().rstrip("\r")
 
 
-def _line_blocks(path: str, unwanted: set[str], block_characters: int) -> Iterator[pa.RecordBatch]:
-    file_name, lines_before = path.rpartition("/")[2], 0
-    with _open_text(path) as text:
-        while block := text.read(block_characters):
-            lines = [line for line in (block + text.readline()).split("\n") if line not in unwanted]
-            if lines:
-                yield pa.record_batch({"file_name": [file_name], "lines_before": [lines_before], "lines": [lines]})
-                lines_before += len(lines)
+def _peek(spark: SparkSession, path: str) -> bytes:
+    folder, _, name = path.rpartition("/")
+    return Folder(spark, folder).read_bytes(name, _PEEK_BYTES)
 
 
-def _open_text(path: str) -> io.TextIOWrapper:
-    return io.TextIOWrapper(_open(path, "gzip" if holds_gzip(path) else None), encoding="utf-8", errors="replace")
+def _columns_to_open(spark: SparkSession, path: str) -> list[str]:
+    try:
+        file_system, location = _in_arrow_terms(Folder(spark, path).qualified_path())
+        file_system.get_file_info(location)
+    except (OSError, pa.ArrowException):
+        return ["path", "content"]
+    return ["path"]
 
 
-def _open(hadoop_path: str, compression: str | None) -> pa.NativeFile:
-    uri = re.sub(r"^s3[an]:", "s3:", quote(hadoop_path, safe="/:@"))
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
-    return file_system.open_input_stream(path, compression=compression)
+def _in_arrow_terms(hadoop_path: str) -> tuple[FileSystem, str]:
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(hadoop_path, safe="/:@")))
+
+
+def _open_text(path: str, content: bytes | None = None) -> io.TextIOWrapper:
+    if content is None:
+        file_system, location = _in_arrow_terms(path)
+        stream = file_system.open_input_file(location)
+    else:
+        stream = pa.BufferReader(content)
+    is_gzip = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
+    stream.seek(0)
+    return io.TextIOWrapper(pa.CompressedInputStream(stream, "gzip") if is_gzip else stream, "utf-8", "replace")
+
+
+def _line_blocks(name: str, text: io.TextIOWrapper, unwanted: set[str], characters: int) -> Iterator[pa.RecordBatch]:
+    lines_before = 0
+    while block := text.read(characters):
+        lines = [line for line in (block + text.readline()).split("\n") if line not in unwanted]
+        if lines:
+            yield pa.record_batch({"file_name": [name], "lines_before": [lines_before], "lines": [lines]})
+            lines_before += len(lines)

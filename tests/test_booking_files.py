@@ -3,8 +3,9 @@
 import gzip
 
 from slotcast.plans.cleaning import clean_files, ingest_files
-from slotcast.schemas import BOOKING_RECORD
+from slotcast.schemas import BOOKING_RECORD, CLEAN_BOOKINGS
 from slotcast.sources.booking_files import HEADER, read_booking_files
+from slotcast.sources.tables import read_table
 from slotcast.sources.text_files import list_csv_files, read_lines, watch_csv_files
 from slotcast.streaming.bookings import FileIngest
 from tests.rows import values, write_gzip
@@ -83,6 +84,13 @@ def test_the_last_copy_by_file_name_and_line_wins(spark, tmp_path, no_broadcasts
     assert (result.report["malformed_lines"], result.report["raw_rows"], result.report["after_rules"]) == (1, 7, 1)
 
 
+def test_files_are_cleaned_on_a_file_system_that_only_hadoop_knows(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.logs.link./data", tmp_path.as_uri())
+    write_gzip(tmp_path / "files" / "a.csv", HEADER, RIDE)
+    clean_files(spark, *(f"viewfs://logs/data/{name}" for name in ("files", "clean", "quarantine")))
+    assert values(read_table(spark, "viewfs://logs/data/clean", CLEAN_BOOKINGS), "drop_lng") == [(77.7,)]
+
+
 def test_a_file_that_is_delivered_again_counts_once(spark, tmp_path):
     def deliver(name, *lines):
         write_gzip(tmp_path / "inbox" / name, *lines)
