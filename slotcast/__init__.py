@@ -1,3 +1 @@
 """Half-hourly ride demand forecasts from raw booking logs, on Apache Spark."""
-
-__version__ = "0.1.0"

@@ -7,6 +7,15 @@ from pyspark.sql import SparkSession
 from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.sources.storage import Folder
 
+_DESCRIPTION = "registry.json"
+
+
+def model_in_service(spark: SparkSession, path: str, name: str) -> TreeEnsemble:
+    """The model to forecast with, from a registry, a folder of saved models or a plain table of nodes."""
+    if _DESCRIPTION in (folder := Folder(spark, path)):
+        return ModelRegistry(spark, path, **folder.read_json(_DESCRIPTION)).in_service(name)
+    return TreeEnsemble.load(spark, path, name)
+
 
 class ModelRegistry:
     """Keeps every version in a folder of its own, and a numbered record of each promotion.
@@ -20,6 +29,8 @@ class ModelRegistry:
 
     def __init__(self, spark: SparkSession, path: str, initial_models: str) -> None:
         self.spark, self.path, self.initial_models = spark, path, initial_models
+        if _DESCRIPTION not in (folder := Folder(spark, path)):
+            folder.publish_json(_DESCRIPTION, {"initial_models": Folder(spark, initial_models).qualified_path()})
 
     def in_service(self, name: str) -> TreeEnsemble:
         """The model of that name that was promoted last."""

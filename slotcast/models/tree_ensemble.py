@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.features import FEATURE_SETS, ROLLING_WINDOW
 from slotcast.schemas import MODEL_NODES
+from slotcast.sources.small_tables import collect_at_most, small_table
 from slotcast.sources.storage import Folder
-from slotcast.sources.tables import collect_at_most, conform, read_table, small_table, write_table
+from slotcast.sources.tables import conform, read_table, write_table
 
 LEAF = "leaf"
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from slotcast.functions.evaluation import compiled_apart
 from slotcast.functions.geodesy import Point
 from slotcast.schemas import PICKUP, ZONE, ZONE_CENTRES
-from slotcast.sources.tables import collect_at_most, conform, read_table, small_table, write_table
+from slotcast.sources.small_tables import collect_at_most, small_table
+from slotcast.sources.tables import conform, read_table, write_table
 
 # The map travels to every task, so its size is checked: this many centres take 2.4 MB.
 MAX_ZONES = 100_000

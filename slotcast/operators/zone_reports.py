@@ -11,7 +11,7 @@ from slotcast.models.zone_map import ZoneMap
 from slotcast.operators.cleaning import with_trip_length
 from slotcast.operators.fence import fence
 from slotcast.schemas import DOUBLE, DROP, INT, LONG, PICKUP, ZONE, schema_of
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 
 NEAR_MILES = 2.0
 

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from slotcast.operators import cleaning
 from slotcast.operators.ordering import with_sort_position
@@ -17,11 +18,19 @@ from slotcast.schemas import RAW_BOOKINGS
 from slotcast.settings import DEFAULT_RULES, CleaningRules
 from slotcast.sources.booking_files import FILE_RECORDS, MALFORMED_LINES, as_raw_bookings, read_booking_files
 from slotcast.sources.storage import materialize
-from slotcast.sources.tables import Writer, read_table, write_csv, write_table
+from slotcast.sources.tables import Writer, conform, read_table, write_csv, write_table
 
 RIDER_ORDER = ("number", "ts", "row_seq")
 
 
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """The raw log from a table that has a ``row_seq``, or from a table of ingested file records."""
+    either = StructType([RAW_BOOKINGS["row_seq"], *FILE_RECORDS])
+    log = read_table(spark, path, either, optional=["row_seq", "file_name", "record_no"])
+    is_ingested = "row_seq" not in log.columns and "file_name" in log.columns
+    return as_raw_bookings(conform(log, FILE_RECORDS)) if is_ingested else conform(log, RAW_BOOKINGS)
+
+
 def ingest_files(spark: SparkSession, files_path: str, table_path: str, quarantine_path: str) -> JobResult:
     """Store the well-formed records of a folder of log files as a table, and its malformed lines in a quarantine.
 
@@ -41,7 +50,7 @@ def basic_cleanup(spark: SparkSession, log_path: str, output_path: str) -> JobRe
     def store(copies: DataFrame) -> DataFrame:
         return write_table(cleaning.with_booking_calendar(cleaning.without_defects(copies)), output_path)
 
-    copies = cleaning.last_copies(cleaning.parse_log(read_table(spark, log_path, RAW_BOOKINGS)))
+    copies = cleaning.last_copies(cleaning.parse_log(read_log(spark, log_path)))
     stored, report = _counting_removals(copies, store, business_rules=())
     return conclude(stored, output_path, report)
 
@@ -54,7 +63,7 @@ def clean_bookings(
     write: Writer = write_csv,
 ) -> JobResult:
     """Turn the raw log table into the clean table of real ride requests."""
-    stored, report = _clean(read_table(spark, log_path, RAW_BOOKINGS), output_path, rules, write)
+    stored, report = _clean(read_log(spark, log_path), output_path, rules, write)
     return conclude(stored, output_path, report)
 
 
@@ -76,7 +85,7 @@ def quarantine_rejected(
     spark: SparkSession, log_path: str, quarantine_path: str, rules: CleaningRules = DEFAULT_RULES
 ) -> JobResult:
     """Store every log row that cleaning drops, whole and partitioned by ``reason``, and check that none is lost."""
-    raw, verdicts = read_table(spark, log_path, RAW_BOOKINGS), Observation()
+    raw, verdicts = read_log(spark, log_path), Observation()
     labelled = cleaning.label_raw_rows(raw, rules).observe(verdicts, F.expr("count_if(reason IS NULL) AS kept"))
     rejected = write_table(labelled.where("reason IS NOT NULL"), quarantine_path, partition_by=["reason"])
     report = {"raw_rows": raw.count(), "kept": verdicts.get["kept"], "rejected": rejected.count()}
@@ -87,7 +96,7 @@ def quarantine_rejected(
 
 def export_sorted(spark: SparkSession, log_path: str, output_path: str) -> DataFrame:
     """Write the typed bookings as gzip CSV files which, taken in name order, are sorted by rider and time."""
-    bookings = cleaning.typed_bookings(read_table(spark, log_path, RAW_BOOKINGS))
+    bookings = cleaning.typed_bookings(read_log(spark, log_path))
     return write_csv(with_sort_position(bookings, RIDER_ORDER), output_path)
 
 
@@ -107,7 +116,7 @@ def clean_in_stages(
     def surviving(rows: DataFrame, *rule_names: str) -> DataFrame:
         return rows.where(cleaning.passes(tests, rule_names))
 
-    basic = stages.store("basic", cleaning.typed_bookings(read_table(spark, log_path, RAW_BOOKINGS)))
+    basic = stages.store("basic", cleaning.typed_bookings(read_log(spark, log_path)))
     rebookings = stages.store("rebookings", surviving(with_rider_history(basic), "rebooking"), rules)
     measured = cleaning.with_trip_length(surviving(rebookings, "retry"))
     trips = stages.store("trips", surviving(measured, "short_trip"))

@@ -18,7 +18,8 @@ from slotcast.plans.preparation import read_demand
 from slotcast.plans.results import JobResult, conclude
 from slotcast.schemas import DOUBLE, INT, LONG, TEXT, ZONE_SLOT, schema_of
 from slotcast.session import concurrently
-from slotcast.sources.tables import small_table, write_table
+from slotcast.sources.small_tables import small_table
+from slotcast.sources.tables import write_table
 
 _TERMS = schema_of(term=TEXT, coefficient=DOUBLE, train_rmse=DOUBLE, test_rmse=DOUBLE)
 _RUNS = schema_of(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.timeslots import in_period
+from slotcast.models.registry import model_in_service
 from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.models.zone_map import ZoneMap
 from slotcast.operators import forecast_quality, forecasts, grid
@@ -19,8 +20,8 @@ from slotcast.sources.tables import read_table, write_csv, write_table
 
 
 def load_models(spark: SparkSession, models_path: str) -> tuple[TreeEnsemble, TreeEnsemble]:
-    """The saved calendar model and the saved lag model."""
-    return TreeEnsemble.load(spark, models_path, "calendar"), TreeEnsemble.load(spark, models_path, "full")
+    """The calendar model and the lag model that are in service."""
+    return model_in_service(spark, models_path, "calendar"), model_in_service(spark, models_path, "full")
 
 
 def forecast_demand(
@@ -64,7 +65,7 @@ def forecast_by_calendar(
 ) -> DataFrame:
     """Overwrite the calendar model's forecast of the period, for every zone of the history or of the map."""
     zones = grid.zones_in(read_demand_loads(spark, history_path), read_table(spark, zone_map_path, ZONE_CENTRES))
-    forecast = forecasts.calendar_forecast(zones, TreeEnsemble.load(spark, models_path, "calendar"), period)
+    forecast = forecasts.calendar_forecast(zones, model_in_service(spark, models_path, "calendar"), period)
     return write_table(grid.as_demand_grid(forecast), output_path)
 
 
@@ -72,7 +73,7 @@ def forecast_recursively(
     spark: SparkSession, history_path: str, models_path: str, output_path: str, period: Period
 ) -> DataFrame:
     """Overwrite the lag model's recursive forecast of the period, for every zone of the history."""
-    loads, model = read_demand_loads(spark, history_path), TreeEnsemble.load(spark, models_path, "full")
+    loads, model = read_demand_loads(spark, history_path), model_in_service(spark, models_path, "full")
     return write_table(forecasts.recursive_forecast(grid.settled_demand(loads), loads, model, period), output_path)
 
 

@@ -21,14 +21,15 @@ from slotcast.functions.timeslots import day_number
 from slotcast.operators.dedup import keep_last
 from slotcast.operators.lookup import Lookup
 from slotcast.schemas import LONG, schema_of
+from slotcast.sources.small_tables import small_table
 from slotcast.sources.storage import Folder
-from slotcast.sources.tables import small_table
 
 DayRanges = list[tuple[int, int]]
 
 MAX_DAY_RANGES = 16
 MERGE_EVERY = 16
 
+_DESCRIPTION = "_table.json"
 _BOOKKEEPING = schema_of(_batch=LONG, _deleted=BooleanType(), _first_day=LONG, _last_day=LONG)
 
 
@@ -130,9 +131,14 @@ class AppendTable:
     def _settled(self, stored: DataFrame) -> DataFrame:
         return stored
 
+    def _description(self) -> dict[str, Any]:
+        return {"schema": self.schema.jsonValue(), "times": self._times}
+
     def _commit(self, changes: DataFrame, batch_id: int, note: Any = None) -> None:
         if self.has_batch(batch_id):
             return
+        if batch_id == 0:
+            Folder(self.spark, self.path).write_json(_DESCRIPTION, self._description())
         segments = self._merged(self._receipt(batch_id).segments)
         days = [day_number(name) for name in self._times] or [F.lit(None).cast("long")]
         stamped = changes.to(StructType([*self.schema, _BOOKKEEPING["_deleted"]])).withColumns(
@@ -207,3 +213,15 @@ class KeyedTable(AppendTable):
 
     def _settled(self, stored: DataFrame) -> DataFrame:
         return keep_last(stored, self.key, "_batch")
+
+    def _description(self) -> dict[str, Any]:
+        return super()._description() | {"key": self.key}
+
+
+def open_batch_table(spark: SparkSession, path: str) -> AppendTable | None:
+    """The batch-fed table at a path, or None if something else lies there."""
+    if _DESCRIPTION not in (folder := Folder(spark, path)):
+        return None
+    description = folder.read_json(_DESCRIPTION)
+    schema = StructType.fromJson(description.pop("schema"))
+    return (KeyedTable if "key" in description else AppendTable)(spark, path, schema, **description)

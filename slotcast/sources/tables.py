@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection
 from urllib.parse import unquote
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, FloatType, IntegralType, StructField, StructType
 
 from slotcast.schemas import DOUBLE, TEXT
+from slotcast.sources.batch_tables import open_batch_table
 from slotcast.sources.storage import Folder
 from slotcast.sources.text_files import first_line, holds_gzip, list_csv_files, read_lines
 
@@ -43,8 +42,13 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """A Parquet or CSV table, checked against ``schema``. CSV files may hold gzip data under any CSV suffix."""
-    rows = _read_csv(spark, path, schema) if holds_csv(spark, path) else spark.read.parquet(path)
+    """A Parquet, batch-fed or CSV table, checked against ``schema``. A file named ``.csv`` may hold gzip data."""
+    if batch_table := open_batch_table(spark, path):
+        rows = batch_table.read()
+    elif holds_csv(spark, path):
+        rows = _read_csv(spark, path, schema)
+    else:
+        rows = spark.read.parquet(path)
     return conform(rows, schema, optional)
 
 
@@ -66,20 +70,6 @@ def write_csv(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.options(**options).csv(path, rows.schema, mode="FAILFAST")
 
 
-def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A table of values held in Python, such as a model's parameters. Reading it starts no Python workers."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
-
-
-def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[tuple]:
-    """All rows of a table that has to be small, such as a model. A larger one is refused, not cut short."""
-    found = rows.limit(limit + 1).collect()
-    if len(found) > limit:
-        raise ValueError(f"{what} has more than {limit:,} rows")
-    return [tuple(row) for row in found]
-
-
 def _can_stand_for(found: DataType | None, declared: DataType) -> bool:
     if isinstance(declared, IntegralType):
         return isinstance(found, IntegralType)

@@ -8,7 +8,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.models.tree_ensemble import TreeEnsemble
+from slotcast.models.registry import model_in_service
 from slotcast.models.zone_map import ZoneMap
 from slotcast.schemas import DEMAND_LOADS, ISSUED_FORECASTS, LIVE_REQUESTS, RAW_BOOKINGS
 from slotcast.settings import Period
@@ -74,7 +74,7 @@ def _slots(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _forecasts(spark: SparkSession, options: argparse.Namespace) -> None:
     """Issue a forecast for every zone each half hour."""
-    zones, model = ZoneMap.load(spark, options.zone_map), TreeEnsemble.load(spark, options.models, "full")
+    zones, model = ZoneMap.load(spark, options.zone_map), model_in_service(spark, options.models, "full")
     job = RollingForecast(spark, options.state, zones, model, Period(options.first_issue, options.issues))
     _run(job, options, watch_table(spark, options.inbox, LIVE_REQUESTS))
 

@@ -33,7 +33,6 @@ from slotcast.sources.tables import conform
 from slotcast.streaming.job import StreamJob, each_batch
 
 _ARRIVALS = schema_of(pickup_cluster=LONG, slot=LONG, received_slot=LONG, requests=LONG)
-_ISSUES = schema_of(pickup_cluster=LONG, issued_at=TIME, ts=TIME, predicted_count=DOUBLE)
 
 _FORECAST_KEY = ("model_name", ZONE, "ts", "issued_at")
 _ERRORS = schema_of(
@@ -66,7 +65,7 @@ class RollingForecast(StreamJob):
         super().__init__(spark, path)
         self.zones, self.model, self.schedule, self.steps = zones, model, schedule, steps
         self.arrivals = AppendTable(spark, f"{path}/arrivals", _ARRIVALS)
-        self.issues = AppendTable(spark, f"{path}/issues", _ISSUES, times=["issued_at"])
+        self.issues = AppendTable(spark, f"{path}/issues", ISSUED_FORECASTS, times=["issued_at"])
 
     def writers(self, requests: DataFrame) -> dict[str, DataStreamWriter]:
         located = self.zones.assign(conform(requests, LIVE_REQUESTS).where(is_countable()))
@@ -86,14 +85,14 @@ class RollingForecast(StreamJob):
         return self.result()
 
     def result(self) -> DataFrame:
-        return self.issues.read()
+        return self.issues.read().select(ZONE, "issued_at", "ts", "predicted_count")
 
     def _issue_up_to(self, last_slot: int) -> None:
         issued = self.issues.note()
         first_slot = self.schedule.first_slot if issued is None else max(issued + 1, self.schedule.first_slot)
         if first_slot <= last_slot:
             forecast = roll_forward(self._origins(Period.of_slots(first_slot, last_slot)), self.model, self.steps)
-            issues = forecast.withColumnRenamed(LABEL, "predicted_count")
+            issues = forecast.withColumns({"predicted_count": F.col(LABEL), "model_name": F.lit(self.model.name)})
             self.issues.append(issues, self.issues.batch_count(), note=last_slot)
 
     def _origins(self, due: Period) -> DataFrame:

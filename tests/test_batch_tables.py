@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from slotcast.schemas import DEMAND, ZONE_SLOT
 from slotcast.settings import EPOCH
 from slotcast.sources.batch_tables import MAX_DAY_RANGES, AppendTable, KeyedTable, days_of
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.rows import values
 
 

@@ -2,7 +2,7 @@
 
 import gzip
 
-from slotcast.plans.cleaning import clean_files, ingest_files
+from slotcast.plans.cleaning import clean_bookings, clean_files, ingest_files
 from slotcast.schemas import BOOKING_RECORD, CLEAN_BOOKINGS
 from slotcast.sources.booking_files import HEADER, read_booking_files
 from slotcast.sources.tables import read_table
@@ -76,6 +76,13 @@ def test_ingest_keeps_the_text_of_malformed_lines(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path / "table")), "record_no") == [(1,), (3,)]
 
 
+def test_ingested_records_can_be_cleaned(spark, tmp_path):
+    write_gzip(tmp_path / "inbox" / "a.csv", RIDE + "1", RIDE + "2")
+    job = FileIngest(spark, str(tmp_path / "state"))
+    job.catch_up(watch_csv_files(spark, str(tmp_path / "inbox")))
+    assert values(clean_bookings(spark, job.records.path, str(tmp_path / "clean")).table, "drop_lng") == [(77.72,)]
+
+
 def test_the_last_copy_by_file_name_and_line_wins(spark, tmp_path, no_broadcasts):
     write_gzip(tmp_path / "files" / "Z.csv", *[RIDE + "1"] * 5)
     write_gzip(tmp_path / "files" / "a.csv", RIDE + "2", RIDE + "3", RIDE + "4,broken")

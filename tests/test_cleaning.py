@@ -10,7 +10,8 @@ from slotcast.plans import cleaning
 from slotcast.plans.results import REPORT_FILE
 from slotcast.schemas import CLEAN_BOOKINGS, RAW_BOOKINGS, TYPED_BOOKINGS
 from slotcast.settings import COUNTRY, DEFAULT_RULES
-from slotcast.sources.tables import SchemaMismatch, read_table, small_table
+from slotcast.sources.small_tables import small_table
+from slotcast.sources.tables import SchemaMismatch, read_table
 from tests.comparison import assert_same_table
 from tests.rows import HOME, MARKET, OFFICE, STATION, booking, gzip_lines, stop_in, stored, values
 

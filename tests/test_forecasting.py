@@ -17,7 +17,7 @@ from slotcast.queries.forecasts import raw_log_to_forecast
 from slotcast.schemas import DEMAND, DEMAND_GRID, PICKUP, ZONE
 from slotcast.settings import SLOT, Period
 from slotcast.sources.booking_files import HEADER
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.comparison import run_sql
 from tests.rows import AIRPORT, HOME, OFFICE, at, gzip_lines, series, stop_in, values, write_gzip
 

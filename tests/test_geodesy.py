@@ -5,7 +5,7 @@ import pytest
 
 from slotcast.functions.geodesy import EQUATORIAL_RADIUS_M, FLATTENING, geodesic_km, geodesic_metres, haversine_miles
 from slotcast.schemas import DROP, PICKUP, RIDE_ENDS, schema_of
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.rows import HOME
 
 

@@ -11,9 +11,10 @@ from slotcast.operators.features import as_feature_table, lagged_rows
 from slotcast.operators.grid import settled_demand
 from slotcast.plans.demand_updates import DemandHistory, DemandSeries
 from slotcast.plans.incremental import CleanTable, FeatureTable, split_into_loads
+from slotcast.plans.preparation import read_demand
 from slotcast.schemas import DEMAND, DEMAND_LOADS, ISSUED_FORECASTS, PICKUP_REQUESTS, RAW_BOOKINGS
 from slotcast.settings import Period
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.comparison import assert_same_table
 from tests.rows import HOME, MARKET, OFFICE, STATION, at, booking, numbered, series, values
 
@@ -77,6 +78,7 @@ def test_merging_a_day_again_changes_nothing(spark, tmp_path):
     merged = history.merge(requests, zones, day)
     outcome = [row[2:] for row in values(merged.table)]
     assert outcome == [(9, "unchanged"), (1, "updated"), (0, "unchanged")] + [(0, "inserted")] * 46
+    assert_same_table(read_demand(spark, str(tmp_path)), merged.table.drop("merge_action"))
     assert merged.report == {"requests_in_period": 1, "requests_outside_period": 1, "unusable_rows": 1}
     assert [row[2:] for row in values(history.merge(requests, zones, day).table)] == [
         (count, "unchanged") for count, _ in outcome

@@ -7,7 +7,7 @@ from fractions import Fraction
 
 from slotcast.functions.parsing import parse_booking_time, parse_rider_id
 from slotcast.schemas import TEXT, schema_of
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 
 
 def parsed(spark, parse, texts):

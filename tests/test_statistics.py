@@ -12,7 +12,7 @@ from slotcast.queries.demand_sql import LAG_FEATURES
 from slotcast.queries.shared_sql import DEMAND as SETTLED
 from slotcast.queries.shared_sql import FEATURE_FIELDS
 from slotcast.schemas import DEMAND, LONG, ZONE, schema_of
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.comparison import run_sql
 from tests.rows import series, values
 

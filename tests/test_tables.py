@@ -8,8 +8,9 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from slotcast.schemas import DEMAND, DEMAND_LOADS, DOUBLE, INT, LONG, TEXT, TIME, schema_of
+from slotcast.sources.small_tables import collect_at_most, small_table
 from slotcast.sources.storage import CHECKPOINT_SETTING, Folder, materialize, shared_folder
-from slotcast.sources.tables import SchemaMismatch, collect_at_most, conform, read_table, small_table, write_csv
+from slotcast.sources.tables import SchemaMismatch, conform, read_table, write_csv
 from tests.rows import at, values, write_gzip
 
 MIXED = schema_of(id=LONG, ts=TIME, name=TEXT, share=DOUBLE)

@@ -9,7 +9,7 @@ import pytest
 from slotcast.operators.bursts import merge_bursts, single_attempts
 from slotcast.operators.time_frames import one_per_frame
 from slotcast.schemas import LONG, TIME, schema_of
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.rows import at, numbered, values
 
 SCHEMA = schema_of(row_seq=LONG, number=LONG, ts=TIME)

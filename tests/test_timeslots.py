@@ -7,7 +7,7 @@ import pytest
 from slotcast.functions.timeslots import calendar_fields, epoch_seconds, floor_to_slot, in_period, split_name
 from slotcast.schemas import TIME, schema_of
 from slotcast.settings import Period
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.rows import at
 
 

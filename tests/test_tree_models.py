@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.models.boosting import BoostingSettings, fit_boosted, stopping_round
-from slotcast.models.registry import ModelRegistry
+from slotcast.models.registry import ModelRegistry, model_in_service
 from slotcast.models.training_data import TrainingData, score
 from slotcast.models.tree_ensemble import Node, TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS, LAGS
@@ -16,7 +16,7 @@ from slotcast.plans import experiments, training
 from slotcast.queries import models
 from slotcast.queries.standard import QUICK_BOOSTING, QUICK_FORESTS, Tables
 from slotcast.schemas import DEMAND, DOUBLE, schema_of
-from slotcast.sources.tables import small_table
+from slotcast.sources.small_tables import small_table
 from tests.rows import series, stored, values
 
 TINY = BoostingSettings(rate=0.5, depth=2, max_rounds=2)
@@ -168,12 +168,13 @@ def test_only_a_better_model_goes_into_service(spark, tmp_path):
 
     with patch.object(registry, "promote", side_effect=InterruptedError), pytest.raises(InterruptedError):
         training.retrain_and_promote(spark, history, registry, TINY)
-    assert registry.in_service("full") == poor
+    assert model_in_service(spark, registry.path, "full") == poor
 
     better = training.retrain_and_promote(spark, history, registry, TINY).report
     equal = training.retrain_and_promote(spark, history, registry, TINY).report
     assert (better["promoted"], equal["promoted"], equal["saved_rmse"]) == (True, False, better["new_rmse"])
     assert registry.version("full", equal["version"]).details["test_rmse"] == equal["new_rmse"]
+    assert model_in_service(spark, registry.path, "full") == registry.version("full", better["version"])
 
 
 def test_without_test_days_nothing_is_promoted(spark, tmp_path):

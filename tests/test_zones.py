@@ -17,7 +17,8 @@ from slotcast.queries import zones, zones_sql
 from slotcast.queries.standard import Tables
 from slotcast.schemas import DEMAND, DEMAND_GRID, PICKUP, PICKUP_REQUESTS, ZONE
 from slotcast.settings import CITY, Period
-from slotcast.sources.tables import read_table, small_table
+from slotcast.sources.small_tables import small_table
+from slotcast.sources.tables import read_table
 from tests.comparison import run_sql
 from tests.rows import HOME, MARKET, OFFICE, at, series, stored, values
 
