@@ -38,8 +38,8 @@ def nan_to_null(value: Column | str) -> Column:
 def _whole_value(numeral: Column) -> Column:
     """Move the decimal point within the text: doubles and decimals would round long numerals."""
     sign, whole, fraction, exponent = (F.regexp_extract(numeral, _NUMERAL_PARTS, group) for group in (1, 2, 3, 4))
-    unpadded = F.rtrim(F.concat(whole, fraction), F.lit("0"))
-    digits = F.ltrim(unpadded, F.lit("0"))
+    unpadded = F.regexp_replace(F.concat(whole, fraction), r"(?<!0)0++\z", "")
+    digits = F.regexp_replace(unpadded, r"\A0+", "")
     power = F.when(exponent == "", 0).otherwise(exponent.try_cast("int")).cast("long")
     trailing_zeros = power + F.length(whole) - F.length(unpadded)
     return F.when(digits == "", F.lit(0).cast("long")).when(

@@ -41,6 +41,8 @@ class Forest:
     def fit(cls, data: TrainingData, feature_set: str, settings: ForestSettings | None = None) -> Forest:
         """Grow the forest; MLlib grows one level of all trees in each pass over the rows."""
         settings = settings or FOREST_DEFAULTS[feature_set]
+        if data.rows(feature_set).where(is_train_day()).isEmpty():
+            raise ValueError(f"there are no rows to train the {feature_set} forest on")
         estimator = RandomForestRegressor(
             numTrees=settings.trees,
             maxDepth=settings.depth,

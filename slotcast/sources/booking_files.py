@@ -65,5 +65,5 @@ def as_raw_bookings(records: DataFrame) -> DataFrame:
 
 
 def _value_of(text: Column, field: StructField) -> Column:
-    unquoted = F.nullif(F.trim(text, F.lit('"')), F.lit(""))
+    unquoted = F.nullif(F.btrim(text, F.lit('"')), F.lit(""))
     return (unquoted if field.dataType == TEXT else nan_to_null(unquoted.cast(field.dataType))).alias(field.name)

@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of DuckDB SQL in which each table of the folder is a view."""
+    """The result of DuckDB SQL in which each table of the folder is a view.
+
+    Parquet's statistics leave NaN out, so DuckDB has to be told not to conclude from them that there is none.
+    """
     with duckdb.connect() as database:
         for table in Path(data_dir).glob("*.parquet"):
             files = table / "*.parquet" if table.is_dir() else table
-            database.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM '{files}'")
+            database.execute(f"CREATE VIEW {table.stem} AS FROM read_parquet('{files}', can_have_nan = true)")
         return pa.table(database.sql(sql))
 
 

@@ -102,9 +102,10 @@ def test_forests_stay_within_the_train_counts_and_skip_rows_without_lags(spark,
     assert result.report["lags"]["settings"]["trees"] == QUICK_FORESTS["lags"].trees
 
 
-def test_training_needs_train_rows(spark, empty_dir):
+@pytest.mark.parametrize("query", [models.train_models, models.forest_model, models.model_comparison])
+def test_training_needs_train_rows(spark, empty_dir, query):
     with pytest.raises(ValueError, match="no rows to train"):
-        models.train_models(spark, empty_dir)
+        query(spark, empty_dir)
 
 
 def test_the_comparison_has_six_runs_and_trees_beat_the_mean(spark, medium_dir, held_out):
