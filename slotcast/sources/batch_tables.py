@@ -77,6 +77,7 @@ class AppendTable:
         merge_every: int = MERGE_EVERY,
     ) -> None:
         self.spark, self.path, self.schema = spark, path, schema
+        self.key: list[str] = []
         self._times, self._merge_every = times, merge_every
         self._receipts = Folder(spark, f"{path}/receipts")
 
@@ -109,7 +110,8 @@ class AppendTable:
             overlaps = [f"(_first_day <= {last} AND _last_day >= {first})" for first, last in days]
             stored = stored.where(" OR ".join(overlaps) or "false")
         if among and segments:
-            stored = among.join(stored, spread_by=self.schema.names, how="left_semi")
+            spread_by = [name for name in self.key or self.schema.names if name not in among.key]
+            stored = among.join(stored, spread_by, "left_semi")
         return self._settled(stored).where("NOT _deleted").select(*self.schema.names)
 
     def read_batch(self, batch_id: int) -> DataFrame:
