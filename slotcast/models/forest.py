@@ -15,7 +15,7 @@ from slotcast.operators.features import FEATURE_SETS, is_warmed_up
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Every split may choose among all features. MLlib needs a limit on depth, which also curbs overfitting."""
+    """Every split may choose among all features. Each level of depth about doubles the size of a forest."""
 
     trees: int
     seed: int
@@ -39,7 +39,7 @@ class Forest:
 
     @classmethod
     def fit(cls, data: TrainingData, feature_set: str, settings: ForestSettings | None = None) -> Forest:
-        """Grow the forest; MLlib grows one level of all trees in each pass over the rows."""
+        """Grow the forest. MLlib works on many trees in each pass over the rows."""
         settings = settings or FOREST_DEFAULTS[feature_set]
         if data.rows(feature_set).where(is_train_day()).isEmpty():
             raise ValueError(f"there are no rows to train the {feature_set} forest on")
