@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.schemas import TEXT
@@ -47,10 +47,21 @@ class Lookup:
             return _null_safe_join(facts, F.broadcast(self.table), self.key, how)
         if not spread_by:
             return _null_safe_join(facts, self.table, self.key, how)
-        salts = 4 * shuffle_partitions(facts.sparkSession)
-        salted = facts.withColumn("salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)))
-        salted_table = _null_safe_join(salted.select(*self.key, "salt").distinct(), self.table, self.key, "inner")
-        return _null_safe_join(salted, salted_table, [*self.key, "salt"], how).drop("salt")
+        return salted_join(facts, self.table, self.key, spread_by, how)
+
+
+def salt_of(spark: SparkSession, *spread_by: Column | str) -> Column:
+    """A number that deals the rows of one key over several times as many groups as there are shuffle partitions."""
+    return F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(spark)))
+
+
+def salted_join(
+    facts: DataFrame, table: DataFrame, key: Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join facts, which are read twice, to a table of any size without sending a hot key's facts to one task."""
+    salted = facts.withColumn("salt", salt_of(facts.sparkSession, *spread_by))
+    salted_table = _null_safe_join(salted.select(*key, "salt").distinct(), table, list(key), "inner")
+    return _null_safe_join(salted, salted_table, [*key, "salt"], how).drop("salt")
 
 
 def _size_in_bytes(table: DataFrame) -> int:
