@@ -6,12 +6,17 @@ import json
 import tempfile
 import threading
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, nullcontext
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.session import session_setting
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
 
 
@@ -113,8 +118,26 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).new_temporary_folder(f"slotcast-{label}")
 
 
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute the rows once into a table on shared storage, which cuts their lineage and outlives any executor."""
-    path = f"{scratch_folder(rows.sparkSession, label)}/rows"
-    rows.write.parquet(path)
+def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
+    """Compute the rows once into a table on shared storage, which cuts their lineage and outlives any executor.
+
+    ``free_shuffles`` has Spark remove the shuffle files behind the table at once. That is a session setting
+    while the table is written, so it is not for jobs that run side by side.
+    """
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", free_shuffles)
+
+
+@contextmanager
+def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for intermediate results. The folder made for them is removed when the block ends."""
+    folder = Folder(spark, scratch_folder(spark, label))
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder.path}/{uuid.uuid4().hex}", free_shuffles=True)
+    finally:
+        folder._fs.delete(folder._root, True)
+
+
+def _write_and_read(rows: DataFrame, path: str, free_shuffles: bool) -> DataFrame:
+    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true") if free_shuffles else nullcontext():
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
