@@ -43,13 +43,8 @@ def places(bounds: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) - np.repeat(bounds[:-1], np.diff(bounds))
 
 
-def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The sum of each row of integers or flags."""
-    return np.diff(bounds_of(values)[bounds])
-
-
 def row_counts(flags: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The number of set flags in each row. Faster than ``row_sums`` where few are set."""
+    """The number of set flags in each row."""
     return np.diff(np.searchsorted(np.flatnonzero(flags), bounds))
 
 
@@ -59,6 +54,17 @@ def factorize(values: np.ndarray | pa.Array) -> tuple[np.ndarray, pa.Array]:
     return encoded.indices.to_numpy(), encoded.dictionary
 
 
+def first_appearances(numbers: np.ndarray) -> np.ndarray:
+    """Whether each number from ``factorize`` appears for the first time."""
+    return np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
+
+
+def distinct_per_row(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of hashes without their repeats, and the new bounds."""
+    is_first = first_appearances(factorize(hashes + row_numbers(bounds).view(np.uint64) * GOLDEN)[0])
+    return hashes[is_first], bounds - bounds_of(row_counts(~is_first, bounds))
+
+
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes and bounds of Arrow strings or binaries without nulls."""
     values = values.cast(pa.large_binary())

@@ -9,13 +9,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.session import session_setting
 from slotcast.sources.storage import materialize
 
 BLOCK_BYTES = 2 << 20
 LAST_RANK = 2**63 - 1
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+MAX_BROADCAST_LABELS = 1_000_000
 
 
 def text_of(column: str = "text") -> Column:
@@ -52,8 +50,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 def store(rows: DataFrame, label: str) -> DataFrame:
     """Write the rows to shared storage and read them back. The shuffle files behind them are freed at once."""
-    with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
-        return materialize(rows, label)
+    return materialize(rows, label, free_shuffles=True)
 
 
 def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
@@ -83,3 +80,26 @@ def map_texts(work: Callable[..., pa.Array], result_type: str, *columns: Column)
 def struct_array(**fields: pa.Array | np.ndarray) -> pa.StructArray:
     """Equally long arrays as one Arrow struct."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
+
+
+def summed_vector(rows: DataFrame, vectors_of: Callable[[pa.RecordBatch], np.ndarray], size: int) -> np.ndarray:
+    """The sum of a fixed-size vector over all batches of rows. Tasks add up their own batches first."""
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = sum(map(vectors_of, batches), np.zeros(size))
+        yield pa.record_batch({"cell": np.flatnonzero(total), "value": total[total != 0]})
+
+    cells = rows.mapInArrow(sum_partition, "cell long, value double").groupBy("cell").sum("value").toArrow()
+    return np.bincount(cells[0].to_numpy(), cells[1].to_numpy(), size).astype(np.float64)
+
+
+def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
+    """The columns of ``labels`` and the whole ``text`` of at most ``max_documents`` documents, drawn by id.
+
+    The draw is made among the labels, so the documents are filtered where they are read. A repeated label counts
+    once, one without a document is ignored, and of documents that share an id the one with the least text is taken.
+    """
+    drawn = labels.dropna().distinct().orderBy(F.xxhash64("doc_id"), *labels.columns).limit(max_documents)
+    drawn = F.broadcast(drawn) if max_documents <= MAX_BROADCAST_LABELS else drawn
+    texts = docs.select("doc_id", text_of().alias("text")).join(drawn, "doc_id")
+    return texts.groupBy(*labels.columns).agg(F.min("text").alias("text"))

@@ -7,10 +7,15 @@ and ``pages.parquet`` (page_id, url, html). Vocabularies are read from ``$TOKENI
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.llm.domain_classifier import train_domain_classifier
 from slotcast.llm.exact_dedup import exact_copy_groups
 from slotcast.llm.frames import single_spaced
 from slotcast.llm.html_extraction import with_main_text
 from slotcast.llm.language_id import learn_profiles, with_language
+from slotcast.llm.minhash import MinHasher
+from slotcast.llm.mixing import Mix, MixTargets, fit_mix, with_mix_rates
+from slotcast.llm.near_dedup import with_near_copy_groups
+from slotcast.llm.perplexity_filter import judge_perplexity, train_on_trusted
 from slotcast.llm.piece_coding import with_token_ids
 from slotcast.llm.quality_rules import COUNTS, MEASURES, judge_quality
 from slotcast.llm.substring_dedup import with_repeats_removed
@@ -18,6 +23,7 @@ from slotcast.llm.vocabularies import Vocabulary, load_piece_model, load_vocabul
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 VOCABULARY_FILES = (PIECE_MODEL_FILE, "byte_bpe_multi_50k.tiktoken")
+STANDARD_TARGETS = MixTargets(domains={"clean": 0.95, "low_quality": 0.04, "toxic": 0.01})
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,6 +36,17 @@ def standard_vocabularies(spark: SparkSession) -> list[Vocabulary]:
     return [load_vocabulary(spark, file_name) for file_name in VOCABULARY_FILES]
 
 
+def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``doc_id`` and ``domain``: toxic, or else low_quality or clean. It is null where the labels do not tell."""
+    domain = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality = 1 THEN 'clean' END")
+    return read(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
+
+
+def standard_mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> Mix:
+    """Rates that give these documents the ``STANDARD_TARGETS``: mostly clean text, and sources evened out."""
+    return fit_mix(docs, train_domain_classifier(docs, labelled_domains(spark, data_dir)), STANDARD_TARGETS)
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The article of every page, and its length in characters."""
     pages = with_main_text(read(spark, data_dir, "pages"))
@@ -50,6 +67,20 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
+def mix_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's domain posteriors, its sampling rate under the standard targets and its drawn copies."""
+    docs = read(spark, data_dir, "documents")
+    rated = with_mix_rates(docs, standard_mix(spark, docs, data_dir))
+    posteriors = [F.try_element_at("posteriors", F.lit(name)).alias(f"p_{name}") for name in STANDARD_TARGETS.domains]
+    return rated.select("doc_id", "source", "n_tokens", *posteriors, "rate", "copies")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its component of texts that share four fifths of their four-word shingles."""
+    grouped = with_near_copy_groups(read(spark, data_dir, "documents"), MinHasher(shingle_words=4))
+    return grouped.select("doc_id", "n_shingles", "component_id", "kept")
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with its group of equal texts and the one of them that stays."""
     return exact_copy_groups(read(spark, data_dir, "documents"))
@@ -68,3 +99,9 @@ def piece_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     coded = with_token_ids(read(spark, data_dir, "documents"), model, packed=True, decode=True)
     digests = F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded_text", 256).alias("decoded_sha256")
     return coded.select("doc_id", "n_tokens", *digests)
+
+
+def perplexity_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's perplexity under trigram models of the documents labelled clean, and whether it is kept."""
+    docs = read(spark, data_dir, "documents")
+    return judge_perplexity(docs, train_on_trusted(docs, labelled_domains(spark, data_dir).where("domain = 'clean'")))

@@ -5,8 +5,8 @@ for one shard are one binary value, so a record costs its own few bytes, and the
 A block asks about each key once, so even a key that every document holds reaches its shard once per block.
 """
 
-import io
 import math
+import pickle
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -21,7 +21,7 @@ from slotcast.llm.arrays import binary_array, flat_bytes
 from slotcast.llm.frames import blocks, text_of
 from slotcast.session import shuffle_partitions
 
-Note = dict[str, np.ndarray]
+Note = dict[str, np.ndarray | pa.RecordBatch]
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 
@@ -116,10 +116,8 @@ def _packets(shards: np.ndarray, block: int, is_note: bool, bodies: pa.Array) ->
 
 
 def _write_note(note: Note) -> bytes:
-    buffer = io.BytesIO()
-    np.savez(buffer, **note)
-    return zstandard.compress(buffer.getbuffer(), 1)
+    return zstandard.compress(pickle.dumps(note), 1)
 
 
 def _read_note(body: bytes) -> Note:
-    return dict(np.load(io.BytesIO(zstandard.decompress(body))))
+    return pickle.loads(zstandard.decompress(body))

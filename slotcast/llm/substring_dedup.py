@@ -26,6 +26,7 @@ from slotcast.llm.arrays import (
     bounds_of,
     covered,
     factorize,
+    first_appearances,
     flat_bytes,
     list_array,
     mix,
@@ -117,8 +118,7 @@ def _sketch_block(window: int, shards: int, block: pa.RecordBatch) -> tuple[np.n
     counts, hashes = np.bincount(numbers), distinct.to_numpy()
     entries = np.empty(len(hashes), _SKETCH_ENTRY)
     entries["fingerprint"], entries["count"] = hashes >> 32, np.minimum(counts, 2)
-    is_first = np.diff(np.maximum.accumulate(numbers), prepend=-1) > 0
-    note = _note(block, words, asked=starts[is_first], known=starts[counts[numbers] > 1])
+    note = _note(block, words, asked=starts[first_appearances(numbers)], known=starts[counts[numbers] > 1])
     return entries, hashes.astype(np.uint32) % shards, note
 
 
