@@ -23,9 +23,9 @@ SWEEP_ZONE_COUNTS, SWEEP_SEED = range(10, 100, 10), 0
 # Centres count as settled once moving them again would save at most this share of the squared distance.
 SETTLED_GAIN = 0.01
 
-# With more distinct points than this, the many early passes run on cells of about 100 m instead.
-MAX_UNSUMMARISED_POINTS = 500_000
+# The many early passes run on cells of about 100 m. Busy cells are cut into this many more rows in all.
 _CELLS_PER_DEGREE = 1_000
+_EXTRA_ROWS = 20_000
 
 # MLlib's usual two seeding steps are used up by distant towns and leave the city with too few centres.
 _ROUGH_FIT = {"initSteps": 5, "maxIter": 8}
@@ -46,32 +46,23 @@ class Pickups:
     Every fit passes over the points many times. Saved places and station gates repeat endlessly, so they are
     counted once, up front, into a table on shared storage. The weights make that equal to using every request.
 
-    MLlib finds the centres roughly, on a summary whose size follows the area served and not the number of
+    At every size, MLlib finds the centres roughly on cells, whose number follows the area served and not the
     requests. Passes over all the exact points then settle them, which usually takes one or two.
     """
 
-    def __init__(self, requests: DataFrame, max_unsummarised: int = MAX_UNSUMMARISED_POINTS) -> None:
+    def __init__(self, requests: DataFrame) -> None:
         counted = requests.where(is_possible(PICKUP)).groupBy(*PICKUP).agg(F.count("*").alias("requests"))
         self.spark, self.points = requests.sparkSession, materialize(counted, "pickups")
         self.distinct_points = self.points.count()
-        self._summary = self.points if self.distinct_points <= max_unsummarised else self._by_cell(max_unsummarised)
 
     def fit(self, zone_count: int = ZONE_COUNT, seed: int = ZONE_SEED) -> ZoneMap:
         """That many settled k-means centres; with no more distinct points than that, each is a centre."""
-        if self.distinct_points <= zone_count:
-            return ZoneMap.numbered(self.points.select(*PICKUP).collect())
-        zones = self._first_centres(zone_count, seed)
-        while True:
-            zones = self._topped_up(zones, zone_count)
-            step = self.recentre(zones)
-            if step.gain <= SETTLED_GAIN * step.cost:
-                return zones
-            zones = ZoneMap.numbered((centre.lat, centre.lng) for centre in step.moved.centres)
+        return self.sweep([zone_count], seed)[zone_count]
 
     def sweep(self, zone_counts: Iterable[int] = SWEEP_ZONE_COUNTS, seed: int = SWEEP_SEED) -> dict[int, ZoneMap]:
         """A map for each number of zones."""
-        counts = list(zone_counts)
-        return dict(zip(counts, concurrently(self.spark, lambda count: self.fit(count, seed), counts)))
+        counts, cells = list(zone_counts), self._cells()
+        return dict(zip(counts, concurrently(self.spark, lambda count: self._fit(cells, count, seed), counts)))
 
     def refine(self, zones: ZoneMap, passes: int = 10) -> ZoneMap:
         """Move each centre to the mean of its pickups, that many times. Zone ids are kept."""
@@ -106,21 +97,32 @@ class Pickups:
         )
         return after.to_table(self.spark).join(loads, ZONE, "left").fillna(0)
 
-    def _by_cell(self, extra_rows: int) -> DataFrame:
+    def _cells(self) -> DataFrame:
         """Each cell's centre of mass. MLlib's seeding ignores weights, so a heavy cell is cut into several rows."""
         cells = self.points.groupBy(*(F.floor(F.col(name) * _CELLS_PER_DEGREE) for name in PICKUP)).agg(*_mass())
         total = self.points.agg(F.sum("requests")).scalar()
-        pieces = cells.withColumn("pieces", F.ceil(F.col("requests") / total * extra_rows)).selectExpr(
+        pieces = cells.withColumn("pieces", F.ceil(F.col("requests") / total * _EXTRA_ROWS)).selectExpr(
             "mean_lat AS pick_lat",
             "mean_lng AS pick_lng",
             "explode(array_repeat(requests / pieces, int(pieces))) AS requests",
         )
         return materialize(pieces, "pickup-cells")
 
-    def _first_centres(self, zone_count: int, seed: int) -> ZoneMap:
+    def _fit(self, cells: DataFrame, zone_count: int, seed: int) -> ZoneMap:
+        if self.distinct_points <= zone_count:
+            return ZoneMap.numbered(self.points.select(*PICKUP).collect())
+        zones = self._first_centres(cells, zone_count, seed)
+        while True:
+            zones = self._topped_up(zones, zone_count)
+            step = self.recentre(zones)
+            if step.gain <= SETTLED_GAIN * step.cost:
+                return zones
+            zones = ZoneMap.numbered((centre.lat, centre.lng) for centre in step.moved.centres)
+
+    def _first_centres(self, cells: DataFrame, zone_count: int, seed: int) -> ZoneMap:
         if zone_count == 1:
             return ZoneMap.numbered(self.points.select(*PICKUP).take(1))
-        vectors = VectorAssembler(inputCols=list(PICKUP), outputCol="features").transform(self._summary)
+        vectors = VectorAssembler(inputCols=list(PICKUP), outputCol="features").transform(cells)
         model = KMeans(k=zone_count, seed=seed, weightCol="requests", **_ROUGH_FIT).fit(vectors)
         return ZoneMap.numbered(model.clusterCenters())
 

@@ -60,18 +60,20 @@ def test_a_zone_cannot_have_two_centres():
         ZoneMap([(1, *HOME), (1, *OFFICE)])
 
 
-def test_fitted_zones_are_settled_and_beat_the_saved_map(spark, medium_dir):
-    fitted, points = zones.fit_zones(spark, medium_dir).orderBy(ZONE).toPandas(), points_of(medium_dir)
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_fitted_zones_are_settled_and_beat_the_saved_map(spark, data_root, size):
+    data_dir = str(data_root / size)
+    fitted, points = zones.fit_zones(spark, data_dir).orderBy(ZONE).toPandas(), points_of(data_dir)
     zone, distance = nearest(points, fitted[["lat", "lng"]].to_numpy())
     assert len(fitted) == 50
     assert_settled_and_numbered(fitted, points)
     assert fitted["requests"].tolist() == np.bincount(zone, minlength=50).tolist()
     assert fitted["sq_distance"].tolist() == pytest.approx(np.bincount(zone, distance, minlength=50))
-    assert distance.sum() < nearest(points, points_of(medium_dir, "zone_centres", ["lat", "lng"]))[1].sum()
+    assert distance.sum() < nearest(points, points_of(data_dir, "zone_centres", ["lat", "lng"]))[1].sum()
 
 
 def test_zones_started_from_cells_are_settled_on_the_exact_points(spark, small_dir):
-    fitted = Pickups(Tables(spark, small_dir).read("ride_requests"), max_unsummarised=100).fit(20)
+    fitted = Pickups(Tables(spark, small_dir).read("ride_requests")).fit(20)
     assert len(fitted) == 20
     assert_settled_and_numbered(fitted.to_table(spark).toPandas(), points_of(small_dir))
 
@@ -94,10 +96,10 @@ def test_with_few_distinct_pickups_each_is_a_centre(spark):
     assert len(Pickups(requests_at(spark, [])).fit()) == 0
 
 
-@pytest.mark.parametrize(("zone_count", "max_unsummarised"), [(1, 100), (29, 100), (29, 10)])
-def test_lopsided_pickups_still_give_every_centre(spark, zone_count, max_unsummarised):
+@pytest.mark.parametrize("zone_count", [1, 29])
+def test_lopsided_pickups_still_give_every_centre(spark, zone_count):
     points = [(80 / 4**step, 0) for step in range(30)]
-    assert len(Pickups(requests_at(spark, points), max_unsummarised).fit(zone_count)) == zone_count
+    assert len(Pickups(requests_at(spark, points)).fit(zone_count)) == zone_count
 
 
 def test_a_grid_covers_exactly_its_period(spark):
