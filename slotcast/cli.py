@@ -13,6 +13,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.models.boosting import BOOSTING_DEFAULTS, BoostingSettings
+from slotcast.models.forest import FOREST_DEFAULTS, ForestSettings
 from slotcast.models.registry import ModelRegistry
 from slotcast.models.zoning import ZONE_COUNT, ZONE_SEED
 from slotcast.operators.features import ROLLING_WINDOW
@@ -27,7 +28,8 @@ from slotcast.streaming.commands import add_stream_commands
 
 _WRITERS = {"csv": write_csv, "parquet": write_table}
 _RULE_OPTIONS = {"rebooking_seconds": int, "retry_seconds": int, "short_trip_km": float, "long_trip_km": float}
-_BOOSTING_OPTIONS = {"rate": float, "depth": int, "max_rounds": int, "patience": int}
+_BOOSTING_OPTIONS = {"rate": float, "depth": int, "max_rounds": int, "patience": int, "max_bins": int}
+_FOREST_OPTIONS = {"forest_trees": int, "forest_depth": int, "max_bins": int}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -85,7 +87,7 @@ def _train(spark: SparkSession, options: argparse.Namespace) -> JobResult:
 
 def _compare(spark: SparkSession, options: argparse.Namespace) -> JobResult:
     """Compare the errors of linear, forest and boosted models."""
-    return experiments.compare_models(spark, options.history, options.output, boosting=_boosting(options))
+    return experiments.compare_models(spark, options.history, options.output, _forests(options), _boosting(options))
 
 
 def _tune(spark: SparkSession, options: argparse.Namespace) -> JobResult:
@@ -130,6 +132,11 @@ def _boosting(options: argparse.Namespace) -> dict[str, BoostingSettings]:
     return {name: replace(usual, **_given(options, _BOOSTING_OPTIONS)) for name, usual in BOOSTING_DEFAULTS.items()}
 
 
+def _forests(options: argparse.Namespace) -> dict[str, ForestSettings]:
+    given = {name.removeprefix("forest_"): value for name, value in _given(options, _FOREST_OPTIONS).items()}
+    return {name: replace(usual, **given) for name, usual in FOREST_DEFAULTS.items()}
+
+
 def _given(options: argparse.Namespace, names: dict[str, type]) -> dict:
     return {name: value for name in names if (value := getattr(options, name)) is not None}
 
@@ -160,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--start", type=datetime.fromisoformat, required=True, help="the first slot to forecast")
     forecast.add_argument("--every-zone", action="store_true", help="include zones without recent requests")
     run = command("run", _run, "log", "work", **_RULE_OPTIONS, **_BOOSTING_OPTIONS)
-    command("compare", _compare, "history", "output", **_BOOSTING_OPTIONS)
+    command("compare", _compare, "history", "output", **(_BOOSTING_OPTIONS | _FOREST_OPTIONS))
     command("tune", _tune, "history", "models")
     command("retrain", _retrain, "history", "registry", "initial_models", **_BOOSTING_OPTIONS)
     add_stream_commands(commands.add_parser("stream", help="Run a streaming job over watched folders."))

@@ -1,7 +1,12 @@
 """Gradient-boosted trees for demand, fitted by MLlib and stopped early on held-out error.
 
-MLlib knows no patience and cannot resume a fit. So trees are fitted in stages, each on what the earlier stages
-left unexplained, and the held-out error is looked at between stages.
+MLlib knows no patience and cannot resume a fit. So trees are fitted in stages, each on the residuals of those
+before. A stage has as many trees as patience is sure to ask for, so none is grown in vain.
+
+MLlib also takes the first tree of a fit whole, whatever the rate. That tree is therefore spent on *primers*: one
+almost weightless row per level, with labels so large that each level splits off a primer and leaves the real rows
+together. It then adds only their mean, and every real tree is scaled by the rate. Fitting each tree by a call of
+its own gives the same model, but takes well over twice as long because MLlib prepares the rows for every call.
 """
 
 from __future__ import annotations
@@ -9,10 +14,10 @@ from __future__ import annotations
 import logging
 import math
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
-from typing import Any
 
+from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,22 +26,27 @@ from slotcast.functions.timeslots import is_train_day
 from slotcast.models.training_data import TrainingData
 from slotcast.models.tree_ensemble import LEAF, Node, TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS
+from slotcast.sources.small_tables import small_table
+from slotcast.sources.storage import working_tables
 
 log = logging.getLogger(__name__)
 
-_TREE_LINE = re.compile(r"Tree (?P<tree_no>\d+) \(weight (?P<weight>\S+)\):")
+_LONGEST_STAGE = 100
+
 _TEST_LINE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)")
+_PRIMER_LINE = re.compile(r"If \(feature \d+ in \{(?P<primers>\S+)\}\)")
 _LEAF_LINE = re.compile(r"Predict: (?P<value>\S+)")
 
 
 @dataclass(frozen=True)
 class BoostingSettings:
-    """Squared-error boosting.
+    """Squared-error boosting from the mean.
 
     Attributes:
-        rate: the share of its fit to the residuals that a tree adds. MLlib takes the first tree of a stage whole.
+        rate: the share of its fit to the residuals that each tree adds.
         patience: training ends this many trees after the best held-out error so far.
-        stage_rounds: the number of trees in a stage.
+        max_bins: the most groups into which a feature's values are sorted. With more zones than this,
+            neighbouring zone ids cannot be told apart; time and memory per tree grow in proportion to it.
     """
 
     rate: float = 0.01
@@ -45,7 +55,10 @@ class BoostingSettings:
     patience: int = 20
     seed: int = 0
     max_bins: int = 128
-    stage_rounds: int = 100
+
+    def __post_init__(self) -> None:
+        if not 1 <= self.depth <= 20 or min(self.max_rounds, self.patience) < 1:
+            raise ValueError("depth must be from 1 to 20, and max_rounds and patience at least 1")
 
 
 BOOSTING_DEFAULTS = {
@@ -76,75 +89,99 @@ def fit_boosted(
 
     Without ``stop_early`` or without held-out rows, all ``max_rounds`` trees are kept.
     """
-    settings = settings or BOOSTING_DEFAULTS[feature_set]
+    settings, features = settings or BOOSTING_DEFAULTS[feature_set], FEATURE_SETS[feature_set]
     train = is_train_day() if train is None else train
-    held_out = ~train if held_out is None else held_out
-    train_rows, held_out_rows = data.rows(feature_set).agg(F.count_if(train), F.count_if(held_out)).first()
-    if not train_rows:
-        raise ValueError(f"there are no rows to train the {feature_set} model on")
-
-    def ensemble(nodes: Iterable[Node], **details: Any) -> TreeEnsemble:
-        return TreeEnsemble(feature_set, tuple(nodes), FEATURE_SETS[feature_set], data.rolling_window, details)
-
-    residuals, stages, curve = data, [], []
-    for first_tree in range(0, settings.max_rounds, settings.stage_rounds):
-        if stages:
-            residuals = residuals.less(ensemble(stages[-1]).prediction())
-        trees = min(settings.stage_rounds, settings.max_rounds - first_tree)
-        fitted = _boost(residuals.weighted_examples(feature_set, train), settings, trees)
-        stages.append(_nodes_of(fitted, FEATURE_SETS[feature_set], first_tree))
-        if stop_early and held_out_rows:
-            checks = residuals.examples(feature_set, held_out).withColumn("weight", F.lit(1))
-            curve += map(math.sqrt, fitted.evaluateEachIteration(checks, "squared"))
-            log.info("%s model: held-out RMSE %.4f after %d trees", feature_set, curve[-1], len(curve))
-            if stop := stopping_round(curve, settings.patience):
-                del curve[stop:]
-                break
-
-    best_round = curve.index(min(curve)) + 1 if curve else settings.max_rounds
-    kept = (node for stage in stages for node in stage if node.tree_no < best_round)
-    return BoostedFit(ensemble(kept, settings=asdict(settings), best_round=best_round), best_round, curve)
-
-
-def stopping_round(errors: Sequence[float], patience: int) -> int | None:
-    """The number of the first tree that comes ``patience`` trees after the best so far, if there is one."""
-    best = 0
-    for place, error in enumerate(errors):
-        if error < errors[best]:
-            best = place
-        if place - best >= patience:
-            return place + 1
-    return None
+    held_out = (~train if held_out is None else held_out) & F.lit(stop_early)
+
+    with working_tables(data.spark, "residuals", free_shuffles=False) as keep:
+        residuals = keep(data.weighted_examples(feature_set, train, held_out).withColumn("primer", F.lit(0)))
+        sums = [F.sum(term) for term in ("weight", "spread", F.col("weight") * F.col("label") ** 2)]
+        totals = {is_train: found for is_train, *found in residuals.groupBy("is_train").agg(*sums).collect()}
+        if True not in totals:
+            raise ValueError(f"there are no rows to train the {feature_set} model on")
+        (train_rows, _, squares), (checked_rows, spread, _) = totals[True], totals.get(False, (0, 0, 0))
+        primers = _primers(residuals.where("is_train"), train_rows, squares, settings.depth)
+
+        nodes, curve, grown, fitted = [], [], 0, None
+        while trees := min(settings.max_rounds - grown, rounds_left(curve, settings.patience) if checked_rows else _LONGEST_STAGE):
+            if fitted:
+                predicted = fitted.transform(_with_vector(residuals, features, settings))
+                residuals = keep(predicted.withColumn("label", F.expr("label - prediction")).select(*residuals.columns))
+            fitted = _boost(_with_vector(residuals.where("is_train").union(primers), features, settings), settings, trees)
+            nodes += _nodes_of(fitted, features, grown)
+            grown += trees
+            if checked_rows:
+                errors = fitted.evaluateEachIteration(_with_vector(residuals.where("NOT is_train"), features, settings), "squared")
+                curve += [math.sqrt(error + spread / checked_rows) for error in errors[1:]]
+                log.info("%s model: held-out RMSE %.4f after %d trees", feature_set, curve[-1], grown)
+
+    best_round = curve.index(min(curve)) + 1 if curve else grown
+    kept = tuple(sorted(node for node in nodes if node.tree_no < best_round))
+    details = {"settings": asdict(settings), "best_round": best_round}
+    return BoostedFit(TreeEnsemble(feature_set, kept, features, data.rolling_window, details), best_round, curve)
+
+
+def rounds_left(errors: Sequence[float], patience: int) -> int:
+    """How many more trees must follow before the latest is ``patience`` trees after the earliest best one."""
+    best_round = errors.index(min(errors)) + 1 if errors else 1
+    return best_round + patience - len(errors)
+
+
+def _primers(examples: DataFrame, rows: float, squares: float, depth: int) -> DataFrame:
+    """Copies of a real row that differ in their ``primer`` number, so that nothing else can split them off.
+
+    Splitting off the smallest gains more than the real rows' whole sum of ``squares``, and each is four times the
+    one before, so they go one at a time. Their weight is a power of two that adding to the others does not lose.
+    """
+    weight = 2.0 ** (math.ceil(math.log2(rows)) - 46)
+    scale, real = math.sqrt((squares + 1) / weight), examples.first().asDict()
+    made = [real | {"primer": number, "label": scale * 4**number, "weight": weight} for number in range(1, depth + 1)]
+    return small_table(examples.sparkSession, [tuple(row.values()) for row in made], examples.schema).coalesce(1)
+
+
+def _with_vector(examples: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
+    """The primer number is declared categorical, because MLlib finds the splits of other features in a sample."""
+    kinds = {
+        "numeric": [{"idx": place} for place in range(len(features))],
+        "nominal": [{"idx": len(features), "num_vals": settings.depth + 1}],
+    }
+    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in (*features, "primer"))))
+    return examples.select("*", vector.alias("features", metadata={"ml_attr": {"attrs": kinds, "num_attrs": len(features) + 1}}))
 
 
 def _boost(examples: DataFrame, settings: BoostingSettings, trees: int) -> GBTRegressionModel:
     """MLlib fits each tree to twice the residual, the gradient of the squared error, so its step is half the rate."""
     return GBTRegressor(
-        maxIter=trees,
+        maxIter=1 + trees,
         stepSize=settings.rate / 2,
         maxDepth=settings.depth,
-        maxBins=settings.max_bins,
+        maxBins=max(settings.max_bins, settings.depth + 1),
         seed=settings.seed,
         weightCol="weight",
     ).fit(examples)
 
 
 def _nodes_of(fitted: GBTRegressionModel, features: Sequence[str], first_tree: int) -> list[Node]:
-    """The nodes in MLlib's description of a model, which lists each tree depth first.
-
-    MLlib goes left on ``<=``; a test for ``<`` against the next larger double is the same.
-    """
+    """The real trees in MLlib's description of a model. The first also takes on the mean that the primers' tree adds."""
+    lines = (line for line in map(str.strip, fitted.toDebugString.splitlines()) if line.startswith(("If", "Predict")))
+    ((_, _, mean),) = _subtree(lines, features, 1)
     nodes = []
-    for line in map(str.strip, fitted.toDebugString.splitlines()):
-        if tree := _TREE_LINE.fullmatch(line):
-            tree_no, weight, awaited = first_tree + int(tree["tree_no"]), float(tree["weight"]), [1]
-        elif test := _TEST_LINE.fullmatch(line):
-            node_no = awaited.pop()
-            awaited += [2 * node_no + 1, 2 * node_no]
-            threshold = math.nextafter(float(test["threshold"]), math.inf)
-            nodes.append(Node(tree_no, node_no, features[int(test["feature"])], threshold))
-        elif leaf := _LEAF_LINE.fullmatch(line):
-            nodes.append(Node(tree_no, awaited.pop(), LEAF, weight * float(leaf["value"])))
-    if len(nodes) != fitted.totalNumNodes:
-        raise RuntimeError("MLlib's description of its trees is not in the expected form")
-    return sorted(nodes)
+    for tree_no, weight in enumerate(fitted.treeWeights[1:], first_tree):
+        for node_no, feature, value in _subtree(lines, features, 1):
+            leaf_value = weight * value + (mean if tree_no == first_tree else 0)
+            nodes.append(Node(tree_no, node_no, feature, leaf_value if feature == LEAF else value))
+    return nodes
+
+
+def _subtree(lines: Iterator[str], features: Sequence[str], node_no: int) -> list[tuple[int, str, float]]:
+    """The nodes that real rows can reach. MLlib goes left on ``<=``; ``<`` against the next larger double is the same."""
+    line = next(lines)
+    if leaf := _LEAF_LINE.fullmatch(line):
+        return [(node_no, LEAF, float(leaf["value"]))]
+    if split := _PRIMER_LINE.fullmatch(line):
+        left, right = _subtree(lines, features, node_no), _subtree(lines, features, node_no)
+        return left if "0.0" in split["primers"].split(",") else right
+    if test := _TEST_LINE.fullmatch(line):
+        own = node_no, features[int(test["feature"])], math.nextafter(float(test["threshold"]), math.inf)
+        return [own, *_subtree(lines, features, 2 * node_no), *_subtree(lines, features, 2 * node_no + 1)]
+    raise RuntimeError(f"MLlib describes a tree node in an unexpected form: {line}")

@@ -5,17 +5,24 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.timeslots import is_train_day
 from slotcast.models.training_data import Scores, TrainingData, feature_vector, score
 from slotcast.operators.features import FEATURE_SETS, is_warmed_up
+from slotcast.sources.storage import scratch_folder
+
+# What a task may spend on the histograms of one pass over the rows. More nodes per pass make fewer passes.
+_HISTOGRAM_MB = 256
 
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Every split may choose among all features. Each level of depth about doubles the size of a forest."""
+    """Every split may choose among all features. Each level of depth about doubles the size of a forest.
+
+    With more zones than ``max_bins``, neighbouring zone ids cannot be told apart.
+    """
 
     trees: int
     seed: int
@@ -49,6 +56,9 @@ class Forest:
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy="all",
+            maxMemoryInMB=_HISTOGRAM_MB,
+            cacheNodeIds=True,
+            checkpointInterval=10,
         )
         return cls(feature_set, settings, estimator.fit(data.examples(feature_set, is_train_day())))
 
@@ -62,6 +72,15 @@ class Forest:
         """The forest's errors on the train days and the test days."""
         return score(self.predict(data.rows(self.feature_set), "expected"), F.col("expected"))
 
-    def importances(self) -> dict[str, float]:
-        """Each feature's share of the squared error that a tree's splits remove, averaged over the trees."""
-        return dict(zip(FEATURE_SETS[self.feature_set], self.model.featureImportances.toArray().tolist()))
+    def importances(self, spark: SparkSession) -> dict[str, float]:
+        """Each feature's share of the squared error that all the forest's splits remove.
+
+        MLlib's own figure is a mean of each tree's shares, so the gains are summed here from the saved nodes.
+        """
+        path = f"{scratch_folder(spark, 'forest')}/model"
+        self.model.save(path)
+        splits = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+        rows_in_node = F.col("impurityStats")[0]
+        removed = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * rows_in_node)).collect())
+        total = sum(removed.values()) or 1
+        return {name: removed.get(place, 0) / total for place, name in enumerate(FEATURE_SETS[self.feature_set])}

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import copy
 import math
 from dataclasses import dataclass
 
@@ -42,12 +41,6 @@ class TrainingData:
         worth_spreading = min(self.spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
         self.partitions = max(1, worth_spreading, math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
-    def less(self, prediction: Column) -> TrainingData:
-        """The same rows, with a prediction taken off their label."""
-        remainder = copy.copy(self)
-        remainder.table = materialize(self.table.withColumn(LABEL, F.col(LABEL) - prediction), "residuals")
-        return remainder
-
     def rows(self, feature_set: str) -> DataFrame:
         """The rows that have the set's features: all for ``calendar``, otherwise those after each zone's warm-up."""
         return self.table if feature_set == "calendar" else self.table.where(is_warmed_up())
@@ -57,20 +50,19 @@ class TrainingData:
         spread = self.rows(feature_set).where(chosen).repartition(self.partitions, "ts", *FEATURE_SETS[feature_set])
         return spread.select(feature_vector(feature_set), F.col(LABEL).cast("double").alias("label"))
 
-    def weighted_examples(self, feature_set: str, chosen: Column) -> DataFrame:
-        """As ``examples``, with equal feature vectors folded into one of their mean label and a ``weight``.
+    def weighted_examples(self, feature_set: str, train: Column, held_out: Column) -> DataFrame:
+        """The features of both kinds of row, with equal ones folded into one of their mean ``label`` and a ``weight``.
 
         Under squared error this changes no split and no leaf, and it shrinks calendar features and quiet zones
-        several times over.
+        several times over. ``spread`` is the squared error within the folded rows, which no model can remove.
         """
-        features = FEATURE_SETS[feature_set]
+        features, weight = FEATURE_SETS[feature_set], F.count("*").cast("double")
         return (
             self.rows(feature_set)
-            .where(chosen)
+            .where(train | held_out)
             .repartition(self.partitions, *features)
-            .groupBy(*features)
-            .agg(F.avg(LABEL).alias("label"), F.count("*").alias("weight"))
-            .select(feature_vector(feature_set), "label", "weight")
+            .groupBy(*features, train.alias("is_train"))
+            .agg(F.avg(LABEL).alias("label"), weight.alias("weight"), (weight * F.var_pop(LABEL)).alias("spread"))
         )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass, field
@@ -23,8 +24,6 @@ LEAF = "leaf"
 # A model travels to every task, so its size is checked: this many nodes take 64 MB there.
 MAX_NODES = 2_000_000
 
-_DESCRIPTION = "model.json"
-
 
 class Node(NamedTuple):
     """A tree's root is node 1. From node n a row goes to 2n if its feature is below ``value``, else to 2n + 1."""
@@ -64,17 +63,23 @@ class TreeEnsemble:
     @classmethod
     def load(cls, spark: SparkSession, path: str, name: str) -> TreeEnsemble:
         """Read a model from a folder that ``save`` wrote to, or from a plain table of nodes."""
-        if f"{name}/{_DESCRIPTION}" not in (folder := Folder(spark, path)):
+        saves = Folder(spark, f"{path}/{name}/saves")
+        if not (names := saves.names()):
             return cls.from_table(read_table(spark, path, MODEL_NODES), name)
-        nodes = spark.read.schema(MODEL_NODES).parquet(f"{path}/{name}/nodes")
-        return cls.from_table(nodes, name, **folder.read_json(f"{name}/{_DESCRIPTION}"))
+        description = saves.read_json(names[-1])
+        nodes = spark.read.schema(MODEL_NODES).parquet(f"{path}/{name}/{description.pop('nodes')}")
+        return cls.from_table(nodes, name, **description)
 
     def save(self, spark: SparkSession, path: str) -> TreeEnsemble:
-        """Store the model under its name and return it as reloaded, after checking that no prediction can differ."""
+        """Store the model under its name and return it as reloaded, after checking that no prediction can differ.
+
+        The nodes go to a new folder, and count once a description names it. A stop leaves the earlier model whole.
+        """
+        folder, saves = f"nodes-{uuid.uuid4().hex}", Folder(spark, f"{path}/{self.name}/saves")
         nodes = small_table(spark, [(self.name, *node) for node in self.nodes], MODEL_NODES)
-        write_table(nodes, f"{path}/{self.name}/nodes")
+        write_table(nodes, f"{path}/{self.name}/{folder}")
         description = {"features": self.features, "rolling_window": self.rolling_window, "details": self.details}
-        Folder(spark, path).write_json(f"{self.name}/{_DESCRIPTION}", description)
+        saves.publish_json(f"{len(saves.names()) + 1:06d}.json", {"nodes": folder, **description})
         reloaded = TreeEnsemble.load(spark, path, self.name)
         if reloaded != self:
             raise RuntimeError(f"model {self.name!r} read back from {path} differs from the one saved")

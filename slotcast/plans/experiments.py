@@ -96,7 +96,7 @@ def forest_importance(
 ) -> DataFrame:
     """The features of a forest per feature set, ranked by their share of the squared error removed."""
     forests = _fit_forests(TrainingData(read_demand(spark, history_path)), settings)
-    return _ranked(spark, {forest.feature_set: forest.importances() for forest in forests}, "importance", DOUBLE)
+    return _ranked(spark, {forest.feature_set: forest.importances(spark) for forest in forests}, "importance", DOUBLE)
 
 
 def boosted_importance(

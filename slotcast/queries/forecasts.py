@@ -6,7 +6,7 @@ from slotcast.operators import forecast_quality, forecasts
 from slotcast.operators.grid import settled_demand, zones_in
 from slotcast.plans import forecasting
 from slotcast.plans.end_to_end import log_to_forecast
-from slotcast.queries.standard import NEXT_SLOTS, QUICK_BOOSTING, SERVICE_YEAR, Tables
+from slotcast.queries.standard import NEXT_SLOTS, QUICK_BOOSTING, SERVICE_YEAR, Boosting, Tables
 from slotcast.settings import SLOTS_PER_DAY, Period
 from slotcast.sources.storage import scratch_folder
 
@@ -20,10 +20,12 @@ def forecast_demand(spark: SparkSession, data_dir: str, period: Period = NEXT_SL
     return forecasting.forecast_demand(spark, *inputs, scratch_folder(spark, "forecast"), period).table
 
 
-def raw_log_to_forecast(spark: SparkSession, data_dir: str, history: Period = SERVICE_YEAR) -> DataFrame:
+def raw_log_to_forecast(
+    spark: SparkSession, data_dir: str, history: Period = SERVICE_YEAR, boosting: Boosting = QUICK_BOOSTING
+) -> DataFrame:
     """A forecast from nothing but the raw log: cleaned, zoned, counted and learned in one run."""
     log_path, work_path = Tables(spark, data_dir).path("raw_bookings"), scratch_folder(spark, "log-to-forecast")
-    return log_to_forecast(spark, log_path, work_path, history, boosting=QUICK_BOOSTING).table
+    return log_to_forecast(spark, log_path, work_path, history, boosting=boosting).table
 
 
 def forecast_calendar_week(spark: SparkSession, data_dir: str, period: Period = NEXT_WEEK) -> DataFrame:

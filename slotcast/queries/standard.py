@@ -1,13 +1,14 @@
 """The standard tables, periods and model settings that the ready-made queries use."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast import schemas
-from slotcast.models.boosting import BOOSTING_DEFAULTS
-from slotcast.models.forest import FOREST_DEFAULTS
+from slotcast.models.boosting import BOOSTING_DEFAULTS, BoostingSettings
+from slotcast.models.forest import FOREST_DEFAULTS, ForestSettings
 from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.models.zone_map import ZoneMap
 from slotcast.operators.forecasts import HORIZON
@@ -15,13 +16,19 @@ from slotcast.plans.preparation import read_demand
 from slotcast.settings import Period
 from slotcast.sources.tables import read_table
 
+# Settings for each feature set.
+Boosting = Mapping[str, BoostingSettings]
+Forests = Mapping[str, ForestSettings]
+
 SERVICE_YEAR = Period.of_days(date(2020, 3, 26), date(2021, 3, 26))
 LAST_DAY = Period.of_days(date(2021, 3, 26), date(2021, 3, 26))
 NEXT_SLOTS = SERVICE_YEAR.following(HORIZON)
 
-# Settings that answer in seconds: a few large steps instead of many small ones. The jobs default to the full ones.
-QUICK_BOOSTING = {name: replace(full, rate=0.5, depth=5, max_rounds=10) for name, full in BOOSTING_DEFAULTS.items()}
-QUICK_FORESTS = {name: replace(full, trees=12, depth=8) for name, full in FOREST_DEFAULTS.items()}
+# Defaults for an answer within a minute; the jobs default to the full settings. Boosting takes steps thirty times
+# as large, so that patience ends it after dozens of trees, not hundreds. Forests have a tenth of their trees.
+QUICK_BOOSTING = {name: replace(full, rate=0.3, max_rounds=200) for name, full in BOOSTING_DEFAULTS.items()}
+QUICK_FORESTS = {name: replace(full, trees=full.trees // 10, depth=10) for name, full in FOREST_DEFAULTS.items()}
+QUICK_CANDIDATES = tuple(replace(QUICK_BOOSTING["full"], rate=rate, depth=depth) for rate in (0.15, 0.3) for depth in (4, 6))
 
 TABLE_SCHEMAS = {
     "raw_bookings": schemas.RAW_BOOKINGS,

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.session import session_setting
 
+# Stores a table and returns it as stored.
+Keep = Callable[[DataFrame], DataFrame]
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -128,11 +131,11 @@ def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> Dat
 
 
 @contextmanager
-def working_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession, label: str, free_shuffles: bool = True) -> Iterator[Keep]:
     """A ``materialize`` for intermediate results. The folder made for them is removed when the block ends."""
     folder = Folder(spark, scratch_folder(spark, label))
     try:
-        yield lambda rows: _write_and_read(rows, f"{folder.path}/{uuid.uuid4().hex}", free_shuffles=True)
+        yield lambda rows: _write_and_read(rows, f"{folder.path}/{uuid.uuid4().hex}", free_shuffles)
     finally:
         folder._fs.delete(folder._root, True)
 

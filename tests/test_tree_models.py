@@ -7,7 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast.models.boosting import BoostingSettings, fit_boosted, stopping_round
+from slotcast.models.boosting import BoostingSettings, fit_boosted, rounds_left
+from slotcast.models.forest import Forest, ForestSettings
 from slotcast.models.registry import ModelRegistry, model_in_service
 from slotcast.models.training_data import TrainingData, score
 from slotcast.models.tree_ensemble import Node, TreeEnsemble
@@ -17,6 +18,7 @@ from slotcast.queries import models
 from slotcast.queries.standard import QUICK_BOOSTING, QUICK_FORESTS, Tables
 from slotcast.schemas import DEMAND, DOUBLE, schema_of
 from slotcast.sources.small_tables import small_table
+from slotcast.sources.storage import Folder
 from tests.rows import series, stored, values
 
 TINY = BoostingSettings(rate=0.5, depth=2, max_rounds=2)
@@ -54,22 +56,50 @@ def test_a_broken_model_is_refused(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("errors", "stop"), [([3, 2, 1], None), ([3, 2, 2.5, 2], 4), ([1, 2, 3, 0], 3), ([3, 4, 2, 5], None)]
+    ("errors", "left"), [([], 3), ([3, 2, 1], 2), ([3, 2, 2.5, 2], 0), ([1, 2, 3], 0), ([3, 4, 2, 5], 1)]
 )
-def test_patience_counts_from_the_earliest_best(errors, stop):
-    assert stopping_round(errors, patience=2) == stop
+def test_patience_counts_from_the_earliest_best(errors, left):
+    assert rounds_left(errors, patience=2) == left
 
 
-@pytest.mark.parametrize("stage_rounds", [2, 20])
-def test_boosting_stops_early_and_keeps_the_model_of_its_best_error(spark, medium_dir, stage_rounds):
+@pytest.mark.parametrize("patience", [2, 20], ids=["four stages", "one stage"])
+def test_every_tree_takes_the_rate_off_the_error_wherever_a_stage_starts(spark, patience):
+    rows = series(0, "2021-03-23", [0] * 96) + series(1, "2021-03-23", [10] * 96)
+    settings = BoostingSettings(rate=0.1, max_rounds=8, patience=patience)
+    fit = fit_boosted(TrainingData(small_table(spark, rows, DEMAND)), "calendar", settings)
+    assert fit.curve == pytest.approx([5 * 0.9**trees for trees in range(1, 9)])
+
+
+def test_boosting_stops_early_and_keeps_the_model_of_its_best_error(spark, medium_dir):
     data = TrainingData(Tables(spark, medium_dir).demand())
-    settings = BoostingSettings(rate=0.5, depth=3, max_rounds=1_000, patience=2, stage_rounds=stage_rounds)
-    fit = fit_boosted(data, "full", settings)
+    fit = fit_boosted(data, "full", BoostingSettings(rate=0.5, depth=6, max_rounds=1_000, patience=2))
     assert len(fit.curve) == fit.best_round + 2 > 4
     assert {node.tree_no for node in fit.model.nodes} == set(range(fit.best_round))
     assert score(data.rows("full"), fit.model.prediction()).test_rmse == pytest.approx(min(fit.curve))
 
 
+def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
+    old, new = constant_model(1.0).save(spark, str(tmp_path)), replace(constant_model(2.0), rolling_window=6)
+    with patch.object(Folder, "publish_json", side_effect=InterruptedError), pytest.raises(InterruptedError):
+        new.save(spark, str(tmp_path))
+    assert TreeEnsemble.load(spark, str(tmp_path), "full") == old
+    assert new.save(spark, str(tmp_path)) == TreeEnsemble.load(spark, str(tmp_path), "full") == new
+
+
+def test_forest_importance_is_the_share_of_the_error_removed_in_all_nodes(spark):
+    forest = Forest.fit(TrainingData(small_table(spark, TWO_ZONES, DEMAND)), "lags", ForestSettings(3, seed=1, depth=3))
+    removed, nodes = np.zeros(9), [tree.rootNode() for tree in forest.model._java_obj.trees()]
+
+    def squared_error(node):
+        return node.impurity() * node.impurityStats().count()
+
+    for node in (node for node in nodes if node.numDescendants()):
+        children = [node.leftChild(), node.rightChild()]
+        removed[node.split().featureIndex()] += squared_error(node) - sum(map(squared_error, children))
+        nodes += children
+    assert list(forest.importances(spark).values()) == pytest.approx(removed / removed.sum(), abs=1e-9)
+
+
 def test_trained_models_beat_the_mean_on_the_test_days(spark, medium_dir, held_out):
     predicted = models.train_models(spark, medium_dir).toPandas()
     assert len(predicted) == held_out.test_rows
@@ -116,10 +146,10 @@ def test_the_comparison_has_six_runs_and_trees_beat_the_mean(spark, medium_dir,
         assert run.test_rmse < (1 if run.feature_set == "calendar" else 0.7) * run.baseline_rmse
 
 
-def test_the_curve_ends_by_patience_or_at_its_limit(spark, medium_dir, held_out):
+def test_the_curve_ends_by_patience(spark, medium_dir, held_out):
     numbers, errors, is_best, limits = zip(*values(models.early_stopping_curve(spark, medium_dir)))
     best = errors.index(min(errors)) + 1
-    assert numbers == tuple(range(1, min(limits[0], best + 20) + 1))
+    assert numbers == tuple(range(1, best + 21)) and numbers[-1] < limits[0]
     assert is_best == tuple(number == best for number in numbers)
     assert min(errors) < 0.7 * held_out.baseline_rmse
 
@@ -149,6 +179,7 @@ def test_boosted_trees_split_on_hour_and_latest_demand(spark, medium_dir):
 def test_tuning_picks_the_least_validation_error(spark, medium_dir, held_out):
     trials = models.tune_boosted_model(spark, medium_dir).orderBy("validation_rmse").collect()
     assert [trial.is_best for trial in trials] == [True, False, False, False]
+    assert all(trial.best_round + 20 <= trial.max_rounds for trial in trials)
     assert trials[0].test_rmse < 0.7 * held_out.baseline_rmse
 
 
