@@ -1,5 +1,7 @@
 """The booking log as CSV files: a strict reader that keeps file order and sets malformed lines apart."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -8,7 +10,7 @@ from slotcast.functions.parsing import DECIMAL_NUMERAL, nan_to_null
 from slotcast.operators.lookup import Lookup
 from slotcast.operators.ordering import with_sort_position
 from slotcast.schemas import BOOKING_RECORD, DOUBLE, LONG, TEXT, schema_of
-from slotcast.sources.text_files import list_csv_files, read_lines
+from slotcast.sources.text_files import CsvFile, list_csv_files, read_lines
 
 HEADER = ",".join(BOOKING_RECORD.names)
 
@@ -26,11 +28,11 @@ _UNQUOTED_COMMA = r',(?=(?:[^"]*+"[^"]*+")*+[^"]*+\z)'
 
 def read_booking_files(spark: SparkSession, path: str) -> DataFrame:
     """The records of all log files in a folder; see ``booking_records``."""
-    return booking_records(list_csv_files(spark, path))
+    return booking_records(spark, list_csv_files(spark, path))
 
 
-def booking_records(files: DataFrame) -> DataFrame:
-    """One row per line of the given log files (a batch or a stream), leaving out empty lines and headers.
+def booking_records(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """One row per line of the given log files, leaving out empty lines and headers.
 
     A line ``is_malformed`` unless it has exactly the declared fields, quotes only around whole fields, and
     coordinates that are empty, NaN or numerals. Malformed lines keep their ``line_text`` and have null
@@ -40,7 +42,7 @@ def booking_records(files: DataFrame) -> DataFrame:
     line, malformed = F.col("line_text"), F.col("is_malformed")
     fields = F.when(line.contains('"'), F.split(line, _UNQUOTED_COMMA)).otherwise(F.split(line, ","))
     return (
-        read_lines(files, skip=[HEADER])
+        read_lines(spark, files, skip=[HEADER])
         .withColumn("is_malformed", ~line.rlike(_WELL_FORMED))
         .withColumn("fields", F.when(~malformed, fields))
         .select(

@@ -18,6 +18,7 @@ from slotcast.session import session_setting
 Keep = Callable[[DataFrame], DataFrame]
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+CSV_SUFFIXES = (".csv", ".csv.gz")
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _choosing_folder = threading.Lock()
@@ -43,13 +44,23 @@ class Folder:
         """The visible entries, sorted; none if the folder does not exist."""
         if not self._fs.exists(self._root):
             return []
-        return sorted(filter(_is_visible, (entry.getPath().getName() for entry in self._fs.listStatus(self._root))))
+        return sorted(filter(is_visible, (entry.getPath().getName() for entry in self._fs.listStatus(self._root))))
+
+    def files(self) -> Iterator[tuple[str, str]]:
+        """Name and URI of the file at the path, or of each file in the folder and its partition folders."""
+        folders = [self._root]
+        for entry in (entry for folder in folders for entry in self._fs.listStatus(folder)):
+            path = entry.getPath()
+            if entry.isFile():
+                yield path.getName(), path.toUri().toString()
+            elif "=" in path.getName():
+                folders.append(path)
 
     def any_file(self) -> str | None:
         """Name of one data file at or below the path, found without listing the rest."""
         files = self._fs.listFiles(self._root, True)
         while files.hasNext():
-            if _is_visible(name := files.next().getPath().getName()):
+            if is_visible(name := files.next().getPath().getName()) or name.endswith(CSV_SUFFIXES):
                 return name
         return None
 
@@ -92,7 +103,8 @@ class Folder:
         return self._to_hadoop(f"{self.path}/{name}")
 
 
-def _is_visible(name: str) -> bool:
+def is_visible(name: str) -> bool:
+    """Whether Spark takes a file of this name for data."""
     return not name.startswith(("_", "."))
 
 
@@ -121,13 +133,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return Folder(spark, shared_folder(spark)).new_temporary_folder(f"slotcast-{label}")
 
 
-def materialize(rows: DataFrame, label: str, free_shuffles: bool = False) -> DataFrame:
+def materialize(rows: DataFrame, label: str, free_shuffles: bool = False, max_rows_per_file: int = 0) -> DataFrame:
     """Compute the rows once into a table on shared storage, which cuts their lineage and outlives any executor.
 
     ``free_shuffles`` has Spark remove the shuffle files behind the table at once. That is a session setting
     while the table is written, so it is not for jobs that run side by side.
     """
-    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", free_shuffles)
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows", free_shuffles, max_rows_per_file)
 
 
 @contextmanager
@@ -140,7 +152,7 @@ def working_tables(spark: SparkSession, label: str, free_shuffles: bool = True)
         folder._fs.delete(folder._root, True)
 
 
-def _write_and_read(rows: DataFrame, path: str, free_shuffles: bool) -> DataFrame:
+def _write_and_read(rows: DataFrame, path: str, free_shuffles: bool, max_rows_per_file: int = 0) -> DataFrame:
     with session_setting(rows.sparkSession, _SHUFFLE_CLEANUP, "true") if free_shuffles else nullcontext():
-        rows.write.parquet(path)
+        rows.write.option("maxRecordsPerFile", max_rows_per_file).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

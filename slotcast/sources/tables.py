@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import csv
 from collections.abc import Callable, Collection
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,8 +11,8 @@ from pyspark.sql.types import DataType, FloatType, IntegralType, StructField, St
 
 from slotcast.schemas import DOUBLE, TEXT
 from slotcast.sources.batch_tables import open_batch_table
-from slotcast.sources.storage import Folder
-from slotcast.sources.text_files import first_line, holds_gzip, list_csv_files, read_lines
+from slotcast.sources.storage import CSV_SUFFIXES, Folder
+from slotcast.sources.text_files import first_line, list_csv_files, reader_of
 
 # ``write_table`` or ``write_csv``.
 Writer = Callable[[DataFrame, str], DataFrame]
@@ -42,7 +41,7 @@ def conform(rows: DataFrame, schema: StructType, optional: Collection[str] = ())
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType, optional: Collection[str] = ()) -> DataFrame:
-    """A Parquet, batch-fed or CSV table, checked against ``schema``. A file named ``.csv`` may hold gzip data."""
+    """A Parquet, batch-fed or CSV table, checked against ``schema``. Any of its CSV files may hold gzip data."""
     if batch_table := open_batch_table(spark, path):
         rows = batch_table.read()
     elif holds_csv(spark, path):
@@ -54,7 +53,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType, optional: Col
 
 def holds_csv(spark: SparkSession, path: str) -> bool:
     """Whether the path names a CSV file or a folder of them."""
-    return (Folder(spark, path).any_file() or "").endswith((".csv", ".csv.gz"))
+    return (Folder(spark, path).any_file() or "").endswith(CSV_SUFFIXES)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Collection[str] = ()) -> DataFrame:
@@ -79,19 +78,14 @@ def _can_stand_for(found: DataType | None, declared: DataType) -> bool:
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Columns are found by their header names, and a value that does not fit its type fails the read."""
     files = list_csv_files(spark, path)
-    paths = sorted(unquote(uri) for uri in files.inputFiles())
-    header = next(filter(None, (first_line(spark, file) for file in paths)), "")
+    header = next(filter(None, (first_line(spark, file) for file in files)), "")
     integers = {field.name: field for field in schema if isinstance(field.dataType, IntegralType)}
     others = {field.name: field.dataType for field in schema if field.name not in integers}
     layout = StructType([StructField(name, others.get(name, TEXT)) for name in next(csv.reader([header]))])
 
     options = {**_CSV_DIALECT, "timestampNTZFormat": f"{_CSV_TIME}[.SSSSSS]", "mode": "FAILFAST"}
-    named_plain = [file for file in paths if not file.endswith(".gz")]
-    if named_plain and holds_gzip(spark, named_plain[0]):
-        record = F.from_csv("line_text", layout.toDDL(), options)
-        rows = read_lines(files, skip=[header]).select(record.alias("record")).select(F.inline(F.array("record")))
-    else:
-        rows = spark.read.options(**options).csv(path, layout, header=True, enforceSchema=False)
+    reader, paths = reader_of(spark, files)
+    rows = reader.options(**options).csv(paths, layout, header=True, enforceSchema=False)
     return rows.withColumns({name: _whole_number(field) for name, field in integers.items() if name in layout.names})
 
 

@@ -1,123 +1,119 @@
-"""Numbered lines of text files, which may hold gzip data whatever their names say.
+"""CSV files that are read by their content, whatever their names say.
 
-Spark's text reader picks its codec by file suffix and does not number lines. Booking logs need both, so
-Spark lists the files and deals them out to tasks, and each task streams its files through Arrow. On a file
-system that only Hadoop can reach, Spark hands each task the bytes of its files instead, up to 2 GB a file.
+Spark's readers pick a codec by the file's suffix, and skip names that start with ``_`` or ``.``. So files are
+listed through Hadoop, and one that Spark would miss or misread is shown to it under a fitting name, as a link in a
+ViewFs mount table. That table is only an option of the one read: nothing is copied, renamed or written.
 """
 
 from __future__ import annotations
 
-import io
 import re
+import uuid
 import zlib
-from collections.abc import Collection, Iterator
-from urllib.parse import quote
+from collections.abc import Collection, Sequence
+from typing import NamedTuple
+from urllib.parse import unquote
 
-import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotcast.session import send_with_tasks
-from slotcast.sources.storage import Folder
-
-send_with_tasks(__name__)
-
-BLOCK_CHARACTERS = 1 << 20
+from slotcast.operators.lookup import Lookup
+from slotcast.session import concurrently
+from slotcast.sources.storage import CSV_SUFFIXES, Folder, is_visible, materialize
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _PEEK_BYTES = 1 << 16
-_CSV_NAMES = "*.{csv,csv.gz}"
+_LINES_PER_FILE = 500_000
+_PLAIN_URI = re.compile(r"[\w/:.=@-]+", re.ASCII)
+_LINK = r"^viewfs://slotcast-\w+/\d+-(\w+)\.csv"
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_BLOCK_SCHEMA = "file_name string, lines_before bigint, lines array<string>"
 
 
-def list_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each CSV file in a folder, or for the one file named, to give to ``read_lines``."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", _CSV_NAMES).load(path)
-    return files.select(*_columns_to_open(spark, path))
+class CsvFile(NamedTuple):
+    """A file's name, and its full location with odd characters escaped."""
 
+    name: str
+    uri: str
+
+
+def list_csv_files(spark: SparkSession, path: str) -> list[CsvFile]:
+    """The file named, or all CSV files of a folder and of its partition folders, hidden ones included."""
+    return sorted(CsvFile(*file) for file in Folder(spark, path).files() if file[0].endswith(CSV_SUFFIXES))
 
-def watch_csv_files(spark: SparkSession, folder: str, files_per_batch: int = 10_000) -> DataFrame:
-    """As ``list_csv_files``, as a stream of the files that appear. A file name is taken only once."""
-    return (
-        spark.readStream.format("binaryFile")
-        .schema(_FILE_SCHEMA)
-        .options(pathGlobFilter=_CSV_NAMES, fileNameOnly=True, maxFileAge="36500d", maxFilesPerTrigger=files_per_batch)
-        .load(folder)
-        .select(*_columns_to_open(spark, folder))
-    )
 
+def reader_of(spark: SparkSession, files: Sequence[CsvFile]) -> tuple[DataFrameReader, list[str]]:
+    """A reader, and the paths under which it finds each of the files and decompresses it if it holds gzip data."""
+    table, reader, paths = f"slotcast-{uuid.uuid4().hex}", spark.read, []
+    starts = concurrently(spark, lambda file: _peek(spark, file, len(_GZIP_MAGIC)), files)
+    for number, (file, start) in enumerate(zip(files, starts)):
+        suffix = ".csv.gz" if start == _GZIP_MAGIC else ".csv"
+        if file.name.endswith(suffix) and is_visible(file.name) and _PLAIN_URI.fullmatch(file.uri):
+            paths.append(file.uri)
+        else:
+            link = f"/{number}-{file.name.encode().hex()}{suffix}"
+            reader.option(f"fs.viewfs.mounttable.{table}.link.{link}", file.uri)
+            paths.append(f"viewfs://{table}{link}")
+    return reader, paths
 
-def read_lines(files: DataFrame, skip: Collection[str] = (), block_characters: int = BLOCK_CHARACTERS) -> DataFrame:
+
+def read_lines(spark: SparkSession, files: Sequence[CsvFile], skip: Collection[str] = ()) -> DataFrame:
     """``file_name``, ``record_no`` (from 1) and ``line_text`` of every line that is neither empty nor in ``skip``.
 
-    A gzip stream can only be read from its start, so one task does that and nothing else. It passes the
-    lines on in blocks, which are spread over the cluster before any parsing: the text of a huge file is never
-    held in memory, and its share of the real work is split.
+    Each task numbers the lines that it scans and stores them in parts of bounded size. So although gzip cannot be
+    split, only its decompression falls to one task. One count per scanned block then makes the numbers run on.
     """
-    unwanted = {"", *skip}
-
-    def blocks_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file in batch.to_pylist():
-                with _open_text(**file) as text:
-                    yield from _line_blocks(file["path"].rpartition("/")[2], text, unwanted, block_characters)
-
-    return (
-        files.mapInArrow(blocks_of, _BLOCK_SCHEMA)
-        .repartition("file_name", "lines_before")
-        .select("file_name", "lines_before", F.posexplode("lines").alias("offset", "line_text"))
-        .select("file_name", (F.col("lines_before") + F.col("offset") + 1).alias("record_no"), "line_text")
+    reader, paths = reader_of(spark, files)
+    scanned = reader.text(paths).where(~F.col("value").isin("", *skip))
+    lines = scanned.select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id())
+    lines = materialize(lines.toDF("path", "block", "line_text", "place"), "lines", max_rows_per_file=_LINES_PER_FILE)
+
+    earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    lines_before = F.coalesce(F.sum(F.count("*")).over(earlier_blocks), F.lit(0))
+    linked_name = F.nullif(F.unhex(F.regexp_extract("path", _LINK, 1)).cast("string"), F.lit(""))
+    blocks = lines.groupBy("path", "block").agg(
+        (lines_before + 1 - F.min("place")).alias("shift"),
+        F.coalesce(linked_name, F.substring_index("path", "/", -1)).alias("file_name"),
     )
+    numbered = Lookup(materialize(blocks, "blocks"), ["path", "block"]).join(lines, spread_by=["place"])
+    return numbered.select("file_name", (F.col("place") + F.col("shift")).alias("record_no"), "line_text")
 
 
-def holds_gzip(spark: SparkSession, path: str) -> bool:
-    """Whether the file begins with the gzip signature."""
-    return _peek(spark, path).startswith(_GZIP_MAGIC)
-
-
-def first_line(spark: SparkSession, path: str) -> str:
+def first_line(spark: SparkSession, file: CsvFile) -> str:
     """The file's first line, without its line break."""
-    start = _peek(spark, path)
+    start = _peek(spark, file, _PEEK_BYTES)
     if start.startswith(_GZIP_MAGIC):
         start = zlib.decompressobj(wbits=16 + zlib.MAX_WBITS).decompress(start)
     return start.partition(b"\n")[0].decode().rstrip("\r")
 
 
-def _peek(spark: SparkSession, path: str) -> bytes:
-    folder, _, name = path.rpartition("/")
-    return Folder(spark, folder).read_bytes(name, _PEEK_BYTES)
+class Inbox:
+    """A folder in which CSV files arrive.
 
+    Spark's file stream does not see hidden names either. For each such file, ``announce_hidden`` leaves a small
+    notice in another folder, which the stream watches as well.
+    """
 
-def _columns_to_open(spark: SparkSession, path: str) -> list[str]:
-    try:
-        file_system, location = _in_arrow_terms(Folder(spark, path).qualified_path())
-        file_system.get_file_info(location)
-    except (OSError, pa.ArrowException):
-        return ["path", "content"]
-    return ["path"]
-
+    def __init__(self, spark: SparkSession, path: str, notices_path: str) -> None:
+        self.spark, self.path, self._notices = spark, path, Folder(spark, notices_path)
 
-def _in_arrow_terms(hadoop_path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", quote(hadoop_path, safe="/:@")))
+    def watch(self, files_per_batch: int = 10_000) -> DataFrame:
+        """A stream of the ``file_name`` of each file that appears. A name is taken only once."""
+        self._notices.write_json("_inbox.json", self.path)
+        options = {"fileNameOnly": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
+        visible = self.spark.readStream.load(self.path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="[!_.]*", **options)
+        hidden = self.spark.readStream.load(self._notices.path, "json", "file_name string", multiLine=True, **options)
+        return hidden.union(visible.select(F.substring_index("path", "/", -1)))
 
+    def announce_hidden(self) -> None:
+        """Make the stream aware of the hidden files that have arrived so far."""
+        for name in (file.name for file in list_csv_files(self.spark, self.path) if not is_visible(file.name)):
+            if (notice := f"{uuid.uuid5(uuid.NAMESPACE_URL, name)}.json") not in self._notices:
+                self._notices.publish_json(notice, {"file_name": name})
 
-def _open_text(path: str, content: bytes | None = None) -> io.TextIOWrapper:
-    if content is None:
-        file_system, location = _in_arrow_terms(path)
-        stream = file_system.open_input_file(location)
-    else:
-        stream = pa.BufferReader(content)
-    is_gzip = stream.read(len(_GZIP_MAGIC)) == _GZIP_MAGIC
-    stream.seek(0)
-    return io.TextIOWrapper(pa.CompressedInputStream(stream, "gzip") if is_gzip else stream, "utf-8", "replace")
+    def files(self, batch: DataFrame) -> list[CsvFile]:
+        """The CSV files that a batch of the stream names. ``files_per_batch`` bounds their number."""
+        return [file for (name,) in batch.collect() for file in list_csv_files(self.spark, f"{self.path}/{name}")]
 
 
-def _line_blocks(name: str, text: io.TextIOWrapper, unwanted: set[str], characters: int) -> Iterator[pa.RecordBatch]:
-    lines_before = 0
-    while block := text.read(characters):
-        lines = [line for line in (block + text.readline()).split("\n") if line not in unwanted]
-        if lines:
-            yield pa.record_batch({"file_name": [name], "lines_before": [lines_before], "lines": [lines]})
-            lines_before += len(lines)
+def _peek(spark: SparkSession, file: CsvFile, count: int) -> bytes:
+    return Folder(spark, unquote(file.uri).rpartition("/")[0]).read_bytes(file.name, count)

@@ -19,6 +19,7 @@ from slotcast.settings import DAY_SECONDS, DEFAULT_RULES
 from slotcast.sources.batch_tables import AppendTable, KeyedTable, days_of
 from slotcast.sources.booking_files import FILE_RECORDS, MALFORMED_LINES, booking_records
 from slotcast.sources.tables import conform
+from slotcast.sources.text_files import Inbox
 from slotcast.streaming.job import StreamJob, each_batch
 
 _LATEST_COPIES = schema_of(row_seq=LONG, ts=TEXT, number=TEXT, **RIDE_ENDS, copies=LONG, booked_at=TIME)
@@ -27,19 +28,24 @@ _LATEST_COPIES = schema_of(row_seq=LONG, ts=TEXT, number=TEXT, **RIDE_ENDS, copi
 class FileIngest(StreamJob):
     """Appends the records of arriving log files to a table, and their malformed lines to a quarantine.
 
-    Its input is the stream of ``watch_csv_files``.
+    Its input is the stream of ``inbox.watch()``.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, inbox_path: str) -> None:
         super().__init__(spark, path)
+        self.inbox = Inbox(spark, inbox_path, f"{path}/notices")
         self.records = AppendTable(spark, f"{path}/records", FILE_RECORDS)
         self.quarantine = AppendTable(spark, f"{path}/quarantine", MALFORMED_LINES)
 
-    def writers(self, files: DataFrame) -> dict[str, DataStreamWriter]:
-        return {"ingest": each_batch(booking_records(files), self.process)}
+    def writers(self, file_names: DataFrame) -> dict[str, DataStreamWriter]:
+        return {"ingest": each_batch(file_names, self.process)}
+
+    def poll(self) -> None:
+        self.inbox.announce_hidden()
 
-    def process(self, lines: DataFrame, batch_id: int) -> None:
-        """Store one batch of lines."""
+    def process(self, file_names: DataFrame, batch_id: int) -> None:
+        """Store the lines of one batch of files."""
+        lines = booking_records(self.spark, self.inbox.files(file_names))
         self.records.append(lines.where("NOT is_malformed"), batch_id)
         self.quarantine.append(lines.where("is_malformed"), batch_id)
 

@@ -12,7 +12,6 @@ from slotcast.models.registry import model_in_service
 from slotcast.models.zone_map import ZoneMap
 from slotcast.schemas import DEMAND_LOADS, ISSUED_FORECASTS, LIVE_REQUESTS, RAW_BOOKINGS
 from slotcast.settings import Period
-from slotcast.sources.text_files import watch_csv_files
 from slotcast.streaming.bookings import BookingBursts, FileIngest, LatestCopies
 from slotcast.streaming.demand import ClosedSlots, LiveDemand
 from slotcast.streaming.forecasts import ForecastErrors, RollingForecast
@@ -47,7 +46,8 @@ def add_stream_commands(parser: argparse.ArgumentParser) -> None:
 
 def _files(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the records of arriving log files to a table."""
-    _run(FileIngest(spark, options.state), options, watch_csv_files(spark, options.inbox))
+    job = FileIngest(spark, options.state, options.inbox)
+    _run(job, options, job.inbox.watch())
 
 
 def _copies(spark: SparkSession, options: argparse.Namespace) -> None:

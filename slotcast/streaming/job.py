@@ -39,9 +39,13 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """What the job has stored so far."""
 
+    def poll(self) -> None:
+        """Work that the streams need beside them. It is done before they start, and every few seconds of ``run``."""
+
     def start(self, *streams: DataFrame, **trigger: Any) -> list[StreamingQuery]:
         """Start, or resume from the checkpoint. Keywords go to ``DataStreamWriter.trigger``."""
         trigger = trigger or {"processingTime": "0 seconds"}
+        self.poll()
         return [
             writer.trigger(**trigger).start(checkpointLocation=f"{self.path}/checkpoints/{name}")
             for name, writer in self.writers(*streams).items()
@@ -53,6 +57,7 @@ class StreamJob(ABC):
         try:
             while running:
                 running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                self.poll()
         finally:
             for query in running:
                 query.stop()

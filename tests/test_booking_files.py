@@ -4,9 +4,10 @@ import gzip
 
 from slotcast.plans.cleaning import clean_bookings, clean_files, ingest_files
 from slotcast.schemas import BOOKING_RECORD, CLEAN_BOOKINGS
+from slotcast.session import session_setting
 from slotcast.sources.booking_files import HEADER, read_booking_files
 from slotcast.sources.tables import read_table
-from slotcast.sources.text_files import list_csv_files, read_lines, watch_csv_files
+from slotcast.sources.text_files import list_csv_files, read_lines
 from slotcast.streaming.bookings import FileIngest
 from tests.rows import values, write_gzip
 
@@ -52,7 +53,11 @@ def test_any_csv_file_is_read_by_its_content(spark, tmp_path):
     (tmp_path / "two_members.csv.gz").write_bytes(gzip.compress(b"d\n") + gzip.compress(b"\xff\n"))
     (tmp_path / "empty.csv").touch()
     (tmp_path / "notes.txt").write_text("not a log")
-    assert values(read_lines(list_csv_files(spark, str(tmp_path)))) == [
+    (tmp_path / "_late.csv").write_text("e")
+    write_gzip(tmp_path / ".b.csv.gz", "f")
+    assert values(read_lines(spark, list_csv_files(spark, str(tmp_path)))) == [
+        (".b.csv.gz", 1, "f"),
+        ("_late.csv", 1, "e"),
         ("named [odd] 100%.csv", 1, "a"),
         ("named [odd] 100%.csv", 2, "b"),
         ("plain.csv.gz", 1, "c"),
@@ -63,8 +68,9 @@ def test_any_csv_file_is_read_by_its_content(spark, tmp_path):
 
 def test_numbering_runs_on_across_blocks(spark, tmp_path):
     lines = ["skipped" if place % 7 == 0 else "x" * (place % 90) for place in range(1_000)]
-    write_gzip(tmp_path / "long.csv", *lines)
-    read = read_lines(list_csv_files(spark, str(tmp_path)), skip=["skipped"], block_characters=64)
+    (tmp_path / "long.csv").write_text("\n".join(lines))
+    with session_setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        read = read_lines(spark, list_csv_files(spark, str(tmp_path)), skip=["skipped"])
     assert values(read, "record_no", "line_text") == list(enumerate((line for line in lines if "x" in line), start=1))
 
 
@@ -78,8 +84,8 @@ def test_ingest_keeps_the_text_of_malformed_lines(spark, tmp_path):
 
 def test_ingested_records_can_be_cleaned(spark, tmp_path):
     write_gzip(tmp_path / "inbox" / "a.csv", RIDE + "1", RIDE + "2")
-    job = FileIngest(spark, str(tmp_path / "state"))
-    job.catch_up(watch_csv_files(spark, str(tmp_path / "inbox")))
+    job = FileIngest(spark, str(tmp_path / "state"), str(tmp_path / "inbox"))
+    job.catch_up(job.inbox.watch())
     assert values(clean_bookings(spark, job.records.path, str(tmp_path / "clean")).table, "drop_lng") == [(77.72,)]
 
 
@@ -101,11 +107,13 @@ def test_files_are_cleaned_on_a_file_system_that_only_hadoop_knows(spark, tmp_pa
 def test_a_file_that_is_delivered_again_counts_once(spark, tmp_path):
     def deliver(name, *lines):
         write_gzip(tmp_path / "inbox" / name, *lines)
-        job = FileIngest(spark, str(tmp_path / "state"))
-        job.catch_up(watch_csv_files(spark, str(tmp_path / "inbox")))
+        job = FileIngest(spark, str(tmp_path / "state"), str(tmp_path / "inbox"))
+        job.catch_up(job.inbox.watch())
         return values(job.result())
 
     assert deliver("header.csv", HEADER) == []
     assert deliver("a.csv", RIDE, "t,n,1,2,3,4", "junk") == [("a.csv", 2, 1, 1)]
     assert deliver("a.csv", RIDE, "t,n,1,2,3,4", "junk") == [("a.csv", 2, 1, 1)]
     assert deliver("b.csv.gz", "junk") == [("a.csv", 2, 1, 1), ("b.csv.gz", 0, 1, 0)]
+    assert deliver("_late.csv", RIDE)[0] == deliver("_late.csv", RIDE)[0] == ("_late.csv", 1, 0, 1)
+    assert deliver(".b.csv.gz", RIDE)[:2] == [(".b.csv.gz", 1, 0, 1), ("_late.csv", 1, 0, 1)]

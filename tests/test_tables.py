@@ -36,6 +36,15 @@ def test_csv_columns_are_found_by_header_under_any_suffix(spark, tmp_path, name)
         read_table(spark, str(tmp_path), DEMAND_LOADS)
 
 
+def test_a_folder_may_mix_plain_gzip_and_hidden_files(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("id\n1\n")
+    (tmp_path / "_late.csv").write_text("id\n2\n")
+    write_gzip(tmp_path / "b.csv", "id", "3")
+    write_gzip(tmp_path / ".b.csv.gz", "id", "4")
+    assert values(read_table(spark, str(tmp_path), schema_of(id=LONG))) == [(1,), (2,), (3,), (4,)]
+    assert values(read_table(spark, str(tmp_path / "_late.csv"), schema_of(id=LONG))) == [(2,)]
+
+
 @pytest.mark.parametrize("name", ["grid.csv", "grid.csv.gz"])
 def test_whole_numbers_may_be_written_with_a_zero_fraction(spark, tmp_path, name):
     write_gzip(tmp_path / name, "pickup_cluster,ts,request_count", "3,2021-03-26 10:30:00,7.0")
