@@ -130,12 +130,17 @@ def passes(tests: dict[str, Column], names: Iterable[str]) -> Column:
 
 
 def judge_bookings(bookings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Typed bookings with their rider history and the ``reason`` of the first business rule that drops them.
+    """Typed bookings with their rider history and the ``reason`` of the first business rule that drops them."""
+    return apply_rules(with_rider_history(bookings), rules)
+
+
+def apply_rules(bookings: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """Add the trip length and the ``reason`` to bookings that have their gaps and ``repeated_pickup``.
 
     Repeats, about half of a log, are not measured: their ``geodesic_distance`` is null.
     """
     tests = rule_tests(rules)
-    measured = with_trip_length(with_rider_history(bookings), only=passes(tests, REPEAT_RULES))
+    measured = with_trip_length(bookings, only=passes(tests, REPEAT_RULES))
     return measured.withColumn("reason", first_reason(tests))
 
 

@@ -8,18 +8,23 @@ from __future__ import annotations
 
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from slotcast.functions.evaluation import as_column
+from slotcast.functions.timeslots import day_number
 from slotcast.operators import cleaning, features
 from slotcast.operators.dedup import keep_first, keep_last
 from slotcast.operators.fence import fence
 from slotcast.operators.lookup import Lookup
+from slotcast.operators.rider_history import with_gaps
 from slotcast.schemas import (
     CLEAN_BOOKINGS,
     DEMAND_LOADS,
+    DOUBLE,
     LONG,
+    PICKUP,
     RAW_BOOKINGS,
     RIDE_ENDS,
     TEXT,
@@ -30,9 +35,12 @@ from slotcast.schemas import (
 )
 from slotcast.settings import DEFAULT_RULES, CleaningRules
 from slotcast.sources.batch_tables import AppendTable, KeyedTable
+from slotcast.sources.storage import Keep, working_tables
 from slotcast.sources.tables import conform
 
 _READABLE_COPIES = schema_of(row_seq=LONG, ts=TIME, number=LONG, ts_spelling=TEXT, number_spelling=TEXT, **RIDE_ENDS)
+# While a pickup has a single use, the sum of its days is the day of that use.
+_PICKUP_USES = schema_of(number=LONG, pick_lat=DOUBLE, pick_lng=DOUBLE, uses=LONG, day_sum=LONG)
 
 
 def split_into_loads(rows: DataFrame, order: Column | str, count: int) -> list[DataFrame]:
@@ -51,14 +59,17 @@ class CleanTable:
     """The clean table of a log that arrives in loads.
 
     A late row can replace an earlier copy, shorten the gap of the rider's next booking or turn an old pickup
-    into a repeated one, but it never affects another rider. So the riders of a load are cleaned afresh from
-    their stored history, and only the rows that appear, change or disappear are written.
+    into a repeated one. So only three kinds of a rider's days are judged afresh: those in the load, the next
+    active day after each, and the day of a pickup that changes between lone and repeated. A rider's other history
+    is left alone however long it is, and only the rows that appear, change or disappear are written.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: CleaningRules = DEFAULT_RULES) -> None:
         self.rules = rules
-        self.history = AppendTable(spark, f"{path}/history", _READABLE_COPIES)
-        self.table = KeyedTable(spark, f"{path}/clean", CLEAN_BOOKINGS, key=["number", "ts"])
+        self.history = AppendTable(spark, f"{path}/history", _READABLE_COPIES, times=["ts"])
+        self.calendar = _ActiveDays(spark, f"{path}/days", "number")
+        self.pickups = KeyedTable(spark, f"{path}/pickups", _PICKUP_USES, key=["number", *PICKUP])
+        self.table = KeyedTable(spark, f"{path}/clean", CLEAN_BOOKINGS, key=["number", "ts"], times=["ts"])
 
     def apply(self, load: DataFrame, load_no: int) -> None:
         """Merge a load of raw bookings into the table."""
@@ -66,27 +77,55 @@ class CleanTable:
             return
         readable = fence(cleaning.parse_log(conform(load, RAW_BOOKINGS))).dropna(subset=["ts", "number"])
         self.history.append(keep_last(readable, cleaning.COPY_KEY), load_no)
+        arrived = self.history.read_batch(load_no)
+
+        with working_tables(load.sparkSession, "load", free_shuffles=False) as keep:
+            touched = keep(_days_of(arrived, "number"))
+            known = keep(self.history.read_days(touched, before=load_no))
+            current = keep(_sound(known.union(arrived)))
+            self.calendar.update(touched, _days_of(current, "number"), load_no)
+            flipped = self._recount_pickups(_sound(known), current, load_no, keep)
 
-        riders = Lookup.of_keys(self.history.read_batch(load_no), ["number"])
-        bookings = cleaning.without_defects(cleaning.last_copies(self.history.read(among=riders)))
-        requests = cleaning.accepted(cleaning.judge_bookings(bookings, self.rules))
-        self.table.replace(self.table.read(among=riders), requests, load_no)
+            stale = keep(self.calendar.widen(touched, load_no, later=1).union(flipped).distinct())
+            context = keep(self.calendar.widen(stale, load_no, earlier=1))
+            bookings = keep(with_gaps(_sound(self.history.read_days(context))))
+            self.table.replace(self.table.read_days(stale), self._accepted(bookings, stale, keep), load_no)
 
     def read(self) -> DataFrame:
         """The clean table of all finished loads."""
         return self.table.read()
 
+    def _recount_pickups(self, old: DataFrame, new: DataFrame, load_no: int, keep: Keep) -> DataFrame:
+        """Count ``new`` bookings in place of ``old`` ones, and give the days whose pickup was or now is lone."""
+        key = self.pickups.key
+        signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
+        changes = keep(signed.groupBy(*key).agg(F.sum("sign").alias("more"), F.sum(F.col("sign") * day_number("ts")).alias("days")))
+        stored = self.pickups.read(load_no, among=Lookup(changes.select(*key), key))
+        both = keep(changes.join(stored, key, "left").fillna(0, ["uses", "day_sum"]))
+        counted = both.selectExpr(*key, "uses + more AS uses", "day_sum + days AS day_sum")
+        self.pickups.upsert(counted, load_no)
+        return counted.union(both.select(*counted.columns)).where("uses = 1").selectExpr("number", "day_sum AS day")
+
+    def _accepted(self, bookings: DataFrame, days: DataFrame, keep: Keep) -> DataFrame:
+        """The real requests on these days among bookings that have their gaps."""
+        key = self.pickups.key
+        uses = keep(self.pickups.read(among=Lookup.of_keys(bookings, key)).selectExpr(*key, "uses > 1 AS repeated_pickup"))
+        due = bookings.join(days.withColumnRenamed("day", "booking_day"), ["number", "booking_day"], "left_semi")
+        return cleaning.accepted(cleaning.apply_rules(Lookup(uses, key).join(due, spread_by=["row_seq"]), self.rules))
+
 
 class FeatureTable:
     """The feature table of a demand history that arrives in loads.
 
     A row that is new, or whose count a load changes, alters its own features and those of the few rows after
-    it. Only those are written.
+    it. Only those are written. To find them, only the days in the load are read, and on either side as many of the
+    zone's active days as a feature looks back in rows, however long the holes between them are.
     """
 
     def __init__(self, spark: SparkSession, path: str, rolling_window: int = features.ROLLING_WINDOW) -> None:
         self.rolling_window = rolling_window
-        self.history = AppendTable(spark, f"{path}/history", DEMAND_LOADS)
+        self.history = AppendTable(spark, f"{path}/history", DEMAND_LOADS, times=["ts"])
+        self.calendar = _ActiveDays(spark, f"{path}/days", ZONE)
         self.table = KeyedTable(spark, f"{path}/features", features.FEATURE_TABLE, key=ZONE_SLOT, times=["ts"])
 
     def apply(self, load: DataFrame, load_no: int) -> None:
@@ -94,22 +133,62 @@ class FeatureTable:
         if self.table.has_batch(load_no):
             return
         self.history.append(keep_first(conform(load, DEMAND_LOADS), ZONE_SLOT), load_no)
-        arrived = self.history.read_batch(load_no)
-        known = self.history.read(before=load_no, among=Lookup.of_keys(arrived, [ZONE]))
-
-        demand = keep_first(
-            known.withColumn("known_seq", F.col("row_seq")).unionByName(arrived, allowMissingColumns=True),
-            ZONE_SLOT,
-            known_count=F.min_by(features.LABEL, "known_seq"),
-        )
-        inputs = features.zone_series().rowsBetween(-features.warm_up_rows(self.rolling_window), 0)
-        changed = (
-            features.with_features(demand, self.rolling_window)
-            .withColumn("is_affected", F.max(~F.col(features.LABEL).eqNullSafe(F.col("known_count"))).over(inputs))
-            .where(F.col("is_affected") & features.is_warmed_up())
-        )
-        self.table.upsert(features.as_feature_table(changed), load_no)
+        arrived, reach = self.history.read_batch(load_no), features.warm_up_rows(self.rolling_window)
+        touched = _days_of(arrived, ZONE)
+        self.calendar.update(touched, touched, load_no)
+
+        with working_tables(load.sparkSession, "load", free_shuffles=False) as keep:
+            nearby = keep(self.calendar.widen(touched, load_no, earlier=reach, later=reach))
+            known = self.history.read_days(nearby, before=load_no).withColumn("known_seq", F.col("row_seq"))
+            demand = keep_first(
+                known.unionByName(arrived, allowMissingColumns=True),
+                ZONE_SLOT,
+                known_count=F.min_by(features.LABEL, "known_seq"),
+            )
+            is_changed = ~F.col(features.LABEL).eqNullSafe(F.col("known_count"))
+            changed = (
+                features.with_features(demand, self.rolling_window)
+                .withColumn("is_affected", F.max(is_changed).over(features.zone_series().rowsBetween(-reach, 0)))
+                .where(F.col("is_affected") & features.is_warmed_up())
+            )
+            self.table.upsert(features.as_feature_table(changed), load_no)
 
     def read(self) -> DataFrame:
         """The feature table of all finished loads."""
         return self.table.read()
+
+
+class _ActiveDays:
+    """For each rider or zone, one row with the numbers of the days on which it has rows. The calendar bounds it."""
+
+    def __init__(self, spark: SparkSession, path: str, owner: str) -> None:
+        self.owner = owner
+        self.table = KeyedTable(spark, path, schema_of(**{owner: LONG}, days=ArrayType(LONG)), key=[owner])
+
+    def update(self, touched: DataFrame, active: DataFrame, load_no: int) -> None:
+        """Record that of the ``touched`` days exactly the ``active`` ones now have rows."""
+        stored = self._unfolded(self.table.read(load_no, among=Lookup.of_keys(touched, [self.owner])))
+        marked = stored.withColumn("kind", F.lit(0)).union(touched.withColumn("kind", F.lit(1)))
+        marked = marked.union(active.withColumn("kind", F.lit(2)))
+        old, changed, new = (F.collect_set(F.when(F.col("kind") == kind, F.col("day"))) for kind in range(3))
+        days = F.array_union(F.array_except(old, changed), new)
+        self.table.upsert(marked.groupBy(self.owner).agg(days.alias("days")), load_no)
+
+    def widen(self, days: DataFrame, load_no: int, earlier: int = 0, later: int = 0) -> DataFrame:
+        """Days of owners in that load, and at least so many of the owner's active days before and after each run of them."""
+        active = self._unfolded(self.table.read_batch(load_no))
+        marked = days.withColumn("is_given", F.lit(True)).union(active.withColumn("is_given", F.lit(False)))
+        nearby = Window.partitionBy(self.owner).orderBy("day").rowsBetween(-later, earlier)
+        by_day = marked.repartition(self.owner).groupBy(self.owner, "day")
+        return by_day.agg(F.max(F.max("is_given")).over(nearby).alias("is_near")).where("is_near").drop("is_near")
+
+    def _unfolded(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.owner, F.explode("days").alias("day"))
+
+
+def _days_of(rows: DataFrame, owner: str) -> DataFrame:
+    return rows.select(owner, day_number("ts").alias("day")).distinct()
+
+
+def _sound(copies: DataFrame) -> DataFrame:
+    return cleaning.without_defects(cleaning.last_copies(copies))

@@ -49,7 +49,11 @@ class _Receipt(NamedTuple):
 
 def days_of(rows: DataFrame, ts: str = "ts", margin: int = 0) -> DayRanges:
     """A few ranges of day numbers that cover the rows' days and ``margin`` days around them."""
-    days = sorted(day for (day,) in rows.select(day_number(ts)).distinct().dropna().collect())
+    return _covering_ranges(rows.select(day_number(ts)), margin)
+
+
+def _covering_ranges(day_numbers: DataFrame, margin: int = 0) -> DayRanges:
+    days = sorted(day for (day,) in day_numbers.distinct().dropna().collect())
     if not days:
         return []
     by_gap = sorted(range(1, len(days)), key=lambda place: days[place - 1] - days[place])
@@ -114,6 +118,11 @@ class AppendTable:
             stored = among.join(stored, spread_by, "left_semi")
         return self._settled(stored).where("NOT _deleted").select(*self.schema.names)
 
+    def read_days(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """The rows that start on the ``day`` number of a row of ``wanted`` and match its other columns."""
+        keyed = wanted.withColumnRenamed("day", "_first_day")
+        return self.read(before, _covering_ranges(wanted.select("day")), Lookup(keyed, keyed.columns))
+
     def read_batch(self, batch_id: int) -> DataFrame:
         """The rows that one batch wrote."""
         written = self._stored(self._receipt(batch_id + 1).segments[-1:])

@@ -1,6 +1,6 @@
 """Tables that are kept up to date load by load, and the daily updates of stored demand."""
 
-from datetime import date
+from datetime import date, timedelta
 from unittest.mock import patch
 
 import pytest
@@ -14,6 +14,7 @@ from slotcast.plans.incremental import CleanTable, FeatureTable, split_into_load
 from slotcast.plans.preparation import read_demand
 from slotcast.schemas import DEMAND, DEMAND_LOADS, ISSUED_FORECASTS, PICKUP_REQUESTS, RAW_BOOKINGS
 from slotcast.settings import Period
+from slotcast.sources.batch_tables import AppendTable
 from slotcast.sources.small_tables import small_table
 from tests.comparison import assert_same_table
 from tests.rows import HOME, MARKET, OFFICE, STATION, at, booking, numbered, series, values
@@ -69,6 +70,52 @@ def test_a_late_count_rewrites_only_its_own_row_and_the_three_after_it(spark, tm
     assert_same_table(table.read(), as_feature_table(lagged_rows(everything)))
 
 
+def rows_read_by(table, load):
+    """How many stored rows, of all its tables, applying the second load takes in."""
+    counts, read = [], AppendTable.read
+
+    def counted_read(*arguments, **named):
+        rows = read(*arguments, **named)
+        counts.append(rows.count())
+        return rows
+
+    with patch.object(AppendTable, "read", counted_read):
+        table.apply(load, 1)
+    return sum(counts)
+
+
+def test_a_small_load_of_bookings_reads_as_little_after_ten_times_the_history(spark, tmp_path):
+    def rows_read(days):
+        times = (at("2020-12-31 23:59") - timedelta(hours=3 * step) for step in range(8 * days))
+        history = [booking(100 + place, str(ts), "7") for place, ts in enumerate(times)]
+        history += [booking(1, "2020-12-27 03:30:00", "7", MARKET), booking(2, "2021-03-01 00:03:00", "7", OFFICE)]
+        # One falls into a hole of two months and makes the next day's first a retry; one repeats an old pickup.
+        late = [booking(5_000, "2021-02-28 23:59:00", "7", STATION), booking(5_001, "12:00:00", "7", MARKET)]
+        table = CleanTable(spark, str(tmp_path / str(days)))
+        table.apply(small_table(spark, history, RAW_BOOKINGS), 0)
+        count = rows_read_by(table, small_table(spark, late, RAW_BOOKINGS))
+        assert_same_table(table.read(), clean_log(small_table(spark, history + late, RAW_BOOKINGS)))
+        assert table.read().count() == 8 * days + 2
+        return count
+
+    assert rows_read(10) == rows_read(100) < 50
+
+
+def test_a_small_load_of_counts_reads_as_little_after_ten_times_the_history(spark, tmp_path):
+    def rows_read(days):
+        start = str(at("2021-01-01") - timedelta(days=days))
+        sparse = [row for day in (1, 5, 9, 20) for row in series(1, f"2021-03-{day:02}", [day])]
+        history, late = numbered(series(1, start, range(48 * days)) + sparse), numbered(series(1, "2021-02-01", [7]), 10**6)
+        table = FeatureTable(spark, str(tmp_path / str(days)))
+        table.apply(small_table(spark, history, DEMAND_LOADS), 0)
+        count = rows_read_by(table, small_table(spark, late, DEMAND_LOADS))
+        everything = settled_demand(small_table(spark, history + late, DEMAND_LOADS))
+        assert_same_table(table.read(), as_feature_table(lagged_rows(everything)))
+        return count
+
+    assert rows_read(10) == rows_read(100) == 1 + 3 * 48 + 3
+
+
 def test_merging_a_day_again_changes_nothing(spark, tmp_path):
     history, day = DemandHistory(spark, str(tmp_path)), Period.of_days(date(2021, 3, 26), date(2021, 3, 26))
     history.start_from(small_table(spark, series(0, "2021-03-25 23:30", [9, 9, 0]), DEMAND))
