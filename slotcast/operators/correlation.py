@@ -1,10 +1,7 @@
 """How demand moves with its own past, and with the demand of other zones."""
 
-from collections.abc import Iterator, Sequence
-from decimal import Decimal
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,18 +9,9 @@ from slotcast.functions.geodesy import haversine_miles
 from slotcast.models.zone_map import ZoneMap
 from slotcast.operators.features import LABEL, zone_series
 from slotcast.schemas import ZONE
-from slotcast.session import send_with_tasks
-
-send_with_tasks(__name__)
 
 MAX_LAG = 10
 
-# A task holds four square matrices with a row for each zone.
-MAX_CORRELATED_ZONES = 2_000
-
-_PAIR_SUMS = ("n", "a", "b", "aa", "bb", "ab")
-_SUM_TYPE = pa.decimal128(38, 0)
-
 
 def autocorrelation(demand: DataFrame, by: Sequence[str] = (), max_lag: int = MAX_LAG) -> DataFrame:
     """``pairs``, ``acf`` and ``pacf`` of settled demand for each ``lag_no`` from 0, pooled or per zone.
@@ -71,49 +59,24 @@ def _durbin_levinson(acf: str, max_lag: int) -> str:
 def zone_correlation(demand: DataFrame, zones: ZoneMap) -> DataFrame:
     """For each two zones of the map with slots in common: the ``correlation`` of their demand, and their ``miles``.
 
-    No pairs of rows are formed. Each task lays its slots out as a slot-by-zone matrix, gets all the sums
-    from matrix products and emits them once. The sums are exact integers, so constant series are told exactly.
+    Each count is shuffled once, to its slot. Pairs unfold from the slot's array, which the map's size bounds, and
+    go straight into partial aggregates in the same compiled stage, so no pair of counts is ever shuffled.
     """
-    if len(zones) > MAX_CORRELATED_ZONES:
-        raise ValueError(f"correlate at most {MAX_CORRELATED_ZONES:,} zones at a time, got {len(zones):,}")
-    centres, zone_ids = zones.to_table(demand.sparkSession), np.array(zones.zones, np.int64)
-    partial_sums = (
+    centres = zones.to_table(demand.sparkSession)
+    pairs = (
         demand.join(F.broadcast(centres), ZONE, "left_semi")
         .groupBy("ts")
-        .agg(F.collect_list(F.struct(ZONE, LABEL)).alias("counts"))
-        .select("counts")
-        .mapInArrow(
-            lambda slots: _pair_sums(slots, zone_ids),
-            "cluster_a bigint, cluster_b bigint, " + ", ".join(f"{name} decimal(38, 0)" for name in _PAIR_SUMS),
-        )
+        .agg(F.sort_array(F.collect_list(F.struct(ZONE, LABEL))).alias("counts"))
+        .selectExpr("counts", "posexplode(counts) AS (place, one)")
+        .selectExpr("one.*", "inline(slice(counts, place + 2, size(counts))) AS (cluster_b, b)")
+        .toDF("cluster_a", "a", "cluster_b", "b")
     )
-    sums = partial_sums.groupBy("cluster_a", "cluster_b").agg(*(F.sum(name).alias(name) for name in _PAIR_SUMS))
-    correlation = "try_divide(double(n * ab - a * b), sqrt(double(n * aa - a * a) * double(n * bb - b * b)))"
+    correlation = "if(min(a) < max(a) AND min(b) < max(b), try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b))), NULL)"
     return (
-        sums.join(F.broadcast(centres.toDF("cluster_a", "lat_a", "lng_a")), "cluster_a")
+        pairs.groupBy("cluster_a", "cluster_b")
+        .agg(F.count("*").alias("common_slots"), F.expr(correlation).alias("correlation"))
+        .join(F.broadcast(centres.toDF("cluster_a", "lat_a", "lng_a")), "cluster_a")
         .join(F.broadcast(centres.toDF("cluster_b", "lat_b", "lng_b")), "cluster_b")
-        .select(
-            "cluster_a",
-            "cluster_b",
-            F.col("n").cast("long").alias("common_slots"),
-            F.expr(correlation).alias("correlation"),
-            haversine_miles(("lat_a", "lng_a"), ("lat_b", "lng_b")).alias("miles"),
-        )
+        .withColumn("miles", haversine_miles(("lat_a", "lng_a"), ("lat_b", "lng_b")))
+        .select("cluster_a", "cluster_b", "common_slots", "correlation", "miles")
     )
-
-
-def _pair_sums(slots: Iterator[pa.RecordBatch], zone_ids: np.ndarray) -> Iterator[pa.RecordBatch]:
-    totals = np.zeros((4, len(zone_ids), len(zone_ids)), object)
-    for batch in slots:
-        zone, count = (field.to_numpy() for field in batch["counts"].flatten().flatten())
-        fits_int64 = int(np.abs(count).max(initial=0)) ** 2 * len(batch) < 2**63
-        present, values = np.zeros((2, len(zone_ids), len(batch)), np.int64 if fits_int64 else object)
-        cells = np.searchsorted(zone_ids, zone), batch["counts"].value_parent_indices().to_numpy()
-        present[cells], values[cells] = 1, count
-        totals += np.array([present @ present.T, values @ present.T, values**2 @ present.T, values @ values.T], object)
-
-    common, plain, squares, products = totals
-    a, b = np.nonzero(np.triu(common, 1))
-    sums = (common[a, b], plain[a, b], plain[b, a], squares[a, b], squares[b, a], products[a, b])
-    exact = {name: pa.array(map(Decimal, column), _SUM_TYPE) for name, column in zip(_PAIR_SUMS, sums)}
-    yield pa.record_batch({"cluster_a": zone_ids[a], "cluster_b": zone_ids[b], **exact})

@@ -73,4 +73,4 @@ def _size_in_bytes(table: DataFrame) -> int:
 def _null_safe_join(left: DataFrame, right: DataFrame, key: list[str], how: str) -> DataFrame:
     renamed = {name: f"matched_{name}" for name in key}
     condition = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+    return left.join(right.withColumnsRenamed(renamed), condition or F.lit(True), how).drop(*renamed.values())

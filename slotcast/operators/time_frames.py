@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.timeslots import epoch_seconds
+from slotcast.operators.fence import fence
 from slotcast.operators.lookup import Lookup
 from slotcast.schemas import PICKUP
 from slotcast.settings import DAY_SECONDS
@@ -63,12 +64,19 @@ def one_per_frame(rows: DataFrame, key: Sequence[str], seconds: int, keep: Liter
 
 
 def _links_between_days(days: DataFrame, key: Sequence[str], seconds: int) -> DataFrame:
-    """For each day that shares a frame with another: until when it is covered, and the next day's first second."""
+    """For each day that shares a frame with another: until when it is covered, and the next day's first second.
+
+    Sorting the frame ends in among the times gives each time its next opener. Following those takes one hop per
+    frame, so the walks from all possible openings together take no more steps than a day has seconds.
+    """
+    merged = f"sort_array(concat(transform(times, at -> 2 * at + 1), transform(times, at -> 2 * (at + {seconds}))))"
+    ends = f"filter(transform({merged}, (mark, place) -> if(mark % 2 = 0, place, -1)), place -> place >= 0)"
+    next_openers = f"transform({ends}, (place, own) -> if(place - own < size(times), place - own, own))"
+    hops = f"sequence(1, least(size(next_openers), {DAY_SECONDS // seconds}))"
     endings = f"""transform(
         slice(times, 1, size(filter(times, second -> second < midnight + {seconds})) + 1),
-        opening -> struct(
-            opening,
-            aggregate(times, opening, (until, second) -> if(second < until, until, second + {seconds})) AS until))"""
+        (opening, place) -> struct(
+            opening, times[aggregate({hops}, place, (opener, hop) -> next_openers[opener])] + {seconds} AS until))"""
     reaches = f"""aggregate(
         summaries, array({_LONG_AGO}),
         (reach, summary) -> array_append(reach, nvl(
@@ -83,6 +91,8 @@ def _links_between_days(days: DataFrame, key: Sequence[str], seconds: int) -> Da
     return (
         days.selectExpr(*key, "midnight", "array_distinct(members.second) AS times")
         .where(f"times[0] < midnight + {seconds} OR element_at(times, -1) > midnight + {DAY_SECONDS - seconds}")
+        .withColumn("next_openers", F.expr(next_openers))
+        .transform(fence, "next_openers")
         .groupBy(*key)
         .agg(F.expr(f"sort_array(collect_list(struct(midnight, {endings} AS endings))) AS summaries"))
         .withColumn("reaches", F.expr(reaches))

@@ -22,9 +22,20 @@ QUANTILE_ACCURACY = 10_000
 _SWEEP_CENTRES = schema_of(k=INT, pickup_cluster=LONG, lat=DOUBLE, lng=DOUBLE)
 
 
-def centre_distances(spark: SparkSession, zones: ZoneMap) -> DataFrame:
-    """The ``miles`` from each centre to each other one, and whether that ``is_near``."""
-    return _centre_distances(zones.to_table(spark), [])
+def centre_distances(centres: DataFrame, map_key: Sequence[str] = ()) -> DataFrame:
+    """The ``miles`` from each centre to each other one of its map, and whether that ``is_near``.
+
+    The result is all pairs, so this is a nested-loop self-join. One side is broadcast if its measured size allows.
+    """
+    starts = centres.select(*map_key, F.col(ZONE).alias("from_cluster"), "lat", "lng")
+    ends = centres.select(*map_key, ZONE, "lat", "lng").toDF(*map_key, "to_cluster", "to_lat", "to_lng")
+    return (
+        Lookup(ends, map_key)
+        .join(starts)
+        .where("from_cluster != to_cluster")
+        .select(*map_key, "from_cluster", "to_cluster", haversine_miles(("lat", "lng"), ("to_lat", "to_lng")).alias("miles"))
+        .withColumn("is_near", F.col("miles") < NEAR_MILES)
+    )
 
 
 def sweep_spacing(spark: SparkSession, maps: Mapping[int, ZoneMap]) -> DataFrame:
@@ -133,27 +144,9 @@ def _with_both_zones(rides: DataFrame, zones: ZoneMap) -> DataFrame:
     return rides.withColumns({ZONE: zones.zone_of(PICKUP), "drop_cluster": zones.zone_of(DROP)})
 
 
-def _centre_distances(centres: DataFrame, map_key: list[str]) -> DataFrame:
-    """The distance matrix of each map. Its size follows from the checked size of a ``ZoneMap``, not from any ride."""
-    all_centres = centres.agg(F.collect_list(F.struct("*"))).scalar()
-    is_fellow = " AND ".join([f"other.{ZONE} != {ZONE}", *(f"other.{name} = {name}" for name in map_key)])
-    return (
-        centres.withColumn("others", all_centres)
-        .withColumn("other", F.explode("others"))
-        .where(is_fellow)
-        .select(
-            *map_key,
-            F.col(ZONE).alias("from_cluster"),
-            F.col(f"other.{ZONE}").alias("to_cluster"),
-            haversine_miles(("lat", "lng"), ("other.lat", "other.lng")).alias("miles"),
-        )
-        .withColumn("is_near", F.col("miles") < NEAR_MILES)
-    )
-
-
 def _with_spacing(centres: DataFrame, map_key: list[str]) -> DataFrame:
     spacing = (
-        _centre_distances(centres, map_key)
+        centre_distances(centres, map_key)
         .groupBy(*map_key, F.col("from_cluster").alias(ZONE))
         .agg(
             F.count_if("is_near").alias("near_zones"),

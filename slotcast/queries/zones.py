@@ -60,7 +60,7 @@ def assign_zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def zone_pair_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distance between every two centres of the saved map, with neighbours marked."""
-    return zone_reports.centre_distances(spark, Tables(spark, data_dir).zone_map())
+    return zone_reports.centre_distances(Tables(spark, data_dir).read("zone_centres"))
 
 
 def zone_spacing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,15 +20,14 @@ WITHOUT_PYTHON = [
     bookings.approx_heavy_riders,
     zones.zone_flows,
     zones.zone_net_flow,
-    zones.zone_spacing,
     zones.service_area_counts,
     demand.grid_completeness,
     demand.monthly_demand_trend,
     demand.demand_pacf,
+    demand.zone_demand_correlation,
     forecasts.baseline_errors,
 ]
 WITH_ARROW = [
-    demand.zone_demand_correlation,
     models.zone_cross_validation,
     forecasts.forecast_with_fallback,
     forecasts.forecast_backtest,
@@ -67,6 +66,13 @@ def test_plans_have_no_cross_join_and_no_python_per_row(spark, small_dir, capsys
     assert ("Arrow" in plan) == (query in WITH_ARROW)
 
 
+@pytest.mark.parametrize("query", [zones.zone_pair_distances, zones.zone_spacing], ids=lambda query: query.__name__)
+def test_only_the_zone_map_is_joined_with_all_of_itself(spark, small_dir, capsys, query):
+    plan = plan_of(query(spark, small_dir), capsys)
+    (all_pairs,) = re.findall("(?:Cartesian|NestedLoop).*", plan)
+    assert "from_cluster" in all_pairs and "FileScan" in plan and "Python" not in plan
+
+
 def test_cleaning_scans_the_log_once_and_measures_a_trip_once(spark, small_dir, capsys):
     judged = judge_log(Tables(spark, small_dir).read("raw_bookings")).where("reason IS DISTINCT FROM 'short_trip'")
     judged.collect()

@@ -45,6 +45,11 @@ def test_frames_cut_by_day_equal_frames_cut_in_one_walk(spark, attempts, seconds
     assert values(kept) == sorted(frame[place] for frame in runs_of(attempts, seconds, measured_from=0))
 
 
+def test_days_with_a_booking_every_second_are_cut_hour_by_hour(spark):
+    rows = spark.range(100, 3 * 86_400).selectExpr("id AS row_seq", "7 AS number", "timestampadd(SECOND, id, TIMESTAMP_NTZ '2021-03-01') AS ts")
+    assert values(one_per_frame(rows, ["number"], 3_600, "first"), "row_seq") == [(100 + 3_600 * hour,) for hour in range(72)]
+
+
 def test_frames_longer_than_a_day_are_refused(spark):
     with pytest.raises(ValueError, match="one day"):
         one_per_frame(small_table(spark, [], SCHEMA), ["number"], 86_401, "first")
