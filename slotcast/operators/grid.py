@@ -42,6 +42,25 @@ def count_demand(requests: DataFrame, zones: ZoneMap) -> DataFrame:
     )
 
 
+def tally_demand(requests: DataFrame, zones: ZoneMap, period: Period) -> DataFrame:
+    """As ``count_demand`` for a period, but every input row is among the ``rows`` of some group.
+
+    ``ts`` is null for requests outside the period, and the zone too for those that are not ``is_locatable``.
+    A job gets its counts, its zones and its report from this small table, with one scan of the requests.
+    """
+    keys = {
+        "is_locatable": is_locatable(),
+        ZONE: F.when(is_locatable(), zones.zone_of(PICKUP)),
+        "slot": F.when(is_locatable() & in_period(period), slot_number("ts")),
+    }
+    return (
+        requests.withColumns(keys)
+        .groupBy(*keys)
+        .agg(F.count("number").alias("request_count"), F.count("*").alias("rows"))
+        .select(ZONE, slot_start("slot").alias("ts"), "request_count", "rows", "is_locatable")
+    )
+
+
 def settled_demand(loads: DataFrame) -> DataFrame:
     """One count per zone and slot: the first loaded or, in a table without ``row_seq``, the least.
 

@@ -40,10 +40,10 @@ def forecast_demand(
     """
     requests = read_table(spark, requests_path, PICKUP_REQUESTS)
     zones, (calendar_model, lag_model) = ZoneMap.load(spark, zone_map_path), load_models(spark, models_path)
-    served = zones.to_table(spark) if every_zone else zones.assign(requests.where(grid.is_locatable()))
-    recent = requests.where(in_period(period.preceding(len(forecasts.memory_of(lag_model)))))
-    latest = forecasts.latest_demand(grid.count_demand(recent, zones), served, lag_model, period)
-    origins = materialize(latest, "latest-demand")
+    recent = period.preceding(len(forecasts.memory_of(lag_model)))
+    counts = materialize(grid.tally_demand(requests, zones, recent), "counts")
+    served = zones.to_table(spark) if every_zone else counts.dropna(subset=[ZONE])
+    origins = forecasts.latest_demand(counts, served, lag_model, period)
 
     direct = grid.as_demand_grid(forecasts.calendar_forecast(origins, calendar_model, period))
     recursive = as_feature_table(forecasts.roll_forward(origins, lag_model, period.slots))
@@ -51,13 +51,13 @@ def forecast_demand(
     recursive = write_csv(recursive, f"{output_path}/recursive").withColumn("model_name", F.lit(lag_model.name))
 
     both = direct.unionByName(recursive.withColumn("day", F.dayofmonth("ts")), allowMissingColumns=True)
-    tally = requests.agg(
-        F.count("*").alias("requests"),
-        F.count_if(~grid.is_locatable()).alias("unusable_rows"),
-        F.count_if(grid.is_locatable() & F.col("number").isNull()).alias("rows_without_rider"),
+    tally = counts.selectExpr(
+        "sum(rows) AS requests",
+        "sum(if(is_locatable, 0, rows)) AS unusable_rows",
+        "sum(if(is_locatable, rows - request_count, 0)) AS rows_without_rider",
     )
     table = both.select("model_name", "ts", ZONE, *SLOT_CALENDAR, *LAGS, "rolling_mean", LABEL)
-    return conclude(table, output_path, tally.first().asDict())
+    return conclude(table, output_path, tally.fillna(0).first().asDict())
 
 
 def forecast_by_calendar(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.timeslots import in_period
@@ -64,12 +64,18 @@ def prepare_demand(
 def write_grid(
     requests: DataFrame, zones: ZoneMap, grid_path: str, period: Period, write: Writer = write_table
 ) -> JobResult:
-    """Overwrite the demand grid of a period. An incomplete grid fails the job before the old one is touched."""
-    counts = materialize(grid.count_demand(requests.where(in_period(period)), zones), "counts")
+    """Overwrite the demand grid of a period. Its rows are counted as they are written, and too few fail the job."""
+    counts, written = materialize(grid.tally_demand(requests, zones, period), "counts"), Observation()
     dense = grid.densify(counts, zones.to_table(requests.sparkSession), len(zones), period)
-    grid.require_complete(dense, len(zones), period)
-    report = {"zones": len(zones), "slots": period.slots, **request_tally(requests, period)}
-    return conclude(write(grid.as_demand_grid(dense), grid_path), grid_path, report)
+    stored = write(grid.as_demand_grid(dense).observe(written, F.count("*").alias("rows")), grid_path)
+    if written.get["rows"] != len(zones) * period.slots:
+        raise grid.IncompleteGrid(f"expected {len(zones)} zones x {period.slots} slots, but wrote {written.get['rows']} rows")
+    tally = counts.selectExpr(
+        "sum(request_count) FILTER (WHERE ts IS NOT NULL) AS requests_in_period",
+        "sum(request_count) FILTER (WHERE ts IS NULL AND is_locatable) AS requests_outside_period",
+        "sum(rows - if(is_locatable, request_count, 0)) AS unusable_rows",
+    )
+    return conclude(stored, grid_path, {"zones": len(zones), "slots": period.slots, **tally.fillna(0).first().asDict()})
 
 
 def repair_grid(spark: SparkSession, history_path: str, output_path: str) -> JobResult:
