@@ -141,9 +141,11 @@ def _interpolate(
 
 
 def _with_backoffs(grams: DataFrame, contexts: DataFrame) -> DataFrame:
-    backoffs = contexts.select("model", F.col("context").alias("gram"), "backoff")
-    weight = F.col("weight") + F.coalesce(F.log("backoff"), F.lit(0.0))
-    return grams.join(backoffs, ["model", "gram"], "left").withColumn("weight", weight).drop("backoff")
+    """Begin marks are contexts but never predicted, and end marks the other way round."""
+    backoffs = contexts.withColumnRenamed("context", "gram")
+    return grams.join(backoffs, ["model", "gram"], "full").selectExpr(
+        "model", "gram", "nvl(count, total) AS count", "p", "nvl(weight, 0) + nvl(ln(backoff), 0) AS weight"
+    )
 
 
 def _keys_of_grams(order: int, grams: pa.Array, models: pa.Array) -> pa.Array:
