@@ -25,15 +25,16 @@ COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 MEASURES = ("chars_per_token", "fallback_share", "entropy")
 
 # Whom a document is compared with: the first of these groups that has enough documents.
-_PEER_GROUPS = (("lang", "script", "length_class"), ("script", "length_class"), ("script",))
+_PEER_GROUPS = (("lang", "script", "length_class"), ("lang", "script"), ("script",))
 
 
 @dataclass(frozen=True)
 class QualityRules:
     """A band reaches ``spreads`` spreads either side of the median, where a spread is the way to the nearer quartile.
 
-    Junk pulls out only one quartile, so the nearer one stays true to the clean documents. A band is never
-    narrower than ``min_relative_width`` of the median, or than ``min_width``, to either side.
+    Junk pulls out only one quartile, so the nearer one stays true to the clean documents. The band of a whole
+    script takes the farther one, to leave room for its several languages. No band is narrower to either side than
+    ``min_relative_width`` of the median, or than ``min_width``.
     """
 
     min_words: int = 50
@@ -93,13 +94,14 @@ def _bands(measured: DataFrame, values: list[Column], rules: QualityRules) -> Da
         F.struct(F.lit(level).alias("level"), *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in _PEER_GROUPS[0]))
         for level, key in enumerate(_PEER_GROUPS)
     ]
-    peers = measured.select(F.inline(F.array(*groups)), *MEASURES).where("level > 0 OR lang IS NOT NULL")
+    peers = measured.select(F.inline(F.array(*groups)), *MEASURES).where(f"lang IS NOT NULL OR level = {len(_PEER_GROUPS) - 1}")
 
     def band(value: Column) -> Column:
         # Exact percentiles keep one count per distinct value, and rounding bounds the number of those.
         quartiles = F.percentile(F.rint(value * 1000) / 1000, [0.25, 0.5, 0.75])
         low, median, high = (quartiles[place] for place in range(3))
-        spread = F.least(median - low, high - median)
+        halves = median - low, high - median
+        spread = F.when(F.isnull("lang"), F.greatest(*halves)).otherwise(F.least(*halves))
         width = F.greatest(rules.spreads * spread, rules.min_relative_width * median, F.lit(rules.min_width))
         return F.struct(median.alias("centre"), width.alias("width"))
 
