@@ -16,6 +16,7 @@ import math
 import re
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -103,15 +104,17 @@ def fit_boosted(
         primers = _primers(residuals.where("is_train"), train_rows, squares, settings.depth)
 
         nodes, curve, grown, fitted = [], [], 0, None
-        while trees := min(settings.max_rounds - grown, rounds_left(curve, settings.patience) if checked_rows else _LONGEST_STAGE):
+        with_vector = partial(_with_vector, features, settings.depth)
+        while grown < settings.max_rounds and (due := rounds_left(curve, settings.patience)):
             if fitted:
-                predicted = fitted.transform(_with_vector(residuals, features, settings))
-                residuals = keep(predicted.withColumn("label", F.expr("label - prediction")).select(*residuals.columns))
-            fitted = _boost(_with_vector(residuals.where("is_train").union(primers), features, settings), settings, trees)
+                predicted = fitted.transform(with_vector(residuals)).withColumn("label", F.expr("label - prediction"))
+                residuals = keep(predicted.select(*residuals.columns))
+            trees = min(due if checked_rows else _LONGEST_STAGE, settings.max_rounds - grown)
+            fitted = _boost(with_vector(residuals.where("is_train").union(primers)), settings, trees)
             nodes += _nodes_of(fitted, features, grown)
             grown += trees
             if checked_rows:
-                errors = fitted.evaluateEachIteration(_with_vector(residuals.where("NOT is_train"), features, settings), "squared")
+                errors = fitted.evaluateEachIteration(with_vector(residuals.where("NOT is_train")), "squared")
                 curve += [math.sqrt(error + spread / checked_rows) for error in errors[1:]]
                 log.info("%s model: held-out RMSE %.4f after %d trees", feature_set, curve[-1], grown)
 
@@ -139,14 +142,15 @@ def _primers(examples: DataFrame, rows: float, squares: float, depth: int) -> Da
     return small_table(examples.sparkSession, [tuple(row.values()) for row in made], examples.schema).coalesce(1)
 
 
-def _with_vector(examples: DataFrame, features: Sequence[str], settings: BoostingSettings) -> DataFrame:
+def _with_vector(features: Sequence[str], depth: int, examples: DataFrame) -> DataFrame:
     """The primer number is declared categorical, because MLlib finds the splits of other features in a sample."""
     kinds = {
         "numeric": [{"idx": place} for place in range(len(features))],
-        "nominal": [{"idx": len(features), "num_vals": settings.depth + 1}],
+        "nominal": [{"idx": len(features), "num_vals": depth + 1}],
     }
     vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in (*features, "primer"))))
-    return examples.select("*", vector.alias("features", metadata={"ml_attr": {"attrs": kinds, "num_attrs": len(features) + 1}}))
+    described = {"ml_attr": {"attrs": kinds, "num_attrs": len(features) + 1}}
+    return examples.select("*", vector.alias("features", metadata=described))
 
 
 def _boost(examples: DataFrame, settings: BoostingSettings, trees: int) -> GBTRegressionModel:
@@ -162,7 +166,7 @@ def _boost(examples: DataFrame, settings: BoostingSettings, trees: int) -> GBTRe
 
 
 def _nodes_of(fitted: GBTRegressionModel, features: Sequence[str], first_tree: int) -> list[Node]:
-    """The real trees in MLlib's description of a model. The first also takes on the mean that the primers' tree adds."""
+    """The real trees in MLlib's description of a model. The first takes on the mean that the primers' tree adds."""
     lines = (line for line in map(str.strip, fitted.toDebugString.splitlines()) if line.startswith(("If", "Predict")))
     ((_, _, mean),) = _subtree(lines, features, 1)
     nodes = []
@@ -174,7 +178,7 @@ def _nodes_of(fitted: GBTRegressionModel, features: Sequence[str], first_tree: i
 
 
 def _subtree(lines: Iterator[str], features: Sequence[str], node_no: int) -> list[tuple[int, str, float]]:
-    """The nodes that real rows can reach. MLlib goes left on ``<=``; ``<`` against the next larger double is the same."""
+    """The nodes that real rows can reach. MLlib goes left on ``<=``, which is ``<`` the next larger double."""
     line = next(lines)
     if leaf := _LEAF_LINE.fullmatch(line):
         return [(node_no, LEAF, float(leaf["value"]))]

@@ -71,10 +71,11 @@ def zone_correlation(demand: DataFrame, zones: ZoneMap) -> DataFrame:
         .selectExpr("one.*", "inline(slice(counts, place + 2, size(counts))) AS (cluster_b, b)")
         .toDF("cluster_a", "a", "cluster_b", "b")
     )
-    correlation = "if(min(a) < max(a) AND min(b) < max(b), try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b))), NULL)"
+    both_vary = F.expr("min(a) < max(a) AND min(b) < max(b)")
+    correlation = F.when(both_vary, F.expr("try_divide(covar_pop(a, b), sqrt(var_pop(a) * var_pop(b)))"))
     return (
         pairs.groupBy("cluster_a", "cluster_b")
-        .agg(F.count("*").alias("common_slots"), F.expr(correlation).alias("correlation"))
+        .agg(F.count("*").alias("common_slots"), correlation.alias("correlation"))
         .join(F.broadcast(centres.toDF("cluster_a", "lat_a", "lng_a")), "cluster_a")
         .join(F.broadcast(centres.toDF("cluster_b", "lat_b", "lng_b")), "cluster_b")
         .withColumn("miles", haversine_miles(("lat_a", "lng_a"), ("lat_b", "lng_b")))

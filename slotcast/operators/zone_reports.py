@@ -33,8 +33,8 @@ def centre_distances(centres: DataFrame, map_key: Sequence[str] = ()) -> DataFra
         Lookup(ends, map_key)
         .join(starts)
         .where("from_cluster != to_cluster")
-        .select(*map_key, "from_cluster", "to_cluster", haversine_miles(("lat", "lng"), ("to_lat", "to_lng")).alias("miles"))
-        .withColumn("is_near", F.col("miles") < NEAR_MILES)
+        .withColumn("miles", haversine_miles(("lat", "lng"), ("to_lat", "to_lng")))
+        .select(*map_key, "from_cluster", "to_cluster", "miles", (F.col("miles") < NEAR_MILES).alias("is_near"))
     )
 
 

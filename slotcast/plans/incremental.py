@@ -99,7 +99,8 @@ class CleanTable:
         """Count ``new`` bookings in place of ``old`` ones, and give the days whose pickup was or now is lone."""
         key = self.pickups.key
         signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
-        changes = keep(signed.groupBy(*key).agg(F.sum("sign").alias("more"), F.sum(F.col("sign") * day_number("ts")).alias("days")))
+        sums = F.sum("sign").alias("more"), F.sum(F.col("sign") * day_number("ts")).alias("days")
+        changes = keep(signed.groupBy(*key).agg(*sums))
         stored = self.pickups.read(load_no, among=Lookup(changes.select(*key), key))
         both = keep(changes.join(stored, key, "left").fillna(0, ["uses", "day_sum"]))
         counted = both.selectExpr(*key, "uses + more AS uses", "day_sum + days AS day_sum")
@@ -109,7 +110,8 @@ class CleanTable:
     def _accepted(self, bookings: DataFrame, days: DataFrame, keep: Keep) -> DataFrame:
         """The real requests on these days among bookings that have their gaps."""
         key = self.pickups.key
-        uses = keep(self.pickups.read(among=Lookup.of_keys(bookings, key)).selectExpr(*key, "uses > 1 AS repeated_pickup"))
+        counted = self.pickups.read(among=Lookup.of_keys(bookings, key))
+        uses = keep(counted.selectExpr(*key, "uses > 1 AS repeated_pickup"))
         due = bookings.join(days.withColumnRenamed("day", "booking_day"), ["number", "booking_day"], "left_semi")
         return cleaning.accepted(cleaning.apply_rules(Lookup(uses, key).join(due, spread_by=["row_seq"]), self.rules))
 
@@ -175,7 +177,7 @@ class _ActiveDays:
         self.table.upsert(marked.groupBy(self.owner).agg(days.alias("days")), load_no)
 
     def widen(self, days: DataFrame, load_no: int, earlier: int = 0, later: int = 0) -> DataFrame:
-        """Days of owners in that load, and at least so many of the owner's active days before and after each run of them."""
+        """Days of owners in that load, and so many of the owner's active days before and after each run of them."""
         active = self._unfolded(self.table.read_batch(load_no))
         marked = days.withColumn("is_given", F.lit(True)).union(active.withColumn("is_given", F.lit(False)))
         nearby = Window.partitionBy(self.owner).orderBy("day").rowsBetween(-later, earlier)

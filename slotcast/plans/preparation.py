@@ -64,12 +64,12 @@ def prepare_demand(
 def write_grid(
     requests: DataFrame, zones: ZoneMap, grid_path: str, period: Period, write: Writer = write_table
 ) -> JobResult:
-    """Overwrite the demand grid of a period. Its rows are counted as they are written, and too few fail the job."""
+    """Overwrite the demand grid of a period. Rows are counted as they are written, and a wrong number fails the job."""
     counts, written = materialize(grid.tally_demand(requests, zones, period), "counts"), Observation()
     dense = grid.densify(counts, zones.to_table(requests.sparkSession), len(zones), period)
     stored = write(grid.as_demand_grid(dense).observe(written, F.count("*").alias("rows")), grid_path)
-    if written.get["rows"] != len(zones) * period.slots:
-        raise grid.IncompleteGrid(f"expected {len(zones)} zones x {period.slots} slots, but wrote {written.get['rows']} rows")
+    if (rows := written.get["rows"]) != len(zones) * period.slots:
+        raise grid.IncompleteGrid(f"expected {len(zones)} zones x {period.slots} slots, but wrote {rows} rows")
     tally = counts.selectExpr(
         "sum(request_count) FILTER (WHERE ts IS NOT NULL) AS requests_in_period",
         "sum(request_count) FILTER (WHERE ts IS NULL AND is_locatable) AS requests_outside_period",

@@ -16,6 +16,7 @@ MAX_CONCURRENT_JOBS = 8
 
 _DEFAULT_CONFIG = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression makes building a query much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Loads and micro-batches repeat the same stages. These let them reuse code that is compiled and warm.

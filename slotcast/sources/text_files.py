@@ -63,8 +63,8 @@ def read_lines(spark: SparkSession, files: Sequence[CsvFile], skip: Collection[s
     split, only its decompression falls to one task. One count per scanned block then makes the numbers run on.
     """
     reader, paths = reader_of(spark, files)
-    scanned = reader.text(paths).where(~F.col("value").isin("", *skip))
-    lines = scanned.select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id())
+    lines = reader.text(paths).where(~F.col("value").isin("", *skip))
+    lines = lines.select("_metadata.file_path", "_metadata.file_block_start", "value", F.monotonically_increasing_id())
     lines = materialize(lines.toDF("path", "block", "line_text", "place"), "lines", max_rows_per_file=_LINES_PER_FILE)
 
     earlier_blocks = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)

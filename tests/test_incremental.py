@@ -105,7 +105,8 @@ def test_a_small_load_of_counts_reads_as_little_after_ten_times_the_history(spar
     def rows_read(days):
         start = str(at("2021-01-01") - timedelta(days=days))
         sparse = [row for day in (1, 5, 9, 20) for row in series(1, f"2021-03-{day:02}", [day])]
-        history, late = numbered(series(1, start, range(48 * days)) + sparse), numbered(series(1, "2021-02-01", [7]), 10**6)
+        history = numbered(series(1, start, range(48 * days)) + sparse)
+        late = numbered(series(1, "2021-02-01", [7]), 10**6)
         table = FeatureTable(spark, str(tmp_path / str(days)))
         table.apply(small_table(spark, history, DEMAND_LOADS), 0)
         count = rows_read_by(table, small_table(spark, late, DEMAND_LOADS))

@@ -46,8 +46,10 @@ def test_frames_cut_by_day_equal_frames_cut_in_one_walk(spark, attempts, seconds
 
 
 def test_days_with_a_booking_every_second_are_cut_hour_by_hour(spark):
-    rows = spark.range(100, 3 * 86_400).selectExpr("id AS row_seq", "7 AS number", "timestampadd(SECOND, id, TIMESTAMP_NTZ '2021-03-01') AS ts")
-    assert values(one_per_frame(rows, ["number"], 3_600, "first"), "row_seq") == [(100 + 3_600 * hour,) for hour in range(72)]
+    ts = "timestampadd(SECOND, id, TIMESTAMP_NTZ '2021-03-01') AS ts"
+    rows = spark.range(100, 3 * 86_400).selectExpr("id AS row_seq", "7 AS number", ts)
+    kept = one_per_frame(rows, ["number"], 3_600, "first")
+    assert values(kept, "row_seq") == [(100 + 3_600 * hour,) for hour in range(72)]
 
 
 def test_frames_longer_than_a_day_are_refused(spark):

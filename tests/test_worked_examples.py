@@ -33,7 +33,8 @@ HISTORY = series(0, "2021-03-23 21:30", [1, 2, 3, 4, 6, 9, None, 5, 6]) + series
 HISTORY += series(0, "2021-03-23 21:30", [99])
 
 # The calendar model always says 5. The lag model says 5 after a count below 4, and else 3.
-MODELS = [("calendar", 0, 1, "leaf", 5.0), ("full", 0, 1, "lag_1", 4.0), ("full", 0, 2, "leaf", 5.0), ("full", 0, 3, "leaf", 3.0)]
+MODELS = [("calendar", 0, 1, "leaf", 5.0)]
+MODELS += [("full", 0, 1, "lag_1", 4.0), ("full", 0, 2, "leaf", 5.0), ("full", 0, 3, "leaf", 3.0)]
 
 
 @pytest.fixture
@@ -72,7 +73,8 @@ def test_gaps_are_floored_and_follow_time_not_arrival(answer):
 
 def test_the_gap_histogram_includes_first_bookings(answer):
     hours = [(0, 2), (1, 1), (2, 2), (5, 1), (6, 1), (449_087, 1), (449_096, 1), (449_097, 1)]
-    minutes = [(7, 1), (8, 1), (119, 1), (120, 2), (300, 1), (360, 1), (26_945_279, 1), (26_945_760, 1), (26_945_820, 1)]
+    minutes = [(7, 1), (8, 1), (119, 1), (120, 2), (300, 1), (360, 1)]
+    minutes += [(26_945_279, 1), (26_945_760, 1), (26_945_820, 1)]
     assert answer(bookings.gap_histogram) == [("hour", *row) for row in hours] + [("minute", *row) for row in minutes]
 
 
@@ -90,7 +92,7 @@ def test_the_profile_tells_missing_from_unreadable(answer):
 
 def test_short_trips_are_counted_up_to_half_a_kilometre(answer):
     # A thousandth of a degree of latitude is 110.6 m here, so these are 504 m and 506 m long.
-    edge = [booking(20, "08:00:00", "8", MARKET, (13.014556, 77.55)), booking(21, "08:00:00", "9", MARKET, (13.014574, 77.55))]
+    edge = [booking(n, "08:00:00", str(n), MARKET, (lat, 77.55)) for n, lat in enumerate((13.014556, 13.014574), 20)]
     assert answer(bookings.short_distance_histogram, raw_bookings=LOG + edge) == [(0, 1), (100, 1), (500, 1)]
 
 
@@ -163,7 +165,8 @@ def test_the_six_slot_mean_crosses_holes_and_the_split(answer):
 
 
 def test_growth_needs_requests_in_the_month_just_before(answer):
-    rows = series(0, "2020-12-31 23:30", [2, 3, 9]) + series(0, "2021-03-01", [0]) + series(1, "2020-12-31 23:30", [0, 4])
+    rows = series(0, "2020-12-31 23:30", [2, 3, 9]) + series(0, "2021-03-01", [0])
+    rows += series(1, "2020-12-31 23:30", [0, 4])
     assert answer(demand.monthly_demand_trend, zone_demand=numbered(rows)) == [
         (0, date(2020, 12, 1), 1, 2, 1, None),
         (0, date(2021, 1, 1), 2, 12, 0.75, 3),
@@ -215,7 +218,8 @@ def test_baselines_look_back_by_time_not_by_rows(answer):
 
 def test_zones_without_the_last_three_slots_fall_back_to_the_calendar(answer):
     found = answer(forecasts.forecast_with_fallback, zone_centres=[(2, *HOME)])
-    assert [row[2:] for row in found] == [*[("calendar", 5)] * 3, ("full", 5), ("full", 3), ("full", 5), *[("calendar", 5)] * 3]
+    by_calendar = [("calendar", 5)] * 3
+    assert [row[2:] for row in found] == [*by_calendar, ("full", 5), ("full", 3), ("full", 5), *by_calendar]
 
 
 def test_the_latest_timely_forecast_is_scored(answer):
