@@ -1,20 +1,19 @@
 """Connected components of a graph of any size, by hooking and pointer jumping."""
 
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.sources.storage import Keep
+
 
-def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def connected_components(edges: DataFrame, keep: Keep) -> DataFrame:
     """``node`` and ``label``, the smallest node it is connected to, for each end of the edges in two columns.
 
     In each round every node hooks onto its smallest neighbour and then jumps to that one's, and the other edges
     move along to the nodes hooked onto. Paths at least halve, and the number of edges never grows. Each round is
     stored with ``keep``, which cuts its lineage and lets Spark split the joins on a node that most edges meet.
     """
-    one, other = edges.columns
-    edges = edges.select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))
+    edges = _directed(edges, *edges.columns)
     while True:
         ends = edges.select(F.explode(F.array("child", "parent")).alias("node"), "parent")
         nodes = keep(ends.groupBy("node").agg(F.min("parent").alias("label"), F.max("parent").alias("farthest")))
@@ -25,5 +24,8 @@ def connected_components(edges: DataFrame, keep: Callable[[DataFrame], DataFrame
         for end in ("child", "parent"):
             edges = edges.join(nodes.select(F.col("node").alias(end), F.col("label").alias(f"{end}_label")), end)
         moved = F.when(F.col("parent") == F.col("child_label"), F.col("child")).otherwise(F.col("child_label"))
-        edges = edges.select(F.greatest(moved, "parent_label").alias("child"), F.least(moved, "parent_label").alias("parent"))
-        edges = keep(edges.where("child > parent"))
+        edges = keep(_directed(edges, moved, "parent_label").where("child > parent"))
+
+
+def _directed(edges: DataFrame, one: Column | str, other: Column | str) -> DataFrame:
+    return edges.select(F.greatest(one, other).alias("child"), F.least(one, other).alias("parent"))

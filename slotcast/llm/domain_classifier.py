@@ -54,7 +54,8 @@ def train_domain_classifier(
     with working_tables(docs.sparkSession, "domain-examples") as keep:
         examples = keep(examples)
         sizes = dict(sorted(collect_at_most(examples.groupBy("domain").count(), MAX_DOMAINS, "the list of domains")))
-        examples = examples.withColumn("label", F.array_position(F.lit(list(sizes)).cast("array<string>"), F.col("domain")) - 1)
+        domains = F.lit(list(sizes)).cast("array<string>")
+        examples = examples.withColumn("label", F.array_position(domains, F.col("domain")) - 1)
         cues = _select_cues(examples, list(sizes.values()), cue_words) if len(sizes) > 1 else np.zeros(0, np.uint64)
         if not len(cues):
             return DomainClassifier(tuple(sizes), cues, np.zeros((0, len(sizes))), np.log(list(sizes.values())))

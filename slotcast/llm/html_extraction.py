@@ -19,11 +19,13 @@ SIGMA = 1.0
 # A line with more than this share of link text is navigation, unless it is a heading.
 MAX_LINK_SHARE = 0.8
 
-# What a dense line counts for the container around it and for the next one out.
-_VOTES = (1.0, 0.4)
-# How much more a container counts if it is part of an article or has the page's headline.
+# What a dense line counts for the container around its own.
+_OUTER_SHARE = 0.4
+# How much more it counts for its own container if that is part of an article, and again if it has the headline.
 _ARTICLE_BONUS = 4.0
 _ARTICLE_DEPTH = 6
+# A byline and a date may stand between a headline and its text.
+_HEADLINE_GAP = 2
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -86,7 +88,7 @@ def _prose_chars(lines: list[Line], elements: list[Element]) -> np.ndarray:
     # The header of an article is furniture except for its headings.
     titles = {part for part in furniture if "header" in f"{part.tag} {part.name}" and _article_around(part)}
     is_heading = np.array([line.block.tag in HEADINGS for line in lines], bool)
-    dropped = _inside(set(furniture) - titles, len(lines)) | _inside(titles, len(lines)) & ~is_heading
+    dropped = _inside(set(furniture) - titles, len(lines)) | (_inside(titles, len(lines)) & ~is_heading)
     return np.where(dropped, 0, chars)
 
 
@@ -97,32 +99,39 @@ def _own_chars(line: Line) -> int:
 
 
 def _content_regions(lines: list[Line], elements: list[Element], prose: np.ndarray, dense: np.ndarray) -> list[Element]:
-    """The container with most dense text; those that continue it after an interruption; and their headline."""
-    votes = defaultdict(float)
-    for number in np.flatnonzero(dense).tolist():
-        block = lines[number].block
-        box = block if block.box is None or block.tag in CONTAINERS and block.end - block.first > 1 else block.box
-        box = block if block.tag in ("article", "main", "td") else box
-        for weight in _VOTES:
-            if box is not None:
-                votes[box] += weight * dense[number]
-                box = None if box.tag == "article" else box.box
-
-    headlines = [part for part in elements if part.tag == "h1" and prose[part.first : part.end].any()]
-
-    def merit(box: Element) -> float:
-        has_headline = bool(headlines) and box.first - 2 <= headlines[-1].first < box.end
-        return votes[box] * _ARTICLE_BONUS ** (has_headline + bool(_article_around(box)))
-
-    best = max(votes, key=merit)
+    """The container with most dense text, those that continue it after an interruption, and their headings."""
+    headings = [part for part in elements if part.tag in HEADINGS and prose[part.first : part.end].any()]
+    headlines = [heading for heading in headings if heading.tag == "h1"]
+    best = _densest_container(lines, dense, headlines[-1] if headlines else None)
     if article := _article_around(best):
         regions = [article]
     else:
-        regions = [box for box in votes if (box.tag, box.name, box.box) == (best.tag, best.name, best.box)]
-        regions = regions if best.name or best.tag == "section" else [best]
-    first, end = min(region.first for region in regions), max(region.end for region in regions)
+        regions = [part for part in elements if part is best or _continues(part, best)]
+
+    first, end = regions[0].first, regions[-1].end
     above = [headline for headline in headlines if headline.first < end][-1:]
-    return regions + [headline for headline in above if np.count_nonzero(prose[headline.end : first]) <= 2]
+    regions += [headline for headline in above if np.count_nonzero(prose[headline.end : first]) <= _HEADLINE_GAP]
+    return regions + [heading for heading in headings if heading.box is best.box and first <= heading.first < end]
+
+
+def _densest_container(lines: list[Line], dense: np.ndarray, headline: Element | None) -> Element:
+    votes = defaultdict(float)
+    for number in np.flatnonzero(dense).tolist():
+        block = lines[number].block
+        is_paragraph = block.tag not in CONTAINERS or (block.tag == "div" and block.end - block.first == 1)
+        box = block.box if is_paragraph else block
+        has_headline = headline is not None and box.first - _HEADLINE_GAP <= headline.end <= box.end
+        votes[box] += dense[number] * _ARTICLE_BONUS ** (has_headline + bool(_article_around(box)))
+        if box.box and box.tag != "article":
+            votes[box.box] += dense[number] * _OUTER_SHARE
+    return max(votes, key=votes.get)
+
+
+def _continues(part: Element, region: Element) -> bool:
+    """Siblings of one class are parts of one text, and so are sections and wrappers of single paragraphs."""
+    is_alike = (part.tag, part.name, part.box) == (region.tag, region.name, region.box)
+    are_paragraphs = part.end - part.first == region.end - region.first == 1
+    return is_alike and (bool(part.name) or part.tag == "section" or are_paragraphs)
 
 
 def _article_around(element: Element | None) -> Element | None:

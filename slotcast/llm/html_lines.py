@@ -24,8 +24,14 @@ _NOT_PROSE = frozenset(
     "title video".split()
 )
 # The open element that each of these start tags closes, if its end tag was left out.
-_CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
-_CLOSES["tr"] = ("td", "th", "tr")
+_CLOSES = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # How pages declare their furniture: by element, by ARIA role, or by a word in a class or id.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
@@ -128,10 +134,12 @@ class _LineParser(HTMLParser):
 
     def _begin(self, tag: str, attrs: dict[str, str | None]) -> None:
         parent, block = self._open[-1], self._open_blocks[-1]
-        element = Element(tag, attrs.get("class") or "", block if block.tag in CONTAINERS else block.box, len(self.lines))
-        element.is_link = tag == "a" and "href" in attrs or parent.is_link
-        element.is_furniture = tag in _FURNITURE_TAGS or bool(attrs) and _declares_furniture(attrs)
-        element.is_hidden = parent.is_hidden or tag in _NOT_PROSE or bool(attrs) and _declares_hidden(attrs)
+        box = block if block.tag in CONTAINERS else block.box
+        element = Element(tag, attrs.get("class") or "", box, len(self.lines))
+        element.is_link = parent.is_link or (tag == "a" and "href" in attrs)
+        element.is_furniture = tag in _FURNITURE_TAGS or (bool(attrs) and _declares_furniture(attrs))
+        element.is_hidden = parent.is_hidden or tag in _NOT_PROSE or (bool(attrs) and _declares_hidden(attrs))
+        # Inline furniture has no line of its own to drop later. In a code listing, a "comment" is content.
         element.is_hidden |= element.is_furniture and tag not in _BLOCKS and tag != "a" and not self._open_tags["pre"]
         self._open.append(element)
         self._open_tags[tag] += 1
@@ -165,4 +173,5 @@ def _declares_furniture(attrs: dict[str, str | None]) -> bool:
 
 
 def _declares_hidden(attrs: dict[str, str | None]) -> bool:
-    return "hidden" in attrs or attrs.get("aria-hidden") == "true" or bool(_HIDING_STYLE.search(attrs.get("style") or ""))
+    is_styled_away = _HIDING_STYLE.search(attrs.get("style") or "") is not None
+    return is_styled_away or "hidden" in attrs or attrs.get("aria-hidden") == "true"

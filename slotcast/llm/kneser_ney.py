@@ -12,7 +12,6 @@ of the factor by which having seen it raises its last word's probability. The lo
 the sum of the weights of all its n-grams, unseen ones weighing nothing, plus a constant for each word predicted.
 """
 
-from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -54,12 +53,9 @@ def train_ngram_models(texts: DataFrame, order: int = 3) -> NgramModels:
         for size in range(order - 1, 0, -1):
             counts[size] = keep(counts[size + 1].groupBy("model", _last_words(size).alias("gram")).count())
         tallies = _counts_of_counts(counts)
-        models = sorted({model for model, _, _ in tallies})
-        slots = range(max(models, default=0) + 1)
-
-        discounts = {size: [estimate_discounts(*(tallies[model, size, c] for c in range(1, 5))) for model in slots] for size in counts}
+        discounts = {size: [estimate_discounts(*own[:4]) for own in tallies[size]] for size in counts}
         contexts = {size: keep(_contexts(counts[size], size, discounts[size])) for size in counts}
-        even_shares = [1 / (1 + sum(tallies[model, 1, c] for c in range(1, 6))) for model in slots]
+        even_shares = [1 / (sum(own) + 1) for own in tallies[1]]
         lower = contexts[1].select("model", F.lit("").alias("gram"), F.lit(even_shares)[F.col("model")].alias("p"))
 
         weights = []
@@ -96,7 +92,8 @@ def gram_keys(gram_hashes: np.ndarray, models: np.ndarray) -> np.ndarray:
 def _top_grams(texts: DataFrame, order: int) -> DataFrame:
     marked = texts.select("model", map_texts(partial(framed, order), "string", text_of()).alias("text"))
     words = marked.select("model", F.split("text", r"[\x20\x09-\x0D]+").alias("words")).where(F.size("words") > order)
-    shifted = [F.slice("words", start + 1, F.size("words") - order + 1).alias(f"word_{start}") for start in range(order)]
+    predicted = F.size("words") - order + 1
+    shifted = [F.slice("words", start + 1, predicted).alias(f"word_{start}") for start in range(order)]
     grams = words.select("model", F.inline(F.arrays_zip(*shifted)))
     return grams.select("model", F.concat_ws(" ", *grams.columns[1:]).alias("gram"))
 
@@ -109,11 +106,15 @@ def _context(size: int) -> Column:
     return F.substring_index("gram", " ", size - 1).alias("context")
 
 
-def _counts_of_counts(counts: dict[int, DataFrame]) -> Counter:
-    """For each model and size, how many n-grams have a count of 1, 2, 3, 4, and 5 or more."""
-    capped = [rows.select("model", F.lit(size), F.least("count", F.lit(5))) for size, rows in counts.items()]
-    tallies = reduce(DataFrame.union, capped).toDF("model", "size", "seen").groupBy("model", "size", "seen").count()
-    return Counter({tuple(row[:3]): row[3] for row in tallies.collect()})
+def _counts_of_counts(counts: dict[int, DataFrame]) -> list[list[list[int]]]:
+    """For each size and model, how many n-grams have a count of 1, 2, 3, 4, and 5 or more."""
+    capped = [rows.select(F.lit(size), "model", F.least("count", F.lit(5))) for size, rows in counts.items()]
+    key = "size", "model", "seen"
+    found = reduce(DataFrame.union, capped).toDF(*key).groupBy(*key).count().collect()
+    tallies = np.zeros((len(counts) + 1, max((row.model for row in found), default=0) + 1, 5), np.int64)
+    for size, model, seen, grams in found:
+        tallies[size, model, seen - 1] = grams
+    return tallies.tolist()
 
 
 def _discount_of(discounts: list[tuple[float, ...]]) -> Callable[[Column | int], Column]:
@@ -137,7 +138,8 @@ def _interpolate(
     joined = grams.join(contexts, ["model", "context"]).join(suffixes, ["model", "suffix"])
     own = (F.col("count") - _discount_of(discounts)(F.col("count"))) / F.col("total")
     inherited = F.col("backoff") * F.col("lower_p")
-    return joined.select("model", "gram", "count", (own + inherited).alias("p"), F.log1p(own / inherited).alias("weight"))
+    probability, weight = own + inherited, F.log1p(own / inherited)
+    return joined.select("model", "gram", "count", probability.alias("p"), weight.alias("weight"))
 
 
 def _with_backoffs(grams: DataFrame, contexts: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ class MixTargets:
 
 @dataclass(frozen=True)
 class Mix:
-    """Fitted rates. Totals list the domains, the named sources and all other sources, as shares of the input's tokens."""
+    """Fitted rates. Totals are shares of the input's tokens: by domain, by named source, and for all other sources."""
 
     classifier: DomainClassifier
     sources: tuple[str | None, ...]

@@ -27,7 +27,9 @@ def train_on_trusted(
     return train_ngram_models(sample.select(_half().alias("model"), "text"), order)
 
 
-def judge_perplexity(docs: DataFrame, models: NgramModels, kept_quantiles: tuple[float, float] = KEPT_QUANTILES) -> DataFrame:
+def judge_perplexity(
+    docs: DataFrame, models: NgramModels, kept_quantiles: tuple[float, float] = KEPT_QUANTILES
+) -> DataFrame:
     """One row for each input row: ``doc_id, lang, n_words, perplexity, min_perplexity, max_perplexity, kept``.
 
     The limits are the ``kept_quantiles`` of the perplexities of all documents of the language, in which null is one
@@ -40,10 +42,12 @@ def judge_perplexity(docs: DataFrame, models: NgramModels, kept_quantiles: tuple
     rows = docs.select(F.col("doc_id").cast("long"), F.col("lang").cast("string"), model.alias("model"), "text")
     has_words = F.col("n_words") > 0
     surprise = F.when(has_words & F.lit(bool(trained)), -F.col("log_probability") / (F.col("n_words") + 1))
-    scored = store(log_probabilities(rows, models).select("doc_id", "lang", "n_words", surprise.alias("surprise")), "scores")
+    scored = log_probabilities(rows, models).select("doc_id", "lang", "n_words", surprise.alias("surprise"))
+    scored = store(scored, "perplexities")
 
     step = F.rint(F.col("surprise") * _STEPS)
-    limits = scored.groupBy("lang").agg(*(F.percentile(step, share).alias(end) for end, share in zip(("low", "high"), kept_quantiles)))
+    low, high = (F.percentile(step, share) for share in kept_quantiles)
+    limits = scored.groupBy("lang").agg(low.alias("low"), high.alias("high"))
     judged = Lookup(store(limits, "limits"), ["lang"]).join(scored, spread_by=["doc_id", "n_words"])
     return judged.select(
         "doc_id",

@@ -58,7 +58,9 @@ def with_fertility(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataF
     return with_fields(docs, map_texts(measure, ", ".join(fields), text_of()))
 
 
-def judge_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()) -> DataFrame:
+def judge_quality(
+    docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: QualityRules = QualityRules()
+) -> DataFrame:
     """One row for each input row: ``doc_id, lang``, what ``with_fertility`` adds, ``base_failed, reason, kept``.
 
     A text fails the base rules if it is too short, which null and empty ones are, or mostly repeats itself. Any
@@ -72,40 +74,45 @@ def judge_quality(docs: DataFrame, vocabularies: Sequence[Vocabulary], rules: Qu
     derived = {"base_failed": base_failed, "length_class": F.floor(F.log2(words + 1))}
     measured = store(measured.withColumns(derived), "fertility")
 
-    values = {(name, place): F.col(name)[place] for name in MEASURES for place in range(len(vocabularies))}
-    bands = store(_bands(measured.where(~F.col("base_failed")), list(values.values()), rules), "fertility-bands")
-    banded = measured
+    values = {f"{name}_{place}": F.col(name)[place] for name in MEASURES for place in range(len(vocabularies))}
+    banded = measured.withColumns(values)
+    bands = store(_bands(banded.where("NOT base_failed"), list(values), rules), "fertility-bands")
+    limits = [f"{value}_{limit}" for value in values for limit in ("centre", "width")]
     for level, key in enumerate(_PEER_GROUPS):
-        own = bands.where(F.col("level") == level).select(*key, F.col("bands").alias(f"bands_{level}"))
+        own = bands.where(F.col("level") == level).selectExpr(*key, *(f"{name} AS {name}_{level}" for name in limits))
         banded = Lookup(own, key).join(banded, spread_by=["doc_id", "word_chars"], how="left")
 
-    own = F.coalesce(*(f"bands_{level}" for level in range(len(_PEER_GROUPS))))
-    breaches = [
-        F.when(F.abs(value - own[number]["centre"]) > own[number]["width"], name)
-        for number, ((name, _), value) in enumerate(values.items())
-    ]
+    breaches = [F.when(_is_outside(value), value.rpartition("_")[0]) for value in values]
     judged = banded.select(*measured.columns, F.coalesce(F.when(base_failed, "base"), *breaches).alias("reason"))
     return judged.drop("length_class").withColumn("kept", F.isnull("reason"))
 
 
-def _bands(measured: DataFrame, values: list[Column], rules: QualityRules) -> DataFrame:
+def _is_outside(value: str) -> Column:
+    """The verdict of the first peer group that has a band."""
+    levels = range(len(_PEER_GROUPS))
+    return F.coalesce(*(F.expr(f"abs({value} - {value}_centre_{level}) > {value}_width_{level}") for level in levels))
+
+
+def _bands(measured: DataFrame, values: list[str], rules: QualityRules) -> DataFrame:
     """The centre and width of each value for every peer group that is large enough."""
-    groups = [
-        F.struct(F.lit(level).alias("level"), *(F.when(F.lit(name in key), F.col(name)).alias(name) for name in _PEER_GROUPS[0]))
-        for level, key in enumerate(_PEER_GROUPS)
-    ]
-    peers = measured.select(F.inline(F.array(*groups)), *MEASURES).where(f"lang IS NOT NULL OR level = {len(_PEER_GROUPS) - 1}")
 
-    def band(value: Column) -> Column:
+    def group(level: int, key: Sequence[str]) -> Column:
+        fields = [F.when(F.lit(name in key), F.col(name)).alias(name) for name in _PEER_GROUPS[0]]
+        return F.struct(F.lit(level).alias("level"), *fields)
+
+    def band(value: str) -> list[Column]:
         # Exact percentiles keep one count per distinct value, and rounding bounds the number of those.
-        quartiles = F.percentile(F.rint(value * 1000) / 1000, [0.25, 0.5, 0.75])
+        quartiles = F.percentile(F.rint(F.col(value) * 1000) / 1000, [0.25, 0.5, 0.75])
         low, median, high = (quartiles[place] for place in range(3))
         halves = median - low, high - median
         spread = F.when(F.isnull("lang"), F.greatest(*halves)).otherwise(F.least(*halves))
         width = F.greatest(rules.spreads * spread, rules.min_relative_width * median, F.lit(rules.min_width))
-        return F.struct(median.alias("centre"), width.alias("width"))
-
-    bands = peers.groupBy("level", *_PEER_GROUPS[0]).agg(
-        F.count("*").alias("peers"), F.array(*map(band, values)).alias("bands")
+        return [median.alias(f"{value}_centre"), width.alias(f"{value}_width")]
+
+    return (
+        measured.select(F.inline(F.array(*(group(*numbered) for numbered in enumerate(_PEER_GROUPS)))), *values)
+        .where(F.isnotnull("lang") | (F.col("level") == _PEER_GROUPS.index(("script",))))
+        .groupBy("level", *_PEER_GROUPS[0])
+        .agg(F.count("*").alias("peers"), *(limit for value in values for limit in band(value)))
+        .where(F.col("peers") >= rules.min_peers)
     )
-    return bands.where(F.col("peers") >= rules.min_peers)

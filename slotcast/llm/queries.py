@@ -38,7 +38,8 @@ def standard_vocabularies(spark: SparkSession) -> list[Vocabulary]:
 
 def labelled_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """``doc_id`` and ``domain``: toxic, or else low_quality or clean. It is null where the labels do not tell."""
-    domain = F.expr("CASE WHEN toxic = 1 THEN 'toxic' WHEN quality = 0 THEN 'low_quality' WHEN quality = 1 THEN 'clean' END")
+    quality = F.col("quality")
+    domain = F.when(F.col("toxic") == 1, "toxic").when(quality == 0, "low_quality").when(quality == 1, "clean")
     return read(spark, data_dir, "labels").select("doc_id", domain.alias("domain"))
 
 

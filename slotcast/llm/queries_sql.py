@@ -19,7 +19,8 @@ shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, string_agg(word, ' ') OVER four AS shingle FROM words
     WINDOW four AS (PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
     QUALIFY place <= greatest(n_words - 3, 1)),
-sizes AS MATERIALIZED (SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
+sizes AS MATERIALIZED (
+    SELECT doc_id, count(shingle) AS n FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY ALL),
 overlaps_of AS (SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
                 FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL),
 links AS MATERIALIZED (
@@ -55,10 +56,12 @@ WITH words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words,
 triples AS (SELECT *, word || ' ' || lead(word) OVER in_order || ' ' || lead(word, 2) OVER in_order AS triple
             FROM words WINDOW in_order AS (PARTITION BY doc_id ORDER BY place)),
 starts AS (SELECT *, count(triple) OVER (PARTITION BY doc_id, triple) > 1 AS repeats FROM triples),
-judged AS (SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS repeated FROM starts),
+judged AS (
+    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS repeated FROM starts),
 texts AS (
     SELECT doc_id, len(regexp_extract_all(coalesce(text, ''), '[#*$%&|<>]')) AS n_symbols,
-           [line FOR line IN string_split(coalesce(text, ''), chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
+           [line FOR line IN string_split(coalesce(text, ''), chr(10))
+            IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines,
            len(lines) - len(list_distinct(lines)) AS n_dup_lines
     FROM documents)
 SELECT doc_id, count(word) AS n_words, coalesce(sum(length(word)), 0)::BIGINT AS word_chars, n_symbols, n_dup_lines,

@@ -41,7 +41,8 @@ def count_tokens(docs: DataFrame, vocabularies: Sequence[Vocabulary]) -> DataFra
         map_texts(count, "array<long>", text_of()).alias("counts"),
     )
     by_version = F.map_from_arrays(F.lit([vocabulary.version for vocabulary in vocabularies]), "counts")
-    return counted.select("*", F.explode(by_version).alias("tokenizer", "n_tokens")).select("doc_id", *KEY, *AMOUNTS[1:])
+    per_version = counted.select("*", F.explode(by_version).alias("tokenizer", "n_tokens"))
+    return per_version.select("doc_id", *KEY, "n_chars", "n_tokens")
 
 
 def inserts(counts: DataFrame) -> DataFrame:

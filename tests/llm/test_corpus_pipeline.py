@@ -9,7 +9,7 @@ from slotcast.llm.frames import store
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose
 from tests.rows import values
 
-CLEAN = [(n, prose(n + 100, 80, lang), lang, "books" if n % 4 == 0 else "web") for n, lang in enumerate(["en", "fi"] * 20)]
+CLEAN = [(n, prose(n + 100, 80, lang), lang, "web" if n % 4 else "books") for n, lang in enumerate(["en", "fi"] * 20)]
 PLANTED = [(50, CLEAN[0][1].replace(" ", "\n"), "en", "web"), (51, CLEAN[1][1] + " kaa", None, "web")]
 
 

@@ -25,7 +25,7 @@ def groups_of(rows):
     return groups
 
 
-@pytest.mark.parametrize(("rows", "partitions_per_salt"), [(ROWS, 1), (ROWS, 3), ([], 16)], ids=["one", "three", "empty"])
+@pytest.mark.parametrize(("rows", "partitions_per_salt"), [(ROWS, 1), (ROWS, 3), ([], 16)])
 def test_every_row_learns_its_group_however_copies_are_salted(spark, rows, partitions_per_salt):
     docs, groups = documents(spark, rows).repartition(7), groups_of(rows)
     expected = [

@@ -22,17 +22,26 @@ LAYOUTS = {
     "classes": f"""<div class="cookieBanner">{CHATTER}</div><div class="page has-sidebar"><div class="text">{BODY}</div>
         <div id="sidebar"><p>Popular today</p></div></div>""",
     "no hints": f"""<div>{LINKS}</div><div>Buy now and save</div><div>{LINKS}</div><div>{BODY}</div><div>{LINKS}</div>
-        <div><div><b>Ann</b><p>Nice one, thanks.</p></div><div><b>Bo</b><p>I doubt it.</p></div></div><div>© 2020</div>""",
+        <div><div><b>Ann</b><p>Nice one, thanks.</p></div><div><b>Bo</b><p>I doubt it.</p></div></div>
+        <div>© 2020</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>All rights reserved</table>",
-    "long comments": f"""<article>{BODY}<section id="comments"><article><p>{CHATTER * 9}</p></article></section></article>""",
-    "unnamed long comments": f"<div>{BODY}</div><div><div><p>{CHATTER * 3}</p></div><div><p>{CHATTER * 3}</p></div></div>",
+    "long comments": f"""<article>{BODY}
+        <section id="comments"><article><p>{CHATTER * 9}</p></article></section></article>""",
+    "unnamed long comments": f"""<div>{BODY}</div>
+        <div><div><p>{CHATTER * 3}</p></div><div><p>{CHATTER * 3}</p></div></div>""",
+    "site name as headline": f"""<body><div><h1>Site</h1></div><div>{LINKS}</div><div>Sign up</div><div>Today</div>
+        <div>Sunny</div><div>{BODY.replace("h1", "h2")}</div><div>All rights reserved</div></body>""",
+    "wrapped paragraphs": f"""{LINKS}<div><h1>Title</h1><div><p>{ONE}</p></div><h2>More</h2><div><p>Yes.</p></div>
+        <div><p>{TWO}</p></div></div><div>All rights reserved</div>""",
     "page in a form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
     "interrupted": f"""<h1>Title</h1><div class="part"><p>{ONE}</p><h2>More</h2></div><div class="ad">{CHATTER}</div>
         <div class="part"><p>Yes.</p><p>{TWO}</p></div>""",
-    "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}</p><script>a="</p>"</script>
+    "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}</p>
+        <script>a="</p>"</script>
         <form><label>Your email</label><input></form><h2>More</h2><p hidden>No.</p><p>Yes.<button>Like</button></p>
         <p><a href="/next">Read the next story</a></p><style>p {{}}</style><!-- note --><p>{TWO}</p></article>""",
-    "unclosed": f"<title>Tab</title><nav>{LINKS}</nav><article><h1>Title</h1><p><b>{ONE}<br><h2>More</h2><p>Yes.<p>{TWO}",
+    "unclosed": f"""<title>Tab</title><nav>{LINKS}</nav>
+        <article><h1>Title</h1><p><b>{ONE}<br><h2>More</h2><p>Yes.<p>{TWO}""",
 }
 
 

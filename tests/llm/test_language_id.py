@@ -43,7 +43,8 @@ def test_the_order_of_letters_matters():
 
 def test_profiles_do_not_depend_on_partitioning(spark, profiles):
     assert profiles.languages == ("en", "fi", "ru")
-    np.testing.assert_array_equal(learn_profiles(documents(spark, EXAMPLES).coalesce(1)).prototypes, profiles.prototypes)
+    in_one_task = learn_profiles(documents(spark, EXAMPLES).coalesce(1))
+    np.testing.assert_array_equal(in_one_task.prototypes, profiles.prototypes)
 
 
 def test_odd_rows_get_a_language_unless_they_have_no_letter(spark, profiles):

@@ -54,7 +54,8 @@ def test_expected_totals_meet_both_kinds_of_target(spark, classifier):
 
     drawn = draw_mix(docs.repartition(3), mix)
     assert drawn.dtypes == docs.dtypes
-    assert values(drawn, "doc_id") == [(doc_id,) for doc_id, copies in values(rated, "doc_id", "copies") for _ in range(copies)]
+    copies = values(rated, "doc_id", "copies")
+    assert values(drawn, "doc_id") == [(doc_id,) for doc_id, count in copies for _ in range(count)]
     assert drawn.count() == pytest.approx(200, abs=25)
 
 

@@ -28,7 +28,7 @@ def by_all_pairs(rows, hasher):
         if sets[one] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]):
             groups = [groups[one] if group == groups[other] else group for group in groups]
     for row, own, shingles in zip(rows, groups, sets):
-        first = min((other[0] for other, group in zip(rows, groups) if group == own and other[0] is not None), default=None)
+        first = min({other[0] for other, group in zip(rows, groups) if group == own} - {None}, default=None)
         yield row[0], len(shingles), first, row[0] == first
 
 
@@ -36,7 +36,8 @@ def test_shingles_fold_only_ascii_case_and_short_texts_make_one():
     hasher, texts = MinHasher(shingle_words=3), ["A b\nc a B c", "É é", "", "a b", "A  B", "b a", "a"]
     assert hasher.shingle_set("É  A".encode()) == {("É".encode(), b"a")}
     hashes, bounds = hasher.shingle_hashes(pa.array(texts))
-    assert np.diff(bounds).tolist() == [len(hasher.shingle_set(text.encode())) for text in texts] == [3, 1, 0, 1, 1, 1, 1]
+    sizes = [len(hasher.shingle_set(text.encode())) for text in texts]
+    assert np.diff(bounds).tolist() == sizes == [3, 1, 0, 1, 1, 1, 1]
     assert hashes[-4] == hashes[-3] and len(set(hashes.tolist())) == 7
 
 
@@ -59,7 +60,8 @@ def test_long_paths_and_hubs_become_one_component_each(spark):
 
 
 def test_components_are_those_of_all_pairs(spark):
-    at_the_threshold = [(1, counting("a", 0, 44)), (2, counting("a", 0, 54)), (3, counting("b", 0, 43)), (4, counting("b", 0, 54))]
+    at_the_threshold = [(1, counting("a", 0, 44)), (2, counting("a", 0, 54))]
+    just_below = [(3, counting("b", 0, 43)), (4, counting("b", 0, 54))]
     chain = [(20 - step, counting("c", 8 * step, 8 * step + 100)) for step in range(6)]
     # These crowd the same buckets, but each is only like its twin and never like a bucket's first centre.
     around_a_passage = [
@@ -68,7 +70,7 @@ def test_components_are_those_of_all_pairs(spark):
         for twin in (0, 1)
     ]
     hot = [(300 + number, prose(1, 90).upper() + f" {number % 20}") for number in range(60)]
-    rows = at_the_threshold + chain + around_a_passage + hot + ODD_DOCUMENTS
+    rows = at_the_threshold + just_below + chain + around_a_passage + hot + ODD_DOCUMENTS
     grouped = with_near_copy_groups(documents(spark, rows))
     found = values(grouped, "doc_id", "n_shingles", "component_id", "kept")
     assert found == in_order(by_all_pairs(rows, MinHasher()))

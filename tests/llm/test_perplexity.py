@@ -41,7 +41,8 @@ class Textbook:
 
 
 TRAINING = [(seed, prose(seed % 45, 40)) for seed in range(60)] + [(60, None), (61, "<S> A\t</S>")]
-SCORED = [*TRAINING[::7], *((seed, prose(seed, 40).title()) for seed in range(100, 120)), (200, "never seen"), (201, "")]
+UNSEEN = [(seed, prose(seed, 40).title()) for seed in range(100, 120)]
+SCORED = [*TRAINING[::7], *UNSEEN, (200, "never seen"), (201, "")]
 
 
 def test_discounts_follow_from_the_counts_of_counts():
@@ -52,7 +53,8 @@ def test_discounts_follow_from_the_counts_of_counts():
 def test_the_textbook_model_sums_to_one():
     model = Textbook([text for _, text in TRAINING], 3)
     for context in [(BEGIN, BEGIN), ("th", "he"), ("new", "words")]:
-        assert sum(model.probability((*context, word)) for word in [*model.followers[()], "unknown"]) == pytest.approx(1)
+        total = sum(model.probability((*context, word)) for word in [*model.followers[()], "unknown"])
+        assert total == pytest.approx(1)
 
 
 @pytest.mark.parametrize("order", [2, 4])
@@ -70,7 +72,7 @@ def test_joined_weights_give_the_textbook_probabilities(spark, order):
 
 def test_each_language_loses_its_own_worst_tenth(spark):
     clean = [(seed, prose(seed, 60, lang), lang, "web") for seed, lang in enumerate(["en", "en", "fi"] * 18, 100)]
-    junk = [(seed, prose(seed, 60, lang).replace(" ", "$$ "), lang, "web") for seed, lang in enumerate(["en", "en", "fi"] * 2)]
+    junk = [(doc_id - 100, text.replace(" ", "$$ "), *rest) for doc_id, text, *rest in clean[:6]]
     docs = documents(spark, clean + junk)
     models = train_on_trusted(docs, docs.where("doc_id >= 100"))
     judged = judge_perplexity(docs, models)

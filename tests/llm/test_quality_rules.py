@@ -64,7 +64,8 @@ def test_bands_are_those_of_the_language_or_else_of_the_script(spark, vocabulari
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []], ids=["odd", "empty"])
 def test_without_enough_peers_only_the_base_rules_apply(spark, vocabularies, no_broadcasts, rows):
     expected = [(doc_id, len(words_of(text)), len(words_of(text)) >= 50) for doc_id, text, *_ in rows]
-    assert values(judge_quality(documents(spark, rows), vocabularies), "doc_id", "n_words", "kept") == in_order(expected)
+    judged = judge_quality(documents(spark, rows), vocabularies)
+    assert values(judged, "doc_id", "n_words", "kept") == in_order(expected)
 
 
 def test_the_query_counts_as_sql_does_and_agrees_with_the_labels(spark, medium_dir):

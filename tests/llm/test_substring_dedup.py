@@ -13,7 +13,7 @@ from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, words_of
 from tests.rows import values
 
 CHANCE = random.Random(3)
-FEW_WORDS = [(number, " ".join(CHANCE.choices("abcde", k=CHANCE.randrange(30)))) for number in CHANCE.sample(range(99), 99)]
+FEW_WORDS = [(n, " ".join(CHANCE.choices("abcde", k=CHANCE.randrange(30)))) for n in CHANCE.sample(range(99), 99)]
 
 
 def by_brute_force(rows, window):

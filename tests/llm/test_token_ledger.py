@@ -64,8 +64,13 @@ def test_inserts_deletes_and_revisions_add_up(spark, tmp_path):
     ledger.commit(inserts(counts()), 1)
     ledger.commit(deletes(counts(BOOK)), 2)
     ledger.commit(revisions(counts(WEB, WEB), counts((*WEB[:4], 13), ("web", "fi", "v2", 40, 20))), 3)
-    assert values(ledger.totals()) == [(None, None, "v1", 1, 0, 1), ("web", "en", "v1", 2, 80, 23), ("web", "fi", "v2", 1, 40, 20)]
-    assert values(ledger.rollup().where("all_sources AND all_langs"), "tokenizer", "n_tokens") == [("v1", 24), ("v2", 20)]
+    assert values(ledger.totals()) == [
+        (None, None, "v1", 1, 0, 1),
+        ("web", "en", "v1", 2, 80, 23),
+        ("web", "fi", "v2", 1, 40, 20),
+    ]
+    grand_totals = ledger.rollup().where("all_sources AND all_langs")
+    assert values(grand_totals, "tokenizer", "n_tokens") == [("v1", 24), ("v2", 20)]
 
 
 def test_a_batch_counts_once_whether_it_is_repeated_or_was_stopped(spark, tmp_path):
