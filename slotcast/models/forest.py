@@ -13,21 +13,20 @@ from slotcast.models.training_data import Scores, TrainingData, feature_vector,
 from slotcast.operators.features import FEATURE_SETS, is_warmed_up
 from slotcast.sources.storage import scratch_folder
 
-# What a task may spend on the histograms of one pass over the rows. More nodes per pass make fewer passes.
-_HISTOGRAM_MB = 256
-
 
 @dataclass(frozen=True)
 class ForestSettings:
     """Every split may choose among all features. Each level of depth about doubles the size of a forest.
 
-    With more zones than ``max_bins``, neighbouring zone ids cannot be told apart.
+    With more zones than ``max_bins``, neighbouring zone ids cannot be told apart. ``histogram_mb`` is what a task
+    may spend in one pass over the rows; more makes fewer passes, if the executors have the memory.
     """
 
     trees: int
     seed: int
     depth: int = 12
     max_bins: int = 128
+    histogram_mb: int = 256
 
 
 FOREST_DEFAULTS = {
@@ -56,7 +55,7 @@ class Forest:
             maxBins=settings.max_bins,
             seed=settings.seed,
             featureSubsetStrategy="all",
-            maxMemoryInMB=_HISTOGRAM_MB,
+            maxMemoryInMB=settings.histogram_mb,
             cacheNodeIds=True,
             checkpointInterval=10,
         )
