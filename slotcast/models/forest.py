@@ -11,8 +11,13 @@ from pyspark.sql import functions as F
 from slotcast.functions.timeslots import is_train_day
 from slotcast.models.training_data import Scores, TrainingData, feature_vector, score
 from slotcast.operators.features import FEATURE_SETS, is_warmed_up
+from slotcast.session import concurrently
 from slotcast.sources.storage import scratch_folder
 
+# MLlib keeps a weight and a node for every row and tree, and goes over all of them in each pass. Both the passes
+# and their cost would grow with the number of trees, so a forest is grown in independent groves of this many.
+GROVE_TREES = 25
+
 
 @dataclass(frozen=True)
 class ForestSettings:
@@ -41,31 +46,41 @@ class Forest:
 
     feature_set: str
     settings: ForestSettings
-    model: RandomForestRegressionModel
+    groves: tuple[RandomForestRegressionModel, ...]
 
     @classmethod
     def fit(cls, data: TrainingData, feature_set: str, settings: ForestSettings | None = None) -> Forest:
-        """Grow the forest. MLlib works on many trees in each pass over the rows."""
+        """Grow the forest, several groves at a time."""
         settings = settings or FOREST_DEFAULTS[feature_set]
         if data.rows(feature_set).where(is_train_day()).isEmpty():
             raise ValueError(f"there are no rows to train the {feature_set} forest on")
-        estimator = RandomForestRegressor(
-            numTrees=settings.trees,
-            maxDepth=settings.depth,
-            maxBins=settings.max_bins,
-            seed=settings.seed,
-            featureSubsetStrategy="all",
-            maxMemoryInMB=settings.histogram_mb,
-            cacheNodeIds=True,
-            checkpointInterval=10,
-        )
-        return cls(feature_set, settings, estimator.fit(data.examples(feature_set, is_train_day())))
+
+        def grow(first_tree: int) -> RandomForestRegressionModel:
+            return RandomForestRegressor(
+                numTrees=min(GROVE_TREES, settings.trees - first_tree),
+                maxDepth=settings.depth,
+                maxBins=settings.max_bins,
+                seed=settings.seed + 1_000_003 * first_tree,
+                featureSubsetStrategy="all",
+                maxMemoryInMB=settings.histogram_mb,
+                cacheNodeIds=True,
+                checkpointInterval=10,
+                predictionCol=f"grove_{first_tree}",
+            ).fit(data.examples(feature_set, is_train_day()))
+
+        return cls(feature_set, settings, tuple(concurrently(data.spark, grow, range(0, settings.trees, GROVE_TREES))))
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the prediction under ``name``; it is null for rows that lack the forest's features."""
-        predicted = self.model.transform(rows.select("*", feature_vector(self.feature_set)))
+        """Add the mean prediction of all trees under ``name``; it is null for rows that lack the forest's features."""
+        predicted = rows.select("*", feature_vector(self.feature_set))
+        for grove in self.groves:
+            predicted = grove.transform(predicted)
+        means = [F.col(grove.getPredictionCol()) for grove in self.groves]
+        # Summing differences keeps the result exact where all groves agree.
+        excess = sum((mean - means[0]) * grove.getNumTrees for mean, grove in zip(means, self.groves))
         has_features = F.lit(True) if self.feature_set == "calendar" else is_warmed_up()
-        return predicted.select(*rows.columns, F.when(has_features, F.col("prediction")).alias(name))
+        prediction = F.when(has_features, means[0] + excess / self.settings.trees)
+        return predicted.select(*rows.columns, prediction.alias(name))
 
     def score(self, data: TrainingData) -> Scores:
         """The forest's errors on the train days and the test days."""
@@ -76,9 +91,10 @@ class Forest:
 
         MLlib's own figure is a mean of each tree's shares, so the gains are summed here from the saved nodes.
         """
-        path = f"{scratch_folder(spark, 'forest')}/model"
-        self.model.save(path)
-        splits = spark.read.parquet(f"{path}/data").select("nodeData.*").where("leftChild >= 0")
+        folder = scratch_folder(spark, "forest")
+        concurrently(spark, lambda grove: grove.save(f"{folder}/{grove.uid}"), self.groves)
+        nodes = spark.read.parquet(*(f"{folder}/{grove.uid}/data" for grove in self.groves))
+        splits = nodes.select("nodeData.*").where("leftChild >= 0")
         rows_in_node = F.col("impurityStats")[0]
         removed = dict(splits.groupBy("split.featureIndex").agg(F.sum(F.col("gain") * rows_in_node)).collect())
         total = sum(removed.values()) or 1

@@ -27,7 +27,9 @@ NEXT_SLOTS = SERVICE_YEAR.following(HORIZON)
 # Defaults for an answer within a minute; the jobs default to the full settings. Boosting takes steps thirty times
 # as large, so that patience ends it after dozens of trees, not hundreds. Forests have a tenth of their trees.
 QUICK_BOOSTING = {name: replace(full, rate=0.3, max_rounds=200) for name, full in BOOSTING_DEFAULTS.items()}
-QUICK_FORESTS = {name: replace(full, trees=full.trees // 10, depth=10) for name, full in FOREST_DEFAULTS.items()}
+QUICK_FORESTS = {
+    name: replace(full, trees=full.trees // 10, depth=9, histogram_mb=32) for name, full in FOREST_DEFAULTS.items()
+}
 QUICK_CANDIDATES = tuple(
     replace(QUICK_BOOSTING["full"], rate=rate, depth=depth) for rate in (0.15, 0.3) for depth in (4, 6)
 )

@@ -87,8 +87,10 @@ def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
 
 
 def test_forest_importance_is_the_share_of_the_error_removed_in_all_nodes(spark):
-    forest = Forest.fit(TrainingData(small_table(spark, TWO_ZONES, DEMAND)), "lags", ForestSettings(3, seed=1, depth=3))
-    removed, nodes = np.zeros(9), [tree.rootNode() for tree in forest.model._java_obj.trees()]
+    data = TrainingData(small_table(spark, TWO_ZONES, DEMAND))
+    forest = Forest.fit(data, "lags", ForestSettings(trees=27, seed=1, depth=3))
+    removed, nodes = np.zeros(9), [tree.rootNode() for grove in forest.groves for tree in grove._java_obj.trees()]
+    assert len(nodes) == 27
 
     def squared_error(node):
         return node.impurity() * node.impurityStats().count()
