@@ -53,7 +53,7 @@ def log_probabilities(rows: DataFrame, models: NgramModels, max_frequent: int =
 
     constants = np.zeros(max(models.word_constants, default=0) + 1)
     constants[list(models.word_constants)] = list(models.word_constants.values())
-    questions = sharding.ask(rows, partial(_ask_block, models.order, constants, aids, shards))
+    questions = sharding.ask(rows, shards, partial(_ask_block, models.order, constants, aids))
     table = rare.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", "weight")
     answers = sharding.answer_from(questions, table, np.dtype(np.int64), _look_up)
     schema = rows.drop("text").schema.toDDL().replace(" NOT NULL", "") + ", n_words long, log_probability double"
@@ -86,9 +86,7 @@ def _index(table: pa.Table) -> tuple[pd.Index, np.ndarray]:
     return pd.Index(keys.to_numpy()), np.bincount(numbers, table["weight"].to_numpy(), len(keys) + 1).astype(np.float32)
 
 
-def _ask_block(
-    order: int, constants: np.ndarray, aids: _Aids, shards: int, block: pa.RecordBatch
-) -> tuple[np.ndarray, np.ndarray, sharding.Note]:
+def _ask_block(order: int, constants: np.ndarray, aids: _Aids, block: pa.RecordBatch) -> sharding.Questions:
     words, models = Words(framed(order, block["text"])), block["model"].to_numpy()
     word_hashes, rows, place = words.hashes(), row_numbers(words.bounds), places(words.bounds)
     sums = constants[models] * (words.counts - order + 1)
@@ -112,7 +110,7 @@ def _ask_block(
         "rows": np.concatenate(asked_rows),
         "number_steps": np.diff(numbers, prepend=np.int32(0)),
     }
-    return keys.to_numpy(), keys.to_numpy() % shards, note
+    return keys.to_numpy(), keys.to_numpy(), note
 
 
 def _look_up(keys: np.ndarray, table: pa.Table) -> np.ndarray:

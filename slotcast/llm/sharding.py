@@ -14,14 +14,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import binary_array, flat_bytes
+from slotcast.llm.arrays import binary_array, flat_bytes, mix
 from slotcast.llm.frames import blocks, text_of
 from slotcast.session import shuffle_partitions
 
 Note = dict[str, np.ndarray | pa.RecordBatch]
+Questions = tuple[np.ndarray, np.ndarray, Note]
 
 TEXT_BYTES_PER_SHARD = 8 << 20
 
@@ -35,8 +36,8 @@ def shard_count(docs: DataFrame, text_bytes_per_shard: int = TEXT_BYTES_PER_SHAR
     return max(math.ceil(text_bytes / text_bytes_per_shard), 2 * shuffle_partitions(docs.sparkSession))
 
 
-def ask(docs: DataFrame, questions_of: Callable[[pa.RecordBatch], tuple[np.ndarray, np.ndarray, Note]]) -> DataFrame:
-    """Packets of questions. For a block of rows, ``questions_of`` gives records, the shard of each, and a note.
+def ask(docs: DataFrame, shards: int, questions_of: Callable[[pa.RecordBatch], Questions]) -> DataFrame:
+    """Packets of questions. For a block of rows, ``questions_of`` gives records, the hashed key of each, and a note.
 
     Partitions are sorted first, so that a task that is run again forms the same blocks and sends the same packets.
     """
@@ -44,20 +45,19 @@ def ask(docs: DataFrame, questions_of: Callable[[pa.RecordBatch], tuple[np.ndarr
     def ask_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         partition = TaskContext.get().partitionId()
         for number, block in enumerate(batch[rows] for batch in batches for rows in blocks(batch["text"])):
-            records, shards, note = questions_of(block)
-            shards = shards.astype(np.min_scalar_type(shards.max(initial=0)))
-            to, bodies = split_by_shard(records, shards)
+            records, keys, note = questions_of(block)
+            owners = (keys % shards).astype(np.min_scalar_type(shards))
             block_id = partition << 32 | number
-            yield _packets(to, block_id, False, bodies)
-            home = shards[(partition + number) % len(shards)] if len(shards) else partition
-            yield _packets(np.array([home]), block_id, True, pa.array([_write_note({**note, "shards": shards})]))
+            yield _packets(*_split_by_shard(records, owners), block_id, is_note=False)
+            via = mix(np.array([block_id], np.uint64)) % shards
+            yield _packets(via, pa.array([_write_note({**note, "shards": owners})]), block_id, is_note=True)
 
     return docs.sortWithinPartitions(F.xxhash64(*docs.columns)).mapInArrow(ask_partition, _PACKET)
 
 
 def answer(packets: DataFrame, record_type: np.dtype, answers_to: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Packets of answers. ``answers_to`` gets all records of one shard and gives one value for each."""
-    return packets.groupBy("shard").applyInArrow(lambda asked: _reply(asked, record_type, answers_to), _PACKET)
+    return _by_shard(packets).applyInArrow(lambda asked: _reply(asked, record_type, answers_to), _PACKET)
 
 
 def answer_from(
@@ -68,7 +68,7 @@ def answer_from(
     def join_shard(asked: pa.Table, rows: pa.Table) -> pa.Table:
         return _reply(asked, record_type, lambda records: look_up(records, rows))
 
-    return packets.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(join_shard, _PACKET)
+    return _by_shard(packets).cogroup(_by_shard(table)).applyInArrow(join_shard, _PACKET)
 
 
 def gather(
@@ -80,13 +80,20 @@ def gather(
         note = _read_note(replies.filter(pc.field("is_note"))["body"][0].as_py())
         bodies = replies.filter(~pc.field("is_note")).sort_by("shard")["body"]
         answers = np.empty(len(note["shards"]), answer_type)
-        answers[np.argsort(note["shards"], kind="stable")] = records_in(bodies, answer_type)[0]
+        answers[np.argsort(note["shards"], kind="stable")] = _records_in(bodies, answer_type)[0]
         return rows_of(answers, note)
 
     return packets.groupBy("block").applyInArrow(gather_block, schema)
 
 
-def split_by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+def _by_shard(rows: DataFrame) -> GroupedData:
+    """Shards are equally large, so they are dealt to tasks in turn. Hashing would overload some tasks."""
+    tasks = shuffle_partitions(rows.sparkSession)
+    dealt = rows.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
+    return dealt.groupBy("task", "shard")
+
+
+def _split_by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The shards that have records, and the records of each as one binary value."""
     order = np.argsort(shards, kind="stable")
     ordered = shards[order].astype(np.int64)
@@ -94,7 +101,7 @@ def split_by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray,
     return ordered[starts], binary_array(records.take(order), np.append(starts, len(records)))
 
 
-def records_in(bodies: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def _records_in(bodies: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of binary values, and their bounds."""
     data, bounds = flat_bytes(bodies.combine_chunks())
     records = data.view(record_type)
@@ -102,15 +109,16 @@ def records_in(bodies: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarr
 
 
 def _reply(packets: pa.Table, record_type: np.dtype, answers_to: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
+    packets = packets.drop_columns("task")
     asked = packets.filter(~pc.field("is_note"))
     if not len(asked):
         return packets
-    records, bounds = records_in(asked["body"], record_type)
+    records, bounds = _records_in(asked["body"], record_type)
     replies = asked.drop_columns("body").append_column("body", binary_array(answers_to(records), bounds))
     return pa.concat_tables([replies, packets.filter(pc.field("is_note"))])
 
 
-def _packets(shards: np.ndarray, block: int, is_note: bool, bodies: pa.Array) -> pa.RecordBatch:
+def _packets(shards: np.ndarray, bodies: pa.Array, block: int, is_note: bool) -> pa.RecordBatch:
     columns = [shards.astype(np.int64), np.full(len(shards), block), np.full(len(shards), is_note), bodies]
     return pa.record_batch(columns, ["shard", "block", "is_note", "body"])
 

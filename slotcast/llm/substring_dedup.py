@@ -60,9 +60,9 @@ def with_repeats_removed(
     shards = sharding.shard_count(docs, text_bytes_per_shard)
     texts = docs.select(id_rank().alias("rank"), _text_hash().alias("text_hash"), text_of().alias("text"))
 
-    suspects = _mark(texts, partial(_sketch_block, window, shards), _SKETCH_ENTRY, _is_estimated_repeat)
+    suspects = _mark(texts, shards, partial(_sketch_block, window), _SKETCH_ENTRY, _is_estimated_repeat)
     suspect_texts = texts.join(suspects.hint("shuffle_hash"), ["rank", "text_hash"])
-    repeats = _mark(suspect_texts, partial(_digest_block, window, shards), _OCCURRENCE, _has_earlier)
+    repeats = _mark(suspect_texts, shards, partial(_digest_block, window), _OCCURRENCE, _has_earlier)
 
     found = unused_name()
     is_same = (id_rank() == F.col(f"{found}.rank")) & (_text_hash() == F.col(f"{found}.text_hash"))
@@ -89,9 +89,9 @@ def _text_hash() -> Column:
     return F.xxhash64(text_of())
 
 
-def _mark(texts: DataFrame, questions_of: Callable, record_type: np.dtype, decide: Callable) -> DataFrame:
+def _mark(texts: DataFrame, shards: int, questions_of: Callable, record_type: np.dtype, decide: Callable) -> DataFrame:
     """The documents in which the block itself, or else a shard, marks any window."""
-    replies = sharding.answer(sharding.ask(texts, questions_of), record_type, decide)
+    replies = sharding.answer(sharding.ask(texts, shards, questions_of), record_type, decide)
     marks = sharding.gather(replies, np.dtype(bool), _marks_of_block, _MARKS)
     return store(marks.dropDuplicates(["rank", "text_hash"]), "marked-windows")
 
@@ -107,11 +107,11 @@ def _note(block: pa.RecordBatch, words: Words, asked: np.ndarray, known: np.ndar
 def _marks_of_block(answers: np.ndarray, note: sharding.Note) -> pa.Table:
     flags = note["asked_and_known"] > 1
     flags[np.flatnonzero(note["asked_and_known"] & 1)[answers]] = True
-    marks = pa.table({"rank": note["rank"], "text_hash": note["text_hash"], "flags": binary_array(flags, note["bounds"])})
-    return marks.filter(row_counts(flags, note["bounds"]) > 0)
+    marks = {"rank": note["rank"], "text_hash": note["text_hash"], "flags": binary_array(flags, note["bounds"])}
+    return pa.table(marks).filter(row_counts(flags, note["bounds"]) > 0)
 
 
-def _sketch_block(window: int, shards: int, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, sharding.Note]:
+def _sketch_block(window: int, block: pa.RecordBatch) -> sharding.Questions:
     words = Words(block["text"])
     starts = np.flatnonzero(words.begins_window(window))
     numbers, distinct = factorize(window_hashes(words.hashes(), window)[starts])
@@ -119,7 +119,7 @@ def _sketch_block(window: int, shards: int, block: pa.RecordBatch) -> tuple[np.n
     entries = np.empty(len(hashes), _SKETCH_ENTRY)
     entries["fingerprint"], entries["count"] = hashes >> 32, np.minimum(counts, 2)
     note = _note(block, words, asked=starts[first_appearances(numbers)], known=starts[counts[numbers] > 1])
-    return entries, hashes.astype(np.uint32) % shards, note
+    return entries, hashes.astype(np.uint32), note
 
 
 def _is_estimated_repeat(entries: np.ndarray) -> np.ndarray:
@@ -127,7 +127,7 @@ def _is_estimated_repeat(entries: np.ndarray) -> np.ndarray:
     return count_min_estimates(entries["fingerprint"], entries["count"], width_bits) > 1
 
 
-def _digest_block(window: int, shards: int, block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, sharding.Note]:
+def _digest_block(window: int, block: pa.RecordBatch) -> sharding.Questions:
     words = Words(block["text"])
     starts = np.flatnonzero(flat_bytes(block["flags"])[0])
     spaced, bounds = words.single_spaced()
@@ -141,7 +141,7 @@ def _digest_block(window: int, shards: int, block: pa.RecordBatch) -> tuple[np.n
     found["rank"], found["start"] = block["rank"].to_numpy()[rows], starts - words.bounds[rows]
     is_repeat = _has_earlier(found)
     note = _note(block, words, asked=starts[~is_repeat], known=starts[is_repeat])
-    return found[~is_repeat], np.frombuffer(digests, "<u4")[::4][~is_repeat] % shards, note
+    return found[~is_repeat], np.frombuffer(digests, "<u4")[::4][~is_repeat], note
 
 
 def _has_earlier(found: np.ndarray) -> np.ndarray:
