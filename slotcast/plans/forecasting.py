@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.timeslots import in_period
 from slotcast.models.registry import model_in_service
 from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.models.zone_map import ZoneMap
