@@ -17,8 +17,8 @@ MAX_BROADCAST_LABELS = 1_000_000
 
 
 def text_of(column: str = "text") -> Column:
-    """A text column with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+    """A text column with null read as empty, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
 def id_rank() -> Column:

@@ -29,6 +29,7 @@ MAX_LANGUAGES = 2_000
 _PREDICTION = "lang_pred string, score double"
 # Bundling multiplies a table of counts by a table of n-gram vectors. These bound both.
 _TEXTS_AT_ONCE = 128
+_COUNTS_AT_ONCE = 4_000_000
 _GRAMS_AT_ONCE = 1_024
 
 
@@ -59,8 +60,9 @@ class Encoder:
         bits, has_letter = self._bind(grams, alphabet), grams.any(axis=1)
 
         bounds = bounds[[0, -1]] if together else bounds
-        for first in range(0, len(bounds) - 1, _TEXTS_AT_ONCE):
-            part = bounds[first : first + _TEXTS_AT_ONCE + 1]
+        at_once = min(_TEXTS_AT_ONCE, 1 + _COUNTS_AT_ONCE // (len(grams) + 1))
+        for first in range(0, len(bounds) - 1, at_once):
+            part = bounds[first : first + at_once + 1]
             yield self._add_up(numbers[part[0] : part[-1]], part - part[0], bits, has_letter)
 
     def _letters(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -128,8 +130,8 @@ class LanguageProfiles:
         best, scores = np.full(len(texts), len(self.languages)), np.zeros(len(texts))
         readable = np.flatnonzero([any(map(str.isalpha, text)) for text in texts.to_pylist()])
         if self.languages:
-            for part, vectors in enumerate(self.encoder.bundle(texts.take(readable))):
-                rows = readable[part * _TEXTS_AT_ONCE :][:_TEXTS_AT_ONCE]
+            for vectors in self.encoder.bundle(texts.take(readable)):
+                rows, readable = np.split(readable, [len(vectors)])
                 cosines = vectors @ self.prototypes.T / np.linalg.norm(vectors, axis=1, keepdims=True).clip(1)
                 best[rows], scores[rows] = cosines.argmax(axis=1), cosines.max(axis=1).clip(0, 1).round(9)
         return struct_array(lang_pred=pa.array([*self.languages, UNDETERMINED]).take(best), score=scores)

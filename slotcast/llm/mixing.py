@@ -49,6 +49,8 @@ class MixTargets:
     def __post_init__(self) -> None:
         if min([self.size, self.max_rate, *self.domains.values(), *(self.sources or {}).values()]) < 0:
             raise ValueError("weights, size and max_rate must not be negative")
+        if len(self.sources or {}) > self.max_sources:
+            raise ValueError(f"more sources are named than max_sources, {self.max_sources}")
 
 
 @dataclass(frozen=True)

@@ -31,7 +31,7 @@ UNKNOWN_SURFACE = " ⁇ "
 
 # The code points from which UTF-8 takes one, two, three and four bytes.
 _UTF8_STEPS = np.array([0, 0x80, 0x800, 0x10000])
-_ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
+_ESCAPED_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd")
 _PROBE = "  Ｗide ﬁgures,\ttabs and  uncharacteristically rare signs \U0001d11e "
 
 

@@ -38,7 +38,7 @@ ODD_DOCUMENTS = [
     (9003, " \t\r\n\v\f ", "en", "web"),
     (9004, "12 345 !?", "en", None),
     (9005, "one", None, "web"),
-    (9006, "no break wide\x1cspace \x00 nul 😀 İstanbul ▁mark", "en", "web"),
+    (9006, "no\u00a0break\u2003wide\x1cspace \x00 nul 😀 İstanbul ▁mark", "en", "web"),
     (9007, prose(7, 30_000), "en", "books"),
     (9008, "x" * 100_000, "en", "web"),
     (9009, prose(9, 80), "en", "web"),

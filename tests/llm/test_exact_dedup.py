@@ -14,7 +14,7 @@ from tests.comparison import assert_same_table, run_sql
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order
 from tests.rows import values
 
-SPACED = [(5, "a b"), (3, "a \t\n b"), (4, "a\vb"), (2, " a b"), (1, "a b\r\n"), (6, "A b"), (7, "a b")]
+SPACED = [(5, "a b"), (3, "a \t\n b"), (4, "a\vb"), (2, " a b"), (1, "a b\r\n"), (6, "A b"), (7, "a\u00a0b")]
 ROWS = [*SPACED, *ODD_DOCUMENTS, *((100 + number, "hot" if number % 3 else str(number)) for number in range(300))]
 
 

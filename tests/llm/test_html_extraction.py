@@ -62,7 +62,7 @@ def test_tag_ratios_alone_tell_prose_from_a_longer_listing():
         ("<div>one<br> <br>two</div>", "one\n\ntwo"),
         ("just text", "just text"),
         (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
-        ("</p></div><p>a &#" + "9" * 5_000 + ";", "a �"),
+        ("</p></div><p>a &#" + "9" * 5_000 + ";", "a \ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
     ids=["references", "breaks", "no markup", "no article", "broken", "deep"],

@@ -76,6 +76,12 @@ def test_documents_make_the_round_trip(spark, piece_model, piece_library, rows):
     assert values(coded, "doc_id", "n_tokens", "token_ids", "decoded_text") == in_order(expected)
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, piece_model):
+    # Deliberately corrupted text, made up for this test.
+    coded = with_token_ids(spark.sql("SELECT string(X'61FF62') AS text"), piece_model, decode=True)
+    assert values(coded, "decoded_text") == [("a\ufffdb",)]
+
+
 def test_null_ids_decode_to_nothing(spark, piece_model):
     rows = spark.sql("VALUES (NULL), (array(NULL, 264)) AS rows(token_ids)")
     assert values(with_decoded_text(rows, piece_model), "decoded_text") == [("",), ("a",)]

@@ -15,7 +15,7 @@ from tests.rows import values
 
 WORKED = {
     "": (0, 0, 0, 0, 0),
-    "é b  <#>\x0b|": (3, 7, 4, 0, 0),
+    "é\u00a0b  <#>\x0b|": (3, 7, 4, 0, 0),
     "a\n \na\n \na \na": (4, 4, 0, 2, 4),
     "a b c d a b c": (7, 7, 0, 0, 6),
     "a b c d a b": (6, 6, 0, 0, 0),

@@ -33,7 +33,7 @@ def byte_library():
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.text("  \n\t  \x1c's1.é語", max_size=12), max_size=8))
+@given(st.lists(st.text("  \n\t\u00a0\u2003\x1c's1.é語", max_size=12), max_size=8))
 def test_encoding_by_distinct_word_gives_the_ids_of_whole_texts(vocabularies, byte_library, texts):
     found = list_array(*vocabularies[1].encode(pa.array(texts, pa.string())))
     assert found.to_pylist() == list(map(byte_library.encode_ordinary, texts))
