@@ -3,22 +3,21 @@
 Identical texts become one *node*. In each bucket the smallest node is the centre of a star and is compared with
 the others on full shingle sets, so a bucket of n nodes costs n - 1 comparisons. That settles nearly all buckets.
 
-Two members may be alike though neither is like the centre. So centres leave their bucket, and a bucket whose other
-members are still not all connected gets new stars, eight times as many each round, until none is left. No link
-within a bucket is lost. What keeps this from becoming all pairs where many texts share just a passage is a node's
-*reach*: the number of its shingles that other components have at all, which bounds every intersection.
+Two members may be alike though neither is like the centre, and no such link is lost. The nodes of buckets that
+still span several components are bucketed again, by their rarest shingles. This prefix filter (Xiao et al., 2008) is
+exact, and it parts texts that share just a passage or are too distant variants of one text. The new buckets get
+stars in turn, more in each round, and centres leave them, until no bucket spans two components.
 
 A bucket or component may hold any share of the rows. Such groups are only aggregated with partial combining, or
 joined between stored tables, where Spark splits large partitions. Joins that carry texts are salted.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import list_array
@@ -26,13 +25,13 @@ from slotcast.llm.components import connected_components
 from slotcast.llm.frames import id_rank, map_texts, store, text_of, uniform_draw, unused_name, with_fields
 from slotcast.llm.minhash import MinHasher
 from slotcast.operators.lookup import salt_of, salted_join
-from slotcast.sources.storage import working_tables
+from slotcast.sources.storage import Keep, working_tables
 
 MIN_PERCENT = 80
-STAR_GROWTH = 8
+STAR_GROWTH = 16
 
+# ``label`` is the node's component so far. ``reach`` is the most shingles it can share with a partner in this bucket.
 _MEMBER = ("bucket", "node", "size", "label", "reach")
-_SIZE_SHIFT = 31
 
 
 def with_near_copy_groups(docs: DataFrame, hasher: MinHasher = MinHasher(), min_percent: int = MIN_PERCENT) -> DataFrame:
@@ -75,8 +74,8 @@ def _rows_by_key(docs: DataFrame, row: Column) -> DataFrame:
 
 
 def _precedence() -> Column:
-    """Orders the nodes alike in all buckets, smallest first. Among texts around one passage that is the likest."""
-    return F.shiftleft("size", _SIZE_SHIFT) + F.shiftrightunsigned(F.xxhash64("node"), 64 - _SIZE_SHIFT)
+    """Who becomes a centre: the node with the fewest shingles, rare ones counting double, is like most others."""
+    return F.shiftleft(2 * F.col("size") - F.col("reach"), 31) + F.shiftrightunsigned(F.xxhash64("node"), 33)
 
 
 def _grouped_nodes(docs: DataFrame, hasher: MinHasher, min_percent: int) -> DataFrame:
@@ -106,12 +105,12 @@ def _grouped_nodes(docs: DataFrame, hasher: MinHasher, min_percent: int) -> Data
         return store(grouped.select("rank", "digest", "salts", "size", F.coalesce("winner", own).alias("winner")), "groups")
 
 
-def _shared_buckets(nodes: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def _shared_buckets(nodes: DataFrame, keep: Keep) -> DataFrame:
     """The members of all buckets with two or more nodes, each its own component, with one centre per bucket."""
-    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size")
+    members = nodes.select(F.explode("buckets").alias("bucket"), "node", "size", F.col("size").alias("reach"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("nodes"), F.min(_precedence()).alias("first"))
     members = members.join(keep(buckets.where("nodes > 1")).hint("shuffle_hash"), "bucket")
-    start = {"label": F.col("node"), "reach": F.col("size"), "is_centre": _precedence() == F.col("first")}
+    start = {"label": F.col("node"), "is_centre": _precedence() == F.col("first")}
     return keep(members.withColumns(start).select(*_MEMBER, "is_centre"))
 
 
@@ -120,20 +119,19 @@ class _StarSearch:
     texts: DataFrame
     hasher: MinHasher
     min_percent: int
-    keep: Callable[[DataFrame], DataFrame]
+    keep: Keep
 
     def components(self, members: DataFrame) -> DataFrame:
         """``node`` and ``label`` of every node that has a link."""
-        labels, stars = members.select("node", "label").limit(0), 1
+        labels, rounds = members.select("node", "label").limit(0), 0
         while not members.isEmpty():
             links = self._confirm(self._star_edges(members))
             if not links.isEmpty():
                 labels = connected_components(links.union(labels), self.keep)
-            rest = members.where(~F.col("is_centre")).drop("label").join(labels, "node", "left")
-            stars *= STAR_GROWTH
-            members = self._unsettled(rest.withColumn("label", F.coalesce("label", "node")), stars)
-            if not members.isEmpty():
-                members = self._unsettled(self._within_reach(members), stars)
+            rest = members.where("NOT is_centre").drop("label").join(labels, "node", "left")
+            rest = self.keep(rest.withColumn("label", F.coalesce("label", "node")).select(*_MEMBER))
+            members = self._unsettled(rest if rounds else self._by_rare_shingles(rest), stars=STAR_GROWTH**rounds)
+            rounds += 1
         return labels
 
     def _may_link(self, reach: Column, one_size: Column, other_size: Column) -> Column:
@@ -158,29 +156,42 @@ class _StarSearch:
         return self.keep(compared.where("alike").select("label", "centre_label"))
 
     def _unsettled(self, members: DataFrame, stars: int) -> DataFrame:
-        """The members of buckets that span components. Centres are drawn from outside a bucket's main component."""
-        members = self.keep(members.select(*_MEMBER))
-        parts = members.groupBy("bucket", "label").agg(F.count("*").alias("nodes"), F.min(_precedence()).alias("first"))
+        """The members of buckets that span components, unless they cannot reach even the bucket's smallest.
+
+        *Strays* are those outside a bucket's main component. If they are few, all become centres, which settles the
+        bucket. Otherwise about ``stars`` of them do.
+        """
+        parts = members.groupBy("bucket", "label").agg(
+            F.count("*").alias("nodes"), F.min(_precedence()).alias("first"), F.min("size").alias("smallest")
+        )
         buckets = parts.groupBy("bucket").agg(
             F.min("first").alias("first"),
+            F.min("smallest").alias("smallest"),
             F.max_by("label", "nodes").alias("main_label"),
             (F.sum("nodes") - F.max("nodes")).alias("strays"),
         )
-        is_drawn = (F.col("label") != F.col("main_label")) & (uniform_draw("node") * F.col("strays") < stars)
         members = members.join(self.keep(buckets.where("strays > 0")), "bucket")
-        return self.keep(members.select(*_MEMBER, "first", (is_drawn | (_precedence() == F.col("first"))).alias("is_centre")))
-
-    def _within_reach(self, members: DataFrame) -> DataFrame:
-        """The members that share enough shingles with other components to be like even their bucket's smallest."""
-        texts = self.texts.join(members.select("node", "label").distinct(), "node")
+        members = members.where(self._may_link(F.col("reach"), F.col("size"), F.col("smallest")))
+        is_drawn = (F.col("strays") <= STAR_GROWTH * stars) | (uniform_draw("node") * F.col("strays") < stars)
+        is_centre = (_precedence() == F.col("first")) | (F.col("label") != F.col("main_label")) & is_drawn
+        return self.keep(members.select(*_MEMBER, is_centre.alias("is_centre")))
+
+    def _by_rare_shingles(self, members: DataFrame) -> DataFrame:
+        """The nodes of unsettled buckets, in a bucket for each shingle that could be the rarest shared with a partner.
+
+        Such a partner can share only that shingle and more frequent ones, so their number is the ``reach``.
+        """
+        spanning = members.groupBy("bucket").agg((F.min("label") < F.max("label")).alias("spans")).where("spans")
+        nodes = members.join(self.keep(spanning), "bucket", "left_semi").select("node", "size", "label")
+        texts = self.texts.join(nodes.dropDuplicates(["node"]), "node")
         hashes = map_texts(partial(_shingle_lists, self.hasher), "array<long>", F.col("text"))
-        sets = self.keep(texts.select("node", "label", hashes.alias("shingles")))
-        shingles = sets.select("node", "label", F.explode("shingles").alias("shingle"))
-        owners = shingles.groupBy("shingle").agg((F.min("label") < F.max("label")).alias("is_shared"))
-        shared = shingles.join(self.keep(owners.where("is_shared")).hint("shuffle_hash"), "shingle", "left_semi")
-        reached = members.drop("reach").join(shared.groupBy("node").agg(F.count("*").alias("reach")), "node")
-        smallest = F.greatest(F.shiftright("first", _SIZE_SHIFT), "reach")
-        return reached.where(self._may_link(F.col("reach"), F.col("size"), smallest))
+        sets = self.keep(texts.select(*nodes.columns, hashes.alias("shingles")))
+
+        shingles = sets.select(*nodes.columns, F.explode("shingles").alias("bucket"))
+        holders = self.keep(shingles.groupBy("bucket").count().where("count > 1"))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "bucket")
+        ranked = shingles.join(holders, "bucket").withColumn("reach", F.row_number().over(commonest_first).cast("long"))
+        return self.keep(ranked.where(self._may_link(F.col("reach"), F.col("size"), F.col("reach"))).select(*_MEMBER))
 
 
 def _shingle_lists(hasher: MinHasher, texts: pa.Array) -> pa.Array:
