@@ -34,7 +34,9 @@ STAR_GROWTH = 16
 _MEMBER = ("bucket", "node", "size", "label", "reach")
 
 
-def with_near_copy_groups(docs: DataFrame, hasher: MinHasher = MinHasher(), min_percent: int = MIN_PERCENT) -> DataFrame:
+def with_near_copy_groups(
+    docs: DataFrame, hasher: MinHasher = MinHasher(), min_percent: int = MIN_PERCENT
+) -> DataFrame:
     """Add ``n_shingles``, ``component_id`` and ``kept``.
 
     Documents are linked if their shingle sets have ``min_percent`` of their union in common. ``component_id`` is
@@ -42,10 +44,11 @@ def with_near_copy_groups(docs: DataFrame, hasher: MinHasher = MinHasher(), min_
     It is null only if all those ids are. A null text or one without words has no shingles and no links. Texts are
     taken whole. ``docs`` is read three times and must not change meanwhile.
     """
-    nodes, found = _grouped_nodes(docs, hasher, min_percent), unused_name()
-    salted = nodes.select("digest", F.explode("salts").alias("salt"), "size", "winner.first_id")
-    is_same = [_digest() == F.col(f"{found}.digest"), salt_of(docs.sparkSession, "doc_id") == F.col(f"{found}.salt")]
-    matched = docs.join(salted.select(F.struct("*").alias(found)).hint("shuffle_hash"), is_same)
+    nodes, key, found = _grouped_nodes(docs, hasher, min_percent), [unused_name(), unused_name()], unused_name()
+    salted = nodes.select("digest", F.explode("salts"), F.struct("size", "winner.first_id")).toDF(*key, found)
+    # With the key as columns, the texts are shuffled only if the caller goes on to use them.
+    keyed = docs.withColumns(dict(zip(key, (_digest(), salt_of(docs.sparkSession, "doc_id")))))
+    matched = keyed.join(salted.hint("shuffle_hash"), key, "left").drop(*key)
     component = F.col(f"{found}.first_id")
     verdict = F.struct(
         F.col(f"{found}.size").alias("n_shingles"),
@@ -96,13 +99,14 @@ def _grouped_nodes(docs: DataFrame, hasher: MinHasher, min_percent: int) -> Data
         nodes = keep(nodes.withColumn("node", F.monotonically_increasing_id()))
         members = _shared_buckets(nodes, keep)
         wanted = nodes.select("node", "rank", "digest").join(members, "node", "left_semi")
-        texts = _rows_by_key(docs, text_of()).join(wanted, ["rank", "digest"]).select("node", F.col("row").alias("text"))
+        texts = _rows_by_key(docs, text_of()).join(wanted, ["rank", "digest"]).selectExpr("node", "row AS text")
         labels = _StarSearch(keep(texts), hasher, min_percent, keep).components(members)
 
         own = F.struct("rank", "digest", "first_id")
         winners = keep(nodes.join(labels, "node").groupBy("label").agg(F.min(own).alias("winner")))
         grouped = nodes.join(labels.join(winners, "label"), "node", "left")
-        return store(grouped.select("rank", "digest", "salts", "size", F.coalesce("winner", own).alias("winner")), "groups")
+        winner = F.coalesce("winner", own).alias("winner")
+        return store(grouped.select("rank", "digest", "salts", "size", winner), "near-copy-groups")
 
 
 def _shared_buckets(nodes: DataFrame, keep: Keep) -> DataFrame:
