@@ -47,7 +47,8 @@ def test_predictions_feed_the_lags_and_the_models_own_rolling_window(spark):
 
 
 def test_the_forecast_from_a_raw_log_starts_from_its_clean_bookings(spark, medium_dir):
-    outlook = raw_log_to_forecast(spark, medium_dir).orderBy(ZONE, "ts").toPandas()
+    brief = dict.fromkeys(("calendar", "full"), BoostingSettings(rate=0.5, depth=5, max_rounds=10))
+    outlook = raw_log_to_forecast(spark, medium_dir, boosting=brief).orderBy(ZONE, "ts").toPandas()
     clean = run_sql(CLEAN_BOOKINGS, medium_dir).to_pandas()
     offsets = clean[list(PICKUP)].to_numpy()[:, None] - outlook[["lat", "lng"]].to_numpy()[None, ::3]
     clean[ZONE], midnight = (offsets**2).sum(axis=2).argmin(axis=1), at("2021-03-27")
