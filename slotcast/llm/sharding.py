@@ -5,7 +5,6 @@ for one shard are one binary value, so a record costs its own few bytes, and the
 A block asks about each key once, so even a key that every document holds reaches its shard once per block.
 """
 
-import math
 import pickle
 from collections.abc import Callable, Iterator
 
@@ -17,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import binary_array, flat_bytes, mix
+from slotcast.llm.arrays import binary_array, flat_bytes
 from slotcast.llm.frames import blocks, text_of
 from slotcast.session import shuffle_partitions
 
@@ -28,12 +27,15 @@ TEXT_BYTES_PER_SHARD = 8 << 20
 
 # A block's note, which it needs to make sense of the answers, travels through some shard untouched.
 _PACKET = "shard long, block long, is_note boolean, body binary"
+# Notes take the shards in turn. Each partition starts this far on, a prime near its usual number of blocks.
+_NOTE_STRIDE = 101
 
 
 def shard_count(docs: DataFrame, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD) -> int:
-    """Enough shards that each gets the records of a bounded amount of text, and that all tasks have some."""
+    """Enough shards that each gets the records of a bounded amount of text, and equally many for each task."""
     text_bytes = docs.agg(F.sum(F.octet_length(text_of()) + 1)).first()[0] or 0
-    return max(math.ceil(text_bytes / text_bytes_per_shard), 2 * shuffle_partitions(docs.sparkSession))
+    tasks = shuffle_partitions(docs.sparkSession)
+    return tasks * (1 + text_bytes // (tasks * text_bytes_per_shard))
 
 
 def ask(docs: DataFrame, shards: int, questions_of: Callable[[pa.RecordBatch], Questions]) -> DataFrame:
@@ -49,7 +51,7 @@ def ask(docs: DataFrame, shards: int, questions_of: Callable[[pa.RecordBatch], Q
             owners = (keys % shards).astype(np.min_scalar_type(shards))
             block_id = partition << 32 | number
             yield _packets(*_split_by_shard(records, owners), block_id, is_note=False)
-            via = mix(np.array([block_id], np.uint64)) % shards
+            via = np.array([(_NOTE_STRIDE * partition + number) % shards])
             yield _packets(via, pa.array([_write_note({**note, "shards": owners})]), block_id, is_note=True)
 
     return docs.sortWithinPartitions(F.xxhash64(*docs.columns)).mapInArrow(ask_partition, _PACKET)
