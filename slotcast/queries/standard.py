@@ -31,7 +31,7 @@ QUICK_FORESTS = {
     name: replace(full, trees=full.trees // 10, depth=9, histogram_mb=32) for name, full in FOREST_DEFAULTS.items()
 }
 QUICK_CANDIDATES = tuple(
-    replace(QUICK_BOOSTING["full"], rate=rate, depth=depth) for rate in (0.15, 0.3) for depth in (4, 6)
+    replace(QUICK_BOOSTING["full"], rate=rate, depth=depth) for rate in (0.3, 0.5) for depth in (4, 6)
 )
 
 TABLE_SCHEMAS = {
