@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.functions.timeslots import is_train_day
-from slotcast.operators import correlation, demand_reports
+from slotcast.operators import correlation, demand_patterns, demand_reports
 from slotcast.operators.features import as_feature_table, lagged_rows
 from slotcast.plans.demand_updates import DemandHistory, DemandSeries
 from slotcast.plans.incremental import FeatureTable, split_into_loads
@@ -79,6 +79,21 @@ def peak_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand_reports.peak_slots(Tables(spark, data_dir).demand())
 
 
+def demand_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each count as trend, daily rhythm, weekly rhythm and remainder, to tell growth from seasons and noise."""
+    return demand_patterns.decompose(Tables(spark, data_dir).demand())
+
+
+def demand_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The episodes in which a zone's demand ran far above that of the four weeks before, for alerts and pricing."""
+    return demand_patterns.surges(Tables(spark, data_dir).demand())
+
+
+def demand_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each week of a zone departs from its earlier history, to see where models need retraining."""
+    return demand_patterns.weekly_drift(Tables(spark, data_dir).demand())
+
+
 def demand_acf(spark: SparkSession, data_dir: str) -> DataFrame:
     """The autocorrelation of demand on the train days, pooled over zones, to choose lag features."""
     return correlation.autocorrelation(_train_demand(spark, data_dir)).drop("pacf")

@@ -81,6 +81,52 @@ SELECT pickup_cluster,
        ts, request_count
 FROM demand QUALIFY peak_rank <= 10"""
 
+DEMAND_DECOMPOSITION = f"""WITH {DEMAND},
+levelled AS (
+    SELECT *, avg(request_count) OVER (
+        PARTITION BY pickup_cluster ORDER BY ts
+        RANGE BETWEEN INTERVAL 84 HOUR PRECEDING AND INTERVAL '83 hours 59 minutes' FOLLOWING) AS trend
+    FROM demand),
+daily AS (
+    SELECT *, avg(request_count - trend) OVER (PARTITION BY pickup_cluster, ts::TIME) AS daily_effect FROM levelled),
+weekly AS (
+    SELECT *, avg(request_count - trend - daily_effect)
+                  OVER (PARTITION BY pickup_cluster, isodow(ts), ts::TIME) AS weekly_effect
+    FROM daily)
+SELECT *, request_count - trend - daily_effect - weekly_effect AS remainder FROM weekly"""
+
+DEMAND_SURGES = f"""WITH {DEMAND},
+high AS (
+    SELECT later.pickup_cluster, later.ts, later.request_count, avg(earlier.request_count) AS usual
+    FROM (SELECT *, ts - INTERVAL 1 DAY * unnest([7, 14, 21, 28]) AS earlier_ts FROM demand) AS later
+    JOIN demand AS earlier ON earlier.pickup_cluster = later.pickup_cluster AND earlier.ts = earlier_ts
+    GROUP BY 1, 2, 3 HAVING later.request_count >= greatest(2 * usual, usual + 5)),
+marked AS (
+    SELECT *, lag(ts) OVER (PARTITION BY pickup_cluster ORDER BY ts) IS DISTINCT FROM ts - INTERVAL 30 MINUTE AS opens
+    FROM high)
+SELECT pickup_cluster, first_ts, max(ts) AS last_ts, count(*) AS slots, sum(request_count)::BIGINT AS requests,
+       sum(usual) AS usual_requests, max(request_count) AS peak_count
+FROM (SELECT *, max(ts) FILTER (opens) OVER (PARTITION BY pickup_cluster ORDER BY ts) AS first_ts FROM marked)
+GROUP BY ALL"""
+
+DEMAND_DRIFT = f"""WITH {DEMAND},
+dated AS (SELECT *, date_trunc('week', ts)::DATE AS own_week FROM demand),
+counted AS (
+    SELECT pickup_cluster, week_start, request_count,
+           count(*) FILTER (own_week = week_start) AS within, count(*) FILTER (own_week < week_start) AS earlier
+    FROM (SELECT DISTINCT pickup_cluster, own_week AS week_start FROM dated) JOIN dated USING (pickup_cluster)
+    GROUP BY ALL),
+gaps AS (
+    SELECT *, sum(within) OVER up_to / sum(within) OVER whole
+              - sum(earlier) OVER up_to / nullif(sum(earlier) OVER whole, 0) AS gap
+    FROM counted WINDOW whole AS (PARTITION BY pickup_cluster, week_start),
+                        up_to AS (PARTITION BY pickup_cluster, week_start ORDER BY request_count))
+SELECT pickup_cluster, week_start,
+       sum(within)::BIGINT AS week_slots, sum(within * request_count) / week_slots AS week_mean,
+       sum(earlier)::BIGINT AS earlier_slots, sum(earlier * request_count) / nullif(earlier_slots, 0) AS earlier_mean,
+       max(abs(gap)) AS drift
+FROM gaps GROUP BY pickup_cluster, week_start"""
+
 DEMAND_ACF = f"""WITH {DEMAND},
 centred AS (
     SELECT pickup_cluster, row_number() OVER (PARTITION BY pickup_cluster ORDER BY ts) AS place,
