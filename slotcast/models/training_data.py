@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from copy import copy
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.metrics import r2, rmse
 from slotcast.functions.timeslots import is_train_day
-from slotcast.operators.features import FEATURE_SETS, LABEL, ROLLING_WINDOW, is_warmed_up, with_features
+from slotcast.operators.features import FEATURE_SETS, LABEL, LAGS, ROLLING_WINDOW, is_warmed_up, with_features
 from slotcast.sources.storage import materialize
 
 # Growing one level of a tree is one Spark job, so tasks should be neither tiny nor too large to cache.
@@ -41,6 +42,16 @@ class TrainingData:
         worth_spreading = min(self.spark.sparkContext.defaultParallelism, row_count // _LEAST_ROWS_PER_TASK)
         self.partitions = max(1, worth_spreading, math.ceil(row_count / _MOST_ROWS_PER_TASK))
 
+    def with_shorter_window(self, rolling_window: int) -> TrainingData:
+        """The same stored rows after the same warm-up, with a rolling mean of only that many of their lags."""
+        if not 1 <= rolling_window <= len(LAGS):
+            raise ValueError(f"the stored lags give rolling means of 1 to {len(LAGS)} slots, not {rolling_window}")
+        mean = F.expr(f"({' + '.join(LAGS[:rolling_window])}) / {rolling_window}")
+        shortened = copy(self)
+        shortened.table = self.table.withColumn("rolling_mean", F.when(is_warmed_up(), mean))
+        shortened.rolling_window = rolling_window
+        return shortened
+
     def rows(self, feature_set: str) -> DataFrame:
         """The rows that have the set's features: all for ``calendar``, otherwise those after each zone's warm-up."""
         return self.table if feature_set == "calendar" else self.table.where(is_warmed_up())

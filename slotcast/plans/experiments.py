@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from slotcast.functions.timeslots import is_train_day
@@ -13,7 +14,7 @@ from slotcast.models.boosting import BOOSTING_DEFAULTS, BoostingSettings, fit_bo
 from slotcast.models.forest import FOREST_DEFAULTS, Forest, ForestSettings
 from slotcast.models.linear import LinearModel
 from slotcast.models.training_data import Scores, TrainingData, score
-from slotcast.operators.features import LABEL, with_features
+from slotcast.operators.features import LABEL, ROLLING_WINDOW, with_features
 from slotcast.plans.preparation import read_demand
 from slotcast.plans.results import JobResult, conclude
 from slotcast.schemas import DOUBLE, INT, LONG, TEXT, ZONE_SLOT, schema_of
@@ -31,6 +32,18 @@ _RUNS = schema_of(
     train_rmse=DOUBLE,
     test_rmse=DOUBLE,
 )
+_WINDOW_FITS = schema_of(
+    rolling_window=INT,
+    train_rows=LONG,
+    test_rows=LONG,
+    max_rounds=INT,
+    patience=INT,
+    best_round=INT,
+    naive_rmse=DOUBLE,
+    train_rmse=DOUBLE,
+    test_rmse=DOUBLE,
+    scoring_rmse=DOUBLE,
+)
 
 
 def linear_baseline(spark: SparkSession, history_path: str) -> DataFrame:
@@ -75,6 +88,42 @@ def compare_models(
     return conclude(write_table(errors.coalesce(1), output_path), output_path, {"runs": runs})
 
 
+def compare_rolling_windows(
+    spark: SparkSession,
+    history_path: str,
+    output_path: str,
+    settings: BoostingSettings = BOOSTING_DEFAULTS["full"],
+    long_window: int = 6,
+) -> JobResult:
+    """Boost the lag model on the same rows with the usual rolling mean and with a longer one, and store the errors.
+
+    ``naive_rmse`` is the test error of predicting the rolling mean itself. ``scoring_rmse`` is the model's test
+    error when it is fed the usual mean, whichever it learned from. Without train or test rows nothing is fitted.
+    """
+    if long_window <= ROLLING_WINDOW or settings.patience >= settings.max_rounds:
+        raise ValueError(f"long_window must be above {ROLLING_WINDOW}, and patience below max_rounds")
+    long = TrainingData(read_demand(spark, history_path), long_window)
+    usual = long.with_shorter_window(ROLLING_WINDOW)
+
+    def fit_and_score(data: TrainingData) -> dict:
+        model, rows = fit_boosted(data, "full", settings).model, data.rows("full")
+        scores = score(rows, model.prediction())
+        as_scored = scores if data is usual else score(usual.rows("full").where(~is_train_day()), model.prediction())
+        return {
+            "rolling_window": data.rolling_window,
+            **asdict(settings),
+            **asdict(scores),
+            "best_round": model.details["best_round"],
+            "naive_rmse": score(rows, F.col("rolling_mean")).test_rmse,
+            "scoring_rmse": as_scored.test_rmse,
+        }
+
+    has_both_splits = long.rows("full").select(is_train_day()).distinct().count() == 2
+    fits = concurrently(spark, fit_and_score, (usual, long)) if has_both_splits else []
+    errors = small_table(spark, [[fit[name] for name in _WINDOW_FITS.names] for fit in fits], _WINDOW_FITS)
+    return conclude(write_table(errors.coalesce(1), output_path), output_path, {"fits": fits})
+
+
 def forest_predictions(
     spark: SparkSession, history_path: str, output_path: str, settings: Mapping[str, ForestSettings] = FOREST_DEFAULTS
 ) -> JobResult:
