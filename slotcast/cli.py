@@ -107,6 +107,11 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> JobResult:
     return forecasting.forecast_demand(spark, *paths, Period(options.start, options.horizon), options.every_zone)
 
 
+def _allocate(spark: SparkSession, options: argparse.Namespace) -> JobResult:
+    """Share the vehicles that come free in each slot among the zones by forecast demand."""
+    return forecasting.allocate_fleet(spark, options.requests, options.zone_map, options.models, options.output)
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> JobResult:
     """Clean, prepare, train and forecast in one go, going on from where an earlier run stopped."""
     history = Period.of_days(options.first_day, options.last_day)
@@ -168,6 +173,7 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--every-zone", action="store_true", help="include zones without recent requests")
     run = command("run", _run, "log", "work", **_RULE_OPTIONS, **_BOOSTING_OPTIONS)
     command("compare", _compare, "history", "output", **(_BOOSTING_OPTIONS | _FOREST_OPTIONS))
+    command("allocate", _allocate, "requests", "zone_map", "models", "output")
     command("tune", _tune, "history", "models")
     command("retrain", _retrain, "history", "registry", "initial_models", **_BOOSTING_OPTIONS)
     add_stream_commands(commands.add_parser("stream", help="Run a streaming job over watched folders."))

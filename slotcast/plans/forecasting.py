@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from slotcast.models.registry import model_in_service
 from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.models.zone_map import ZoneMap
-from slotcast.operators import forecast_quality, forecasts, grid
+from slotcast.operators import fleet, forecast_quality, forecasts, grid
 from slotcast.operators.features import LABEL, LAGS, as_feature_table
 from slotcast.plans.preparation import read_demand, read_demand_loads
 from slotcast.plans.results import JobResult, conclude
-from slotcast.schemas import PICKUP_REQUESTS, SLOT_CALENDAR, ZONE, ZONE_CENTRES
+from slotcast.schemas import PICKUP_REQUESTS, RIDES, SLOT_CALENDAR, ZONE, ZONE_CENTRES
 from slotcast.settings import Period
 from slotcast.sources.storage import materialize
 from slotcast.sources.tables import read_table, write_csv, write_table
@@ -76,6 +76,17 @@ def forecast_recursively(
     return write_table(forecasts.recursive_forecast(grid.settled_demand(loads), loads, model, period), output_path)
 
 
+def allocate_fleet(
+    spark: SparkSession, rides_path: str, zone_map_path: str, models_path: str, output_path: str
+) -> JobResult:
+    """Overwrite each zone's share of the vehicles that come free in each slot, and report how many have to move."""
+    rides = read_table(spark, rides_path, RIDES)
+    zones, model = ZoneMap.load(spark, zone_map_path), model_in_service(spark, models_path, "full")
+    allocation = write_table(fleet.allocate_vehicles(rides, zones, model), output_path)
+    tally = allocation.selectExpr("sum(free_vehicles) AS vehicles", "sum(greatest(shortfall, 0)) AS vehicles_to_move")
+    return conclude(allocation, output_path, tally.fillna(0).first().asDict())
+
+
 def score_history(spark: SparkSession, history_path: str, models_path: str, output_path: str) -> DataFrame:
     """Overwrite the table of both models' one-step predictions for the whole history."""
     scored = forecast_quality.score_history(read_demand(spark, history_path), *load_models(spark, models_path))

@@ -54,6 +54,12 @@ def forecast_at_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecasts.demand_at_drop_points(tables.read("ride_requests"), tables.zone_map(), tables.model("calendar"))
 
 
+def allocate_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vehicles that come free in each slot, shared among the zones by forecast demand, as stored."""
+    inputs = map(Tables(spark, data_dir).path, ("ride_requests", "zone_centres", "model_nodes"))
+    return forecasting.allocate_fleet(spark, *inputs, scratch_folder(spark, "allocation")).table
+
+
 def score_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole history with both saved models' one-step predictions, as stored."""
     inputs = map(Tables(spark, data_dir).path, ("zone_demand", "model_nodes"))

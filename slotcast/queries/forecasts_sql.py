@@ -57,6 +57,37 @@ SELECT pickup_cluster, ts, if(known_slots = 3, 'full', 'calendar') AS model_name
 FROM (SELECT *, {FEATURE_FIELDS} FROM spine)
 LEFT JOIN origins USING (pickup_cluster) LEFT JOIN rolled USING (pickup_cluster, ts)"""
 
+FLEET_ALLOCATION = f"""WITH {LEAVES},
+rides AS MATERIALIZED (
+    SELECT {SLOT_START} AS slot, {zone_of("pick")} AS pick_zone, {zone_of("drop")} AS drop_zone FROM ride_requests),
+freed AS (
+    SELECT drop_zone AS pickup_cluster, slot + INTERVAL 30 MINUTE AS ts, count(*) AS vehicles FROM rides GROUP BY ALL),
+recent AS (
+    SELECT pick_zone AS pickup_cluster, slot + INTERVAL 30 MINUTE * back AS ts, count(*) FILTER (back = 1) AS back_1,
+           count(*) FILTER (back = 2) AS back_2, count(*) FILTER (back = 3) AS back_3
+    FROM (SELECT *, unnest([1, 2, 3]) AS back FROM rides) GROUP BY ALL),
+states AS (
+    SELECT pickup_cluster, ts, {FEATURE_FIELDS}, coalesce(vehicles, 0) AS free_vehicles,
+           coalesce(back_1, 0) AS lag_1, coalesce(back_2, 0) AS lag_2, coalesce(back_3, 0) AS lag_3,
+           (lag_1 + lag_2 + lag_3) / 3 AS rolling_mean
+    FROM (SELECT pickup_cluster, ts FROM zone_centres, (SELECT DISTINCT ts FROM freed))
+    LEFT JOIN freed USING (pickup_cluster, ts) LEFT JOIN recent USING (pickup_cluster, ts)),
+expected AS (
+    SELECT pickup_cluster, ts, greatest({prediction("full")}, 0) AS expected_demand, free_vehicles FROM states),
+shares AS (
+    SELECT *, fleet * units // all_units AS rounded_down, fleet * units % all_units AS remainder
+    FROM (SELECT *, (expected_demand * 2 ** 70)::HUGEINT AS units, sum(free_vehicles) OVER slot AS fleet,
+                 nullif(sum(units) OVER slot, 0) AS all_units
+          FROM expected WINDOW slot AS (PARTITION BY ts))),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY ts ORDER BY remainder DESC, pickup_cluster)
+              <= fleet - sum(rounded_down) OVER (PARTITION BY ts) AS gets_one_more
+    FROM shares)
+SELECT pickup_cluster, ts, expected_demand, free_vehicles,
+       coalesce(rounded_down + gets_one_more::INT, free_vehicles)::BIGINT AS target_vehicles,
+       target_vehicles - free_vehicles AS shortfall
+FROM ranked WHERE free_vehicles > 0 OR target_vehicles > 0"""
+
 FORECAST_AT_POINTS = f"""WITH {LEAVES},
 arrivals AS (
     SELECT row_seq, {zone_of("drop")} AS pickup_cluster, {SLOT_START} + INTERVAL 30 MINUTE AS ts FROM ride_requests)

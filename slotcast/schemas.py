@@ -53,6 +53,9 @@ CLEAN_BOOKINGS = schema_of(
 # What zoning and forecasting need of a request. Typed, clean and live requests all have these columns.
 PICKUP_REQUESTS = schema_of(ts=TIME, number=LONG, pick_lat=DOUBLE, pick_lng=DOUBLE)
 
+# What allocating vehicles needs of a request. Typed and clean requests have these columns.
+RIDES = schema_of(ts=TIME, **RIDE_ENDS)
+
 LIVE_REQUESTS = schema_of(received_at=TIME, ts=TIME, number=LONG, pick_lat=DOUBLE, pick_lng=DOUBLE)
 
 # Requests per zone and half-hour slot; ``ts`` is the start of the slot.

@@ -62,6 +62,9 @@ STATED_IN_SQL = {
     demand.weekly_demand_profile: demand_sql.WEEKLY_DEMAND_PROFILE,
     demand.monthly_demand_trend: demand_sql.MONTHLY_DEMAND_TREND,
     demand.peak_slots: demand_sql.PEAK_SLOTS,
+    demand.demand_decomposition: demand_sql.DEMAND_DECOMPOSITION,
+    demand.demand_surges: demand_sql.DEMAND_SURGES,
+    demand.demand_drift: demand_sql.DEMAND_DRIFT,
     demand.demand_acf: demand_sql.DEMAND_ACF,
     demand.zone_demand_correlation: demand_sql.ZONE_DEMAND_CORRELATION,
     forecasts.forecast_demand: forecasts_sql.FORECAST_DEMAND,
@@ -69,6 +72,7 @@ STATED_IN_SQL = {
     forecasts.forecast_recursive_day: forecasts_sql.FORECAST_RECURSIVE_DAY,
     forecasts.forecast_with_fallback: forecasts_sql.FORECAST_WITH_FALLBACK,
     forecasts.forecast_at_points: forecasts_sql.FORECAST_AT_POINTS,
+    forecasts.allocate_fleet: forecasts_sql.FLEET_ALLOCATION,
     forecasts.score_history: forecasts_sql.SCORE_HISTORY,
     forecasts.saved_model_metrics: forecasts_sql.SAVED_MODEL_METRICS,
     forecasts.forecast_backtest: forecasts_sql.FORECAST_BACKTEST,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.cleaning import judge_bookings, judge_log, typed_bookings
 from slotcast.operators.dedup import duplicate_members
+from slotcast.operators.fleet import allocate_vehicles
 from slotcast.operators.lookup import BROADCAST_SETTING, Lookup
 from slotcast.queries import bookings, demand, forecasts, models, zones
 from slotcast.queries.standard import Tables
@@ -86,6 +87,21 @@ def test_assigning_zones_shuffles_nothing_and_reads_only_its_columns(spark, smal
     assert "drop_lat" not in plan
 
 
+@pytest.mark.parametrize(
+    "query", [demand.demand_decomposition, demand.demand_surges, demand.demand_drift], ids=lambda query: query.__name__
+)
+def test_demand_patterns_shuffle_once_to_settle_repeats_and_once_by_zone(spark, small_dir, capsys, query):
+    plan = plan_of(query(spark, small_dir), capsys)
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 2)
+    assert not re.search("Join|Python", plan)
+
+
+def test_allocating_vehicles_scans_the_rides_once_and_joins_nothing(spark, small_dir, capsys):
+    tables = Tables(spark, small_dir)
+    plan = plan_of(allocate_vehicles(tables.read("ride_requests"), tables.zone_map(), tables.model("full")), capsys)
+    assert (plan.count("FileScan"), plan.count("ArrowEvalPython"), plan.count("Join")) == (1, 1, 0)
+
+
 def test_a_hot_rider_is_spread_over_all_tasks(spark, fixed_partitions):
     assert largest_share(judge_bookings(typed_bookings(lopsided_log(spark, None)))) < 1.5 / fixed_partitions
 
