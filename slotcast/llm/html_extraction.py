@@ -26,6 +26,8 @@ _ARTICLE_BONUS = 4.0
 _ARTICLE_DEPTH = 6
 # A byline and a date may stand between a headline and its text.
 _HEADLINE_GAP = 2
+# So many lines of nothing but links make a menu.
+_MENU_LINES = 3
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -74,13 +76,14 @@ def cluster_threshold(values: np.ndarray) -> float:
 def _prose_chars(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """The text that counts in each line's ratio: none for navigation and furniture, and no link text."""
     chars = np.array([_own_chars(line) for line in lines], np.int64)
-    before = np.append(0, np.cumsum(chars))
+    before, links_before = np.append(0, np.cumsum(chars)), np.append(0, np.cumsum(chars == 0))
     leads = [element for element in elements if element.tag in ("h1", "main")]
     leads_before = np.append(0, np.cumsum(np.bincount([lead.first for lead in leads], minlength=len(lines))))
 
     def is_furniture(element: Element) -> bool:
-        """A form or a class such as ``has-sidebar`` may wrap the whole page, which makes it no furniture."""
+        """A form or a class such as ``sidebar-left`` may wrap the whole page, which makes it no furniture."""
         wraps_page = leads_before[element.end] > leads_before[element.first] and element.tag not in ("header", "nav")
+        wraps_page |= element.tag == "form" and links_before[element.end] - links_before[element.first] >= _MENU_LINES
         wraps_page &= 2 * (before[element.end] - before[element.first]) > before[-1]
         return element.tag not in ("html", "body", "main") and not wraps_page
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import takewhile
 
 # Element names of the HTML standard, by how they behave.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -45,6 +46,9 @@ _FURNITURE_WORDS = frozenset(
     "related replies reply respond share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar "
     "widget".split()
 )
+# Words that make a class describe its element instead of naming it: has-sidebar, tag-social, comments-open.
+_QUALIFIERS = frozenset("category has no not tag topic with without".split())
+_STATES = frozenset("closed disabled enabled open".split())
 
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -93,7 +97,7 @@ class _LineParser(HTMLParser):
         self._open, self._open_blocks, self._open_tags = [page], [page], Counter()
         self._parts: list[str] = []
         self._link_chars = self._tags = 0
-        self._after_break = False
+        self._after_break = self._article_has_paragraph = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _BLOCKS:
@@ -137,7 +141,11 @@ class _LineParser(HTMLParser):
         box = block if block.tag in CONTAINERS else block.box
         element = Element(tag, attrs.get("class") or "", box, len(self.lines))
         element.is_link = parent.is_link or (tag == "a" and "href" in attrs)
-        element.is_furniture = tag in _FURNITURE_TAGS or (bool(attrs) and _declares_furniture(attrs))
+        element.is_furniture = tag in _FURNITURE_TAGS or (bool(attrs) and _declares_furniture(tag, attrs))
+        if tag == "article":
+            # The HTML standard marks up reader comments as articles that follow the text inside its article.
+            self._article_has_paragraph &= self._open_tags[tag] > 0
+            element.is_furniture |= self._article_has_paragraph
         element.is_hidden = parent.is_hidden or tag in _NOT_PROSE or (bool(attrs) and _declares_hidden(attrs))
         # Inline furniture has no line of its own to drop later. In a code listing, a "comment" is content.
         element.is_hidden |= element.is_furniture and tag not in _BLOCKS and tag != "a" and not self._open_tags["pre"]
@@ -163,13 +171,23 @@ class _LineParser(HTMLParser):
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 self.lines.append(Line(text, min(self._link_chars, len(text)), self._tags, self._open_blocks[-1]))
+                self._article_has_paragraph |= self._open_blocks[-1].tag == "p" and not self._open_tags["header"]
                 self._tags = 0
             self._parts, self._link_chars = [], 0
 
 
-def _declares_furniture(attrs: dict[str, str | None]) -> bool:
-    words = _NAME_WORDS.findall(f"{attrs.get('class') or ''} {attrs.get('id') or ''}")
-    return attrs.get("role") in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+def _declares_furniture(tag: str, attrs: dict[str, str | None]) -> bool:
+    """A heading's id is usually made from its text, as in ``side-effects``, so it counts only as a whole."""
+    names, own_id = (attrs.get("class") or "").split(), attrs.get("id") or ""
+    if tag not in HEADINGS or own_id in _FURNITURE_WORDS:
+        names.append(own_id)
+    return attrs.get("role") in _FURNITURE_ROLES or any(map(_names_furniture, names))
+
+
+def _names_furniture(name: str) -> bool:
+    words = [word.lower() for word in _NAME_WORDS.findall(name)]
+    naming = takewhile(lambda word: word not in _QUALIFIERS, words)
+    return not _FURNITURE_WORDS.isdisjoint(naming) and words[-1] not in _STATES
 
 
 def _declares_hidden(attrs: dict[str, str | None]) -> bool:

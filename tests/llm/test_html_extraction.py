@@ -34,6 +34,14 @@ LAYOUTS = {
     "wrapped paragraphs": f"""{LINKS}<div><h1>Title</h1><div><p>{ONE}</p></div><h2>More</h2><div><p>Yes.</p></div>
         <div><p>{TWO}</p></div></div><div>All rights reserved</div>""",
     "page in a form": f"<form><div>{LINKS}</div><div>{BODY}</div></form>",
+    "page in a form, no headline": f"<form><div>{LINKS}</div><div>{BODY.replace('h1', 'h2')}</div></form>",
+    "describing classes": f"""<div class="layout has-sidebar"><article class="post tag-social comments-open">
+        {BODY.replace("h1", "h2")}</article></div><div id="comments"><p>{CHATTER * 9}</p></div>""",
+    "anchored heading": f"""<article>{BODY.replace("<h2>", '<h2 id="side-effects">')}
+        <h2 id="comments">Comments</h2></article>""",
+    "comments as articles": f"""<article>{BODY}
+        <section><article><p>{CHATTER * 3}</p></article><article><p>{CHATTER}</p></article></section></article>""",
+    "article in an article": f"<p>Welcome</p><article><header><p>News</p></header><article>{BODY}</article></article>",
     "interrupted": f"""<h1>Title</h1><div class="part"><p>{ONE}</p><h2>More</h2></div><div class="ad">{CHATTER}</div>
         <div class="part"><p>Yes.</p><p>{TWO}</p></div>""",
     "furniture inside": f"""<article><header><h1>Title</h1><p>By someone</p></header><p>{ONE}</p>
@@ -62,10 +70,11 @@ def test_tag_ratios_alone_tell_prose_from_a_longer_listing():
         ("<div>one<br> <br>two</div>", "one\n\ntwo"),
         ("just text", "just text"),
         (f"<nav>{LINKS}</nav><footer>{CHATTER}</footer>", ""),
+        (f"<form><p>{CHATTER}</p><p><a href='/'>Forgot your password?</a></p></form>", ""),
         ("</p></div><p>a &#" + "9" * 5_000 + ";", "a \ufffd"),
         ("<div>" * 20_000 + "deep", "deep"),
     ],
-    ids=["references", "breaks", "no markup", "no article", "broken", "deep"],
+    ids=["references", "breaks", "no markup", "no article", "only a form", "broken", "deep"],
 )
 def test_blocks_are_decoded_and_spaced(page, text):
     assert main_text(page) == text
