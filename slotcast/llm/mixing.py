@@ -4,15 +4,19 @@ A document belongs to its source, and to each domain with the probability that a
 the expected number of its copies in the mix. Rates are fitted by projected gradient descent on the squared gap
 between expected and target token totals, projecting onto ``0 <= rate <= max_rate`` after each step.
 
-The gap is weighted by the inverse Gram matrix of the memberships, so a step of length one always gains. Each step
-is one pass over all documents that sums the totals for several lengths, of which the best is taken. No rate is
-stored between steps: a task replays the steps so far for its own rows. So a lost task is simply run again, and the
-fitted mix is applied to the texts without a join. Rows are never grouped by source, so a large one is no hot key.
+The gap is weighted by the inverse Gram matrix of the memberships, so a step of length one always gains. Sources do
+not overlap, so their block of that matrix is diagonal, and only the covariance of the posteriors within sources
+has to be inverted. A step is then a small vector for the domains and one *shift* for each source. The shifts stay
+in a table that is joined to the rows, so there may be any number of sources, and a large one is no hot key.
+
+Each step is one pass over all documents that sums the totals for several lengths, of which the best is taken. No
+rate is stored between steps: a task replays the steps so far for its own rows, so a lost task is simply run again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -24,10 +28,28 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import list_array
 from slotcast.llm.domain_classifier import DomainClassifier
-from slotcast.llm.frames import map_texts, struct_array, summed_vector, text_of, uniform_draw, unused_name, with_fields
+from slotcast.llm.frames import (
+    map_texts,
+    store,
+    struct_array,
+    summed_vector,
+    text_of,
+    uniform_draw,
+    unused_name,
+    with_fields,
+)
+from slotcast.operators.lookup import Lookup
+from slotcast.schemas import DOUBLE, TEXT, schema_of
+from slotcast.sources.small_tables import small_table
 from slotcast.sources.storage import working_tables
 
-_STEP_LENGTHS = 2.0 ** np.arange(12)
+# Length 0 gives the totals before the step, from which its move is measured.
+_STEP_LENGTHS = np.append(0, 2.0 ** np.arange(12))
+_MISSES = [f"miss_{number}" for number in range(len(_STEP_LENGTHS))]
+# Posteriors that vary less than this within sources differ by rounding alone.
+_LEAST_VARIANCE = 1e-9
+# Without their texts rows are tiny, so a step needs far fewer tasks than the corpus has partitions.
+_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -35,77 +57,114 @@ class MixTargets:
     """Relative weights of tokens, which here are words. What is not named has weight 0, and what is absent is skipped.
 
     Without ``sources``, each source's weight is its tokens to the power ``source_exponent``, which evens them out.
-    Sources beyond the ``max_sources`` largest are treated as one. If no weight is positive, shares stay as they are.
-    ``size`` is the tokens of the mix as a multiple of the input's.
+    If no weight is positive, shares stay as they are. ``size`` is the tokens of the mix as a multiple of the input's.
     """
 
     domains: Mapping[str, float]
     sources: Mapping[str | None, float] | None = None
     source_exponent: float = 0.5
-    max_sources: int = 250
     size: float = 1.0
     max_rate: float = 4.0
 
     def __post_init__(self) -> None:
         if min([self.size, self.max_rate, *self.domains.values(), *(self.sources or {}).values()]) < 0:
             raise ValueError("weights, size and max_rate must not be negative")
-        if len(self.sources or {}) > self.max_sources:
-            raise ValueError(f"more sources are named than max_sources, {self.max_sources}")
 
 
 @dataclass(frozen=True)
-class Mix:
-    """Fitted rates. Totals are shares of the input's tokens: by domain, by named source, and for all other sources."""
+class Descent:
+    """The part of a fit that travels with the tasks. Each of the ``steps`` has a value for each domain."""
 
-    classifier: DomainClassifier
-    sources: tuple[str | None, ...]
     start_rate: float
     max_rate: float
     steps: tuple[np.ndarray, ...] = ()
-    target_totals: np.ndarray | None = None
-    expected_totals: np.ndarray | None = None
-
-    def memberships(self, posteriors: np.ndarray, sources: pa.Array) -> np.ndarray:
-        """How much each document counts towards each total."""
-        numbers = pc.index_in(sources, pa.array(self.sources, sources.type)).fill_null(len(self.sources))
-        return np.hstack([posteriors, np.eye(len(self.sources) + 1)[numbers.to_numpy()]])
-
-    def rates(self, memberships: np.ndarray) -> np.ndarray:
-        """Replay the descent. A document's gradient is its memberships times the weighted gap of that step."""
-        rates = np.full(len(memberships), self.start_rate)
-        for step in self.steps:
-            rates = np.clip(rates - memberships @ step, 0, self.max_rate)
+
+    def rates(self, posteriors: np.ndarray, shifts: np.ndarray) -> np.ndarray:
+        """Replay the descent. A step lowers a document's rate by its posteriors' part and by its source's shift."""
+        rates = np.full(len(posteriors), self.start_rate, np.float64)
+        for step, shift in zip(self.steps, shifts.T, strict=True):
+            rates = np.clip(rates - posteriors @ step - shift, 0, self.max_rate)
         return rates
 
 
+@dataclass(frozen=True)
+class Mix:
+    """Fitted rates. Totals are shares of the input's tokens, and the two arrays hold those of the domains.
+
+    ``sources`` is a stored table of each ``source`` with its ``target_total``, ``expected_total`` and shifts. A source
+    that the fit did not see takes ``unseen_shifts``: it is rated by its domains alone, or left out if they are None,
+    as they are when the targets name their sources.
+    """
+
+    classifier: DomainClassifier
+    descent: Descent
+    sources: DataFrame
+    unseen_shifts: list[float] | None
+    target_totals: np.ndarray
+    expected_totals: np.ndarray
+
+
 def fit_mix(
     docs: DataFrame, classifier: DomainClassifier, targets: MixTargets, tolerance: float = 1e-4, max_steps: int = 100
 ) -> Mix:
-    """Fit rates over all documents, until every total is within ``tolerance`` or the totals stop moving.
+    """Fit rates over all documents, until the totals are within ``tolerance`` or stop moving.
 
-    Targets that the rate limits put out of reach are approached as closely as least squares allows; compare the
-    result's ``expected_totals`` with its ``target_totals``. A null source is a source like any other.
+    The gaps of all sources are added up for this, so that no source is too small to matter. Targets that the rate
+    limits put out of reach are approached as closely as least squares allows; compare the result's expected totals
+    with its target totals. A null source is a source like any other.
     """
+    spark, domains = docs.sparkSession, len(classifier.domains)
+    means, descent = _numbered("mean", domains), Descent(min(targets.size, targets.max_rate), targets.max_rate)
     classified = map_texts(partial(_classify, classifier), "n_tokens long, posteriors array<double>", text_of())
-    with working_tables(docs.sparkSession, "memberships") as keep:
-        rows = keep(docs.select(_source(), classified.alias("found")).select("source", "found.*"))
-        mix = Mix(classifier, _named_sources(rows, targets), min(targets.size, targets.max_rate), targets.max_rate)
-        domains, width = len(classifier.domains), len(classifier.domains) + len(mix.sources) + 1
-
-        gram = summed_vector(rows, partial(_gram_of_batch, mix), width**2).reshape(width, width)
-        tokens = gram[:, domains:].sum(axis=1)
-        total = max(tokens[domains:].sum(), 1)
-        wanted, weighting = _target_totals(mix, targets, tokens), np.linalg.pinv(gram / total, 1e-9, hermitian=True)
-
-        totals, moved = mix.start_rate * tokens / total, np.inf
-        while np.abs(totals - wanted).max() > tolerance and moved > tolerance / 10 and len(mix.steps) < max_steps:
-            gap = weighting @ (totals - wanted)
-            tried = summed_vector(rows, partial(_try_step, mix, gap), len(_STEP_LENGTHS) * width).reshape(-1, width)
-            misses = tried / total - wanted
-            best = np.argmin((misses @ weighting * misses).sum(axis=1))
-            mix = replace(mix, steps=(*mix.steps, _STEP_LENGTHS[best] * gap))
-            totals, moved = tried[best] / total, np.abs(tried[best] / total - totals).max()
-    return replace(mix, target_totals=wanted, expected_totals=totals)
+    with working_tables(spark, "memberships") as keep, ExitStack() as last_step:
+        rows = docs.select(_source(), classified.alias("found")).select("source", "found.*").where("n_tokens > 0")
+        rows = keep(rows.withColumn("row", F.monotonically_increasing_id()))
+        sources = keep(_weighted_sources(rows, means, targets))
+        tasks = 1 + rows.count() // _ROWS_PER_TASK
+        rows, sources = rows.coalesce(tasks), sources.coalesce(tasks)
+        total, weight = (value or 0 for value in sources.agg(F.sum("tokens"), F.sum("weight")).first())
+        total = max(total, 1)
+        share = F.col("tokens") / total
+        target = targets.size * (F.col("weight") / weight if weight else share)
+        sources = sources.select("source", *means, share.alias("share"), target.alias("target_total"))
+        sources = sources.withColumn("miss", descent.start_rate * F.col("share") - F.col("target_total"))
+
+        # The source targets alone would give the domains the implied totals.
+        sums = [F.sum(F.col(name) * F.col(mean)) for name in ("share", "target_total") for mean in means]
+        source_miss, *sums = (value or 0.0 for value in sources.agg(F.sum(F.abs("miss")), *sums).first())
+        present, implied = np.reshape(sums, (2, domains))
+        wanted = _domain_targets(classifier, targets, present)
+        scatter = summed_vector(_joined(rows, sources, means, descent), _scatter_of_batch, domains**2)
+        weighting = _inverse(scatter.reshape(domains, domains) / total)
+
+        totals, unexplained, moved = descent.start_rate * present, implied - wanted, np.inf
+        while (
+            np.abs(totals - wanted).max(initial=source_miss) > tolerance
+            and moved > tolerance / 10
+            and len(descent.steps) < max_steps
+        ):
+            gap = weighting @ unexplained
+            mean_gap = sum(F.col(mean) * value for mean, value in zip(means, gap.tolist()))
+            sources = sources.withColumn("gap", F.col("miss") / F.col("share") - mean_gap).drop("miss")
+            tried = _tried_steps(_joined(rows, sources, means, descent), sources, descent, gap, total)
+            with last_step.pop_all():
+                tried = last_step.enter_context(working_tables(spark, "mix-step"))(tried.coalesce(tasks))
+
+            by_domain, within_sources, (losses, source_misses, source_moves) = _outcomes(tried, domains)
+            left = within_sources + implied - wanted
+            best = 1 + np.argmin((losses + (left @ weighting * left).sum(axis=1))[1:])
+            length, reached = float(_STEP_LENGTHS[best]), implied + by_domain[best]
+            taken = {f"shift_{len(descent.steps)}": length * F.col("gap"), "miss": F.col(_MISSES[best])}
+            sources = tried.where("cell IS NULL").withColumns(taken).drop("cell", "gap", *_MISSES)
+            descent = replace(descent, steps=(*descent.steps, length * gap))
+            moved = np.abs(reached - totals).max(initial=source_moves[best])
+            totals, unexplained, source_miss = reached, left[best], source_misses[best]
+
+        expected = (F.col("target_total") + F.col("miss")).alias("expected_total")
+        sources = sources.select("source", "target_total", expected, *_numbered("shift", len(descent.steps)))
+        sources = store(sources, "mix-sources")
+    unseen_shifts = None if targets.sources and weight else [-float(present @ step) for step in descent.steps]
+    return Mix(classifier, descent, sources, unseen_shifts, wanted, totals)
 
 
 def with_mix_rates(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
@@ -114,7 +173,8 @@ def with_mix_rates(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     The lot depends on the id, the text and the seed alone, so repeated rows and repeated runs agree. A null text
     or one without words has rate 0. Texts are classified whole.
     """
-    rated = with_fields(docs, _rated(mix))
+    found = unused_name()
+    rated = with_fields(_rated(docs, mix, found), F.col(found)).drop(found)
     domains = F.lit(list(mix.classifier.domains)).cast("array<string>")
     return rated.withColumns({"posteriors": F.map_from_arrays(domains, "posteriors"), "copies": _copies("rate", seed)})
 
@@ -122,67 +182,125 @@ def with_mix_rates(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
 def draw_mix(docs: DataFrame, mix: Mix, seed: int = 0) -> DataFrame:
     """The mixed corpus: each row, unchanged, as many times as ``with_mix_rates`` gives it copies."""
     found, copy = unused_name(), unused_name()
-    rated = docs.withColumn(found, _rated(mix))
+    rated = _rated(docs, mix, found)
     return rated.withColumn(copy, F.explode(F.array_repeat(F.lit(0), _copies(f"{found}.rate", seed)))).drop(found, copy)
 
 
 def _source() -> Column:
-    return F.col("source").cast("string").alias("source")
+    return F.make_valid_utf8(F.col("source").cast("string")).alias("source")
 
 
-def _rated(mix: Mix) -> Column:
-    def rate(texts: pa.Array, sources: pa.Array) -> pa.Array:
-        tokens, posteriors = mix.classifier.classify(texts)
-        rates = mix.rates(mix.memberships(posteriors, sources)) * (tokens > 0)
-        return struct_array(n_tokens=tokens, posteriors=_as_lists(posteriors), rate=rates)
-
-    return map_texts(rate, "n_tokens long, posteriors array<double>, rate double", text_of(), _source())
+def _rated(docs: DataFrame, mix: Mix, name: str) -> DataFrame:
+    """Add a struct of tokens, posteriors and rate. Rows pass the join packed, as their columns may have any names."""
+    table = mix.sources.drop("expected_total")
+    packed = docs.select(F.struct("*").alias("row"), _source(), F.xxhash64("doc_id", text_of()).alias("spread"))
+    joined = Lookup(table, ["source"]).join(packed, ["spread"], "left")
+    own, unseen = _array(_numbered("shift", len(mix.descent.steps))), F.lit(mix.unseen_shifts).cast("array<double>")
+    shifted = joined.select("row.*", F.when(F.isnull("target_total"), unseen).otherwise(own).alias(name))
+    rate, fields = partial(_rate, mix.classifier, mix.descent), "n_tokens long, posteriors array<double>, rate double"
+    return shifted.withColumn(name, map_texts(rate, fields, text_of(), F.col(name)))
 
 
 def _copies(rate: str, seed: int) -> Column:
     return F.floor(F.col(rate) + uniform_draw(F.lit(seed), "doc_id", text_of())).cast("int")
 
 
-def _named_sources(rows: DataFrame, targets: MixTargets) -> tuple[str | None, ...]:
-    if targets.sources is not None:
-        return tuple(targets.sources)
-    sizes = rows.groupBy("source").agg(F.sum("n_tokens").alias("tokens"))
-    return tuple(row.source for row in sizes.orderBy(F.desc("tokens"), "source").limit(targets.max_sources).collect())
+def _weighted_sources(rows: DataFrame, means: list[str], targets: MixTargets) -> DataFrame:
+    """Every source with its tokens, their mean posteriors and its target weight."""
+    tokens = F.sum("n_tokens")
+    by_domain = [F.sum(F.col("n_tokens") * F.col("posteriors")[number]) / tokens for number in range(len(means))]
+    sources = rows.groupBy("source").agg(tokens, *by_domain).toDF("source", "tokens", *means)
+    if targets.sources is None:
+        return sources.withColumn("weight", F.col("tokens") ** targets.source_exponent)
+    weights = [(source, float(weight)) for source, weight in targets.sources.items()]
+    named = small_table(rows.sparkSession, weights, schema_of(source=TEXT, weight=DOUBLE))
+    return Lookup(named, ["source"]).join(sources, how="left").fillna(0.0, "weight")
+
+
+def _domain_targets(classifier: DomainClassifier, targets: MixTargets, present: np.ndarray) -> np.ndarray:
+    weights = np.where(present > 0, [targets.domains.get(name, 0.0) for name in classifier.domains], 0.0)
+    weights = weights if weights.any() else present
+    return targets.size * weights / (weights.sum() or 1)
+
 
+def _inverse(covariance: np.ndarray) -> np.ndarray:
+    variances, axes = np.linalg.eigh(covariance)
+    varies = variances > _LEAST_VARIANCE
+    return axes[:, varies] / variances[varies] @ axes[:, varies].T
 
-def _target_totals(mix: Mix, targets: MixTargets, tokens: np.ndarray) -> np.ndarray:
-    def shares(weights: np.ndarray, present: np.ndarray) -> np.ndarray:
-        weights = np.where(present > 0, weights, 0.0)
-        weights = weights if weights.any() else present
-        return weights / (weights.sum() or 1)
 
-    by_domain, by_source = np.split(tokens, [len(mix.classifier.domains)])
-    domain_weights = [targets.domains.get(name, 0.0) for name in mix.classifier.domains]
-    source_weights = by_source**targets.source_exponent if targets.sources is None else [*targets.sources.values(), 0]
-    return targets.size * np.concatenate([shares(domain_weights, by_domain), shares(source_weights, by_source)])
+def _joined(rows: DataFrame, sources: DataFrame, means: list[str], descent: Descent) -> DataFrame:
+    shifts = _numbered("shift", len(descent.steps))
+    joined = Lookup(sources, ["source"]).join(rows, ["row"])
+    return joined.withColumns({"means": _array(means), "shifts": _array(shifts)}).drop("row", *means, *shifts)
+
+
+def _tried_steps(joined: DataFrame, sources: DataFrame, descent: Descent, gap: np.ndarray, total: int) -> DataFrame:
+    """The sources with their misses after one more step of each length. Rows with a ``cell`` hold the domains' sums."""
+    schema = ", ".join(["source string", "cell long", *(f"{name} double" for name in _MISSES)])
+    parts = joined.mapInArrow(partial(_try_step, descent, gap, total), schema)
+    carried = [f"max({name}) AS {name}" for name in sources.columns if name != "source"]
+    columns = map(F.expr, carried + [f"sum({name}) AS {name}" for name in _MISSES])
+    return parts.unionByName(sources, allowMissingColumns=True).groupBy("source", "cell").agg(*columns)
+
+
+def _outcomes(tried: DataFrame, domains: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each length: the domains' excess, its part within sources, and the sources' loss, miss and move."""
+    terms = "{0}", "{0} * {0} / share", "abs({0})", "abs({0} - {1})"
+    sums = [", ".join(f"sum({term.format(name, _MISSES[0])})" for name in _MISSES) for term in terms]
+    found = {row.cell: row[1:] for row in tried.groupBy("cell").agg(*(F.expr(f"array({s})") for s in sums)).collect()}
+    cells = np.reshape([found[cell][0] for cell in range(2 * domains)], (2, domains, len(_MISSES)))
+    return cells[0].T, cells[1].T, np.array(found[None][1:])
+
+
+def _numbered(prefix: str, count: int) -> list[str]:
+    return [f"{prefix}_{number}" for number in range(count)]
+
+
+def _array(names: list[str]) -> Column:
+    return F.expr(f"array({', '.join(names)})").cast("array<double>")
 
 
 def _as_lists(matrix: np.ndarray) -> pa.Array:
     return list_array(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
 
 
+def _as_matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
+
+
 def _classify(classifier: DomainClassifier, texts: pa.Array) -> pa.Array:
     tokens, posteriors = classifier.classify(texts)
     return struct_array(n_tokens=tokens, posteriors=_as_lists(posteriors))
 
 
-def _read_batch(mix: Mix, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    posteriors = batch["posteriors"].flatten().to_numpy().reshape(len(batch), len(mix.classifier.domains))
-    return batch["n_tokens"].to_numpy(), mix.memberships(posteriors, batch["source"])
-
-
-def _gram_of_batch(mix: Mix, batch: pa.RecordBatch) -> np.ndarray:
-    tokens, memberships = _read_batch(mix, batch)
-    return (tokens * memberships.T @ memberships).ravel()
-
-
-def _try_step(mix: Mix, gap: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
-    """The batch's part of the totals after one more step of each length."""
-    tokens, memberships = _read_batch(mix, batch)
-    rates = np.clip(mix.rates(memberships) - np.outer(_STEP_LENGTHS, memberships @ gap), 0, mix.max_rate)
-    return (tokens * rates @ memberships).ravel()
+def _rate(classifier: DomainClassifier, descent: Descent, texts: pa.Array, shifts: pa.Array) -> pa.Array:
+    tokens, posteriors = classifier.classify(texts)
+    rates, mixed = np.zeros(len(texts)), shifts.is_valid().to_numpy(zero_copy_only=False) & (tokens > 0)
+    if mixed.any():
+        rates[mixed] = descent.rates(posteriors[mixed], _as_matrix(shifts.filter(mixed)))
+    return struct_array(n_tokens=tokens, posteriors=_as_lists(posteriors), rate=rates)
+
+
+def _scatter_of_batch(batch: pa.RecordBatch) -> np.ndarray:
+    centred = _as_matrix(batch["posteriors"]) - _as_matrix(batch["means"])
+    return (batch["n_tokens"].to_numpy() * centred.T @ centred).ravel()
+
+
+def _try_step(
+    descent: Descent, gap: np.ndarray, total: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each batch's excess over the source targets after one more step of each length, by source and by cell."""
+    for batch in batches:
+        posteriors = _as_matrix(batch["posteriors"])
+        moves = np.outer(_STEP_LENGTHS, posteriors @ gap + batch["gap"].to_numpy())
+        rates = np.clip(descent.rates(posteriors, _as_matrix(batch["shifts"])) - moves, 0, descent.max_rate)
+        target_rates = batch["target_total"].to_numpy() / batch["share"].to_numpy()
+        excess = (rates - target_rates) * batch["n_tokens"].to_numpy() / total
+
+        encoded = pc.dictionary_encode(batch["source"], null_encoding="encode")
+        sources, names = encoded.dictionary, ["source", "cell", *_MISSES]
+        by_source = [np.bincount(encoded.indices.to_numpy(), of_length) for of_length in excess]
+        yield pa.record_batch([sources, pa.nulls(len(sources), pa.int64()), *by_source], names)
+        by_cell = excess @ np.hstack([posteriors, posteriors - _as_matrix(batch["means"])])
+        yield pa.record_batch([pa.nulls(2 * len(gap), sources.type), np.arange(2 * len(gap)), *by_cell], names)

@@ -8,6 +8,8 @@ from slotcast.llm import queries
 from slotcast.llm.domain_classifier import train_domain_classifier
 from slotcast.llm.frames import labelled_sample
 from slotcast.llm.mixing import MixTargets, draw_mix, fit_mix, with_mix_rates
+from slotcast.operators.lookup import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from slotcast.session import session_setting
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose
 from tests.rows import values
 
@@ -64,19 +66,41 @@ def test_targets_out_of_reach_get_the_least_squares_totals_of_a_long_plain_desce
     mix = fit_mix(docs, classifier, MixTargets({"fi": 1}, max_rate=2))
 
     tokens, posteriors = classifier.classify(pa.array([row[1] for row in ROWS]))
-    memberships = mix.memberships(posteriors, pa.array([row[3] for row in ROWS]))
+    sources, targets, expected = zip(*values(mix.sources, "source", "target_total", "expected_total"))
+    memberships = np.hstack([posteriors, [[row[3] == source for source in sources] for row in ROWS]])
     shares = memberships.T * tokens / tokens.sum()
     gradient, rates = memberships @ np.linalg.pinv(shares @ memberships, 1e-9), np.ones(len(ROWS))
     for _ in range(50_000):
-        rates = np.clip(rates - gradient @ (shares @ rates - mix.target_totals), 0, 2)
-    assert mix.expected_totals == pytest.approx(shares @ rates, abs=2e-3)
+        rates = np.clip(rates - gradient @ (shares @ rates - [*mix.target_totals, *targets]), 0, 2)
+    assert np.append(mix.expected_totals, expected) == pytest.approx(shares @ rates, abs=2e-3)
     assert values(with_mix_rates(docs, mix).where("lang = 'fi'").select("rate").distinct()) == [(2,)]
 
 
-def test_sources_beyond_the_largest_are_mixed_as_one(spark, classifier):
-    docs = documents(spark, [(*row[:3], row[3] if row[3] == "web" else f"book {row[0]}") for row in ROWS])
-    mix = fit_mix(docs, classifier, MixTargets({}, source_exponent=0, max_sources=1))
-    assert expected_shares(with_mix_rates(docs, mix))["web"] == pytest.approx(0.5, abs=2e-4)
+def test_a_thousand_equal_sources_all_keep_their_share(spark, classifier):
+    docs = documents(spark, [(n, prose(n, 20), "en", f"host {n}") for n in range(1_000)])
+    rated = with_mix_rates(docs, fit_mix(docs, classifier, MixTargets({})))
+    assert [rate for (rate,) in values(rated, "rate")] == pytest.approx([1] * 1_000)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, 0], ids=["broadcast", "salted"])
+def test_each_of_many_sources_meets_its_own_target(spark, classifier, broadcast_bytes):
+    hosts = [f"host {n // 2}" for n in range(800)] + [None] * 200
+    rows = [(n, prose(n, 20 + n % 37, LANGS[2 + n % 2]), None, host) for n, host in enumerate(hosts)]
+    weights = {host: sum(len(row[1].split()) for row in rows if row[3] == host) ** 0.5 for host in set(hosts)}
+    docs = documents(spark, rows)
+    with session_setting(spark, BROADCAST_SETTING, str(broadcast_bytes)):
+        mix = fit_mix(docs, classifier, MixTargets({"en": 3, "fi": 2}))
+        shares = expected_shares(with_mix_rates(docs, mix))
+        assert draw_mix(docs, mix).dtypes == docs.dtypes
+    assert (shares["en"], shares["fi"]) == pytest.approx((0.6, 0.4), abs=1e-4)
+    assert sum(abs(shares[host] - weight / sum(weights.values())) for host, weight in weights.items()) < 1e-4
+
+
+@pytest.mark.parametrize(("sources", "size"), [(None, 1), ({"web": 1, "books": 1}, 0)], ids=["evened", "named"])
+def test_a_source_that_the_fit_did_not_see_is_mixed_unless_sources_are_named(spark, classifier, sources, size):
+    mix = fit_mix(documents(spark, ROWS), classifier, MixTargets({"en": 1, "fi": 1}, sources))
+    shares = expected_shares(with_mix_rates(documents(spark, [(*row[:3], "new") for row in ROWS]), mix))
+    assert shares == pytest.approx({"en": size / 2, "fi": size / 2, "new": size}, abs=0.01)
 
 
 @pytest.mark.parametrize("labelled", [0, 1], ids=["no domain", "one domain"])
