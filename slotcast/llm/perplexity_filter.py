@@ -3,28 +3,27 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.frames import labelled_sample, store, text_of
+from slotcast.llm.frames import store, text_of
 from slotcast.llm.kneser_ney import NgramModels, train_ngram_models
 from slotcast.llm.ngram_scoring import log_probabilities
 from slotcast.operators.lookup import Lookup
 
-MAX_TRUSTED_DOCUMENTS = 5_000
 KEPT_QUANTILES = (0.0, 0.9)
 
 # Log-perplexities are compared in steps of a thousandth, so exact quantiles need only a bounded histogram.
 _STEPS = 1_000
 
 
-def train_on_trusted(
-    docs: DataFrame, trusted_ids: DataFrame, order: int = 3, max_documents: int = MAX_TRUSTED_DOCUMENTS
-) -> NgramModels:
-    """Two models, each from half of at most ``max_documents`` of the documents whose ``doc_id`` is trusted.
+def train_on_trusted(docs: DataFrame, trusted_ids: DataFrame, order: int = 3) -> NgramModels:
+    """Two models that between them count the n-grams of all documents whose ``doc_id`` is trusted.
 
     A model finds its own training texts far too likely. So texts are split by their hash, and each half of the
-    corpus is later scored by the model of the other half.
+    corpus is later scored by the model of the other half. Every row with a trusted id counts once, however often
+    the id is listed. A null id is never trusted.
     """
-    sample = labelled_sample(docs, trusted_ids.select("doc_id"), max_documents)
-    return train_ngram_models(sample.select(_half().alias("model"), "text"), order)
+    trusted = Lookup.of_keys(trusted_ids.select("doc_id").dropna(), ["doc_id"])
+    texts = trusted.join(docs.select("doc_id", "text"), how="left_semi")
+    return train_ngram_models(texts.select(_half().alias("model"), "text"), order)
 
 
 def judge_perplexity(

@@ -86,6 +86,14 @@ def test_each_language_loses_its_own_worst_tenth(spark):
     assert judge_perplexity(documents(spark, []), models).collect() == []
 
 
+def test_every_trusted_document_is_counted_and_no_other(spark):
+    docs = documents(spark, [*((n, f"word{n}") for n in range(6_100)), (None, "nameless")])
+    trusted = docs.where("doc_id < 6000 OR doc_id IS NULL")
+    models = train_on_trusted(docs, trusted.union(trusted), order=2)
+    # A text gives its word and a bigram with each mark, and both models know both marks.
+    assert models.weights.count() == 3 * 6_000 + 4
+
+
 @pytest.mark.parametrize("trusted", [0, 1])
 def test_with_hardly_any_trusted_text_ties_are_all_kept(spark, trusted):
     docs = documents(spark, [(0, "a b"), (1, "A b"), (2, "a  b"), (3, "a B"), (4, None)])
