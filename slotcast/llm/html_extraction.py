@@ -2,7 +2,8 @@
 
 Articles have much text per tag and page furniture has little. Each line's ratio is smoothed with a Gaussian, and
 the smoothed values are clustered into a low and a high group. The element that holds most of the high group's
-text is the content region. It is taken whole, so that headings and one-word paragraphs are not lost.
+text is the content region, along with its neighbours that have such text of their own. They are taken whole, so that
+headings and one-word paragraphs are not lost.
 """
 
 from collections import defaultdict
@@ -28,6 +29,8 @@ _ARTICLE_DEPTH = 6
 _HEADLINE_GAP = 2
 # So many lines of nothing but links make a menu.
 _MENU_LINES = 3
+# Smoothing makes any label next to an article dense, so a neighbour needs about a sentence of dense text.
+_SENTENCE_CHARS = 60
 
 
 def with_main_text(pages: DataFrame, sigma: float = SIGMA) -> DataFrame:
@@ -109,12 +112,14 @@ def _content_regions(lines: list[Line], elements: list[Element], prose: np.ndarr
     if article := _article_around(best):
         regions = [article]
     else:
-        regions = [part for part in elements if part is best or _continues(part, best)]
+        neighbours = _dense_neighbours(lines, dense, best)
+        regions = [part for part in elements if part is best or part in neighbours or _continues(part, best)]
 
-    first, end = regions[0].first, regions[-1].end
+    first, end = regions[0].first, max(region.end for region in regions)
     above = [headline for headline in headlines if headline.first < end][-1:]
     regions += [headline for headline in above if np.count_nonzero(prose[headline.end : first]) <= _HEADLINE_GAP]
-    return regions + [heading for heading in headings if heading.box is best.box and first <= heading.first < end]
+    boxes = best.box, _with_wrappers(best).box
+    return regions + [heading for heading in headings if heading.box in boxes and first <= heading.first < end]
 
 
 def _densest_container(lines: list[Line], dense: np.ndarray, headline: Element | None) -> Element:
@@ -130,6 +135,22 @@ def _densest_container(lines: list[Line], dense: np.ndarray, headline: Element |
     return max(votes, key=votes.get)
 
 
+def _dense_neighbours(lines: list[Line], dense: np.ndarray, region: Element) -> set[Element]:
+    """The containers and loose paragraphs beside the region whose own text is dense, whatever their tag and class."""
+    parent, chars = _with_wrappers(region).box, defaultdict(int)
+    for number in np.flatnonzero(dense).tolist():
+        block = lines[number].block
+        chars[block if block.tag in CONTAINERS or block.box is parent else block.box] += dense[number]
+    return {part for part, own in chars.items() if own >= _SENTENCE_CHARS and _with_wrappers(part).box is parent}
+
+
+def _with_wrappers(element: Element) -> Element:
+    """The outermost container that holds no other lines than the element does, or else the element itself."""
+    while element.box and (element.box.first, element.box.end) == (element.first, element.end):
+        element = element.box
+    return element
+
+
 def _continues(part: Element, region: Element) -> bool:
     """Siblings of one class are parts of one text, and so are sections and wrappers of single paragraphs."""
     is_alike = (part.tag, part.name, part.box) == (region.tag, region.name, region.box)

@@ -58,6 +58,22 @@ def test_the_article_is_found_whole_and_alone(layout):
     assert main_text(LAYOUTS[layout]) == ARTICLE
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>{}</div><div>{}</div>",
+        '<div class="lead">{}</div><div class="body">{}</div>',
+        f'<section>{{}}</section><div class="ad"><p>{CHATTER}</p></div><div>{{}}</div>',
+        '<div class="lead">{}</div><div class="body"><div class="inner">{}</div></div>',
+    ],
+    ids=["no classes", "unlike classes", "unlike tags around an advert", "wrapped"],
+)
+def test_an_article_split_over_unlike_siblings_is_whole(layout):
+    parts = layout.format(f"<p>{ONE}</p><p>{TWO}</p>", f"<p>{THREE}</p><p>Yes.</p><p>{ONE}</p>")
+    page = f"<div>{LINKS}</div><h1>Title</h1>{parts}<div><p>All rights reserved</p></div>"
+    assert main_text(page) == "\n\n".join(["Title", ONE, TWO, THREE, "Yes.", ONE])
+
+
 def test_tag_ratios_alone_tell_prose_from_a_longer_listing():
     listing = "<div>" + "<p><b><i>Item</i></b> <span>for</span> <em>sale</em></p>" * 80 + "</div>"
     assert main_text(f"{listing}<div><p>{ONE}</p><p>{TWO}</p></div>") == f"{ONE}\n\n{TWO}"
