@@ -1,42 +1,40 @@
-"""Gradient-boosted trees for demand, fitted by MLlib and stopped early on held-out error.
+"""Gradient-boosted trees for demand, stopped early on held-out error.
 
-MLlib knows no patience and cannot resume a fit. So trees are fitted in stages, each on the residuals of those
-before. A stage has as many trees as patience is sure to ask for, so none is grown in vain.
+The rows are binned and folded once. For each level of a tree, Spark sums all their residuals by node, feature and
+bin, and every node takes the split that removes most squared error. Only the lighter child of a split is summed:
+the other has what is left of its parent's sums. Held-out rows are scored once per stage, which has as many trees
+as patience is sure to ask for, so none is grown in vain.
 
-MLlib also takes the first tree of a fit whole, whatever the rate. That tree is therefore spent on *primers*: one
-almost weightless row per level, with labels so large that each level splits off a primer and leaves the real rows
-together. It then adds only their mean, and every real tree is scaled by the rate. Fitting each tree by a call of
-its own gives the same model, but takes well over twice as long because MLlib prepares the rows for every call.
+These are the splits of MLlib's regression trees. Its booster is not used because it knows no patience, cannot
+resume a fit and takes the first tree whole, and because it goes through several objects per row in every pass.
 """
 
 from __future__ import annotations
 
 import logging
-import math
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
+from contextlib import ExitStack, closing
 from dataclasses import asdict, dataclass
-from functools import partial
+from itertools import pairwise
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from slotcast.functions.timeslots import is_train_day
+from slotcast.models.binning import BinEdges, bin_edges
+from slotcast.models.residuals import Residuals, Tree
 from slotcast.models.training_data import TrainingData
 from slotcast.models.tree_ensemble import LEAF, Node, TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS
-from slotcast.sources.small_tables import small_table
 from slotcast.sources.storage import working_tables
 
 log = logging.getLogger(__name__)
 
-_LONGEST_STAGE = 100
-
-_TEST_LINE = re.compile(r"If \(feature (?P<feature>\d+) <= (?P<threshold>\S+)\)")
-_PRIMER_LINE = re.compile(r"If \(feature \d+ in \{(?P<primers>\S+)\}\)")
-_LEAF_LINE = re.compile(r"Predict: (?P<value>\S+)")
+# Wider levels take several passes, which bounds the size of their sums.
+_NODES_PER_PASS = 256
+# Means that are this close, and gains that differ by this share, are equal but for rounding.
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -60,6 +58,8 @@ class BoostingSettings:
     def __post_init__(self) -> None:
         if not 1 <= self.depth <= 20 or min(self.max_rounds, self.patience) < 1:
             raise ValueError("depth must be from 1 to 20, and max_rounds and patience at least 1")
+        if not 0 < self.rate <= 2 or self.max_bins < 2:
+            raise ValueError("rate must be above 0 and at most 2, and max_bins at least 2")
 
 
 BOOSTING_DEFAULTS = {
@@ -93,33 +93,34 @@ def fit_boosted(
     settings, features = settings or BOOSTING_DEFAULTS[feature_set], FEATURE_SETS[feature_set]
     train = is_train_day() if train is None else train
     held_out = (~train if held_out is None else held_out) & F.lit(stop_early)
+    edges = bin_edges(data.rows(feature_set).where(train), features, settings.max_bins)
 
-    with working_tables(data.spark, "residuals", free_shuffles=False) as keep:
-        residuals = keep(data.weighted_examples(feature_set, train, held_out).withColumn("primer", F.lit(0)))
-        sums = [F.sum(term) for term in ("weight", "spread", F.col("weight") * F.col("label") ** 2)]
-        totals = {is_train: found for is_train, *found in residuals.groupBy("is_train").agg(*sums).collect()}
+    with working_tables(data.spark, "examples", free_shuffles=False) as keep, ExitStack() as in_use:
+        examples = keep(data.weighted_examples(feature_set, edges, train, held_out))
+        sums = "count(*) AS examples", "sum(weight) AS rows", "sum(spread) AS spread", "sum(weight * label) AS labels"
+        totals = {found.is_train: found for found in examples.groupBy("is_train").agg(*map(F.expr, sums)).collect()}
         if True not in totals:
             raise ValueError(f"there are no rows to train the {feature_set} model on")
-        (train_rows, _, squares), (checked_rows, spread, _) = totals[True], totals.get(False, (0, 0, 0))
-        primers = _primers(residuals.where("is_train"), train_rows, squares, settings.depth)
-
-        nodes, curve, grown, fitted = [], [], 0, None
-        with_vector = partial(_with_vector, features, settings.depth)
-        while grown < settings.max_rounds and (due := rounds_left(curve, settings.patience)):
-            if fitted:
-                predicted = fitted.transform(with_vector(residuals)).withColumn("label", F.expr("label - prediction"))
-                residuals = keep(predicted.select(*residuals.columns))
-            trees = min(due if checked_rows else _LONGEST_STAGE, settings.max_rounds - grown)
-            fitted = _boost(with_vector(residuals.where("is_train").union(primers)), settings, trees)
-            nodes += _nodes_of(fitted, features, grown)
-            grown += trees
-            if checked_rows:
-                errors = fitted.evaluateEachIteration(with_vector(residuals.where("NOT is_train")), "squared")
-                curve += [math.sqrt(error + spread / checked_rows) for error in errors[1:]]
-                log.info("%s model: held-out RMSE %.4f after %d trees", feature_set, curve[-1], grown)
-
-    best_round = curve.index(min(curve)) + 1 if curve else grown
-    kept = tuple(sorted(node for node in nodes if node.tree_no < best_round))
+        mean, checked, residuals = totals[True].labels / totals[True].rows, totals.get(False), {}
+        for is_train, total in totals.items():
+            own = examples.where(F.col("is_train") == is_train).withColumn("label", F.col("label") - mean)
+            residuals[is_train] = in_use.enter_context(closing(Residuals(own, features, total.examples)))
+
+        trees, curve, stage = [], [], []
+        while due := min(rounds_left(curve, settings.patience), settings.max_rounds - len(trees)):
+            if checked and stage:
+                residuals[False].subtract(*stage)
+            stage = []
+            for _ in range(due):
+                stage.append(_grow(residuals[True], edges, settings))
+                residuals[True].subtract(stage[-1])
+            trees += stage
+            if checked:
+                curve += np.sqrt((residuals[False].squared_errors(stage) + checked.spread) / checked.rows).tolist()
+                log.info("%s model: held-out RMSE %.4f after %d trees", feature_set, curve[-1], len(trees))
+
+    best_round = curve.index(min(curve)) + 1 if curve else len(trees)
+    kept = tuple(node for number in range(best_round) for node in _nodes_of(number, trees[number], edges, mean))
     details = {"settings": asdict(settings), "best_round": best_round}
     return BoostedFit(TreeEnsemble(feature_set, kept, features, data.rolling_window, details), best_round, curve)
 
@@ -130,62 +131,45 @@ def rounds_left(errors: Sequence[float], patience: int) -> int:
     return best_round + patience - len(errors)
 
 
-def _primers(examples: DataFrame, rows: float, squares: float, depth: int) -> DataFrame:
-    """Copies of a real row that differ in their ``primer`` number, so that nothing else can split them off.
-
-    Splitting off the smallest gains more than the real rows' whole sum of ``squares``, and each is four times the
-    one before, so they go one at a time. Their weight is a power of two that adding to the others does not lose.
-    """
-    weight = 2.0 ** (math.ceil(math.log2(rows)) - 46)
-    scale, real = math.sqrt((squares + 1) / weight), examples.first().asDict()
-    made = [real | {"primer": number, "label": scale * 4**number, "weight": weight} for number in range(1, depth + 1)]
-    return small_table(examples.sparkSession, [tuple(row.values()) for row in made], examples.schema).coalesce(1)
-
-
-def _with_vector(features: Sequence[str], depth: int, examples: DataFrame) -> DataFrame:
-    """The primer number is declared categorical, because MLlib finds the splits of other features in a sample."""
-    kinds = {
-        "numeric": [{"idx": place} for place in range(len(features))],
-        "nominal": [{"idx": len(features), "num_vals": depth + 1}],
-    }
-    vector = array_to_vector(F.array(*(F.col(name).cast("double") for name in (*features, "primer"))))
-    described = {"ml_attr": {"attrs": kinds, "num_attrs": len(features) + 1}}
-    return examples.select("*", vector.alias("features", metadata=described))
-
-
-def _boost(examples: DataFrame, settings: BoostingSettings, trees: int) -> GBTRegressionModel:
-    """MLlib fits each tree to twice the residual, the gradient of the squared error, so its step is half the rate."""
-    return GBTRegressor(
-        maxIter=1 + trees,
-        stepSize=settings.rate / 2,
-        maxDepth=settings.depth,
-        maxBins=max(settings.max_bins, settings.depth + 1),
-        seed=settings.seed,
-        weightCol="weight",
-    ).fit(examples)
-
-
-def _nodes_of(fitted: GBTRegressionModel, features: Sequence[str], first_tree: int) -> list[Node]:
-    """The real trees in MLlib's description of a model. The first takes on the mean that the primers' tree adds."""
-    lines = (line for line in map(str.strip, fitted.toDebugString.splitlines()) if line.startswith(("If", "Predict")))
-    ((_, _, mean),) = _subtree(lines, features, 1)
-    nodes = []
-    for tree_no, weight in enumerate(fitted.treeWeights[1:], first_tree):
-        for node_no, feature, value in _subtree(lines, features, 1):
-            leaf_value = weight * value + (mean if tree_no == first_tree else 0)
-            nodes.append(Node(tree_no, node_no, feature, leaf_value if feature == LEAF else value))
-    return nodes
-
-
-def _subtree(lines: Iterator[str], features: Sequence[str], node_no: int) -> list[tuple[int, str, float]]:
-    """The nodes that real rows can reach. MLlib goes left on ``<=``, which is ``<`` the next larger double."""
-    line = next(lines)
-    if leaf := _LEAF_LINE.fullmatch(line):
-        return [(node_no, LEAF, float(leaf["value"]))]
-    if split := _PRIMER_LINE.fullmatch(line):
-        left, right = _subtree(lines, features, node_no), _subtree(lines, features, node_no)
-        return left if "0.0" in split["primers"].split(",") else right
-    if test := _TEST_LINE.fullmatch(line):
-        own = node_no, features[int(test["feature"])], math.nextafter(float(test["threshold"]), math.inf)
-        return [own, *_subtree(lines, features, 2 * node_no), *_subtree(lines, features, 2 * node_no + 1)]
-    raise RuntimeError(f"MLlib describes a tree node in an unexpected form: {line}")
+def _grow(residuals: Residuals, edges: BinEdges, settings: BoostingSettings) -> Tree:
+    """The splits of one tree, and for each leaf the rate times its mean residual."""
+    bounds = np.cumsum([0, *(len(own) + 1 for own in edges.values())])
+    splits, leaves, pending = {}, {1: 0.0}, []
+    nodes, sums = [1], residuals.histograms({}, [1], bounds)
+    while True:
+        for node, own, best in zip(nodes, sums, _best_splits(sums, bounds)):
+            if best:
+                splits[node], weights, means = best
+                del leaves[node]
+                leaves[2 * node], leaves[2 * node + 1] = (settings.rate * means).tolist()
+                if node.bit_length() < settings.depth:
+                    pending.append((2 * node + int(weights.argmin()), own))
+        if not pending:
+            return splits, leaves
+        lighter, parents = zip(*pending[-_NODES_PER_PASS:])
+        del pending[-_NODES_PER_PASS:]
+        summed = residuals.histograms(splits, lighter, bounds)
+        nodes, sums = [*lighter, *(node ^ 1 for node in lighter)], np.concatenate([summed, np.array(parents) - summed])
+
+
+def _best_splits(sums: np.ndarray, bounds: np.ndarray) -> list[tuple[tuple[int, int], np.ndarray, np.ndarray] | None]:
+    """For each node that can gain, its split and both children's weights and means. Of equal splits the first wins."""
+    left = np.concatenate([sums[..., start:end].cumsum(axis=-1) for start, end in pairwise(bounds)], axis=-1)
+    weights, totals = np.stack([left, left[..., -1:] - left], axis=-1).swapaxes(0, 1)
+    means = totals / np.maximum(weights, 1)
+    gaps = np.abs(means[..., 0] - means[..., 1])
+    gains = weights[..., 0] * weights[..., 1] * gaps**2 * (gaps > _ROUNDING)
+    cells = (gains >= gains.max(axis=1, keepdims=True) * (1 - _ROUNDING)).argmax(axis=1)
+    features = np.searchsorted(bounds, cells, "right") - 1
+    splits = zip(features.tolist(), (cells - bounds[features]).tolist())
+    return [
+        (split, weights[node, cell], means[node, cell]) if gains[node, cell] > 0 else None
+        for node, (cell, split) in enumerate(zip(cells, splits))
+    ]
+
+
+def _nodes_of(tree_no: int, tree: Tree, edges: BinEdges, mean: float) -> list[Node]:
+    """A tree in terms of feature values instead of bins. The first takes on the mean from which boosting starts."""
+    (splits, leaves), names, base = tree, list(edges), 0 if tree_no else mean
+    tests = [Node(tree_no, node, names[place], edges[names[place]][last]) for node, (place, last) in splits.items()]
+    return sorted(tests + [Node(tree_no, node, LEAF, base + value) for node, value in leaves.items()])

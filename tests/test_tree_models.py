@@ -5,12 +5,15 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import functions as F
 
+from slotcast.functions.timeslots import is_train_day
+from slotcast.models.binning import bin_edges
 from slotcast.models.boosting import BoostingSettings, fit_boosted, rounds_left
 from slotcast.models.forest import Forest, ForestSettings
 from slotcast.models.registry import ModelRegistry, model_in_service
-from slotcast.models.training_data import TrainingData, score
+from slotcast.models.training_data import TrainingData, feature_vector, score
 from slotcast.models.tree_ensemble import Node, TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS, LAGS
 from slotcast.plans import experiments, training
@@ -78,6 +81,39 @@ def test_boosting_stops_early_and_keeps_the_model_of_its_best_error(spark, mediu
     assert score(data.rows("full"), fit.model.prediction()).test_rmse == pytest.approx(min(fit.curve))
 
 
+def noisy_data(spark):
+    counts = np.random.default_rng(0).integers(0, 40, (3, 400)).tolist()
+    rows = [row for zone, own in enumerate(counts) for row in series(zone, "2021-03-17", own)]
+    return TrainingData(small_table(spark, rows, DEMAND))
+
+
+@pytest.mark.parametrize("max_bins", [8, 128])
+def test_a_boosted_tree_fits_the_train_rows_as_mllibs_tree_does(spark, max_bins):
+    data = noisy_data(spark)
+    with patch("slotcast.models.boosting._NODES_PER_PASS", 3):
+        model = fit_boosted(data, "full", BoostingSettings(rate=1, depth=5, max_rounds=1, max_bins=max_bins)).model
+    tree = DecisionTreeRegressor(maxDepth=5, maxBins=max_bins).fit(data.examples("full", is_train_day()))
+    rows = data.rows("full").where(is_train_day()).select(feature_vector("full"), model.prediction().alias("own"))
+    own, expected = zip(*tree.transform(rows).select("own", "prediction").collect())
+    assert own == pytest.approx(expected)
+
+
+def test_rows_in_the_same_bins_are_one_example_however_many_zones_there_are(spark):
+    data = TrainingData(small_table(spark, [series(zone, "2021-03-01", [zone])[0] for zone in range(100)], DEMAND))
+    edges = bin_edges(data.table, FEATURE_SETS["calendar"], max_bins=4)
+    examples = data.weighted_examples("calendar", edges, is_train_day(), ~is_train_day())
+    assert values(examples, "label", "weight") == [(12, 25), (37, 25), (62, 25), (87, 25)]
+
+
+def test_a_fit_stays_right_when_its_residuals_are_stored_and_leaves_none_cached(spark):
+    data, cached = noisy_data(spark), spark.sparkContext._jsc.getPersistentRDDs
+    before = set(cached())
+    with patch("slotcast.models.residuals._TREES_PER_STORE", 2):
+        fit = fit_boosted(data, "full", BoostingSettings(0.5, 2, 6, patience=1), held_out=F.lit(False))
+    assert fit.model == fit_boosted(data, "full", BoostingSettings(0.5, 2, 6), stop_early=False).model
+    assert fit.best_round == 6 and set(cached()) <= before
+
+
 def test_a_stopped_save_leaves_the_earlier_model_whole(spark, tmp_path):
     old, new = constant_model(1.0).save(spark, str(tmp_path)), replace(constant_model(2.0), rolling_window=6)
     with patch.object(Folder, "publish_json", side_effect=InterruptedError), pytest.raises(InterruptedError):
