@@ -7,7 +7,8 @@ between expected and target token totals, projecting onto ``0 <= rate <= max_rat
 The gap is weighted by the inverse Gram matrix of the memberships, so a step of length one always gains. Sources do
 not overlap, so their block of that matrix is diagonal, and only the covariance of the posteriors within sources
 has to be inverted. A step is then a small vector for the domains and one *shift* for each source. The shifts stay
-in a table that is joined to the rows, so there may be any number of sources, and a large one is no hot key.
+in a table, so there may be any number of sources. It is joined to *bundles*, which each hold a bounded number of
+one source's documents. So a step does not copy the shifts to every document, and a large source is no hot key.
 
 Each step is one pass over all documents that sums the totals for several lengths, of which the best is taken. No
 rate is stored between steps: a task replays the steps so far for its own rows, so a lost task is simply run again.
@@ -19,6 +20,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +28,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import list_array
+from slotcast.llm.arrays import bounds_of, flat_lists, list_array, row_numbers
 from slotcast.llm.domain_classifier import DomainClassifier
 from slotcast.llm.frames import (
+    blocks,
     map_texts,
     store,
     struct_array,
@@ -50,6 +53,8 @@ _MISSES = [f"miss_{number}" for number in range(len(_STEP_LENGTHS))]
 _LEAST_VARIANCE = 1e-9
 # Without their texts rows are tiny, so a step needs far fewer tasks than the corpus has partitions.
 _ROWS_PER_TASK = 50_000
+_DOCUMENTS_PER_BATCH = 10_000
+_BUNDLE = "source string, n_tokens array<long>, posteriors array<array<double>>"
 
 
 @dataclass(frozen=True)
@@ -118,10 +123,12 @@ def fit_mix(
     classified = map_texts(partial(_classify, classifier), "n_tokens long, posteriors array<double>", text_of())
     with working_tables(spark, "memberships") as keep, ExitStack() as last_step:
         rows = docs.select(_source(), classified.alias("found")).select("source", "found.*").where("n_tokens > 0")
-        rows = keep(rows.withColumn("row", F.monotonically_increasing_id()))
+        rows = keep(rows)
         sources = keep(_weighted_sources(rows, means, targets))
         tasks = 1 + rows.count() // _ROWS_PER_TASK
-        rows, sources = rows.coalesce(tasks), sources.coalesce(tasks)
+        bundles = rows.coalesce(tasks).mapInArrow(_bundle, _BUNDLE)
+        bundles = keep(bundles.withColumn("bundle", F.monotonically_increasing_id()))
+        bundles, sources = bundles.coalesce(tasks), sources.coalesce(tasks)
         total, weight = (value or 0 for value in sources.agg(F.sum("tokens"), F.sum("weight")).first())
         total = max(total, 1)
         share = F.col("tokens") / total
@@ -134,7 +141,7 @@ def fit_mix(
         source_miss, *sums = (value or 0.0 for value in sources.agg(F.sum(F.abs("miss")), *sums).first())
         present, implied = np.reshape(sums, (2, domains))
         wanted = _domain_targets(classifier, targets, present)
-        scatter = summed_vector(_joined(rows, sources, means, descent), _scatter_of_batch, domains**2)
+        scatter = summed_vector(_joined(bundles, sources, means, descent), _scatter_of_batch, domains**2)
         weighting = _inverse(scatter.reshape(domains, domains) / total)
 
         totals, unexplained, moved = descent.start_rate * present, implied - wanted, np.inf
@@ -146,7 +153,7 @@ def fit_mix(
             gap = weighting @ unexplained
             mean_gap = sum(F.col(mean) * value for mean, value in zip(means, gap.tolist()))
             sources = sources.withColumn("gap", F.col("miss") / F.col("share") - mean_gap).drop("miss")
-            tried = _tried_steps(_joined(rows, sources, means, descent), sources, descent, gap, total)
+            tried = _tried_steps(_joined(bundles, sources, means, descent), sources, descent, gap, total)
             with last_step.pop_all():
                 tried = last_step.enter_context(working_tables(spark, "mix-step"))(tried.coalesce(tasks))
 
@@ -229,10 +236,10 @@ def _inverse(covariance: np.ndarray) -> np.ndarray:
     return axes[:, varies] / variances[varies] @ axes[:, varies].T
 
 
-def _joined(rows: DataFrame, sources: DataFrame, means: list[str], descent: Descent) -> DataFrame:
+def _joined(bundles: DataFrame, sources: DataFrame, means: list[str], descent: Descent) -> DataFrame:
     shifts = _numbered("shift", len(descent.steps))
-    joined = Lookup(sources, ["source"]).join(rows, ["row"])
-    return joined.withColumns({"means": _array(means), "shifts": _array(shifts)}).drop("row", *means, *shifts)
+    joined = Lookup(sources, ["source"]).join(bundles, ["bundle"])
+    return joined.withColumns({"means": _array(means), "shifts": _array(shifts)}).drop("bundle", *means, *shifts)
 
 
 def _tried_steps(joined: DataFrame, sources: DataFrame, descent: Descent, gap: np.ndarray, total: int) -> DataFrame:
@@ -282,16 +289,37 @@ def _rate(classifier: DomainClassifier, descent: Descent, texts: pa.Array, shift
     return struct_array(n_tokens=tokens, posteriors=_as_lists(posteriors), rate=rates)
 
 
-def _scatter_of_batch(batch: pa.RecordBatch) -> np.ndarray:
-    centred = _as_matrix(batch["posteriors"]) - _as_matrix(batch["means"])
-    return (batch["n_tokens"].to_numpy() * centred.T @ centred).ravel()
+def _bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each source in a batch, with the lists of its documents' tokens and posteriors."""
+    for batch in batches:
+        encoded = pc.dictionary_encode(batch["source"], null_encoding="encode")
+        numbers = encoded.indices.to_numpy()
+        ordered, bounds = batch.take(np.argsort(numbers, kind="stable")), bounds_of(np.bincount(numbers))
+        lists = {name: list_array(ordered[name], bounds) for name in ("n_tokens", "posteriors")}
+        yield pa.record_batch({"source": encoded.dictionary, **lists})
+
+
+def _unbundle(bundles: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Batches of a bounded number of documents, each with the columns of its source."""
+    for block in (bundles[rows] for rows in blocks(bundles["n_tokens"], 4 * _DOCUMENTS_PER_BATCH)):
+        own = {name: block[name].flatten() for name in ("n_tokens", "posteriors")}
+        shared = block.drop_columns(list(own)).take(row_numbers(flat_lists(block["n_tokens"])[1]))
+        yield pa.record_batch(dict(zip(shared.column_names, shared.columns)) | own)
+
+
+def _scatter_of_batch(bundles: pa.RecordBatch) -> np.ndarray:
+    scatter = 0
+    for batch in _unbundle(bundles):
+        centred = _as_matrix(batch["posteriors"]) - _as_matrix(batch["means"])
+        scatter += (batch["n_tokens"].to_numpy() * centred.T @ centred).ravel()
+    return scatter
 
 
 def _try_step(
     descent: Descent, gap: np.ndarray, total: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Each batch's excess over the source targets after one more step of each length, by source and by cell."""
-    for batch in batches:
+    for batch in chain.from_iterable(map(_unbundle, batches)):
         posteriors = _as_matrix(batch["posteriors"])
         moves = np.outer(_STEP_LENGTHS, posteriors @ gap + batch["gap"].to_numpy())
         rates = np.clip(descent.rates(posteriors, _as_matrix(batch["shifts"])) - moves, 0, descent.max_rate)

@@ -1,5 +1,7 @@
 """The domain classifier, and mixing to target shares."""
 
+from unittest.mock import patch
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -8,7 +10,7 @@ from slotcast.llm import queries
 from slotcast.llm.domain_classifier import train_domain_classifier
 from slotcast.llm.frames import labelled_sample
 from slotcast.llm.mixing import MixTargets, draw_mix, fit_mix, with_mix_rates
-from slotcast.operators.lookup import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES
+from slotcast.operators.lookup import BROADCAST_SETTING, DEFAULT_BROADCAST_BYTES, Lookup
 from slotcast.session import session_setting
 from tests.llm.corpus import ODD_DOCUMENTS, documents, in_order, prose
 from tests.rows import values
@@ -96,6 +98,18 @@ def test_each_of_many_sources_meets_its_own_target(spark, classifier, broadcast_
     assert sum(abs(shares[host] - weight / sum(weights.values())) for host, weight in weights.items()) < 1e-4
 
 
+def test_a_step_joins_the_sources_to_a_few_bundles_and_not_to_every_document(spark, classifier):
+    joined, join = [], Lookup.join
+
+    def counted_join(lookup, facts, *arguments):
+        joined.append(facts.count())
+        return join(lookup, facts, *arguments)
+
+    with patch.object(Lookup, "join", counted_join):
+        fit_mix(documents(spark, ROWS), classifier, MixTargets({"fi": 1}, max_rate=2), max_steps=2)
+    assert joined == [2, 2, 2]
+
+
 @pytest.mark.parametrize(("sources", "size"), [(None, 1), ({"web": 1, "books": 1}, 0)], ids=["evened", "named"])
 def test_a_source_that_the_fit_did_not_see_is_mixed_unless_sources_are_named(spark, classifier, sources, size):
     mix = fit_mix(documents(spark, ROWS), classifier, MixTargets({"en": 1, "fi": 1}, sources))
