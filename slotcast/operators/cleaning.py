@@ -56,10 +56,11 @@ def parse_log(raw: DataFrame) -> DataFrame:
     )
 
 
-def last_copies(parsed: DataFrame) -> DataFrame:
+def last_copies(parsed: DataFrame, within: Iterable[str] = ()) -> DataFrame:
     """The last copy of each parsed booking, with the number of ``copies`` and the ``reason`` if it is defective.
 
-    Defects are judged after the choice: if the last copy is damaged, no copy survives.
+    Defects are judged after the choice: if the last copy is damaged, no copy survives. ``within`` names further
+    columns in which all copies agree, so that rows already partitioned by them are not shuffled again.
     """
     defect = first_reason(
         {
@@ -68,7 +69,7 @@ def last_copies(parsed: DataFrame) -> DataFrame:
             "bad_point": ~has_possible_ends(),
         }
     )
-    latest = keep_last(parsed, COPY_KEY, copies=F.count("*"))
+    latest = keep_last(parsed, [*COPY_KEY, *within], copies=F.count("*"))
     return fence(latest.select(*TYPED_BOOKINGS.names, "copies", defect.alias("reason")))
 
 

@@ -6,6 +6,7 @@ was stopped half way is simply applied again.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -33,7 +34,8 @@ from slotcast.schemas import (
     ZONE_SLOT,
     schema_of,
 )
-from slotcast.settings import DEFAULT_RULES, CleaningRules
+from slotcast.session import session_setting
+from slotcast.settings import DAY_SECONDS, DEFAULT_RULES, CleaningRules
 from slotcast.sources.batch_tables import AppendTable, KeyedTable
 from slotcast.sources.storage import Keep, working_tables
 from slotcast.sources.tables import conform
@@ -41,6 +43,7 @@ from slotcast.sources.tables import conform
 _READABLE_COPIES = schema_of(row_seq=LONG, ts=TIME, number=LONG, ts_spelling=TEXT, number_spelling=TEXT, **RIDE_ENDS)
 # While a pickup has a single use, the sum of its days is the day of that use.
 _PICKUP_USES = schema_of(number=LONG, pick_lat=DOUBLE, pick_lng=DOUBLE, uses=LONG, day_sum=LONG)
+_RIDER_DAY = ["number", "day"]
 
 
 def split_into_loads(rows: DataFrame, order: Column | str, count: int) -> list[DataFrame]:
@@ -75,8 +78,16 @@ class CleanTable:
         """Merge a load of raw bookings into the table."""
         if self.table.has_batch(load_no):
             return
+        with session_setting(load.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
+            self._merge(load, load_no)
+
+    def read(self) -> DataFrame:
+        """The clean table of all finished loads."""
+        return self.table.read()
+
+    def _merge(self, load: DataFrame, load_no: int) -> None:
         readable = fence(cleaning.parse_log(conform(load, RAW_BOOKINGS))).dropna(subset=["ts", "number"])
-        self.history.append(keep_last(readable, cleaning.COPY_KEY), load_no)
+        self.history.append(_without_floods(readable), load_no)
         arrived = self.history.read_batch(load_no)
 
         with working_tables(load.sparkSession, "load", free_shuffles=False) as keep:
@@ -86,34 +97,46 @@ class CleanTable:
             self.calendar.update(touched, _days_of(current, "number"), load_no)
             flipped = self._recount_pickups(_sound(known), current, load_no, keep)
 
-            stale = keep(self.calendar.widen(touched, load_no, later=1).union(flipped).distinct())
-            context = keep(self.calendar.widen(stale, load_no, earlier=1))
-            bookings = keep(with_gaps(_sound(self.history.read_days(context))))
-            self.table.replace(self.table.read_days(stale), self._accepted(bookings, stale, keep), load_no)
-
-    def read(self) -> DataFrame:
-        """The clean table of all finished loads."""
-        return self.table.read()
+            nearby = keep(self.calendar.beside(touched, flipped, load_no))
+            others = keep(_sound(self.history.read_days(nearby.drop("is_stale"), before=load_no)))
+            also_stale = nearby.where("is_stale").drop("is_stale")
+            lone = self._lone_pickups(others, also_stale, load_no, keep)
+            stale = touched.union(also_stale).join(lone, _RIDER_DAY, "left")
+            # Read apart, because the first days are many but close together, and the second few but scattered.
+            outdated = self.table.read_days(touched).union(self.table.read_days(also_stale))
+            self.table.replace(outdated, self._accepted(with_gaps(current.union(others)), stale), load_no)
 
     def _recount_pickups(self, old: DataFrame, new: DataFrame, load_no: int, keep: Keep) -> DataFrame:
-        """Count ``new`` bookings in place of ``old`` ones, and give the days whose pickup was or now is lone."""
+        """Count ``new`` bookings in place of ``old`` ones, and give the days whose known pickup was or now is lone."""
         key = self.pickups.key
         signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
         sums = F.sum("sign").alias("more"), F.sum(F.col("sign") * day_number("ts")).alias("days")
         changes = keep(signed.groupBy(*key).agg(*sums))
-        stored = self.pickups.read(load_no, among=Lookup(changes.select(*key), key))
-        both = keep(changes.join(stored, key, "left").fillna(0, ["uses", "day_sum"]))
-        counted = both.selectExpr(*key, "uses + more AS uses", "day_sum + days AS day_sum")
-        self.pickups.upsert(counted, load_no)
-        return counted.union(both.select(*counted.columns)).where("uses = 1").selectExpr("number", "day_sum AS day")
-
-    def _accepted(self, bookings: DataFrame, days: DataFrame, keep: Keep) -> DataFrame:
-        """The real requests on these days among bookings that have their gaps."""
+        stored = keep(self.pickups.read(load_no, among=Lookup(changes.select(*key), key)))
+        both = Lookup(stored, key).join(changes, how="left").fillna(0, ["uses", "day_sum"])
+        self.pickups.upsert(both.selectExpr(*key, "uses + more AS uses", "day_sum + days AS day_sum"), load_no)
+        now_lone = changes.where("more < 0").join(stored, key).where("uses + more = 1")
+        was_lone = stored.where("uses = 1").selectExpr("number", "day_sum AS day")
+        return was_lone.union(now_lone.selectExpr("number", "day_sum + days"))
+
+    def _lone_pickups(self, others: DataFrame, other_days: DataFrame, load_no: int, keep: Keep) -> DataFrame:
+        """The ``lone`` pickups of each rider's day: those just recounted, and those of ``others`` on ``other_days``."""
         key = self.pickups.key
-        counted = self.pickups.read(among=Lookup.of_keys(bookings, key))
-        uses = keep(counted.selectExpr(*key, "uses > 1 AS repeated_pickup"))
-        due = bookings.join(days.withColumnRenamed("day", "booking_day"), ["number", "booking_day"], "left_semi")
-        return cleaning.accepted(cleaning.apply_rules(Lookup(uses, key).join(due, spread_by=["row_seq"]), self.rules))
+        asked = others.withColumn("day", day_number("ts")).join(other_days, _RIDER_DAY, "left_semi")
+        earlier = self.pickups.read(among=Lookup(keep(asked.select(*key).distinct()), key))
+        lone = self.pickups.read_batch(load_no).union(earlier).where("uses = 1").withColumnRenamed("day_sum", "day")
+        return lone.groupBy(*_RIDER_DAY).agg(F.collect_list(F.struct(*PICKUP)).alias("lone"))
+
+    def _accepted(self, bookings: DataFrame, days: DataFrame) -> DataFrame:
+        """The real requests on these days among bookings that have their gaps.
+
+        The gaps left the bookings partitioned by rider and day, so this join does not move them. Retries go
+        whatever their pickup, which leaves few bookings a day to look up in its ``lone`` pickups.
+        """
+        spaced = bookings.where(~cleaning.rule_tests(self.rules)["retry"])
+        due = spaced.join(days.withColumnRenamed("day", "booking_day"), ["number", "booking_day"])
+        is_repeated = ~F.array_contains("lone", F.struct(*PICKUP)).eqNullSafe(True)
+        return cleaning.accepted(cleaning.apply_rules(due.withColumn("repeated_pickup", is_repeated), self.rules))
 
 
 class FeatureTable:
@@ -184,6 +207,19 @@ class _ActiveDays:
         by_day = marked.repartition(self.owner).groupBy(self.owner, "day")
         return by_day.agg(F.max(F.max("is_given")).over(nearby).alias("is_near")).where("is_near").drop("is_near")
 
+    def beside(self, touched: DataFrame, changed: DataFrame, load_no: int) -> DataFrame:
+        """The days other than the ``touched`` ones that are needed to judge owners in that load afresh.
+
+        A day ``is_stale`` if it is ``changed`` or follows a touched one. The rest come just before either kind.
+        """
+        kinds = self._unfolded(self.table.read_batch(load_no)), changed, touched
+        marked = reduce(DataFrame.union, (days.withColumn("kind", F.lit(kind)) for kind, days in enumerate(kinds)))
+        by_day = marked.repartition(self.owner).groupBy(self.owner, "day").agg(F.max("kind").alias("kind"))
+        in_order = Window.partitionBy(self.owner).orderBy("day")
+        judged = by_day.withColumn("is_stale", (F.col("kind") > 0) | (F.lag("kind", 1, 0).over(in_order) == 2))
+        judged = judged.withColumn("precedes", F.lead("is_stale").over(in_order))
+        return judged.where("kind < 2 AND (is_stale OR precedes)").select(self.owner, "day", "is_stale")
+
     def _unfolded(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.owner, F.explode("days").alias("day"))
 
@@ -192,5 +228,17 @@ def _days_of(rows: DataFrame, owner: str) -> DataFrame:
     return rows.select(owner, day_number("ts").alias("day")).distinct()
 
 
+def _on_days(bookings: DataFrame, days: DataFrame) -> DataFrame:
+    return bookings.join(days.withColumnRenamed("day", "booking_day"), ["number", "booking_day"], "left_semi")
+
+
+def _without_floods(copies: DataFrame) -> DataFrame:
+    """Copies get a shuffle of their own, before which they collapse, only if they would overload a rider's day."""
+    flooded = copies.groupBy("number", day_number("ts")).count().where(F.col("count") > DAY_SECONDS)
+    return copies if flooded.isEmpty() else keep_last(copies, cleaning.COPY_KEY)
+
+
 def _sound(copies: DataFrame) -> DataFrame:
-    return cleaning.without_defects(cleaning.last_copies(copies))
+    """A rider's day stays together, so its attempts at one ride compress well and combine before later shuffles."""
+    by_day = copies.withColumn("day", day_number("ts")).repartition(*_RIDER_DAY)
+    return cleaning.without_defects(cleaning.last_copies(by_day, within=["day"])).sortWithinPartitions("number", "ts")

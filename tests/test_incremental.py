@@ -56,6 +56,23 @@ def test_late_bookings_add_change_and_remove_clean_rows(spark, tmp_path):
     assert table.table.read_batch(2).isEmpty()
 
 
+def test_loads_too_large_to_broadcast_are_merged_without_salted_copies(spark, tmp_path, no_broadcasts):
+    first = [booking(1, "2021-02-01 08:00:00", "1"), booking(2, "2021-02-01 08:30:00", "1", OFFICE)]
+    late = [booking(3, "2021-02-03 08:00:00", "1", OFFICE), booking(4, "2021-02-03 08:00:00", "1", OFFICE)]
+    table = CleanTable(spark, str(tmp_path))
+    with patch("slotcast.operators.lookup.salted_join", side_effect=AssertionError("salting triples the shuffles")):
+        table.apply(small_table(spark, first, RAW_BOOKINGS), 0)
+        table.apply(small_table(spark, late, RAW_BOOKINGS), 1)
+    assert values(table.read(), "ts") == [(at("2021-02-01 08:00"),), (at("2021-02-03 08:00"),)]
+
+
+def test_a_flood_of_copies_collapses_before_it_is_stored(spark, tmp_path):
+    copies = small_table(spark, [booking(0, "08:00:00", "1")], RAW_BOOKINGS).drop("row_seq")
+    table = CleanTable(spark, str(tmp_path))
+    table.apply(spark.range(100_000).toDF("row_seq").crossJoin(copies), 0)
+    assert values(table.history.read(), "row_seq") == [(99_999,)]
+
+
 def test_a_late_count_rewrites_only_its_own_row_and_the_three_after_it(spark, tmp_path):
     first = numbered(series(1, "2021-03-01", [1, 2, 3, 4, None, 6, 7, 8, 9]) + series(2, "2021-03-01", range(5)), 10)
     late = numbered(series(1, "2021-03-01", [99, None, None, None, 5]), 100)
