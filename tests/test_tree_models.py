@@ -138,6 +138,14 @@ def test_forest_importance_is_the_share_of_the_error_removed_in_all_nodes(spark)
     assert list(forest.importances(spark).values()) == pytest.approx(removed / removed.sum(), abs=1e-9)
 
 
+@pytest.mark.parametrize("row_count", [20_000_000, 120_000_000])
+def test_a_longer_history_gives_a_forest_more_tasks_and_not_larger_ones(spark, row_count):
+    demand = small_table(spark, TWO_ZONES, DEMAND)
+    with patch.object(type(demand), "count", return_value=row_count):
+        data = TrainingData(demand)
+    assert row_count / data.examples("lags", is_train_day()).rdd.getNumPartitions() <= 600_000
+
+
 def test_trained_models_beat_the_mean_on_the_test_days(spark, medium_dir, held_out):
     predicted = models.train_models(spark, medium_dir).toPandas()
     assert len(predicted) == held_out.test_rows
