@@ -27,6 +27,7 @@ from slotcast.models.residuals import Residuals, Tree
 from slotcast.models.training_data import TrainingData
 from slotcast.models.tree_ensemble import LEAF, Node, TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS
+from slotcast.session import concurrently
 from slotcast.sources.storage import working_tables
 
 log = logging.getLogger(__name__)
@@ -90,13 +91,34 @@ def fit_boosted(
 
     Without ``stop_early`` or without held-out rows, all ``max_rounds`` trees are kept.
     """
-    settings, features = settings or BOOSTING_DEFAULTS[feature_set], FEATURE_SETS[feature_set]
+    candidates = [settings or BOOSTING_DEFAULTS[feature_set]]
+    return fit_candidates(data, feature_set, candidates, train, held_out, stop_early)[0]
+
+
+def fit_candidates(
+    data: TrainingData,
+    feature_set: str,
+    candidates: Sequence[BoostingSettings],
+    train: Column | None = None,
+    held_out: Column | None = None,
+    stop_early: bool = True,
+) -> list[BoostedFit]:
+    """``fit_boosted`` with each of the settings, side by side. Fits with equally many bins share their examples."""
     train = is_train_day() if train is None else train
     held_out = (~train if held_out is None else held_out) & F.lit(stop_early)
-    edges = bin_edges(data.rows(feature_set).where(train), features, settings.max_bins)
+    with working_tables(data.spark, "examples", free_shuffles=False) as keep:
+        binned = {}
+        for max_bins in {settings.max_bins for settings in candidates}:
+            edges = bin_edges(data.rows(feature_set).where(train), FEATURE_SETS[feature_set], max_bins)
+            binned[max_bins] = edges, keep(data.weighted_examples(feature_set, edges, train, held_out))
+        return concurrently(data.spark, lambda own: _boost(data, feature_set, own, *binned[own.max_bins]), candidates)
 
-    with working_tables(data.spark, "examples", free_shuffles=False) as keep, ExitStack() as in_use:
-        examples = keep(data.weighted_examples(feature_set, edges, train, held_out))
+
+def _boost(
+    data: TrainingData, feature_set: str, settings: BoostingSettings, edges: BinEdges, examples: DataFrame
+) -> BoostedFit:
+    features = FEATURE_SETS[feature_set]
+    with ExitStack() as in_use:
         sums = "count(*) AS examples", "sum(weight) AS rows", "sum(spread) AS spread", "sum(weight * label) AS labels"
         totals = {found.is_train: found for found in examples.groupBy("is_train").agg(*map(F.expr, sums)).collect()}
         if True not in totals:

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import BooleanType
 
 from slotcast.functions.timeslots import is_train_day, split_name
-from slotcast.models.boosting import BOOSTING_DEFAULTS, BoostingSettings, fit_boosted
+from slotcast.models.boosting import BOOSTING_DEFAULTS, BoostingSettings, fit_boosted, fit_candidates
 from slotcast.models.registry import ModelRegistry
 from slotcast.models.training_data import TrainingData, score
 from slotcast.models.tree_ensemble import TreeEnsemble
@@ -104,7 +104,7 @@ def tune_lag_model(
     if data.rows("full").where(validation_days).isEmpty():
         raise ValueError(f"the history has no train days after day {last_tuning_day} to validate on")
 
-    fits = concurrently(spark, lambda trial: fit_boosted(data, "full", trial, tuning_days, validation_days), candidates)
+    fits = fit_candidates(data, "full", candidates, tuning_days, validation_days)
     best = min(range(len(fits)), key=lambda place: min(fits[place].curve))
     chosen = replace(candidates[best], max_rounds=fits[best].best_round)
     refit = fit_boosted(data, "full", chosen, stop_early=False)
