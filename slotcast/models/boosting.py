@@ -1,9 +1,9 @@
 """Gradient-boosted trees for demand, stopped early on held-out error.
 
 The rows are binned and folded once. For each level of a tree, Spark sums all their residuals by node, feature and
-bin, and every node takes the split that removes most squared error. Only the lighter child of a split is summed:
-the other has what is left of its parent's sums. Held-out rows are scored once per stage, which has as many trees
-as patience is sure to ask for, so none is grown in vain.
+bin, and every node takes the split that removes most squared error. Held-out rows are scored once per stage,
+which has as many trees as patience is sure to ask for, so none is grown in vain. The same sums give the model's
+errors on both kinds of row, so it need not be applied to them again.
 
 These are the splits of MLlib's regression trees. Its booster is not used because it knows no patience, cannot
 resume a fit and takes the first tree whole, and because it goes through several objects per row in every pass.
@@ -12,20 +12,22 @@ resume a fit and takes the first tree whole, and because it goes through several
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from contextlib import ExitStack, closing
 from dataclasses import asdict, dataclass
-from itertools import pairwise
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.timeslots import is_train_day
-from slotcast.models.binning import BinEdges, bin_edges
-from slotcast.models.residuals import Residuals, Tree
-from slotcast.models.training_data import TrainingData
-from slotcast.models.tree_ensemble import LEAF, Node, TreeEnsemble
+from slotcast.models.binning import BinEdges, bin_bounds, bin_edges, nodes_of, without_bin_keys
+from slotcast.models.growing import boosted_tree
+from slotcast.models.residuals import Residuals
+from slotcast.models.training_data import Scores, TrainingData
+from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.operators.features import FEATURE_SETS
 from slotcast.session import concurrently
 from slotcast.sources.storage import working_tables
@@ -34,8 +36,7 @@ log = logging.getLogger(__name__)
 
 # Wider levels take several passes, which bounds the size of their sums.
 _NODES_PER_PASS = 256
-# Means that are this close, and gains that differ by this share, are equal but for rounding.
-_ROUNDING = 1e-9
+_NO_TREE = {}, {1: 0.0}
 
 
 @dataclass(frozen=True)
@@ -72,11 +73,15 @@ BOOSTING_DEFAULTS = {
 
 @dataclass(frozen=True)
 class BoostedFit:
-    """The ``model`` as of its ``best_round``, and the ``curve`` of held-out RMSE after each tree until the stop."""
+    """The ``model`` as of its ``best_round``, and the ``curve`` of held-out RMSE after each tree until the stop.
+
+    ``scores`` are the model's errors, with the held-out rows as test rows.
+    """
 
     model: TreeEnsemble
     best_round: int
     curve: list[float]
+    scores: Scores
 
 
 def fit_boosted(
@@ -110,7 +115,8 @@ def fit_candidates(
         binned = {}
         for max_bins in {settings.max_bins for settings in candidates}:
             edges = bin_edges(data.rows(feature_set).where(train), FEATURE_SETS[feature_set], max_bins)
-            binned[max_bins] = edges, keep(data.weighted_examples(feature_set, edges, train, held_out))
+            examples = keep(data.weighted_examples(feature_set, edges, train, held_out))
+            binned[max_bins] = edges, without_bin_keys(examples, edges)
         return concurrently(data.spark, lambda own: _boost(data, feature_set, own, *binned[own.max_bins]), candidates)
 
 
@@ -127,71 +133,37 @@ def _boost(
         for is_train, total in totals.items():
             own = examples.where(F.col("is_train") == is_train).withColumn("label", F.col("label") - mean)
             residuals[is_train] = in_use.enter_context(closing(Residuals(own, features, total.examples)))
+        of_mean = {kind: own.squared_errors([_NO_TREE])[0] + totals[kind].spread for kind, own in residuals.items()}
 
-        trees, curve, stage = [], [], []
+        grow = partial(boosted_tree, bin_bounds(edges), settings.depth, _NODES_PER_PASS, settings.rate)
+        trees, gains, curve, stage = [], [], [], []
         while due := min(rounds_left(curve, settings.patience), settings.max_rounds - len(trees)):
             if checked and stage:
                 residuals[False].subtract(*stage)
-            stage = []
-            for _ in range(due):
-                stage.append(_grow(residuals[True], edges, settings))
-                residuals[True].subtract(stage[-1])
+            stage, stage_gains = zip(*residuals[True].fit_trees(due, grow))
             trees += stage
+            gains += stage_gains
             if checked:
                 curve += np.sqrt((residuals[False].squared_errors(stage) + checked.spread) / checked.rows).tolist()
                 log.info("%s model: held-out RMSE %.4f after %d trees", feature_set, curve[-1], len(trees))
 
     best_round = curve.index(min(curve)) + 1 if curve else len(trees)
-    kept = tuple(node for number in range(best_round) for node in _nodes_of(number, trees[number], edges, mean))
+    kept = [node for place in range(best_round) for node in nodes_of(place, trees[place], edges, 0 if place else mean)]
     details = {"settings": asdict(settings), "best_round": best_round}
-    return BoostedFit(TreeEnsemble(feature_set, kept, features, data.rolling_window, details), best_round, curve)
+    model = TreeEnsemble(feature_set, tuple(kept), features, data.rolling_window, details)
+    train_error = max(of_mean[True] - math.fsum(gains[:best_round]), 0)
+    scores = Scores(
+        train_rows=int(totals[True].rows),
+        test_rows=int(checked.rows) if checked else 0,
+        baseline_rmse=math.sqrt(of_mean[False] / checked.rows) if checked else None,
+        train_rmse=math.sqrt(train_error / totals[True].rows),
+        test_rmse=min(curve, default=None),
+        train_r2=float(1 - train_error / of_mean[True]) if of_mean[True] else None,
+    )
+    return BoostedFit(model, best_round, curve, scores)
 
 
 def rounds_left(errors: Sequence[float], patience: int) -> int:
     """How many more trees must follow before the latest is ``patience`` trees after the earliest best one."""
     best_round = errors.index(min(errors)) + 1 if errors else 1
     return best_round + patience - len(errors)
-
-
-def _grow(residuals: Residuals, edges: BinEdges, settings: BoostingSettings) -> Tree:
-    """The splits of one tree, and for each leaf the rate times its mean residual."""
-    bounds = np.cumsum([0, *(len(own) + 1 for own in edges.values())])
-    splits, leaves, pending = {}, {1: 0.0}, []
-    nodes, sums = [1], residuals.histograms({}, [1], bounds)
-    while True:
-        for node, own, best in zip(nodes, sums, _best_splits(sums, bounds)):
-            if best:
-                splits[node], weights, means = best
-                del leaves[node]
-                leaves[2 * node], leaves[2 * node + 1] = (settings.rate * means).tolist()
-                if node.bit_length() < settings.depth:
-                    pending.append((2 * node + int(weights.argmin()), own))
-        if not pending:
-            return splits, leaves
-        lighter, parents = zip(*pending[-_NODES_PER_PASS:])
-        del pending[-_NODES_PER_PASS:]
-        summed = residuals.histograms(splits, lighter, bounds)
-        nodes, sums = [*lighter, *(node ^ 1 for node in lighter)], np.concatenate([summed, np.array(parents) - summed])
-
-
-def _best_splits(sums: np.ndarray, bounds: np.ndarray) -> list[tuple[tuple[int, int], np.ndarray, np.ndarray] | None]:
-    """For each node that can gain, its split and both children's weights and means. Of equal splits the first wins."""
-    left = np.concatenate([sums[..., start:end].cumsum(axis=-1) for start, end in pairwise(bounds)], axis=-1)
-    weights, totals = np.stack([left, left[..., -1:] - left], axis=-1).swapaxes(0, 1)
-    means = totals / np.maximum(weights, 1)
-    gaps = np.abs(means[..., 0] - means[..., 1])
-    gains = weights[..., 0] * weights[..., 1] * gaps**2 * (gaps > _ROUNDING)
-    cells = (gains >= gains.max(axis=1, keepdims=True) * (1 - _ROUNDING)).argmax(axis=1)
-    features = np.searchsorted(bounds, cells, "right") - 1
-    splits = zip(features.tolist(), (cells - bounds[features]).tolist())
-    return [
-        (split, weights[node, cell], means[node, cell]) if gains[node, cell] > 0 else None
-        for node, (cell, split) in enumerate(zip(cells, splits))
-    ]
-
-
-def _nodes_of(tree_no: int, tree: Tree, edges: BinEdges, mean: float) -> list[Node]:
-    """A tree in terms of feature values instead of bins. The first takes on the mean from which boosting starts."""
-    (splits, leaves), names, base = tree, list(edges), 0 if tree_no else mean
-    tests = [Node(tree_no, node, names[place], edges[names[place]][last]) for node, (place, last) in splits.items()]
-    return sorted(tests + [Node(tree_no, node, LEAF, base + value) for node, value in leaves.items()])

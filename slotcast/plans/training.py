@@ -66,7 +66,8 @@ def train_models(
     data = TrainingData(read_demand(spark, history_path), rolling_window)
 
     def train(name: str) -> TreeEnsemble:
-        return _with_scores(fit_boosted(data, name, settings[name]).model, data).save(spark, models_path)
+        fit = fit_boosted(data, name, settings[name])
+        return replace(fit.model, details=fit.model.details | asdict(fit.scores)).save(spark, models_path)
 
     models = concurrently(spark, train, SERVED_MODELS)
     predictions = with_predictions(data.table.where(~is_train_day()), models)
