@@ -1,11 +1,13 @@
 """Comparing the lag model under two rolling means."""
 
 from dataclasses import replace
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from slotcast.models.boosting import BoostingSettings
+from slotcast.models.tree_ensemble import TreeEnsemble
 from slotcast.plans.experiments import compare_rolling_windows
 from slotcast.queries import models
 from slotcast.schemas import DEMAND
@@ -30,6 +32,12 @@ def test_both_fits_use_the_rows_after_the_longer_warm_up(spark, tmp_path):
     assert [(fit["rolling_window"], fit["rate"]) for fit in result.report["fits"]] == [(3, 0.5), (6, 0.5)]
 
 
+def test_a_model_is_applied_again_only_to_a_mean_that_it_did_not_learn_from(spark, tmp_path):
+    with patch.object(TreeEnsemble, "prediction", autospec=True, side_effect=TreeEnsemble.prediction) as applied:
+        compared(spark, tmp_path, series(0, "2021-03-23", [slot * slot % 11 for slot in range(60)]))
+    assert [call.args[0].rolling_window for call in applied.call_args_list] == [6]
+
+
 def test_both_fits_beat_their_rolling_mean_and_only_the_longer_is_scored_on_another(spark, medium_dir):
     usual, long = models.rolling_window_comparison(spark, medium_dir, BRIEF).orderBy("rolling_window").collect()
     assert usual.test_rmse < usual.naive_rmse and long.test_rmse < long.naive_rmse
