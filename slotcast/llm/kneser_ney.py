@@ -1,4 +1,4 @@
-"""Training interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998) with joins and aggregates.
+"""Training interpolated modified Kneser-Ney n-gram models (Chen and Goodman, 1998) from sharded counts.
 
 With ``c`` the count of an n-gram, ``D(c)`` its discount and ``lower`` the model of the next lower order,
 
@@ -7,38 +7,69 @@ With ``c`` the count of an n-gram, ``D(c)`` its discount and ``lower`` the model
 Below the top order, an n-gram's count is the number of different words seen before it. The lowest order backs off
 to an even share of the vocabulary and one unknown word.
 
-For scoring, all this is folded into one *weight* per n-gram: the logarithm of its backoff as a context, plus that
-of the factor by which having seen it raises its last word's probability. The log-probability of a text is then
-the sum of the weights of all its n-grams, unseen ones weighing nothing, plus a constant for each word predicted.
+Only counts are stored. They give each n-gram three *weights*: its ``own`` discounted count and, as a context, the
+``share`` 1 / total and the ``backoff``. Scoring puts them together, so training needs no join between orders.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from slotcast.llm.arrays import GOLDEN, Words, window_hashes
-from slotcast.llm.frames import map_texts, store, text_of
-from slotcast.sources.storage import working_tables
+from slotcast.llm.ngram_counts import BEGIN, END, Grams, count_ngrams, entries_in, summed
+
+__all__ = [
+    "BEGIN",
+    "END",
+    "FALLBACK_DISCOUNTS",
+    "UNSEEN",
+    "NgramModels",
+    "estimate_discounts",
+    "train_ngram_models",
+    "weights_of",
+]
 
-# Texts are put in lower case, so no word equals these marks.
-BEGIN, END = "<S>", "</S>"
 # The discounts for counts of one, two and more where there is too little text to estimate them.
 FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
+# The weights of an n-gram that the model has not seen.
+UNSEEN = np.array([0, 0, 1], np.float32)
+
+_GREATEST_FREQUENCY = 10_000
 
 
 @dataclass(frozen=True)
 class NgramModels:
-    """Models trained side by side. ``weights`` (key, count, weight) stays on shared storage, whatever its size."""
+    """Models trained side by side.
+
+    Attributes:
+        pieces: the counts, in ``shards`` shards. They stay on shared storage, whatever their size.
+        discounts: by size and model, for counts of none, one, two and more.
+        word_shares: the share of the empty context, for each model that had any text.
+        word_constants: likewise, the log-probability of an unknown word in the empty context.
+        frequencies: how many n-grams have each count or, if that is greater, each total.
+    """
 
     order: int
-    weights: DataFrame
+    pieces: DataFrame
+    shards: int
+    discounts: np.ndarray
+    word_shares: dict[int, float]
     word_constants: dict[int, float]
+    frequencies: dict[int, int]
+
+    @property
+    def weights(self) -> DataFrame:
+        """One row for each n-gram: ``key, count, own, share, backoff``."""
+        discounts = self.discounts
+
+        def rows_of(pieces: pa.Table) -> pa.Table:
+            grams = keys, _, _, counts, *_ = summed(list(entries_in(pieces)))
+            columns = [keys.view(np.int64), counts, *weights_of(discounts, grams).T]
+            return pa.table(columns, ["key", "count", "own", "share", "backoff"])
+
+        schema = "key long, count long, own float, share float, backoff float"
+        return self.pieces.groupBy("shard").applyInArrow(rows_of, schema)
 
 
 def train_ngram_models(texts: DataFrame, order: int = 3) -> NgramModels:
@@ -48,26 +79,26 @@ def train_ngram_models(texts: DataFrame, order: int = 3) -> NgramModels:
     """
     if order < 2:
         raise ValueError("the order must be at least 2")
-    with working_tables(texts.sparkSession, "ngram-counts") as keep:
-        counts = {order: keep(_top_grams(texts, order).groupBy("model", "gram").count())}
-        for size in range(order - 1, 0, -1):
-            counts[size] = keep(counts[size + 1].groupBy("model", _last_words(size).alias("gram")).count())
-        tallies = _counts_of_counts(counts)
-        discounts = {size: [estimate_discounts(*own[:4]) for own in tallies[size]] for size in counts}
-        contexts = {size: keep(_contexts(counts[size], size, discounts[size])) for size in counts}
-        even_shares = [1 / (sum(own) + 1) for own in tallies[1]]
-        lower = contexts[1].select("model", F.lit("").alias("gram"), F.lit(even_shares)[F.col("model")].alias("p"))
-
-        weights = []
-        for size in range(1, order + 1):
-            lower = _interpolate(counts[size], contexts[size], lower, size, discounts[size])
-            if size < order:
-                lower = keep(_with_backoffs(lower, contexts[size + 1]))
-            weights.append(lower.select("model", "gram", "count", "weight"))
-        keys = map_texts(partial(_keys_of_grams, order), "long", F.col("gram"), F.col("model"))
-        table = reduce(DataFrame.union, weights).select(keys.alias("key"), "count", F.col("weight").cast("float"))
-        constants = {row.model: float(np.log(row.backoff * even_shares[row.model])) for row in contexts[1].collect()}
-        return NgramModels(order, store(table, "ngram-weights"), constants)
+    pieces, shards = count_ngrams(texts, order)
+    by_shard = pieces.groupBy("shard").applyInArrow(_tally_shard, "size long, model long, seen long, grams long")
+    found = by_shard.groupBy("size", "model", "seen").sum("grams").collect()
+
+    tallies = np.zeros((order + 1, max((row.model for row in found), default=0) + 1, 6), np.int64)
+    frequencies, discounts = {}, np.zeros((*tallies.shape[:2], 4))
+    for size, model, seen, grams in found:
+        if size:
+            tallies[size, model, seen] = grams
+        else:
+            frequencies[seen] = grams
+    for own in np.ndindex(tallies.shape[:2]):
+        discounts[own][1:] = estimate_discounts(*tallies[own][1:5].tolist())
+
+    shares, constants = {}, {}
+    for model, words in enumerate(tallies[1]):
+        if pairs := int(tallies[2, model, 1:].sum()):
+            freed = discounts[1, model, 1:] @ [words[1], words[2], words[3:].sum()]
+            shares[model], constants[model] = 1 / pairs, float(np.log(freed / pairs / (words[1:].sum() + 1)))
+    return NgramModels(order, pieces, shards, discounts, shares, constants, frequencies)
 
 
 def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> tuple[float, ...]:
@@ -79,79 +110,23 @@ def estimate_discounts(once: int, twice: int, thrice: int, four_times: int) -> t
     return discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS
 
 
-def framed(order: int, texts: pa.Array) -> pa.Array:
-    """Texts in lower case, with enough begin marks to give the first word a full context, and an end mark."""
-    return pc.binary_join_element_wise(*[BEGIN] * (order - 1), pc.utf8_lower(texts.cast(pa.string())), END, " ")
-
-
-def gram_keys(gram_hashes: np.ndarray, models: np.ndarray) -> np.ndarray:
-    """The 64-bit keys under which these models store the n-grams with these window hashes."""
-    return (gram_hashes + models.astype(np.uint64) * GOLDEN).view(np.int64)
-
-
-def _top_grams(texts: DataFrame, order: int) -> DataFrame:
-    marked = texts.select("model", map_texts(partial(framed, order), "string", text_of()).alias("text"))
-    words = marked.select("model", F.split("text", r"[\x20\x09-\x0D]+").alias("words")).where(F.size("words") > order)
-    predicted = F.size("words") - order + 1
-    shifted = [F.slice("words", start + 1, predicted).alias(f"word_{start}") for start in range(order)]
-    grams = words.select("model", F.inline(F.arrays_zip(*shifted)))
-    return grams.select("model", F.concat_ws(" ", *grams.columns[1:]).alias("gram"))
-
-
-def _last_words(size: int) -> Column:
-    return F.substring_index("gram", " ", -size)
-
-
-def _context(size: int) -> Column:
-    return F.substring_index("gram", " ", size - 1).alias("context")
-
-
-def _counts_of_counts(counts: dict[int, DataFrame]) -> list[list[list[int]]]:
-    """For each size and model, how many n-grams have a count of 1, 2, 3, 4, and 5 or more."""
-    capped = [rows.select(F.lit(size), "model", F.least("count", F.lit(5))) for size, rows in counts.items()]
-    key = "size", "model", "seen"
-    found = reduce(DataFrame.union, capped).toDF(*key).groupBy(*key).count().collect()
-    tallies = np.zeros((len(counts) + 1, max((row.model for row in found), default=0) + 1, 5), np.int64)
-    for size, model, seen, grams in found:
-        tallies[size, model, seen - 1] = grams
-    return tallies.tolist()
-
-
-def _discount_of(discounts: list[tuple[float, ...]]) -> Callable[[Column | int], Column]:
-    flat = F.lit([value for of_model in discounts for value in of_model])
-    return lambda count: flat[3 * F.col("model") + F.least(F.lit(count), F.lit(3)) - 1]
-
-
-def _contexts(counts: DataFrame, size: int, discounts: list[tuple[float, ...]]) -> DataFrame:
-    discount = _discount_of(discounts)
-    freed = sum(discount(seen) * F.count_if(F.least("count", F.lit(3)) == seen) for seen in (1, 2, 3))
-    total = F.sum("count")
-    return counts.groupBy("model", _context(size)).agg(total.alias("total"), (freed / total).alias("backoff"))
-
-
-def _interpolate(
-    counts: DataFrame, contexts: DataFrame, lower: DataFrame, size: int, discounts: list[tuple[float, ...]]
-) -> DataFrame:
-    """All three tables are stored, so Spark can split these joins at a word that has very many neighbours."""
-    grams = counts.select("*", _context(size), _last_words(size - 1).alias("suffix"))
-    suffixes = lower.select("model", F.col("gram").alias("suffix"), F.col("p").alias("lower_p"))
-    joined = grams.join(contexts, ["model", "context"]).join(suffixes, ["model", "suffix"])
-    own = (F.col("count") - _discount_of(discounts)(F.col("count"))) / F.col("total")
-    inherited = F.col("backoff") * F.col("lower_p")
-    probability, weight = own + inherited, F.log1p(own / inherited)
-    return joined.select("model", "gram", "count", probability.alias("p"), weight.alias("weight"))
-
-
-def _with_backoffs(grams: DataFrame, contexts: DataFrame) -> DataFrame:
-    """Begin marks are contexts but never predicted, and end marks the other way round."""
-    backoffs = contexts.withColumnRenamed("context", "gram")
-    return grams.join(backoffs, ["model", "gram"], "full").selectExpr(
-        "model", "gram", "nvl(count, total) AS count", "p", "nvl(weight, 0) + nvl(ln(backoff), 0) AS weight"
-    )
-
-
-def _keys_of_grams(order: int, grams: pa.Array, models: pa.Array) -> pa.Array:
-    words = Words(grams)
-    word_hashes = words.hashes()
-    by_size = [window_hashes(word_hashes, size)[words.bounds[:-1]] for size in range(1, order + 1)]
-    return pa.array(gram_keys(np.choose(words.counts - 1, by_size), models.to_numpy()))
+def weights_of(discounts: np.ndarray, grams: Grams) -> np.ndarray:
+    """A row of ``own``, ``share`` and ``backoff`` for each n-gram. The last two mean nothing after an end mark."""
+    _, sizes, models, counts, totals, once, *others = grams
+    is_continued_once = (totals == 0) & (sizes < len(discounts) - 1)
+    totals, followers = totals + is_continued_once, [once + is_continued_once, *others]
+    own = counts - discounts[sizes, models, np.minimum(counts, 3)]
+    longer = np.minimum(sizes + 1, len(discounts) - 1)
+    freed = sum(discounts[longer, models, seen] * number for seen, number in enumerate(followers, start=1))
+    share = (totals > 0) / np.maximum(totals, 1)
+    return np.stack([own, share, np.where(totals > 0, freed * share, 1)], axis=1, dtype=np.float32)
+
+
+def _tally_shard(pieces: pa.Table) -> pa.Table:
+    """For each size and model, how many n-grams have a count of 0 to 4, and 5 or more. Size 0 has the frequencies."""
+    _, sizes, models, counts, totals, *_ = summed(list(entries_in(pieces)))
+    shape = int(sizes.max(initial=0)) + 1, int(models.max(initial=0)) + 1, _GREATEST_FREQUENCY + 1
+    by_count = np.ravel_multi_index((sizes, models, np.minimum(counts, 5)), shape)
+    grams = np.bincount(np.concatenate([by_count, np.minimum(np.maximum(counts, totals), _GREATEST_FREQUENCY)]))
+    cells = np.flatnonzero(grams)
+    return pa.table([*np.unravel_index(cells, shape), grams[cells]], ["size", "model", "seen", "grams"])

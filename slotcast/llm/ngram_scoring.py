@@ -1,123 +1,185 @@
 """Scoring documents with n-gram models that are too large to broadcast, by a sharded join.
 
 Three things keep the join small. The most frequent n-grams, which would be its hot keys, are looked up in the
-task. A Bloom filter holds back most n-grams that the model has not seen, as they weigh nothing. The rest are sent
-once per block of documents. Both aids have a fixed largest size, and neither changes a result.
+task. A Bloom filter holds back most n-grams that the model has not seen, and with them all longer ones that
+contain them. The rest are sent once per block of documents. Both aids have a fixed largest size, and neither
+changes a result.
+
+The model is bucketed by shard and is not shuffled. A large corpus is scored in rounds, each of which takes a share
+of the documents and frees its shuffles.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping
 from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm import sharding
-from slotcast.llm.arrays import Words, factorize, places, row_numbers, window_hashes
-from slotcast.llm.frames import text_of
-from slotcast.llm.kneser_ney import NgramModels, framed, gram_keys
+from slotcast.llm.arrays import Words, bounds_of, factorize, first_appearances
+from slotcast.llm.frames import store, text_of
+from slotcast.llm.kneser_ney import UNSEEN, NgramModels, weights_of
+from slotcast.llm.ngram_counts import compress, entries_in, expand, framed, gram_keys, range_of, summed
 
 MAX_FREQUENT_GRAMS = 500_000
-MAX_FILTER_WORDS = 1 << 22
-GRAMS_PER_SHARD = 1_000_000
+MAX_FILTER_WORDS = 1 << 21
+TEXT_BYTES_PER_ROUND = 64 << 20
 
 _KEYS_PER_FILTER_WORD = 8
-# A key sets four bits in one 64-bit word of the filter. Its low bits choose the word, and these the bits.
-_FILTER_SHIFTS = (40, 46, 52, 58)
-
-
-@dataclass(frozen=True)
-class _Aids:
-    frequent_keys: pd.Index
-    frequent_weights: np.ndarray
-    filter_words: np.ndarray
-
-    def may_know(self, keys: np.ndarray) -> np.ndarray:
-        bits = reduce(np.bitwise_or, (1 << (keys >> shift & 63) for shift in _FILTER_SHIFTS))
-        return self.filter_words[keys & len(self.filter_words) - 1] & bits == bits
+# The three weights of an n-gram as one value.
+_ANSWER = np.dtype("V12")
+# Where the weights of each n-gram of a block come from. The frequent n-grams are numbered from the last on.
+_NOWHERE, _ASKED, _FREQUENT = range(3)
 
 
 def log_probabilities(rows: DataFrame, models: NgramModels, max_frequent: int = MAX_FREQUENT_GRAMS) -> DataFrame:
     """Replace ``text`` by ``n_words`` and the natural ``log_probability`` of those words and the end of the text.
 
     Each row is scored by the model that its column ``model`` names. Its other columns should be few and small.
+    The rows are read once for each round, and the result is stored.
     """
-    tallies = models.weights.groupBy(F.least("count", F.lit(10_000))).count().collect()
-    shards = max(sharding.shard_count(rows), sum(grams for _, grams in tallies) // GRAMS_PER_SHARD)
-    rows = rows.withColumn("text", text_of())
-    is_frequent = F.col("count") >= _least_frequent_count(tallies, max_frequent)
-    rare = models.weights.where(~is_frequent)
-    aids = _collect_aids(models.weights.where(is_frequent), rare, sum(grams for _, grams in tallies))
-
-    constants = np.zeros(max(models.word_constants, default=0) + 1)
-    constants[list(models.word_constants)] = list(models.word_constants.values())
-    questions = sharding.ask(rows, shards, partial(_ask_block, models.order, constants, aids))
-    table = rare.select(F.pmod("key", F.lit(shards)).alias("shard"), "key", "weight")
-    answers = sharding.answer_from(questions, table, np.dtype(np.int64), _look_up)
+    rounds = sharding.round_count(sharding.text_bytes(rows), TEXT_BYTES_PER_ROUND)
+    own_turn = F.pmod(F.xxhash64(*rows.drop("model").columns), F.lit(rounds))
     schema = rows.drop("text").schema.toDDL().replace(" NOT NULL", "") + ", n_words long, log_probability double"
-    return sharding.gather(answers, np.dtype(np.float32), _sum_block, schema)
+    aids = rows.sparkSession.sparkContext.broadcast(_collect_aids(models, max_frequent))
+    sum_block = partial(_sum_block, models.order, models.word_shares, models.word_constants, aids)
+
+    def scored(turn: int) -> DataFrame:
+        own = rows.where(own_turn == turn).withColumn("text", text_of())
+        questions = sharding.ask(own, models.shards, partial(_ask_block, models.order, models.shards, aids))
+        look_up = partial(_look_up, models.discounts)
+        answers = sharding.answer_from(questions, models.pieces, np.dtype(np.uint64), look_up)
+        return store(sharding.gather(answers, _ANSWER, sum_block, schema), "log-probabilities")
 
+    try:
+        return reduce(DataFrame.union, map(scored, range(rounds)))
+    finally:
+        aids.destroy()
 
-def _least_frequent_count(tallies: list[tuple[int, int]], max_frequent: int) -> float:
+
+def _least_frequent_count(tallies: Mapping[int, int], max_frequent: int) -> float:
     """The lowest count above one that no more than ``max_frequent`` n-grams reach."""
     least, reached = float("inf"), 0
-    for count, grams in sorted(tallies, reverse=True):
+    for count, grams in sorted(tallies.items(), reverse=True):
         reached += grams
         if count > 1 and reached <= max_frequent:
             least = count
     return least
 
 
-def _collect_aids(frequent: DataFrame, rare: DataFrame, grams: int) -> _Aids:
-    size = min(1 << (grams // _KEYS_PER_FILTER_WORD).bit_length(), MAX_FILTER_WORDS)
-    bits = [F.expr(f"shiftleft(1L, int(shiftright(key, {shift}) & 63))") for shift in _FILTER_SHIFTS]
-    filled = rare.groupBy(F.col("key").bitwiseAND(size - 1)).agg(F.bit_or(reduce(Column.bitwiseOR, bits))).toArrow()
-    filter_words = np.zeros(size, np.int64)
-    filter_words[filled[0].to_numpy()] = filled[1].to_numpy()
-    known = frequent.select("key", "weight").toArrow()
-    return _Aids(*_index(known), filter_words)
-
-
-def _index(table: pa.Table) -> tuple[pd.Index, np.ndarray]:
-    """Keys and their weights, with a last weight of 0 for the -1 of a key that is not found."""
-    numbers, keys = factorize(table["key"].to_numpy())
-    return pd.Index(keys.to_numpy()), np.bincount(numbers, table["weight"].to_numpy(), len(keys) + 1).astype(np.float32)
-
-
-def _ask_block(order: int, constants: np.ndarray, aids: _Aids, block: pa.RecordBatch) -> sharding.Questions:
-    words, models = Words(framed(order, block["text"])), block["model"].to_numpy()
-    word_hashes, rows, place = words.hashes(), row_numbers(words.bounds), places(words.bounds)
-    sums = constants[models] * (words.counts - order + 1)
-    asked_keys, asked_rows = [], []
-    for size in range(1, order + 1):
-        # An n-gram that ends before the last begin mark is neither predicted nor a context.
-        starts = np.flatnonzero(words.begins_window(size) & (place >= order - 1 - size))
-        keys = gram_keys(window_hashes(word_hashes, size)[starts], models[rows[starts]])
-        found = aids.frequent_keys.get_indexer(keys)
-        sums += np.bincount(rows[starts], aids.frequent_weights[found], len(sums))
-        asked = np.flatnonzero((found < 0) & aids.may_know(keys))
-        asked_keys.append(keys[asked])
-        asked_rows.append(rows[starts[asked]].astype(np.int32))
+def _filter_bits(keys: np.ndarray) -> np.ndarray:
+    """A key sets two bits in one 64-bit word of the filter. Its range chooses the word, and its low bits the bits."""
+    return np.uint64(1) << (keys & 63) | np.uint64(1) << (keys >> 6 & 63)
+
+
+def _collect_aids(models: NgramModels, max_frequent: int) -> tuple[pd.Index, np.ndarray, np.ndarray]:
+    """The frequent keys, the weights by source, and the filter, of which each shard fills its own stretch."""
+    least, discounts = _least_frequent_count(models.frequencies, max_frequent), models.discounts
+    size = min(sum(models.frequencies.values()) // _KEYS_PER_FILTER_WORD + 1, MAX_FILTER_WORDS)
+
+    def aids_of_shard(pieces: pa.Table) -> pa.Table:
+        grams = keys, _, _, counts, totals, *_ = summed(list(entries_in(pieces)))
+        places, frequencies = range_of(keys, size), np.maximum(counts, totals)
+        start = places.min(initial=size - 1)
+        stretch = np.zeros(places.max(initial=start) + 1 - start, np.uint64)
+        np.bitwise_or.at(stretch, places - start, _filter_bits(keys))
+        chosen = np.flatnonzero(frequencies >= least)
+        weights = weights_of(discounts, [column[chosen] for column in grams])
+        parts = {"stretch": stretch, "keys": keys[chosen], "frequencies": frequencies[chosen], "weights": weights}
+        return pa.table({"start": [start], **{name: [part.tobytes()] for name, part in parts.items()}})
+
+    schema = "start long, stretch binary, keys binary, frequencies binary, weights binary"
+    found = models.pieces.groupBy("shard").applyInArrow(aids_of_shard, schema).collect()
+    filter_words = np.zeros(size, np.uint64)
+    for shard in found:
+        stretch = np.frombuffer(shard.stretch, np.uint64)
+        filter_words[shard.start : shard.start + len(stretch)] |= stretch
+    keys, frequencies, weights = (
+        np.frombuffer(b"".join(shard[name] for shard in found), item)
+        for name, item in (("keys", np.uint64), ("frequencies", np.int64), ("weights", np.float32))
+    )
+    # Low numbers for the most frequent keep the notes small.
+    order = np.lexsort((keys, -frequencies))
+    by_source = np.concatenate([np.tile(UNSEEN, (_FREQUENT, 1)), weights.reshape(-1, len(UNSEEN))[order]])
+    return pd.Index(keys[order]), by_source, filter_words
+
+
+def _ask_block(order: int, shards: int, aids: Broadcast, block: pa.RecordBatch) -> sharding.Questions:
+    frequent_keys, _, filter_words = aids.value
+    words = Words(framed(order, block["text"]))
+    hashes, models = words.hashes(), block["model"].to_numpy().repeat(words.counts)
+    sources, starts, asked_keys = np.full((order, len(words)), _NOWHERE, np.int32), np.arange(len(words)), []
+    for size, source in enumerate(sources, start=1):
+        keys = gram_keys([hashes[step:][starts] for step in range(size)], models[starts])
+        found = frequent_keys.get_indexer(keys)
+        source[starts] = found + _FREQUENT
+        rare = np.flatnonzero(found < 0)
+        keys = keys[rare]
+        bits = _filter_bits(keys)
+        is_asked = filter_words[range_of(keys, len(filter_words))] & bits == bits
+        source[starts[rare]] = np.where(is_asked, _ASKED, _NOWHERE)
+        asked_keys.append(keys[is_asked])
+        starts = np.flatnonzero((source[:-1] != _NOWHERE) & (source[1:] != _NOWHERE))
 
     numbers, keys = factorize(np.concatenate(asked_keys))
     # A slice would take the whole batch along, so the block's rows are copied out.
     documents = block.drop_columns("text").take(np.arange(len(block)))
+    is_new = first_appearances(numbers)
     note = {
         "documents": documents.append_column("n_words", pa.array(words.counts - order)),
-        "sums": sums,
-        "rows": np.concatenate(asked_rows),
-        "number_steps": np.diff(numbers, prepend=np.int32(0)),
+        "kinds": compress(np.minimum(sources, _FREQUENT).ravel()),
+        "frequent": compress(sources[sources >= _FREQUENT]),
+        "is_new": np.packbits(is_new),
+        "repeats": compress(numbers[~is_new]),
     }
-    return keys.to_numpy(), keys.to_numpy(), note
-
-
-def _look_up(keys: np.ndarray, table: pa.Table) -> np.ndarray:
-    known, weights = _index(table)
-    return weights[known.get_indexer(keys)]
-
-
-def _sum_block(weights: np.ndarray, note: sharding.Note) -> pa.Table:
-    sums = note["sums"] + np.bincount(note["rows"], weights[np.cumsum(note["number_steps"])], len(note["sums"]))
-    return pa.table(note["documents"].append_column("log_probability", pa.array(sums)))
+    return keys.to_numpy(), range_of(keys.to_numpy(), shards), note
+
+
+def _look_up(discounts: np.ndarray, keys: np.ndarray, pieces: pa.Table) -> np.ndarray:
+    """Only entries that share their low bits with some key are summed."""
+    mask, found = (1 << (16 * len(keys)).bit_length()) - 1, []
+    is_asked = np.zeros(mask + 1, bool)
+    is_asked[keys.view(np.int64) & mask] = True
+    for entries in entries_in(pieces):
+        places = np.flatnonzero(is_asked.take(entries[0].view(np.int64) & mask))
+        found.append([column.take(places) for column in entries])
+    if not found:
+        return UNSEEN.view(_ANSWER).repeat(len(keys))
+    grams = summed(found)
+    weights = np.vstack([weights_of(discounts, grams), UNSEEN])
+    return weights.view(_ANSWER).ravel().take(pd.Index(grams[0]).get_indexer(keys))
+
+
+def _sum_block(
+    order: int,
+    word_shares: Mapping[int, float],
+    word_constants: Mapping[int, float],
+    aids: Broadcast,
+    answers: np.ndarray,
+    note: sharding.Note,
+) -> pa.Table:
+    documents, by_source, kinds = note["documents"], aids.value[1], expand(note["kinds"])
+    asked, sources = np.flatnonzero(kinds == _ASKED), kinds.astype(np.intp)
+    is_new = np.unpackbits(note["is_new"], count=len(asked)).view(bool)
+    numbers = is_new.cumsum() - 1
+    numbers[~is_new] = expand(note["repeats"])
+    sources[asked], sources[np.flatnonzero(kinds == _FREQUENT)] = len(by_source) + numbers, expand(note["frequent"])
+    known = np.concatenate([by_source, answers.view(np.float32).reshape(-1, len(UNSEEN))])
+
+    lengths, models = documents["n_words"].to_numpy() + order, documents["model"].to_pylist()
+    share, backoff = np.repeat([word_shares.get(model, 0.0) for model in models], lengths), 1
+    lower = np.exp([word_constants.get(model, 0.0) for model in models]).repeat(lengths)
+    for source in sources.reshape(order, -1):
+        own, *as_context = known.take(source, axis=0).T
+        probabilities = own.astype(np.float64) * share + backoff * lower
+        (share, backoff), lower = as_context, np.roll(probabilities, -1)
+
+    # The last windows of a text reach into the next one.
+    bounds = bounds_of(lengths)
+    probabilities[bounds[1:, None] - np.arange(1, order)] = 1
+    sums = np.add.reduceat(np.log(probabilities), bounds[:-1])
+    return pa.table(documents.append_column("log_probability", pa.array(sums)))

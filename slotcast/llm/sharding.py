@@ -13,17 +13,19 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import binary_array, flat_bytes
 from slotcast.llm.frames import blocks, text_of
 from slotcast.session import shuffle_partitions
 
-Note = dict[str, np.ndarray | pa.RecordBatch]
+Note = dict[str, np.ndarray | pa.RecordBatch | list[bytes]]
 Questions = tuple[np.ndarray, np.ndarray, Note]
 
 TEXT_BYTES_PER_SHARD = 8 << 20
+# Every round reads the texts again, so beyond this many the rounds grow instead.
+MAX_ROUNDS = 12
 
 # A block's note, which it needs to make sense of the answers, travels through some shard untouched.
 _PACKET = "shard long, block long, is_note boolean, body binary"
@@ -33,9 +35,23 @@ _NOTE_STRIDE = 101
 
 def shard_count(docs: DataFrame, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD) -> int:
     """Enough shards that each gets the records of a bounded amount of text, and equally many for each task."""
-    text_bytes = docs.agg(F.sum(F.octet_length(text_of()) + 1)).first()[0] or 0
-    tasks = shuffle_partitions(docs.sparkSession)
-    return tasks * (1 + text_bytes // (tasks * text_bytes_per_shard))
+    return shards_for(docs.sparkSession, text_bytes(docs), text_bytes_per_shard)
+
+
+def text_bytes(docs: DataFrame) -> int:
+    """The size of all texts, with a byte more for each."""
+    return docs.agg(F.sum(F.octet_length(text_of()) + 1)).first()[0] or 0
+
+
+def shards_for(spark: SparkSession, size: int, text_bytes_per_shard: int = TEXT_BYTES_PER_SHARD) -> int:
+    """The ``shard_count`` of texts of this size."""
+    tasks = shuffle_partitions(spark)
+    return tasks * (1 + size // (tasks * text_bytes_per_shard))
+
+
+def round_count(size: int, text_bytes_per_round: int) -> int:
+    """In how many rounds to send the records of texts of this size, so that only a share is on disk at a time."""
+    return min(1 + size // text_bytes_per_round, MAX_ROUNDS)
 
 
 def ask(docs: DataFrame, shards: int, questions_of: Callable[[pa.RecordBatch], Questions]) -> DataFrame:
@@ -50,7 +66,7 @@ def ask(docs: DataFrame, shards: int, questions_of: Callable[[pa.RecordBatch], Q
             records, keys, note = questions_of(block)
             owners = (keys % shards).astype(np.min_scalar_type(shards))
             block_id = partition << 32 | number
-            yield _packets(*_split_by_shard(records, owners), block_id, is_note=False)
+            yield _packets(*split_by_shard(records, owners), block_id, is_note=False)
             via = np.array([(_NOTE_STRIDE * partition + number) % shards])
             yield _packets(via, pa.array([_write_note({**note, "shards": owners})]), block_id, is_note=True)
 
@@ -59,18 +75,21 @@ def ask(docs: DataFrame, shards: int, questions_of: Callable[[pa.RecordBatch], Q
 
 def answer(packets: DataFrame, record_type: np.dtype, answers_to: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     """Packets of answers. ``answers_to`` gets all records of one shard and gives one value for each."""
-    return _by_shard(packets).applyInArrow(lambda asked: _reply(asked, record_type, answers_to), _PACKET)
+    return by_shard(packets).applyInArrow(lambda asked: _reply(asked, record_type, answers_to), _PACKET)
 
 
 def answer_from(
     packets: DataFrame, table: DataFrame, record_type: np.dtype, look_up: Callable[[np.ndarray, pa.Table], np.ndarray]
 ) -> DataFrame:
-    """Packets of answers from a join. ``look_up`` gets the records of one shard and the table's rows of that shard."""
+    """Packets of answers from a join. ``look_up`` gets the records of one shard and the table's rows of that shard.
+
+    A table that is bucketed by ``shard`` is not shuffled.
+    """
 
     def join_shard(asked: pa.Table, rows: pa.Table) -> pa.Table:
         return _reply(asked, record_type, lambda records: look_up(records, rows))
 
-    return _by_shard(packets).cogroup(_by_shard(table)).applyInArrow(join_shard, _PACKET)
+    return packets.groupBy("shard").cogroup(table.groupBy("shard")).applyInArrow(join_shard, _PACKET)
 
 
 def gather(
@@ -82,20 +101,20 @@ def gather(
         note = _read_note(replies.filter(pc.field("is_note"))["body"][0].as_py())
         bodies = replies.filter(~pc.field("is_note")).sort_by("shard")["body"]
         answers = np.empty(len(note["shards"]), answer_type)
-        answers[np.argsort(note["shards"], kind="stable")] = _records_in(bodies, answer_type)[0]
+        answers[np.argsort(note["shards"], kind="stable")] = records_in(bodies, answer_type)[0]
         return rows_of(answers, note)
 
     return packets.groupBy("block").applyInArrow(gather_block, schema)
 
 
-def _by_shard(rows: DataFrame) -> GroupedData:
+def by_shard(rows: DataFrame, tasks: int | None = None) -> GroupedData:
     """Shards are equally large, so they are dealt to tasks in turn. Hashing would overload some tasks."""
-    tasks = shuffle_partitions(rows.sparkSession)
+    tasks = tasks or shuffle_partitions(rows.sparkSession)
     dealt = rows.withColumn("task", (F.col("shard") % tasks).cast("int")).repartitionById(tasks, "task")
     return dealt.groupBy("task", "shard")
 
 
-def _split_by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, pa.Array]:
+def split_by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, pa.Array]:
     """The shards that have records, and the records of each as one binary value."""
     order = np.argsort(shards, kind="stable")
     ordered = shards[order].astype(np.int64)
@@ -103,7 +122,7 @@ def _split_by_shard(records: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray
     return ordered[starts], binary_array(records.take(order), np.append(starts, len(records)))
 
 
-def _records_in(bodies: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
+def records_in(bodies: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """The records of binary values, and their bounds."""
     data, bounds = flat_bytes(bodies.combine_chunks())
     records = data.view(record_type)
@@ -111,11 +130,11 @@ def _records_in(bodies: pa.ChunkedArray, record_type: np.dtype) -> tuple[np.ndar
 
 
 def _reply(packets: pa.Table, record_type: np.dtype, answers_to: Callable[[np.ndarray], np.ndarray]) -> pa.Table:
-    packets = packets.drop_columns("task")
+    packets = packets.select(["shard", "block", "is_note", "body"])
     asked = packets.filter(~pc.field("is_note"))
     if not len(asked):
         return packets
-    records, bounds = _records_in(asked["body"], record_type)
+    records, bounds = records_in(asked["body"], record_type)
     replies = asked.drop_columns("body").append_column("body", binary_array(answers_to(records), bounds))
     return pa.concat_tables([replies, packets.filter(pc.field("is_note"))])
 

@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -70,6 +71,35 @@ def test_joined_weights_give_the_textbook_probabilities(spark, order):
         assert dict(found) == pytest.approx(expected, rel=1e-6)
 
 
+def test_rounds_lose_no_n_gram_and_no_document(spark):
+    def rows(texts):
+        return documents(spark, texts).select("doc_id", F.lit(0).alias("model"), "text")
+
+    def three_rounds(module, texts):
+        return patch(f"slotcast.llm.{module}.TEXT_BYTES_PER_ROUND", sum(len(text or "") for _, text in texts) // 2)
+
+    with three_rounds("ngram_counts", TRAINING), three_rounds("ngram_scoring", SCORED * 2):
+        scored = log_probabilities(rows(SCORED * 2), train_ngram_models(rows(TRAINING)), max_frequent=200)
+    textbook = Textbook([text for _, text in TRAINING], 3)
+    expected = [(doc_id, pytest.approx(textbook.log_probability(text), rel=1e-6)) for doc_id, text in SCORED]
+    assert values(scored, "doc_id", "log_probability") == [row for row in expected for _ in range(2)]
+
+
+def test_contexts_that_are_continued_once_keep_their_backoff(spark):
+    rows = documents(spark, [(0, "a b c a b"), (1, "b a b c d")]).select("doc_id", F.lit(0).alias("model"), "text")
+    scored = log_probabilities(rows, train_ngram_models(rows.where("doc_id = 0")))
+    expected = map(Textbook(["a b c a b"], 3).log_probability, ["a b c a b", "b a b c d"])
+    assert dict(values(scored, "doc_id", "log_probability")) == pytest.approx(dict(enumerate(expected)), rel=1e-6)
+
+
+def test_the_model_takes_few_bytes_an_n_gram_and_is_read_without_a_shuffle(spark):
+    words = "transform(sequence(1, 200), place -> pmod(xxhash64(id, place), 40))"
+    models = train_ngram_models(spark.range(300).selectExpr("0 AS model", f"array_join({words}, ' ') AS text"))
+    assert models.pieces.agg(F.sum(F.length("body"))).first()[0] < 8 * models.weights.count()
+    assert "Exchange" not in models.weights._jdf.queryExecution().executedPlan().toString()
+    assert not spark.catalog.listTables(pattern="slotcast_*")
+
+
 def test_each_language_loses_its_own_worst_tenth(spark):
     clean = [(seed, prose(seed, 60, lang), lang, "web") for seed, lang in enumerate(["en", "en", "fi"] * 18, 100)]
     junk = [(doc_id - 100, text.replace(" ", "$$ "), *rest) for doc_id, text, *rest in clean[:6]]
