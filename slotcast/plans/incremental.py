@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -36,7 +36,7 @@ from slotcast.schemas import (
 )
 from slotcast.session import session_setting
 from slotcast.settings import DAY_SECONDS, DEFAULT_RULES, CleaningRules
-from slotcast.sources.batch_tables import AppendTable, KeyedTable
+from slotcast.sources.batch_tables import AppendTable, KeyedTable, day_extent
 from slotcast.sources.storage import Keep, working_tables
 from slotcast.sources.tables import conform
 
@@ -75,7 +75,7 @@ class CleanTable:
         self.table = KeyedTable(spark, f"{path}/clean", CLEAN_BOOKINGS, key=["number", "ts"], times=["ts"])
 
     def apply(self, load: DataFrame, load_no: int) -> None:
-        """Merge a load of raw bookings into the table."""
+        """Merge a load of raw bookings into the table. The load must give the same rows whenever it is read."""
         if self.table.has_batch(load_no):
             return
         with session_setting(load.sparkSession, "spark.sql.parquet.compression.codec", "zstd"):
@@ -86,34 +86,46 @@ class CleanTable:
         return self.table.read()
 
     def _merge(self, load: DataFrame, load_no: int) -> None:
-        readable = fence(cleaning.parse_log(conform(load, RAW_BOOKINGS))).dropna(subset=["ts", "number"])
-        self.history.append(_without_floods(readable), load_no)
-        arrived = self.history.read_batch(load_no)
-
         with working_tables(load.sparkSession, "load", free_shuffles=False) as keep:
-            touched = keep(_days_of(arrived, "number"))
-            known = keep(self.history.read_days(touched, before=load_no))
-            current = keep(_sound(known.union(arrived)))
+            touched, touched_extent = self._record(load, load_no, keep)
+            known = keep(self.history.read_days(touched, load_no, touched_extent))
+            current = keep(_sound(known.union(self.history.read_batch(load_no))))
             self.calendar.update(touched, _days_of(current, "number"), load_no)
             flipped = self._recount_pickups(_sound(known), current, load_no, keep)
 
-            nearby = keep(self.calendar.beside(touched, flipped, load_no))
-            others = keep(_sound(self.history.read_days(nearby.drop("is_stale"), before=load_no)))
+            beside = self.calendar.beside(touched, flipped, load_no)
+            nearby, extents = _keep_measured(keep, beside, nearby=day_extent(), stale=day_extent(F.col("is_stale")))
+            others = keep(_sound(self.history.read_days(nearby.drop("is_stale"), load_no, extents.nearby)))
             also_stale = nearby.where("is_stale").drop("is_stale")
             lone = self._lone_pickups(others, also_stale, load_no, keep)
-            stale = touched.union(also_stale).join(lone, _RIDER_DAY, "left")
             # Read apart, because the first days are many but close together, and the second few but scattered.
-            outdated = self.table.read_days(touched).union(self.table.read_days(also_stale))
-            self.table.replace(outdated, self._accepted(with_gaps(current.union(others)), stale), load_no)
+            outdated = self.table.read_days(touched, load_no, touched_extent)
+            outdated = outdated.union(self.table.read_days(also_stale, load_no, extents.stale))
+            self.table.replace(outdated, self._accepted(with_gaps(current.union(others)), nearby, lone), load_no)
+
+    def _record(self, load: DataFrame, load_no: int, keep: Keep) -> tuple[DataFrame, Row]:
+        """Add the load to the history, and give the riders' days that it touches and their ``day_extent``.
+
+        One count of the copies on each rider's day finds both those days and any flood. A load that was
+        stopped after this step goes on from the copies that it stored.
+        """
+        copies = cleaning.parse_log(conform(load, RAW_BOOKINGS))
+        if self.history.has_batch(load_no):
+            copies = self.history.read_batch(load_no)
+        counts = _readable(copies.select("number", "ts")).groupBy("number", day_number("ts").alias("day")).count()
+        touched, measured = _keep_measured(keep, counts, extent=day_extent(), busiest=F.max("count"))
+        self.history.append(_without_floods(_readable(copies), measured.busiest or 0), load_no)
+        return touched.drop("count"), measured.extent
 
     def _recount_pickups(self, old: DataFrame, new: DataFrame, load_no: int, keep: Keep) -> DataFrame:
         """Count ``new`` bookings in place of ``old`` ones, and give the days whose known pickup was or now is lone."""
         key = self.pickups.key
         signed = old.withColumn("sign", F.lit(-1)).union(new.withColumn("sign", F.lit(1)))
         sums = F.sum("sign").alias("more"), F.sum(F.col("sign") * day_number("ts")).alias("days")
-        changes = keep(signed.groupBy(*key).agg(*sums))
-        stored = keep(self.pickups.read(load_no, among=Lookup(changes.select(*key), key)))
-        both = Lookup(stored, key).join(changes, how="left").fillna(0, ["uses", "day_sum"])
+        changes, changed = _keep_measured(keep, signed.groupBy(*key).agg(*sums), rows=F.count("*"))
+        changed_keys = Lookup.of_counted(changes.select(*key), key, changed.rows)
+        stored, found = _keep_measured(keep, self.pickups.read(load_no, among=changed_keys), rows=F.count("*"))
+        both = Lookup.of_counted(stored, key, found.rows).join(changes, how="left").fillna(0, ["uses", "day_sum"])
         self.pickups.upsert(both.selectExpr(*key, "uses + more AS uses", "day_sum + days AS day_sum"), load_no)
         now_lone = changes.where("more < 0").join(stored, key).where("uses + more = 1")
         was_lone = stored.where("uses = 1").selectExpr("number", "day_sum AS day")
@@ -123,18 +135,19 @@ class CleanTable:
         """The ``lone`` pickups of each rider's day: those just recounted, and those of ``others`` on ``other_days``."""
         key = self.pickups.key
         asked = others.withColumn("day", day_number("ts")).join(other_days, _RIDER_DAY, "left_semi")
-        earlier = self.pickups.read(among=Lookup(keep(asked.select(*key).distinct()), key))
+        asked_keys, measured = _keep_measured(keep, asked.select(*key).distinct(), rows=F.count("*"))
+        earlier = self.pickups.read(among=Lookup.of_counted(asked_keys, key, measured.rows))
         lone = self.pickups.read_batch(load_no).union(earlier).where("uses = 1").withColumnRenamed("day_sum", "day")
         return lone.groupBy(*_RIDER_DAY).agg(F.collect_list(F.struct(*PICKUP)).alias("lone"))
 
-    def _accepted(self, bookings: DataFrame, days: DataFrame) -> DataFrame:
-        """The real requests on these days among bookings that have their gaps.
+    def _accepted(self, bookings: DataFrame, nearby: DataFrame, lone: DataFrame) -> DataFrame:
+        """The real requests among bookings that have their gaps, except on ``nearby`` days that are not stale.
 
-        The gaps left the bookings partitioned by rider and day, so this join does not move them. Retries go
+        The gaps left the bookings partitioned by rider and day, so these joins do not move them. Retries go
         whatever their pickup, which leaves few bookings a day to look up in its ``lone`` pickups.
         """
-        spaced = bookings.where(~cleaning.rule_tests(self.rules)["retry"])
-        due = spaced.join(days.withColumnRenamed("day", "booking_day"), ["number", "booking_day"])
+        spaced = bookings.where(~cleaning.rule_tests(self.rules)["retry"]).withColumnRenamed("booking_day", "day")
+        due = spaced.join(nearby, _RIDER_DAY, "left").where("is_stale IS NOT FALSE").join(lone, _RIDER_DAY, "left")
         is_repeated = ~F.array_contains("lone", F.struct(*PICKUP)).eqNullSafe(True)
         return cleaning.accepted(cleaning.apply_rules(due.withColumn("repeated_pickup", is_repeated), self.rules))
 
@@ -211,7 +224,10 @@ class _ActiveDays:
         """The days other than the ``touched`` ones that are needed to judge owners in that load afresh.
 
         A day ``is_stale`` if it is ``changed`` or follows a touched one. The rest come just before either kind.
+        The first load needs none, because it touches every day there is.
         """
+        if load_no == 0:
+            return touched.withColumn("is_stale", F.lit(False)).limit(0)
         kinds = self._unfolded(self.table.read_batch(load_no)), changed, touched
         marked = reduce(DataFrame.union, (days.withColumn("kind", F.lit(kind)) for kind, days in enumerate(kinds)))
         by_day = marked.repartition(self.owner).groupBy(self.owner, "day").agg(F.max("kind").alias("kind"))
@@ -232,10 +248,20 @@ def _on_days(bookings: DataFrame, days: DataFrame) -> DataFrame:
     return bookings.join(days.withColumnRenamed("day", "booking_day"), ["number", "booking_day"], "left_semi")
 
 
-def _without_floods(copies: DataFrame) -> DataFrame:
+def _keep_measured(keep: Keep, table: DataFrame, **aggregates: Column) -> tuple[DataFrame, Row]:
+    """Store the table and take the aggregates while it is written, which saves reading it back for them."""
+    measured = Observation()
+    stored = keep(table.observe(measured, *(aggregate.alias(name) for name, aggregate in aggregates.items())))
+    return stored, Row(**measured.get)
+
+
+def _readable(parsed: DataFrame) -> DataFrame:
+    return fence(parsed).dropna(subset=["ts", "number"])
+
+
+def _without_floods(copies: DataFrame, busiest_day: int) -> DataFrame:
     """Copies get a shuffle of their own, before which they collapse, only if they would overload a rider's day."""
-    flooded = copies.groupBy("number", day_number("ts")).count().where(F.col("count") > DAY_SECONDS)
-    return copies if flooded.isEmpty() else keep_last(copies, cleaning.COPY_KEY)
+    return keep_last(copies, cleaning.COPY_KEY) if busiest_day > DAY_SECONDS else copies
 
 
 def _sound(copies: DataFrame) -> DataFrame:

@@ -66,6 +66,27 @@ def test_loads_too_large_to_broadcast_are_merged_without_salted_copies(spark, tm
     assert values(table.read(), "ts") == [(at("2021-02-01 08:00"),), (at("2021-02-03 08:00"),)]
 
 
+def test_a_first_load_takes_no_scans_to_measure_its_working_tables(spark, tmp_path):
+    load = small_table(spark, [booking(1, "08:00:00", "1")], RAW_BOOKINGS)
+    table, frame = CleanTable(spark, str(tmp_path)), type(load)
+    scanned = AssertionError("a table was scanned only to measure it")
+    with patch.object(frame, "collect", side_effect=scanned), patch.object(frame, "isEmpty", side_effect=scanned):
+        table.apply(load, 0)
+    assert values(table.read(), "number") == [(1,)]
+
+
+def test_an_empty_load_and_odd_rows_give_what_cleaning_at_once_gives(spark, tmp_path):
+    # The missing and damaged values are made up for the test.
+    unreadable = [booking(1, None, "1"), booking(2, "08:00:00", None), booking(3, "soon", "guest")]
+    twice = [booking(4, "08:00:00", "1"), booking(5, "09:00:00", "01", OFFICE)] * 2
+    odd = [*unreadable, *twice, booking(6, "08:00:00", "2", (None, None))]
+    table = CleanTable(spark, str(tmp_path))
+    for load_no, load in enumerate([[], odd]):
+        table.apply(small_table(spark, load, RAW_BOOKINGS), load_no)
+    assert values(table.read(), "number", "hour") == [(1, 8), (1, 9)]
+    assert_same_table(table.read(), clean_log(small_table(spark, odd, RAW_BOOKINGS)))
+
+
 def test_a_flood_of_copies_collapses_before_it_is_stored(spark, tmp_path):
     copies = small_table(spark, [booking(0, "08:00:00", "1")], RAW_BOOKINGS).drop("row_seq")
     table = CleanTable(spark, str(tmp_path))

@@ -11,6 +11,7 @@ from slotcast.operators.fleet import allocate_vehicles
 from slotcast.operators.lookup import BROADCAST_SETTING, Lookup
 from slotcast.queries import bookings, demand, forecasts, models, zones
 from slotcast.queries.standard import Tables
+from slotcast.session import session_setting
 
 ROWS = 60_000
 
@@ -116,3 +117,11 @@ def test_long_texts_count_towards_the_broadcast_limit(spark, no_broadcasts):
     spark.conf.set(BROADCAST_SETTING, "10000")
     assert Lookup(spark.range(100).selectExpr("string(id) AS key"), ["key"]).is_broadcast
     assert not Lookup(spark.range(100).selectExpr("repeat(string(id), 100) AS key"), ["key"]).is_broadcast
+
+
+@pytest.mark.parametrize("row_count", [0, 4, 5])
+def test_a_counted_lookup_is_broadcast_exactly_if_a_measured_one_is(spark, row_count):
+    numbers = spark.range(row_count)
+    with session_setting(spark, BROADCAST_SETTING, "64"):
+        for table in (numbers, numbers.selectExpr("string(id) AS id")):
+            assert Lookup.of_counted(table, ["id"], row_count).is_broadcast == Lookup(table, ["id"]).is_broadcast
