@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from slotcast.functions.parsing import nan_to_null, parse_booking_time, parse_rider_id
+from slotcast.functions.timeslots import epoch_seconds
 from slotcast.operators.bursts import BURSTS, merge_bursts, single_attempts
 from slotcast.operators.cleaning import has_possible_ends, parse_log
 from slotcast.operators.dedup import keep_last
@@ -24,6 +25,8 @@ from slotcast.streaming.job import StreamJob, each_batch
 
 _LATEST_COPIES = schema_of(row_seq=LONG, ts=TEXT, number=TEXT, **RIDE_ENDS, copies=LONG, booked_at=TIME)
 
+_BEFORE_ALL_BOOKINGS = -(2**62)
+
 
 class FileIngest(StreamJob):
     """Appends the records of arriving log files to a table, and their malformed lines to a quarantine.
@@ -86,14 +89,35 @@ class LatestCopies(StreamJob):
         arrived = rows.where("is_readable").withColumns(
             {"copies": F.lit(1), **{name: nan_to_null(name) for name in COORDINATES}}
         )
-        key = self.bookings.key
-        stored = self.bookings.read(batch_id, days_of(arrived, "booked_at"), Lookup.of_keys(arrived, key))
+        stored, newest = self._stored_copies(arrived, batch_id)
         copies = stored.unionByName(arrived.drop("is_readable"))
-        self.bookings.upsert(keep_last(copies, key, copies=F.sum("copies")), batch_id)
+        self.bookings.upsert(keep_last(copies, self.bookings.key, copies=F.sum("copies")), batch_id, note=newest)
 
     def result(self) -> DataFrame:
         return self.bookings.read().drop("booked_at")
 
+    def _stored_copies(self, arrived: DataFrame, batch_id: int) -> tuple[DataFrame, int | None]:
+        """The stored copies of the arrived bookings, and the newest booking time so far, which each batch notes.
+
+        A booking that is newer than all stored ones has no stored copy, so only the others are looked up.
+        In a table that was begun without such notes, all are.
+        """
+        newest = self.bookings.note() if batch_id else _BEFORE_ALL_BOOKINGS
+        booked, measured = epoch_seconds("booked_at"), Observation()
+        may_be_stored = F.lit(True) if newest is None else booked <= newest
+        observed = arrived.observe(
+            measured,
+            F.max(booked).alias("newest"),
+            F.count_if(may_be_stored).alias("rows"),
+            F.sum(F.when(may_be_stored, F.octet_length("ts") + F.octet_length("number")).otherwise(0)).alias("text"),
+        )
+        days = days_of(observed, "booked_at")
+        if not days:
+            return self.bookings.read(batch_id, days), newest
+        found = measured.get
+        keys = Lookup.of_keys(arrived.where(may_be_stored), self.bookings.key).at_most(found["rows"], found["text"])
+        return self.bookings.read(batch_id, days, keys), None if newest is None else max(newest, found["newest"])
+
 
 class BookingBursts(StreamJob):
     """Keeps each rider's bursts of valid attempts. A late row may extend a burst or join two into one."""

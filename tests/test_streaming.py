@@ -9,6 +9,7 @@ from slotcast.cli import main
 from slotcast.models.tree_ensemble import Node, TreeEnsemble
 from slotcast.models.zone_map import ZoneMap
 from slotcast.operators.features import FEATURE_SETS
+from slotcast.operators.lookup import Lookup
 from slotcast.schemas import DEMAND_LOADS, ISSUED_FORECASTS, LIVE_REQUESTS, RAW_BOOKINGS
 from slotcast.settings import Period
 from slotcast.streaming.bookings import BookingBursts, LatestCopies
@@ -61,6 +62,43 @@ def test_copies_are_counted_once_across_a_crash_and_in_any_order(spark, tmp_path
     assert values(job.quarantine.read(), "number") == [("guest",)]
 
 
+def test_only_bookings_no_newer_than_the_stored_ones_are_looked_up(spark, tmp_path):
+    job, inbox = LatestCopies(spark, str(tmp_path)), Inbox(spark, tmp_path / "inbox", RAW_BOOKINGS)
+    job.catch_up(inbox.deliver(booking(1, "08:00:00", "1")))
+    looked_up, join = [], Lookup.join
+
+    def noted_join(lookup, *arguments):
+        looked_up.extend(values(lookup.table, "number"))
+        return join(lookup, *arguments)
+
+    measured = patch("slotcast.operators.lookup._size_in_bytes", side_effect=AssertionError("keys computed twice"))
+    with patch.object(Lookup, "join", noted_join), measured:
+        job.catch_up(inbox.deliver(booking(2, "08:00:00", "1"), booking(3, "08:00:01", "2")))
+    assert looked_up == [("1",)]
+    assert values(job.result(), "row_seq", "copies") == [(2, 2), (3, 1)]
+
+
+def test_copies_meet_across_odd_batches_and_without_broadcasts(spark, tmp_path, no_broadcasts):
+    job, inbox = LatestCopies(spark, str(tmp_path)), Inbox(spark, tmp_path / "inbox", RAW_BOOKINGS)
+    # The missing texts and wrong clocks are made up for the test.
+    unreadable, old = [booking(1, None, "1"), booking(2, "08:00:00", None)], booking(3, "1969-12-31 23:59:59", "1")
+    usual = [booking(4, "08:00:00", "5"), booking(5, "08:00:00", "05")]
+    for batch in (unreadable, [old, old, *usual], unreadable, [old], usual[:1]):
+        job.catch_up(inbox.deliver(*batch))
+    assert values(job.result(), "row_seq", "copies") == [(3, 3), (4, 2), (5, 1)]
+    assert values(job.quarantine.read(), "row_seq") == [(1,), (1,), (2,), (2,)]
+
+
+def test_copies_are_found_in_a_table_that_was_begun_without_notes(spark, tmp_path):
+    job, inbox = LatestCopies(spark, str(tmp_path)), Inbox(spark, tmp_path / "inbox", RAW_BOOKINGS)
+    upsert = job.bookings.upsert
+    with patch.object(job.bookings, "upsert", lambda rows, batch_id, note=None: upsert(rows, batch_id)):
+        job.catch_up(inbox.deliver(booking(1, "09:00:00", "1")))
+    job.catch_up(inbox.deliver(booking(2, "08:00:00", "1")))
+    job.catch_up(inbox.deliver(booking(3, "09:00:00", "1")))
+    assert values(job.result(), "row_seq", "copies") == [(2, 1), (3, 2)]
+
+
 def test_a_late_attempt_joins_two_bursts_across_midnight(spark, tmp_path):
     job, inbox = BookingBursts(spark, str(tmp_path)), Inbox(spark, tmp_path / "inbox", RAW_BOOKINGS)
     job.catch_up(inbox.deliver(booking(1, "2021-03-25 23:56:00", "1"), booking(2, "00:04:00", "01")))
