stream_forecast_errors: score a batch without reading it back

Symptom: Matching 0.5 million forecasts with 1.9 million counts read 12.2 million rows in 68 stages.
Evidence: The event log shows each batch of about 0.8 million rows written, read back and matched with its own zones and slots, which were computed once more only to measure them.
Fix: The batch's rows are scored from the batch at hand, only earlier batches are looked up, and the size of the look-up is observed in the pass that finds the batch's days.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1332 -> 765 s, shuffle 4.32 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 268 -> 386 MB; at 6 GB of input CPU 4700 -> 3256 s, shuffle 26.73 -> 14.55 GB, spill 0.34 -> 0.00 GB, read 19.16 -> 19.13 GB, longest task 29 -> 12 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1089 -> 684 s, shuffle 4.32 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 3.21 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 268 -> 386 MB.

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -133,12 +133,20 @@ class ForecastErrors(StreamJob):
         return {"errors": each_batch(both, self.process)}
 
     def process(self, rows: DataFrame, batch_id: int) -> None:
-        """Store one batch of both streams, and score the zones and slots that it touches."""
-        self.forecasts.append(_greatest_predictions(rows.where("predicted_count IS NOT NULL")), batch_id)
-        self.actuals.append(keep_first(rows.select(*DEMAND_LOADS.names).dropna(), ZONE_SLOT), batch_id)
-
-        touched = {"days": days_of(rows), "among": Lookup.of_keys(rows, ZONE_SLOT)}
-        forecasts, actuals = self.forecasts.read(**touched), self.actuals.read(**touched)
+        """Store one batch of both streams, and score the zones and slots that it touches.
+
+        The batch's own rows are at hand and all of them count, so only earlier batches are looked up.
+        """
+        new_forecasts = rows.where("predicted_count IS NOT NULL").select(*ISSUED_FORECASTS.names)
+        new_actuals = rows.select(*DEMAND_LOADS.names).dropna()
+        self.forecasts.append(_greatest_predictions(new_forecasts), batch_id)
+        self.actuals.append(keep_first(new_actuals, ZONE_SLOT), batch_id)
+
+        counted = Observation()
+        days = days_of(rows.observe(counted, F.count("*").alias("rows")))
+        touched = Lookup.of_keys(rows, ZONE_SLOT).at_most(counted.get["rows"]) if days else None
+        forecasts = self.forecasts.read(batch_id, days, touched).unionByName(new_forecasts)
+        actuals = self.actuals.read(batch_id, days, touched).unionByName(new_actuals)
         scored = _greatest_predictions(forecasts).join(settled_demand(actuals), list(ZONE_SLOT))
         self.errors.upsert(scored.withColumn("abs_error", F.abs(F.col("predicted_count") - F.col(LABEL))), batch_id)
 

@@ -164,6 +164,35 @@ def test_errors_follow_corrections_on_either_side(spark, tmp_path):
     assert values(job.result(), "pickup_cluster", "abs_error") == [(1, 0.0), (2, 0.5)]
 
 
+def test_errors_are_scored_without_reading_the_batch_back(spark, tmp_path):
+    job = ForecastErrors(spark, str(tmp_path))
+    issued = Inbox(spark, tmp_path / "issued", ISSUED_FORECASTS)
+    actual = Inbox(spark, tmp_path / "actual", DEMAND_LOADS)
+    forecast = 1, today("10:00"), "full", today("09:30"), 4.0
+    with patch.object(job.errors, "upsert", wraps=job.errors.upsert) as upsert:
+        job.catch_up(issued.deliver(forecast), actual.deliver((1, 1, today("10:00"), 7)))
+    scored, _ = upsert.call_args.args
+    assert not [file for file in scored.inputFiles() if "/forecasts/" in file or "/actuals/" in file]
+    assert values(job.result(), "abs_error") == [(3.0,)]
+
+
+def test_errors_leave_out_incomplete_rows_and_count_repeated_ones_once(spark, tmp_path, no_broadcasts):
+    job = ForecastErrors(spark, str(tmp_path))
+    issued = Inbox(spark, tmp_path / "issued", ISSUED_FORECASTS)
+    actual = Inbox(spark, tmp_path / "actual", DEMAND_LOADS)
+    slot, issue = today("10:00"), today("09:30")
+    # The missing values are made up for the test.
+    job.catch_up(issued.deliver((1, None, "full", issue, 1.0)), actual.deliver((1, 1, None, 5)))
+    assert values(job.result()) == []
+
+    forecasts = [(1, slot, name, issue, count) for name in ("full", None) for count in (2.0, 2.0, None, float("nan"))]
+    counts = [(2, 1, slot, None), (3, None, slot, 5), (6, 1, slot, 9), (6, 1, slot, 9)]
+    job.catch_up(issued.deliver(*forecasts, (None, slot, "full", issue, 1.0)), actual.deliver(*counts))
+    assert values(job.result(), "model_name", "abs_error") == [(None, 7.0), ("full", 7.0)]
+    job.catch_up(issued.deliver((1, slot, None, issue, 3.0)), actual.deliver((5, 1, slot, 4), (7, 1, slot, 0)))
+    assert values(job.result(), "model_name", "abs_error") == [(None, 1.0), ("full", 2.0)]
+
+
 def test_a_job_runs_from_the_command_line(spark, tmp_path):
     inbox, zone_map, state = (str(tmp_path / name) for name in ("inbox", "zones", "state"))
     Inbox(spark, tmp_path / "inbox", LIVE_REQUESTS).deliver(request("10:01", "10:00"))
